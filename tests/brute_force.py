@@ -1,0 +1,105 @@
+"""Slow, literal versions of the name rules, for the tests to compare the Spark jobs with."""
+
+import re
+import unicodedata
+from collections import defaultdict
+from decimal import ROUND_HALF_EVEN, Decimal
+from functools import cache
+
+from frota.functions.names import BRAND_ALIASES, TECHNICAL_WORDS
+
+
+def fold(text):
+    for ligature, letters in {"ß": "ss", "æ": "ae", "Æ": "AE"}.items():
+        text = text.replace(ligature, letters)
+    letters = (c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M")
+    return "".join(c if c.isascii() else " " for c in letters)
+
+
+def clean(name):
+    return re.sub("[^A-Z0-9]+", " ", fold(name or "").upper().strip())
+
+
+def normalized(brand, model):
+    words = [word for word in clean(model).split() if word not in TECHNICAL_WORDS]
+    return BRAND_ALIASES.get(clean(brand), clean(brand)), " ".join(words)
+
+
+@cache
+def ratio(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        above, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+    return 200 * row[-1] / max(len(a) + len(b), 1)
+
+
+def partial(a, b):
+    return max(
+        ratio(short, long[max(start, 0) : start + len(short)])
+        for short, long in ((a, b), (b, a))
+        if len(short) <= len(long)
+        for start in range(1 - len(short), len(long))
+    )
+
+
+@cache
+def similarity(a, b):
+    if not a.strip() or not b.strip():
+        return 0.0
+    sorted_a, sorted_b = (" ".join(sorted(text.split())) for text in (a, b))
+    shared = sorted(set(a.split()) & set(b.split()))
+    length_ratio = max(len(a), len(b)) / min(len(a), len(b))
+    if length_ratio < 1.5:
+        both = " ".join(shared)
+        all_a, all_b = (" ".join(shared + sorted(set(t.split()) - set(shared))) for t in (a, b))
+        as_sets = max(ratio(both, all_a), ratio(both, all_b), ratio(all_a, all_b))
+        return max(ratio(a, b), 0.95 * ratio(sorted_a, sorted_b), 0.95 * as_sets)
+    scale = 0.9 if length_ratio < 8 else 0.6
+    by_words = 100 if shared else partial(sorted_a, sorted_b)
+    return max(ratio(a, b), scale * partial(a, b), 0.95 * scale * by_words)
+
+
+def most_similar(name, candidates, count):
+    ranked = sorted(candidates, key=lambda other: (-round(similarity(name, other), 9), other))
+    return [(other, similarity(name, other)) for other in ranked[:count]]
+
+
+def catalog_by_brand(spellings):
+    """Normalized brand to normalized model to its smallest spelling, nulls last."""
+    catalog = defaultdict(dict)
+    for spelling in sorted(spellings, key=lambda pair: [(part is None, part) for part in pair]):
+        brand, model = normalized(*spelling)
+        catalog[brand].setdefault(model, spelling)
+    return catalog
+
+
+def model_candidates(brand, model, catalog, brands=5):
+    """Rows of brand rank, the two catalogue names, brand score and model score."""
+    rows = []
+    for rank, (other, brand_score) in enumerate(most_similar(brand, catalog, brands), 1):
+        [(best, model_score)] = most_similar(model, catalog[other], 1)
+        rows.append((rank, *catalog[other][best], brand_score, model_score))
+    return rows
+
+
+def best_match(name, catalog, weights=(0.6, 0.4), brands=5):
+    """The two catalogue names and the three unrounded scores; None without a catalogue."""
+    scored = [
+        (brand, model, weights[0] * by_brand + weights[1] * by_model, by_brand, by_model)
+        for _, brand, model, by_brand, by_model in model_candidates(*normalized(*name), catalog, brands)
+    ]
+    return max(scored, key=lambda row: round(row[2], 9), default=None)
+
+
+def match_row(name, catalog, weights=(0.6, 0.4), thresholds=(85, 70), brands=5):
+    best = best_match(name, catalog, weights, brands)
+    if best is None:
+        return (*name, None, None, 0.0, 0.0, 0.0, "REVISAR", "no_candidates")
+    reached = sum(round(best[2], 9) >= threshold for threshold in thresholds)
+    scores = [
+        float(Decimal(f"{score:.9f}").quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for score in best[2:]
+    ]
+    status = ("REVISAR", "REVISAR_RAPIDO", "MATCH_ALTO")[reached]
+    return (*name, *best[:2], *scores, status, "brand+model_composite")
