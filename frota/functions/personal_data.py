@@ -1,6 +1,7 @@
 """Finding and hiding licence plates (placa) and taxpayer numbers (CPF)."""
 
 import hashlib
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 # What each kind of personal data looks like, in the order in which it is redacted.
 SHAPES = {
     "cpf": r"\d{11}|\d{3}\.\d{3}\.\d{3}-\d{2}",
-    "placa": r"\p{Alpha}{3}-?\d\p{Alnum}\d{2}",
+    "placa": r"[A-Za-z]{3}-?\d[A-Za-z\d]\d{2}",
 }
-PATTERNS = {name: rf"(?<!\p{{Alnum}})(?:{shape})(?!\p{{Alnum}})" for name, shape in SHAPES.items()}
+PATTERNS = {name: rf"(?<![A-Za-z\d])(?:{shape})(?![A-Za-z\d])" for name, shape in SHAPES.items()}
 
 _SHA256_BLOCK = 64
 
@@ -28,6 +29,13 @@ def redact(text: Column) -> Column:
     return text
 
 
+def redact_message(message: str) -> str:
+    """``redact`` for a single text that is in no table, such as an error on its way to a log."""
+    for name, pattern in PATTERNS.items():
+        message = re.sub(pattern, f"[{name.upper()}]", message, flags=re.ASCII)
+    return message
+
+
 def blank_out(text: Column) -> Column:
     """Replace every ASCII letter and digit with an asterisk, which keeps the value's shape."""
     return F.regexp_replace(text, r"\p{Alnum}", "*")

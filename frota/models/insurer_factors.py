@@ -1,0 +1,21 @@
+"""Price levels that allow for which models were quoted."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from frota.operators.fixed_effects import level_effects
+from frota.plans.silver import naming_an_insurer, priced_quotes
+from frota.sources.tables import Source, read_table
+
+
+def insurer_price_factors(spark: SparkSession, source: Source) -> DataFrame:
+    """How expensive each insurer is for the same model; 1 is the average over all quotes.
+
+    A plain mean would make an insurer of luxury cars look dear. Instead, log premiums are
+    explained by one effect per model and one per insurer, with the least squared error.
+    """
+    quotes = priced_quotes(naming_an_insurer(read_table(spark, source, "raw_seguros")))
+    effects = level_effects(quotes, "chave_modelo", "seguradora_padrao", F.ln("valor_seguro"))
+    return effects.select("level", "rows", F.exp("effect")).toDF(
+        "seguradora_padrao", "quotes", "price_factor"
+    )

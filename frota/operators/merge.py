@@ -1,14 +1,17 @@
 """Upserts into partitioned lake tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frota.operators.joins import lookup
+from frota.settings import UPSERT_BUCKETS
 from frota.sources.lake import Lake, Marks
 from frota.sources.scratch import staged_table
 
+BUCKET = "bucket"
+
 
 def partitions_of(rows: DataFrame, partition_by: str) -> list:
     """The partition values that rows fall into: one per folder, so few."""
@@ -59,3 +62,29 @@ def merge_newer(
     changes = staged_table(compared.where(F.col("merge_action").isNotNull()))
     stored = upsert(lake, table, changes.drop("merge_action"), keys, partition_by)
     return lookup(stored, changes.select(*keys, "merge_action"), keys).fillna("kept", "merge_action")
+
+
+def fold_into(
+    lake: Lake,
+    table: str,
+    partials: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    locality: Column,
+    marks: Marks,
+) -> list[int]:
+    """Combine partial results with the stored ones, unless the table already has these marks.
+
+    The table is bucketed by ``locality``, a whole number that depends only on a row's key.
+    ``combine`` reduces stored and new rows to one per key. Returns the buckets that were touched;
+    the others are neither read nor written.
+    """
+    buckets = lake.marks(table).get("buckets", UPSERT_BUCKETS.get(lake.spark))
+    bucket = F.pmod(locality, F.lit(buckets)).cast("int")
+    rows = staged_table(partials.withColumn(BUCKET, bucket))
+    touched = partitions_of(rows, BUCKET)
+    if not lake.has_marks(table, marks):
+        if lake.exists(table):
+            stored = lake.read(table).where(F.col(BUCKET).isin(touched))
+            rows = combine(stored.unionByName(rows).drop(BUCKET)).withColumn(BUCKET, bucket)
+        lake.replace_partitions(table, rows, BUCKET, touched, {**marks, "buckets": buckets})
+    return touched

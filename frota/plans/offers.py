@@ -20,6 +20,18 @@ def current_offers(quotes: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["oferta_id"], "data_ingestao", OFFER_TERMS)
 
 
+def fold_offers(versions: DataFrame) -> DataFrame:
+    """``current_offers`` with their summed ``deliveries``; the result can be folded again."""
+    # Structs compare field by field with nulls first, so a flag ahead of each term puts them last.
+    flagged = [part for term in OFFER_TERMS for part in (F.isnull(term), F.col(term))]
+    version = F.struct(-F.unix_micros("data_ingestao"), *flagged, "data_ingestao")
+    folded = versions.groupBy("oferta_id").agg(
+        F.min(version).alias("current"), F.sum("deliveries").alias("deliveries")
+    )
+    current = [f"current.{name}" for name in (*OFFER_TERMS, "data_ingestao")]
+    return folded.select("oferta_id", *current, "deliveries")
+
+
 def active_offers(spark: SparkSession, source: Source) -> DataFrame:
     """The offers in force and their mean premium, per insurer and day on which any offer starts.
 

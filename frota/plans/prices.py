@@ -29,7 +29,7 @@ def price_month(as_written: bool = False) -> Column:
     return parse_month_label(F.col("data_consulta"), as_written)
 
 
-def _usable(bronze: DataFrame) -> DataFrame:
+def usable_prices(bronze: DataFrame) -> DataFrame:
     """The bronze rows that name a whole vehicle and a price above zero, tidied."""
     tidy = computed_once(
         bronze.where(F.col("ano").isNotNull() & F.col("combustivel").isNotNull()),
@@ -44,7 +44,7 @@ def reduce_to_monthly(bronze: DataFrame, months: Sequence[date | Column] | None
     """The last loaded usable price of each vehicle in every month, or in the given months."""
     month = F.col("data_referencia")
     dated = computed_once(bronze, data_referencia=price_month())
-    rows = _usable(dated.where(month.isNotNull() if months is None else month.isin(*months))).select(
+    rows = usable_prices(dated.where(month.isNotNull() if months is None else month.isin(*months))).select(
         join_key(F.col("marca"), F.col("modelo")).alias("chave_join"),
         F.col("ano").alias("ano_modelo"),
         *("combustivel", "data_referencia", "valor_fipe", "marca", "modelo", "data_ingestao"),
@@ -54,7 +54,7 @@ def reduce_to_monthly(bronze: DataFrame, months: Sequence[date | Column] | None
 
 def latest_priced_months(bronze: DataFrame, count: int = 1) -> list[date]:
     """The latest months that have a usable price, newest first."""
-    labels = _usable(bronze).select("data_consulta").distinct()
+    labels = usable_prices(bronze).select("data_consulta").distinct()
     months = computed_once(labels, month=price_month()).select("month").dropna().distinct()
     return [month for (month,) in months.orderBy(F.desc("month")).take(count)]
 

@@ -30,6 +30,12 @@ NAMES_PER_TILE = Limit("spark.frota.namesPerTile", 3_000)
 # A larger CSV file is read in splits instead of in one piece.
 WHOLE_FILE_BYTES = Limit("spark.frota.wholeFileBytes", 32 * 1024 * 1024)
 
+# A least-squares fit with more levels is solved by iteration instead of from its full matrix.
+DENSE_LEVELS = Limit("spark.frota.denseLevels", 500)
+
+# The number of buckets of a new table that streams update; a batch rewrites those it touches.
+UPSERT_BUCKETS = Limit("spark.frota.upsertBuckets", 8)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

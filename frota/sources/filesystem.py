@@ -10,7 +10,6 @@ class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._sort = spark._jvm.java.util.Arrays.sort
         self._uri = spark._jvm.java.net.URI
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
@@ -23,18 +22,8 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
 
     def children(self, folder: str) -> list[str]:
-        return [status.getPath().getName() for status in self._list(folder)]
-
-    def last_child(self, folder: str) -> str | None:
-        """The name that sorts last, without fetching all the others from the JVM."""
-        statuses = self._list(folder)
-        if not len(statuses):
-            return None
-        self._sort(statuses)
-        return statuses[len(statuses) - 1].getPath().getName()
-
-    def _list(self, folder: str):
-        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [status.getPath().getName() for status in statuses]
 
     def describe(self, uri: str) -> tuple[str, int]:
         """The decoded path of a file, and its modification time in milliseconds."""
@@ -48,12 +37,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)

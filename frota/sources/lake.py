@@ -72,11 +72,16 @@ class Lake:
         return sorted(filter(self.exists, names))
 
     def version(self, table: str) -> Version | None:
-        folder = f"{self.path(table)}/_versions"
-        latest = self.files.last_child(folder)
-        if latest is None or not latest.endswith(".json"):
+        """The latest version. Numbers have no gaps, so a few probes find it without a listing."""
+        number, step = 0, 1
+        while step:
+            if self.files.exists(self._listing(table, number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if not number:
             return None
-        return Version(**json.loads(self.files.read_text(f"{folder}/{latest}")))
+        return Version(**json.loads(self.files.read_text(self._listing(table, number))))
 
     def exists(self, table: str) -> bool:
         return self.version(table) is not None
@@ -85,6 +90,10 @@ class Lake:
         version = self.version(table)
         return version.marks if version else {}
 
+    def has_marks(self, table: str, marks: Marks) -> bool:
+        """Whether the write that these marks stand for has been published."""
+        return marks.items() <= self.marks(table).items()
+
     def read(self, table: str) -> DataFrame:
         """The table as published now. Later writes do not change what this DataFrame holds."""
         version = self.version(table)
@@ -153,10 +162,12 @@ class Lake:
             rows.write.parquet(target)
             added = [write]
         version = Version(number, rows.schema.jsonValue(), partition_by, kept + added, marks)
-        listing = f"{self.path(table)}/_versions/{number:012}.json"
-        self.files.publish_text(listing, json.dumps(asdict(version)))
+        self.files.publish_bytes(self._listing(table, number), json.dumps(asdict(version)).encode())
         return self._scan(table, version)
 
+    def _listing(self, table: str, number: int) -> str:
+        return f"{self.path(table)}/_versions/{number:012}.json"
+
     def _scan(self, table: str, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not version.folders:

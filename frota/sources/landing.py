@@ -43,9 +43,18 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the CSV files that land, however old their modification times are."""
+    """A stream of the CSV files that land, however old their modification times are.
+
+    Files that have to be read in splits come without their content.
+    """
     reader = spark.readStream.schema(_LISTING)
-    return _as_files(reader.options(**arrival_options(files_per_batch)), folder)
+    files = _as_files(reader.options(**arrival_options(files_per_batch)), folder)
+    large = files.where(~_is_small(spark)).drop("content")
+    return files.where(_is_small(spark)).unionByName(large, allowMissingColumns=True)
+
+
+def _is_small(spark: SparkSession) -> Column:
+    return F.col("length") <= WHOLE_FILE_BYTES.get(spark)
 
 
 def arrival_options(files_per_batch: int) -> dict:
@@ -118,7 +127,7 @@ def read_records(files: DataFrame) -> DataFrame:
     A small file is read in one piece, without a shuffle. A large one is read in splits.
     """
     spark = files.sparkSession
-    is_small = F.col("length") <= WHOLE_FILE_BYTES.get(spark)
+    is_small = _is_small(spark)
     texts = files.where(is_small).select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),

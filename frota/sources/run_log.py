@@ -1,16 +1,20 @@
 """The run log: an append-only record of when each job started and how it ended."""
 
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from frota.functions.dates import utc_date
-from frota.functions.personal_data import redact
+from frota.functions.dates import as_utc, utc_date
+from frota.functions.personal_data import redact_message
 from frota.schemas import DATE, RUN_LOG
 from frota.sources.filesystem import literal_path
 from frota.sources.lake import Lake, Output
@@ -21,11 +25,7 @@ STORED_SCHEMA = StructType([*RUN_LOG.fields, StructField("run_date", DATE)])
 
 
 class RunLog:
-    """A lake's run log, partitioned by ``run_date``, the UTC day on which a run started.
-
-    Many jobs log at once, and Spark writers that share a folder destroy each other's temporary
-    files. So every delivery has a subfolder of its own and needs no further publishing.
-    """
+    """A lake's run log: plain Parquet, partitioned by the UTC day on which a run started."""
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -38,31 +38,29 @@ class RunLog:
         empty.write.mode("ignore").partitionBy("run_date").parquet(self.path)
 
     def append(self, records: DataFrame) -> None:
-        """Add a delivery of records. Nothing that is stored is read, changed or removed."""
-        self._write(self._dated(records).hint("rebalance", "run_date"))
+        """Add a delivery of records, one delivery at a time. Stored records stay as they are."""
+        dated = records.to(RUN_LOG).withColumn("run_date", utc_date(F.col("started_at")))
+        by_day = dated.hint("rebalance", "run_date")
+        by_day.write.mode("append").partitionBy("run_date").parquet(self.path)
 
     def record(
         self, run_id: str, job: str, status: str, started_at: datetime, error: str | None = None
     ) -> None:
-        """Add one record. Errors may quote the row that caused them, so they are redacted."""
+        """Add one record. Errors may quote the row that caused them, so they are redacted.
+
+        This takes no Spark job, so any number of jobs can log at once, and a failure is still
+        recorded when it has cost the application its executors.
+        """
+        started_at = as_utc(started_at)
         ended_at = None if status == "RUNNING" else datetime.now(UTC)
-        values = (run_id, job, status, started_at, ended_at, error)
-        row = small_table(self.lake.spark, [values], RUN_LOG)
-        if error:
-            row = row.withColumn("error_message", redact(F.col("error_message")))
-        self._write(self._dated(row))
+        values = (run_id, job, status, started_at, ended_at, error and redact_message(error))
+        content = io.BytesIO()
+        pq.write_table(pa.table([[value] for value in values], to_arrow_schema(RUN_LOG)), content)
+        path = f"{self.path}/run_date={started_at.date()}/part-{uuid.uuid4()}.parquet"
+        self.lake.files.publish_bytes(path, content.getvalue())
 
     def read(self) -> DataFrame:
-        stored = self.lake.spark.read.schema(STORED_SCHEMA).parquet(literal_path(self.path))
-        return stored.select(*STORED_SCHEMA.names)
-
-    @staticmethod
-    def _dated(records: DataFrame) -> DataFrame:
-        return records.to(RUN_LOG).withColumn("run_date", utc_date(F.col("started_at")))
-
-    def _write(self, records: DataFrame) -> None:
-        folder = f"{self.path}/delivery=d{uuid.uuid4().hex}"
-        records.write.mode("append").partitionBy("run_date").parquet(folder)
+        return self.lake.spark.read.schema(STORED_SCHEMA).parquet(literal_path(self.path))
 
 
 @contextmanager
