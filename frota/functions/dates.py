@@ -1,13 +1,24 @@
 """Portuguese month labels, and UTC conversions that do not depend on the session time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The month names, January first.
-MONTH_NAMES = tuple(
-    "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
+MONTH_NAMES = (
+    "janeiro",
+    "fevereiro",
+    "março",
+    "abril",
+    "maio",
+    "junho",
+    "julho",
+    "agosto",
+    "setembro",
+    "outubro",
+    "novembro",
+    "dezembro",
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -35,7 +46,7 @@ def label_year(label: Column) -> Column:
 
 def month_start(year: Column, month: Column) -> Column:
     """The first day of a month; null if either part is null or the year is 0."""
-    return F.when(year > 0, F.make_date(year, month, F.lit(1)))
+    return F.make_date(F.nullifzero(year), month, F.lit(1))
 
 
 def parse_month_label(label: Column, as_written: bool = False) -> Column:
@@ -43,6 +54,14 @@ def parse_month_label(label: Column, as_written: bool = False) -> Column:
     return month_start(label_year(label), month_number(month_word(label, as_written)))
 
 
+def month_label_parts(label: Column) -> Column:
+    """A struct of a label's month ``word``, ``year`` and ``month``, and the month's ``start``."""
+    word, year = month_word(label), label_year(label)
+    month = month_number(word)
+    parts = {"word": word, "year": year, "month": month, "start": month_start(year, month)}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
 def month_index(day: Column) -> Column:
     """Months since year 0, so that a difference counts calendar months."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -57,6 +76,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp")
 
 
+def calendar_day(day: date | None) -> Column:
+    """A date literal. ``lit`` fails on years before 1000, which a mistyped label can name."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def parse_utc_timestamp(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` with an optional fraction, in UTC; null for anything else."""
     return F.when(text.rlike(TIMESTAMP_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -1,6 +1,6 @@
 """Vehicle and insurer names: exact join keys, and the looser forms that name matching compares."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,13 @@ def join_key_as_written(*parts: Column) -> Column:
     return F.regexp_replace(_unaccented(parts), "[^a-z0-9]+", "_")
 
 
+def tidy_name(brand: Column, model: Column, key: Callable[..., Column] = join_key) -> Column:
+    """A struct of the tidied ``marca`` and ``modelo``, and their ``chave_join``."""
+    brand, model = tidy_brand(brand), trim(model)
+    keyed = key(brand, model).alias("chave_join")
+    return F.struct(brand.alias("marca"), model.alias("modelo"), keyed)
+
+
 def _unaccented(parts: Sequence[Column]) -> Column:
     spaced = [piece for part in parts for piece in (F.lit(" "), strip_accents(part))]
     return F.concat(*spaced[1:])

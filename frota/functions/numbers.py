@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from frota.functions.text import null_if_empty
+
 
 def parse_brl(amount: Column) -> Column:
     """A price such as ``R$ 72.350,90``. Only digits and the comma count, so a sign is lost."""
@@ -22,7 +24,7 @@ def parse_decimal_br(number: Column, strict: bool = False) -> Column:
 
 
 def _with_decimal_comma(digits: Column) -> Column:
-    return F.replace(digits, F.lit(","), F.lit(".")).try_cast("double")
+    return null_if_empty(F.replace(digits, F.lit(","), F.lit("."))).try_cast("double")
 
 
 def parse_whole_number(number: Column) -> Column:

@@ -11,7 +11,13 @@ SHAPES = {
     "cpf": r"\d{11}|\d{3}\.\d{3}\.\d{3}-\d{2}",
     "placa": r"[A-Za-z]{3}-?\d[A-Za-z\d]\d{2}",
 }
-PATTERNS = {name: rf"(?<![A-Za-z\d])(?:{shape})(?![A-Za-z\d])" for name, shape in SHAPES.items()}
+
+# The same shapes where no letter or digit adjoins them. Java scans several times faster for a
+# pattern that starts with a character, so what precedes that character is checked after it.
+PATTERNS = {
+    "cpf": r"\d(?<!\p{Alnum}.)\d\d(?:\d{8}|\.\d{3}\.\d{3}-\d\d)(?!\p{Alnum})",
+    "placa": r"\p{Alpha}(?<!\p{Alnum}.)\p{Alpha}{2}-?\d\p{Alnum}\d\d(?!\p{Alnum})",
+}
 
 _SHA256_BLOCK = 64
 
@@ -31,8 +37,8 @@ def redact(text: Column) -> Column:
 
 def redact_message(message: str) -> str:
     """``redact`` for a single text that is in no table, such as an error on its way to a log."""
-    for name, pattern in PATTERNS.items():
-        message = re.sub(pattern, f"[{name.upper()}]", message, flags=re.ASCII)
+    for name, shape in SHAPES.items():
+        message = re.sub(rf"(?a)(?<![^\W_])(?:{shape})(?![^\W_])", f"[{name.upper()}]", message)
     return message
 
 

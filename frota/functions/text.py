@@ -35,7 +35,7 @@ def squish(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and white-space-only text; never null."""
-    return F.coalesce(trim(text), F.lit("")) == ""
+    return ~text.rlike(r"(?U)\S").eqNullSafe(True)
 
 
 def null_if_empty(text: Column) -> Column:

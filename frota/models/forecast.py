@@ -1,11 +1,9 @@
 """Price forecasts: a vehicle's last price, continued at the monthly drift of its age and brand."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.dates import month_index
+from frota.functions.dates import calendar_day, month_index
 from frota.models.effects import fit_nested_means, with_nested_mean
 from frota.plans.prices import REAL_YEARS, VEHICLE, VEHICLE_MONTH, price_history
 from frota.sources.lake import Lake, Output
@@ -65,7 +63,7 @@ def price_forecast(
         needed = (*VEHICLE_MONTH, "marca", "valor_fipe", "previous_price", "months_since")
         history = staged_table(price_history(spark, source).select(*needed))
         [(latest,)] = history.agg(F.max("data_referencia")).collect()
-        cutoff = F.add_months(F.lit(latest or date.min), -held_back)
+        cutoff = F.add_months(calendar_day(latest), -held_back)
         month, price = F.col("data_referencia"), F.col("valor_fipe")
         fit_drift(lake, history.where(month <= cutoff))
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.names import state_code
 from frota.models.effects import fit_factors, fit_nested_means, plus_factors, with_nested_mean
 from frota.models.evaluation import error_against_median
 from frota.plans.silver import priced_quotes
@@ -22,24 +21,23 @@ PREMIUM_QUALITY = "obs.premium_model_quality"
 DEFAULT_TRAIN_UNTIL = date(2025, 6, 1)
 
 _LEVELS = ("chave_modelo", "ano_modelo")
-_FACTORS = ("seguradora_padrao", "state", "classe_bonus", "quarters_back")
-_INPUTS = (*_LEVELS, "seguradora_padrao", "uf", "classe_bonus", "vigencia_inicio")
+_FACTORS = ("seguradora_padrao", "uf_padrao", "classe_bonus", "quarters_back")
+_INPUTS = (*_LEVELS, "seguradora_padrao", "uf_padrao", "classe_bonus", "vigencia_inicio")
 _PRIOR_QUOTES = 1
 _PRIOR_FACTOR_QUOTES = 5
 
 
-def _with_traits(quotes: DataFrame, train_until: date) -> DataFrame:
+def _with_quarter(quotes: DataFrame, train_until: date) -> DataFrame:
     """Premiums drift with prices, so later quotes count as part of the last quarter learned."""
     quarters = F.floor(F.date_diff(F.lit(train_until), "vigencia_inicio") / 91)
-    traits = {"state": state_code(F.col("uf")), "quarters_back": F.greatest(quarters, F.lit(0))}
-    return quotes.withColumns(traits)
+    return quotes.withColumn("quarters_back", F.greatest(quarters, F.lit(0)))
 
 
 def fit_tariff(lake: Lake, quotes: DataFrame, train_until: date) -> None:
     """Store the base premiums and factors that explain these priced quotes, as logarithms."""
     premium = F.ln("valor_seguro")
     base = lake.replace(BASE_PREMIUMS, fit_nested_means(quotes, _LEVELS, premium, _PRIOR_QUOTES))
-    based = with_nested_mean(_with_traits(quotes, train_until), base, _LEVELS)
+    based = with_nested_mean(_with_quarter(quotes, train_until), base, _LEVELS)
     factors = fit_factors(based, _FACTORS, premium - F.col("estimate"), _PRIOR_FACTOR_QUOTES)
     lake.replace(PREMIUM_FACTORS, factors, marks={"train_until": str(train_until)})
 
@@ -47,7 +45,7 @@ def fit_tariff(lake: Lake, quotes: DataFrame, train_until: date) -> None:
 def predict_premiums(lake: Lake, quotes: DataFrame) -> DataFrame:
     """Add ``predicted_premium`` to cleaned quotes, from the stored tariff."""
     train_until = date.fromisoformat(lake.marks(PREMIUM_FACTORS)["train_until"])
-    based = with_nested_mean(_with_traits(quotes, train_until), lake.read(BASE_PREMIUMS), _LEVELS)
+    based = with_nested_mean(_with_quarter(quotes, train_until), lake.read(BASE_PREMIUMS), _LEVELS)
     scored = plus_factors(based, lake.read(PREMIUM_FACTORS), _FACTORS)
     return scored.select(*quotes.columns, F.exp("estimate").alias("predicted_premium"))
 
@@ -60,7 +58,8 @@ def premium_model(
 ) -> DataFrame:
     """Learn premiums from the quotes that start before ``train_until``, and predict the others."""
     with logged_run(spark, output, "premium_model") as lake:
-        quotes = priced_quotes(read_table(spark, source, "raw_seguros"))
+        bronze = read_table(spark, source, "raw_seguros")
+        quotes = priced_quotes(bronze, "seguradora_padrao", "uf_padrao")
         quotes = staged_table(quotes.select("oferta_id", *_INPUTS, "valor_seguro"))
         is_earlier = F.col("vigencia_inicio") < train_until
         training = quotes.where(is_earlier)

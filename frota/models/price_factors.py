@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.operators.fixed_effects import level_effects
-from frota.plans.silver import naming_an_insurer, priced_quotes
+from frota.plans.silver import insurer_quotes, priced_quotes
 from frota.sources.tables import Source, read_table
 
 
@@ -14,8 +14,18 @@ def insurer_price_factors(spark: SparkSession, source: Source) -> DataFrame:
     A plain mean would make an insurer of luxury cars look dear. Instead, log premiums are
     explained by one effect per model and one per insurer, with the least squared error.
     """
-    quotes = priced_quotes(naming_an_insurer(read_table(spark, source, "raw_seguros")))
+    quotes = insurer_quotes(read_table(spark, source, "raw_seguros"))
     effects = level_effects(quotes, "chave_modelo", "seguradora_padrao", F.ln("valor_seguro"))
     return effects.select("level", "rows", F.exp("effect")).toDF(
         "seguradora_padrao", "quotes", "price_factor"
     )
+
+
+def bonus_class_factors(spark: SparkSession, source: Source) -> DataFrame:
+    """What each no-claims class pays for the same model; 1 is the average over all quotes."""
+    classed = read_table(spark, source, "raw_seguros").where(F.col("classe_bonus").isNotNull())
+    quotes = priced_quotes(classed).withColumn("class", F.col("classe_bonus").cast("string"))
+    effects = level_effects(quotes, "chave_modelo", "class", F.ln("valor_seguro"))
+    return effects.select(F.col("level").cast("int"), "rows", F.exp("effect")).toDF(
+        "classe_bonus", "quotes", "price_factor"
+    )

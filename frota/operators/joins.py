@@ -22,11 +22,11 @@ def lookup(
     only if both sides come straight from a shuffle, which a dimension just grouped by the same
     keys would not. Null-safe equality is hashed differently, and so always gets that shuffle.
     """
-    if not nulls_match:
-        for key in keys:
-            dimension = dimension.where(F.col(key).isNotNull())
     aliases = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if not nulls_match:
+        # A test of one side alone would be pushed down, and compute that side's key twice.
+        conditions += [F.coalesce(key, alias).isNotNull() for key, alias in aliases.items()]
     if where is not None:
         conditions.append(where)
     joined = facts.join(dimension.withColumnsRenamed(aliases), conditions, how)

@@ -39,7 +39,8 @@ def upsert(
     if partition_by not in keys:
         affected = affected.union(stored.join(changes, keys, "left_semi").select(partition_by))
     touched = partitions_of(affected, partition_by)
-    unchanged = stored.where(F.col(partition_by).isin(touched)).join(changes, keys, "left_anti")
+    is_touched = F.col(partition_by).cast("string").isin(list(map(str, touched)))
+    unchanged = stored.where(is_touched).join(changes, keys, "left_anti")
     merged = unchanged.unionByName(changes).select(*stored.columns)
     return lake.replace_partitions(table, merged, partition_by, touched, marks)
 

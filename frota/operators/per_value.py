@@ -1,0 +1,61 @@
+"""Cleaning text once per distinct value instead of once per row.
+
+A price history repeats each name and month label in hundreds of rows, and the regular expressions
+that clean them cost several times as much as looking the result up.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from frota.operators.joins import lookup
+from frota.operators.projection import computed_once
+from frota.settings import SMALL_INPUT_BYTES, VALUE_TABLE_BYTES
+
+# A column function, followed by the names of the text columns that it is applied to.
+Derivation = tuple[Callable[..., Column], *tuple[str, ...]]
+
+_MIN_REPEATS = 8
+_ROW_OVERHEAD_BYTES = 64
+
+
+def computed_per_value(rows: DataFrame, **derivations: Derivation) -> DataFrame:
+    """Add columns that are functions of text columns, as in ``key=(model_key, "modelo")``.
+
+    The distinct values are measured first. If they repeat and fit the size limit, their results
+    are broadcast; otherwise, and for streams and small inputs, every row is computed.
+    """
+    by_inputs = defaultdict(dict)
+    for name, (function, *inputs) in derivations.items():
+        by_inputs[tuple(inputs)][name] = function(*map(F.col, inputs))
+    result, repetitive = rows, _worth_a_table(rows, list(by_inputs))
+    for inputs, columns in by_inputs.items():
+        if inputs in repetitive:
+            values = computed_once(rows.select(*inputs).distinct(), **columns)
+            result = lookup(result, F.broadcast(values), inputs, nulls_match=True)
+        else:
+            result = computed_once(result, **columns)
+    return result
+
+
+def _worth_a_table(rows: DataFrame, choices: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The sets of columns with few and short enough values, found in one pass without a shuffle."""
+    spark = rows.sparkSession
+    if not choices or rows.isStreaming or _estimated_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
+        return []
+
+    def is_worth_it(inputs: tuple[str, ...]) -> Column:
+        values = F.approx_count_distinct(F.xxhash64(*inputs), rsd=0.1)
+        widest = F.max(sum(F.zeroifnull(F.octet_length(name)) for name in inputs))
+        fits = values * (widest + _ROW_OVERHEAD_BYTES) <= VALUE_TABLE_BYTES.get(spark)
+        return fits & (values * _MIN_REPEATS <= F.count("*"))
+
+    [verdicts] = rows.agg(*map(is_worth_it, choices)).collect()
+    return [inputs for inputs, verdict in zip(choices, verdicts, strict=True) if verdict]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's own estimate, which costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -32,9 +32,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     mention. It cannot push one below a generator, so the values are passed through a generator
     of one row, which stays within the same generated code.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def fill_fallbacks(rows: DataFrame, fallbacks: Mapping[str, Column]) -> DataFrame:

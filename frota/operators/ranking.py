@@ -1,4 +1,4 @@
-"""The first rows of each group, and the rows of the latest period."""
+"""The first rows of each group."""
 
 from collections.abc import Sequence
 
@@ -31,8 +31,3 @@ def latest_per_key(
 ) -> DataFrame:
     """Each key's latest row. Ties go to the smallest ``tie_break`` columns, nulls last."""
     return first_per_key(rows, keys, [F.desc(time), *map(F.asc_nulls_last, tie_break)])
-
-
-def latest_period(rows: DataFrame, period: str) -> DataFrame:
-    """The rows of the whole table's latest period, which is not each key's own latest."""
-    return rows.where(F.col(period) == rows.select(F.max(period)).scalar())

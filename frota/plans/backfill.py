@@ -10,8 +10,9 @@ from frota.functions.names import model_key
 from frota.operators.joins import lookup_as_of
 from frota.operators.ranking import latest_per_key
 from frota.plans.gold import with_cost_ratio, with_risk_band
+from frota.plans.price_months import PriceMonths
 from frota.plans.prices import VEHICLE_MONTH, reduce_to_monthly
-from frota.plans.silver import THEFT_TIE_BREAK, clean_quotes, clean_theft
+from frota.plans.silver import THEFT_TIE_BREAK, clean_quotes, clean_theft, naming_a_model
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
@@ -75,10 +76,12 @@ def vehicle_360_backfill(
     """Rebuild the gold history, partitioned by month: all of it, or only the given ``month``."""
     months = None if month is None else [month.replace(day=1)]
     with logged_run(spark, output, "vehicle_360_backfill") as lake:
+        prices = read_table(spark, source, "raw_fipe")
+        quotes = read_table(spark, source, "raw_seguros")
         history = build_history(
-            reduce_to_monthly(read_table(spark, source, "raw_fipe"), months),
+            reduce_to_monthly(prices if months is None else PriceMonths(prices).rows_of(months)),
             clean_theft(read_table(spark, source, "raw_susep"), run_time),
-            clean_quotes(read_table(spark, source, "raw_seguros")),
+            clean_quotes(naming_a_model(quotes), "chave_modelo", "seguradora_padrao"),
         )
         if months is None:
             return lake.replace(GOLD_HISTORY, history, "data_referencia")

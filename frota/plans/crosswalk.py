@@ -13,7 +13,7 @@ from frota.operators.similar_names import SCORE_TOLERANCE
 from frota.plans import gold, matching
 from frota.plans.insurance import insurance_stats
 from frota.plans.matching import DEFAULT_RULES, MatchRules
-from frota.plans.silver import clean_prices, read_theft
+from frota.plans.silver import read_theft
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
@@ -85,7 +85,7 @@ def conformed_vehicle_360(
     with logged_run(spark, output, "conformed_vehicle_360") as lake:
         prices = read_table(spark, source, "raw_fipe")
         links = conform_theft(read_theft(spark, source, run_time), prices, rules)
-        vehicles = gold.priced_vehicles(clean_prices(gold.latest_month_rows(prices)))
+        vehicles = gold.latest_vehicles(prices)
         rows = gold.with_theft(vehicles, lake.replace(THEFT_LINKS, links), *lineage)
         rows = gold.with_insurance(rows.fillna("none", "origem_risco"), insurance_stats(spark, source))
         rows = gold.with_risk_band(gold.with_cost_ratio(rows))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.names import join_key
 from frota.operators.near_duplicates import similar_pairs
 from frota.plans.prices import usable_prices
 from frota.sources.tables import Source, read_table
@@ -11,6 +10,6 @@ from frota.sources.tables import Source, read_table
 
 def near_duplicate_models(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
     """Every pair of priced models whose join keys share at least this part of their trigrams."""
-    names = usable_prices(read_table(spark, source, "raw_fipe")).select("marca", "modelo").distinct()
-    keys = names.select(join_key(F.col("marca"), F.col("modelo")).alias("text"))
+    prices = usable_prices(read_table(spark, source, "raw_fipe"))
+    keys = prices.select(F.col("chave_join").alias("text"))
     return similar_pairs(keys, threshold).toDF("chave_a", "chave_b", "jaccard")

@@ -1,18 +1,21 @@
 """The gold layer: what each vehicle is worth, how often it is stolen and what its insurance costs."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota.functions.dates import calendar_day
 from frota.functions.metrics import annual_premium_pct, risk_bucket
-from frota.functions.names import join_key, model_key
+from frota.functions.names import join_key, join_key_as_written, model_key
+from frota.functions.numbers import parse_brl
 from frota.operators.joins import lookup
 from frota.operators.projection import computed_once
-from frota.operators.ranking import latest_period
 from frota.plans.insurance import insurance_stats, summarize_quotes
-from frota.plans.prices import current_prices, price_month
-from frota.plans.silver import SILVER_PRICES, SILVER_QUOTES, SILVER_THEFT, clean_prices, read_theft
+from frota.plans.price_months import PriceMonths
+from frota.plans.prices import current_prices
+from frota.plans.silver import SILVER_PRICES, SILVER_QUOTES, SILVER_THEFT, read_theft
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Marks, Output
 from frota.sources.run_log import logged_run
@@ -22,40 +25,48 @@ VEHICLE_360 = "gold.veiculos_360"
 DASHBOARD = "gold.dashboard_cube"
 
 _PRICE_COLUMNS = (
-    *("chave_join", "fipe_data_ref", "marca", "modelo"),
-    *("ano_modelo", "combustivel", "valor_fipe"),
+    "chave_join",
+    "fipe_data_ref",
+    "marca",
+    "modelo",
+    "ano_modelo",
+    "combustivel",
+    "valor_fipe",
 )
 _THEFT_MEASURES = ("indice_roubo_pct", "sinistro_rate_pct", "veiculos_expostos", "sinistros")
 
 
-def latest_month(bronze: DataFrame, as_written: bool = False) -> Column:
-    """The latest month of the bronze prices, as a subquery that reads each distinct label once."""
-    labels = bronze.select("data_consulta").distinct()
-    return computed_once(labels, month=price_month(as_written)).select(F.max("month")).scalar()
+def priced_vehicles(prices: DataFrame, key: Callable[..., Column] = join_key) -> DataFrame:
+    """The typed price rows that have a price, zero included, with the key of their names."""
+    priced = computed_once(prices, valor_fipe=F.col("valor_fipe")).where("valor_fipe IS NOT NULL")
+    keyed = priced.withColumn("chave_join", key(F.col("marca"), F.col("modelo")))
+    return keyed.select(*_PRICE_COLUMNS)
 
 
-def latest_month_rows(bronze: DataFrame, as_written: bool = False) -> DataFrame:
-    """The bronze price rows of the latest month, whether or not any of them has a price."""
-    dated = computed_once(bronze, month=price_month(as_written))
-    return dated.where(F.col("month") == latest_month(bronze, as_written)).drop("month")
-
-
-def priced_vehicles(silver: DataFrame, key=join_key) -> DataFrame:
-    """The silver price rows that have a price, zero included, under their gold names."""
-    priced = computed_once(silver, valor_fipe=F.col("valor_float")).where("valor_fipe IS NOT NULL")
-    return priced.withColumns(
+def typed_for_month(bronze: DataFrame, month: date | None) -> DataFrame:
+    """Bronze price rows that are known to be of one month, under their gold names."""
+    return bronze.withColumns(
         {
-            "chave_join": key(F.col("marca"), F.col("modelo")),
-            "fipe_data_ref": F.col("data_referencia"),
-            "combustivel": F.col("tipo_combustivel"),
+            "fipe_data_ref": calendar_day(month),
+            "ano_modelo": F.col("ano"),
+            "valor_fipe": parse_brl(F.col("valor")),
         }
-    ).select(*_PRICE_COLUMNS)
+    )
+
+
+def latest_vehicles(bronze: DataFrame, as_written: bool = False) -> DataFrame:
+    """The ``priced_vehicles`` of the latest month that any bronze row names, priced or not."""
+    calendar = PriceMonths(bronze, as_written)
+    months = calendar.latest()
+    prices = typed_for_month(calendar.rows_of(months), max(months, default=None))
+    return priced_vehicles(prices, join_key_as_written if as_written else join_key)
 
 
 def with_theft(vehicles: DataFrame, theft: DataFrame, *extra: str) -> DataFrame:
     """Add the theft figures of each row's ``chave_join``; ``theft`` has one row per key."""
     extracted = F.col("data_extracao").alias("susep_data_extracao")
-    return lookup(vehicles, theft.select("chave_join", *_THEFT_MEASURES, extracted, *extra), ["chave_join"])
+    figures = theft.select("chave_join", *_THEFT_MEASURES, extracted, *extra)
+    return lookup(vehicles, figures, ["chave_join"])
 
 
 def with_insurance(vehicles: DataFrame, stats: DataFrame) -> DataFrame:
@@ -81,14 +92,20 @@ def enrich(vehicles: DataFrame, theft: DataFrame, stats: DataFrame) -> DataFrame
 
 def gold_from_bronze(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
     """The gold rows in one plan over bronze, without storing the silver layer."""
-    prices = clean_prices(latest_month_rows(read_table(spark, source, "raw_fipe")))
-    theft = read_theft(spark, source, run_time)
-    return enrich(priced_vehicles(prices), theft, insurance_stats(spark, source))
+    vehicles = latest_vehicles(read_table(spark, source, "raw_fipe"))
+    return enrich(vehicles, read_theft(spark, source, run_time), insurance_stats(spark, source))
 
 
 def store_gold(lake: Lake, marks: Marks | None = None) -> DataFrame:
     """Replace the gold table from the lake's stored silver tables."""
-    vehicles = priced_vehicles(latest_period(lake.read(SILVER_PRICES), "data_referencia"))
+    prices = lake.read_last_partition(SILVER_PRICES).withColumnsRenamed(
+        {
+            "data_referencia": "fipe_data_ref",
+            "tipo_combustivel": "combustivel",
+            "valor_float": "valor_fipe",
+        }
+    )
+    vehicles = priced_vehicles(prices)
     gold = enrich(vehicles, lake.read(SILVER_THEFT), summarize_quotes(lake.read(SILVER_QUOTES)))
     return lake.replace(VEHICLE_360, gold, marks=marks)
 

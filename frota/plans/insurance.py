@@ -3,18 +3,21 @@
 One model can draw a large share of all quotes, so every job aggregates before it ranks or joins.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frota.functions.json_text import array_of_objects
 from frota.functions.metrics import annual_premium_pct
-from frota.functions.names import model_key, state_code
-from frota.operators.joins import lookup_as_of
+from frota.functions.names import model_key, standard_insurer
+from frota.operators.joins import lookup, lookup_as_of
+from frota.operators.per_value import computed_per_value
 from frota.operators.ranking import top_per_group
 from frota.plans.prices import monthly_prices
-from frota.plans.silver import clean_quotes, naming_an_insurer, priced_quotes
+from frota.plans.silver import clean_quotes, insurer_quotes, naming_a_model, priced_quotes
+from frota.sources.scratch import staged_table
 from frota.sources.tables import Source, read_table
 
+SUMMARIZED_COLUMNS = ("chave_modelo", "seguradora_padrao", "franquia_valor")
 COVERAGE_SCHEMA = "tipo string, limite double"
 
 _MEAN_TOLERANCE = 1e-7
@@ -44,13 +47,13 @@ def _with_model_mean(totals: DataFrame) -> DataFrame:
 
 def insurance_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Per model, over all history: insurers, mean and spread of the premium, mean deductible."""
-    bronze = read_table(spark, source, "raw_seguros")
-    return summarize_quotes(clean_quotes(bronze.where(F.col("modelo").isNotNull())))
+    bronze = naming_a_model(read_table(spark, source, "raw_seguros"))
+    return summarize_quotes(clean_quotes(bronze, *SUMMARIZED_COLUMNS))
 
 
 def cheapest_insurers(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """The insurers with the lowest mean premium for each model, against the model's average."""
-    quotes = priced_quotes(naming_an_insurer(read_table(spark, source, "raw_seguros")))
+    quotes = insurer_quotes(read_table(spark, source, "raw_seguros"))
     offers = _with_model_mean(_totals(quotes, "chave_modelo", "seguradora_padrao"))
     offers = offers.withColumn("mean_premium", F.col("premiums") / F.col("quotes"))
 
@@ -65,12 +68,12 @@ def cheapest_insurers(spark: SparkSession, source: Source, count: int = 3) -> Da
 
 def regional_premiums(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's premium level, against what the models quoted there cost everywhere."""
-    quotes = priced_quotes(read_table(spark, source, "raw_seguros"))
-    cells = _totals(quotes.withColumn("uf", state_code(F.col("uf"))), "chave_modelo", "uf")
+    quotes = priced_quotes(read_table(spark, source, "raw_seguros"), "uf_padrao")
+    cells = _totals(quotes, "chave_modelo", "uf_padrao")
     expected = F.sum(F.col("quotes") * F.col("model_mean"))
     return (
         _with_model_mean(cells)
-        .groupBy("uf")
+        .groupBy(F.col("uf_padrao").alias("uf"))
         .agg(
             F.sum("quotes").alias("quotes"),
             F.count("*").alias("models"),
@@ -96,17 +99,26 @@ def quote_price_asof(spark: SparkSession, source: Source) -> DataFrame:
     return priced.withColumn("premium_pct", share)
 
 
+def _coverage_entries(coverages: Column) -> Column:
+    """The entries of a JSON coverage list that name a ``tipo``, which is tidied."""
+    entries = F.transform(
+        array_of_objects(coverages, COVERAGE_SCHEMA),
+        lambda entry: entry.withField("tipo", F.lower(F.trim(entry["tipo"]))),
+    )
+    return F.filter(entries, lambda entry: entry["tipo"] != "")
+
+
 def coverage_summary(spark: SparkSession, source: Source) -> DataFrame:
     """What each insurer covers, and up to which limits, from the quotes' JSON coverage lists."""
-    quotes = clean_quotes(naming_an_insurer(read_table(spark, source, "raw_seguros")))
-    entries = quotes.select(
-        "seguradora_padrao",
-        "oferta_id",
-        F.inline(array_of_objects(F.col("coberturas"), COVERAGE_SCHEMA)),
+    quotes = computed_per_value(
+        read_table(spark, source, "raw_seguros"),
+        seguradora_padrao=(standard_insurer, "seguradora"),
+        entries=(_coverage_entries, "coberturas"),
     )
     return (
-        entries.where(F.trim("tipo") != "")
-        .groupBy("seguradora_padrao", F.lower(F.trim("tipo")).alias("tipo"))
+        quotes.dropna(subset="seguradora_padrao")
+        .select("seguradora_padrao", "oferta_id", F.inline("entries"))
+        .groupBy("seguradora_padrao", "tipo")
         .agg(
             F.count("*").alias("entries"),
             F.count_distinct("oferta_id").alias("offers"),
@@ -114,3 +126,25 @@ def coverage_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.max("limite").alias("max_limit"),
         )
     )
+
+
+def premium_outliers(
+    spark: SparkSession, source: Source, deviations: float = 3, min_quotes: int = 20
+) -> DataFrame:
+    """The quotes whose premium is far from the usual one for their model and year.
+
+    Premiums are compared as logarithms, so that half the usual is as odd as twice the usual.
+    """
+    keys, log_premium = ["chave_modelo", "ano_modelo"], F.ln("valor_seguro")
+    quotes = priced_quotes(read_table(spark, source, "raw_seguros"))
+    quotes = staged_table(quotes.select("oferta_id", *keys, "valor_seguro"))
+    usual = quotes.groupBy(*keys).agg(
+        F.count("*").alias("quotes"),
+        F.avg(log_premium).alias("centre"),
+        F.stddev_samp(log_premium).alias("spread"),
+    )
+    usual = staged_table(usual.where((F.col("quotes") >= min_quotes) & (F.col("spread") > 1e-9)))
+    z_score = (log_premium - F.col("centre")) / F.col("spread")
+    return lookup(quotes, usual, keys, "inner", where=F.abs(z_score) > deviations).select(
+        *quotes.columns, F.exp("centre").alias("usual_premium"), z_score.alias("z_score")
+    )

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions.dates import instant
-from frota.functions.names import join_key, join_key_as_written
+from frota.functions.names import join_key, join_key_as_written, model_slug
 from frota.functions.numbers import drop_decimal_point, finite
 from frota.operators.joins import lookup
 from frota.plans import gold
 from frota.plans.insurance import summarize_quotes
 from frota.plans.matching import spellings
-from frota.plans.silver import clean_prices, clean_quotes, key_theft, latest_theft
+from frota.plans.silver import clean_quotes, key_theft, latest_theft, naming_a_model
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.tables import Source, read_table
 
@@ -37,20 +37,56 @@ def clean_theft_as_written(bronze: DataFrame, run_time: datetime) -> DataFrame:
     return key_theft(typed, join_key_as_written)
 
 
-def vehicle_360_as_written(
-    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Reproduce the legacy gold table literally, defects included."""
-    latest = gold.latest_month_rows(read_table(spark, source, "raw_fipe"), as_written=True)
-    vehicles = gold.priced_vehicles(clean_prices(latest, as_written=True), join_key_as_written)
+def _insurance_key_as_written(model: Column) -> Column:
+    return join_key_as_written(F.lit(""), model_slug(model))
+
+
+def _enrich_as_written(vehicles: DataFrame, source: Source, run_time: datetime) -> DataFrame:
+    """Add theft figures and insurance statistics by the legacy ``chave_join``."""
+    spark = vehicles.sparkSession
     theft = latest_theft(clean_theft_as_written(read_table(spark, source, "raw_susep"), run_time))
-    quotes = clean_quotes(read_table(spark, source, "raw_seguros"))
-    quotes = quotes.withColumn("chave_join", join_key_as_written(F.lit(""), F.col("modelo_slug")))
+    quotes = naming_a_model(read_table(spark, source, "raw_seguros"))
+    quotes = clean_quotes(
+        quotes,
+        "seguradora_padrao",
+        "franquia_valor",
+        chave_join=(_insurance_key_as_written, "modelo"),
+    )
     stats = summarize_quotes(quotes, "chave_join")
     joined = lookup(gold.with_theft(vehicles, theft), stats, ["chave_join"])
     return gold.with_risk_band(gold.with_cost_ratio(joined))
 
 
+def vehicle_360_as_written(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Reproduce the legacy gold table literally, defects included."""
+    vehicles = gold.latest_vehicles(read_table(spark, source, "raw_fipe"), as_written=True)
+    return _enrich_as_written(vehicles, source, run_time)
+
+
+def migration_impact(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """What dashboard users will see change: gold rows by their legacy and their new risk band.
+
+    ``changed_premiums`` counts the rows whose mean premium appears, vanishes or moves by a cent.
+    """
+    renewed = gold.gold_from_bronze(spark, source, run_time).select(
+        join_key_as_written(F.col("marca"), F.col("modelo")).alias("chave_join"),
+        "valor_fipe",
+        F.col("risco_bucket").alias("new_bucket"),
+        F.col("premio_mensal_medio").alias("new_premium"),
+    )
+    old, new = F.col("premio_mensal_medio"), F.col("new_premium")
+    has_changed = F.coalesce(F.abs(new - old) >= 0.01, old.isNull() != new.isNull())
+    return (
+        _enrich_as_written(renewed, source, run_time)
+        .groupBy(F.col("risco_bucket").alias("legacy_bucket"), "new_bucket")
+        .agg(F.count("*").alias("row_count"), F.count_if(has_changed).alias("changed_premiums"))
+    )
+
+
 def join_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """The join keys that merge different spellings, under the intended and the legacy rule."""
     brand, model = F.col("marca"), F.col("modelo")

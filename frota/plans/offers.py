@@ -3,21 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from frota.functions.dates import seconds_between
+from frota.functions.metrics import change_pct, percent
+from frota.operators.projection import computed_once
 from frota.operators.ranking import latest_per_key
 from frota.plans.silver import clean_quotes
 from frota.sources.scratch import checkpoint
 from frota.sources.tables import Source, read_table
 
 OFFER_TERMS = (
-    *("chave_modelo", "seguradora_padrao", "valor_seguro", "franquia_valor"),
-    *("vigencia_inicio", "vigencia_fim"),
+    "chave_modelo",
+    "seguradora_padrao",
+    "valor_seguro",
+    "franquia_valor",
+    "vigencia_inicio",
+    "vigencia_fim",
 )
 
 
-def current_offers(quotes: DataFrame) -> DataFrame:
+def offer_versions(bronze: DataFrame) -> DataFrame:
+    """Every delivery of an offer, with its cleaned terms and its load time."""
+    quotes = clean_quotes(bronze, "chave_modelo", "seguradora_padrao", "franquia_valor")
+    return quotes.select("oferta_id", *OFFER_TERMS, "data_ingestao")
+
+
+def current_offers(bronze: DataFrame) -> DataFrame:
     """The last delivered version of each offer; ties go to the smallest terms."""
-    versions = quotes.select("oferta_id", *OFFER_TERMS, "data_ingestao")
-    return latest_per_key(versions, ["oferta_id"], "data_ingestao", OFFER_TERMS)
+    return latest_per_key(offer_versions(bronze), ["oferta_id"], "data_ingestao", OFFER_TERMS)
 
 
 def fold_offers(versions: DataFrame) -> DataFrame:
@@ -39,7 +51,7 @@ def active_offers(spark: SparkSession, source: Source) -> DataFrame:
     takes itself off when it has ended, which leaves one row per insurer and calendar day.
     """
     start, end = F.col("vigencia_inicio"), F.col("vigencia_fim")
-    offers = current_offers(clean_quotes(read_table(spark, source, "raw_seguros"))).where(
+    offers = current_offers(read_table(spark, source, "raw_seguros")).where(
         F.col("seguradora_padrao").isNotNull() & (F.col("valor_seguro") > 0) & (start <= end)
     )
     # Decimals, because a running sum of doubles would keep the rounding errors of ended offers.
@@ -77,3 +89,41 @@ def active_offers(spark: SparkSession, source: Source) -> DataFrame:
             (F.col("premiums").cast("double") / F.col("offers")).alias("mean_premium"),
         )
     )
+
+
+def insurer_market_share(spark: SparkSession, source: Source) -> DataFrame:
+    """Each insurer's share of the offers that start in a month, and of their monthly premiums.
+
+    ``concentration`` is the month's Herfindahl index over premiums: 10,000 for a monopoly.
+    """
+    offers = current_offers(read_table(spark, source, "raw_seguros")).where("valor_seguro > 0")
+    totals = (
+        offers.dropna(subset=["seguradora_padrao", "vigencia_inicio"])
+        .groupBy(F.trunc("vigencia_inicio", "month").alias("offer_month"), "seguradora_padrao")
+        .agg(F.count("*").alias("offers"), F.sum("valor_seguro").alias("premiums"))
+    )
+    market = Window.partitionBy("offer_month")
+    shares = {
+        f"{unit}_share_pct": percent(F.col(f"{unit}s"), F.sum(f"{unit}s").over(market))
+        for unit in ("offer", "premium")
+    }
+    concentration = F.sum(F.col("premium_share_pct") ** 2).over(market)
+    return totals.withColumns(shares).withColumn("concentration", concentration).drop("premiums")
+
+
+def offer_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """The offers that were re-sent with another premium: by how much, and how long afterwards.
+
+    Deliveries without a premium above zero are ignored, and of simultaneous ones the lowest counts.
+    """
+    quotes = clean_quotes(read_table(spark, source, "raw_seguros"))
+    priced = computed_once(quotes, premium=F.col("valor_seguro")).where("premium > 0")
+    loaded = F.unix_micros("data_ingestao")
+    offers = priced.groupBy("oferta_id").agg(
+        F.count("*").alias("deliveries"),
+        F.min(F.struct(loaded, "premium"))["premium"].alias("first_premium"),
+        F.min(F.struct(-loaded, "premium"))["premium"].alias("current_premium"),
+        (seconds_between(F.min("data_ingestao"), F.max("data_ingestao")) / 86_400).alias("days"),
+    )
+    first, current = F.col("first_premium"), F.col("current_premium")
+    return offers.where(first != current).withColumn("change_pct", change_pct(current, first))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions.dates import instant, seconds_between, utc_date
+from frota.functions.personal_data import redact
+from frota.functions.text import squish
 from frota.operators.ordered import OrderedGroups, exact_quantile, with_value_ranks
 from frota.operators.projection import computed_once
 from frota.settings import DEFAULT_RUN_TIME
@@ -130,3 +132,18 @@ def failure_incidents(spark: SparkSession, source: Source, retries: int = 3) ->
         seconds_between(F.col("first.started_at"), F.col("recovery.started_at")).alias("outage_s"),
         (F.col("failed_runs") > retries).alias("critical"),
     )
+
+
+def failure_causes(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the failed runs by what went wrong, to show which fix would save the most runs.
+
+    A ``cause`` is the whole error message without personal data and with ``#`` for each number.
+    """
+    failed = run_states(spark, source).where(F.col("run_state") == ERROR)
+    cause = squish(F.regexp_replace(redact(F.col("error_message")), r"\d+", "#"))
+    return failed.groupBy(cause.alias("cause")).agg(
+        F.count("*").alias("failed_runs"),
+        F.count_distinct("job").alias("jobs"),
+        F.min("started_at").alias("first_seen"),
+        F.max("started_at").alias("last_seen"),
+    )

@@ -10,7 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota.functions.dates import seconds_between
 from frota.functions.json_text import array_elements, is_filled_object, is_json, parse_object
+from frota.functions.metrics import percent
 from frota.functions.numbers import split_year_fuel
 from frota.functions.text import is_blank
 from frota.operators.ordered import OrderedGroups
@@ -234,3 +236,22 @@ def missing_price_requests(spark: SparkSession, source: Source) -> DataFrame:
         .select(*_PRICE_REQUEST, F.zeroifnull("attempts").alias("attempts"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def crawl_progress(spark: SparkSession, source: Source) -> DataFrame:
+    """How each crawl fared at each endpoint: requests, answers, retries and rejected responses."""
+    requests = read_table(spark, source, "api_responses").groupBy(*_REQUEST)
+    requests = requests.agg(
+        F.count("*").alias("attempts"),
+        F.count_if(response_outcome() != "accepted").alias("rejected"),
+        F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"),
+    )
+    return requests.groupBy("crawl_id", "endpoint").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("rejected") < F.col("attempts")).alias("answered_requests"),
+        F.count_if(F.col("attempts") > 1).alias("repeated_requests"),
+        F.sum("attempts").alias("responses"),
+        percent(F.sum("rejected"), F.sum("attempts")).alias("rejected_pct"),
+        seconds_between(F.min("first"), F.max("last")).alias("duration_s"),
+    )

@@ -1,19 +1,20 @@
 """One price per vehicle and month, and the analyses of how those prices move."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frota.functions.dates import month_index, parse_month_label
+from frota.functions.dates import calendar_day, month_index, parse_month_label
 from frota.functions.metrics import change_pct, percent
-from frota.functions.names import join_key, tidy_brand
+from frota.functions.names import tidy_name
 from frota.functions.numbers import parse_brl, tie_level
-from frota.functions.text import trim
+from frota.functions.text import is_blank
 from frota.operators.ordered import exact_quantile, with_value_ranks
+from frota.operators.per_value import computed_per_value
 from frota.operators.projection import computed_once, drop_blank_keys
 from frota.operators.ranking import latest_per_key, top_per_group
+from frota.plans.price_months import PriceMonths
 from frota.sources.tables import Source, read_table
 
 VEHICLE = ("chave_join", "ano_modelo", "combustivel")
@@ -24,44 +25,55 @@ NEW_VEHICLE_YEAR = 32000
 REAL_YEARS = (1900, 2100)
 
 
-def price_month(as_written: bool = False) -> Column:
-    """The month of a bronze price row."""
-    return parse_month_label(F.col("data_consulta"), as_written)
-
-
 def usable_prices(bronze: DataFrame) -> DataFrame:
-    """The bronze rows that name a whole vehicle and a price above zero, tidied."""
-    tidy = computed_once(
+    """The bronze rows that name a whole vehicle, a month and a price above zero, typed and keyed."""
+    parsed = computed_per_value(
         bronze.where(F.col("ano").isNotNull() & F.col("combustivel").isNotNull()),
-        marca=tidy_brand(F.col("marca")),
-        modelo=trim(F.col("modelo")),
-        valor_fipe=parse_brl(F.col("valor")),
+        data_referencia=(parse_month_label, "data_consulta"),
+        name=(tidy_name, "marca", "modelo"),
     )
-    return drop_blank_keys(tidy, ["marca", "modelo"]).where(F.col("valor_fipe") > 0)
-
-
-def reduce_to_monthly(bronze: DataFrame, months: Sequence[date | Column] | None = None) -> DataFrame:
-    """The last loaded usable price of each vehicle in every month, or in the given months."""
-    month = F.col("data_referencia")
-    dated = computed_once(bronze, data_referencia=price_month())
-    rows = usable_prices(dated.where(month.isNotNull() if months is None else month.isin(*months))).select(
-        join_key(F.col("marca"), F.col("modelo")).alias("chave_join"),
+    named = drop_blank_keys(parsed.dropna(subset="data_referencia"), ["name.marca", "name.modelo"])
+    priced = computed_once(named, valor_fipe=parse_brl(F.col("valor"))).where("valor_fipe > 0")
+    return priced.select(
+        "name.chave_join",
         F.col("ano").alias("ano_modelo"),
-        *("combustivel", "data_referencia", "valor_fipe", "marca", "modelo", "data_ingestao"),
+        "combustivel",
+        "data_referencia",
+        "valor_fipe",
+        "name.marca",
+        "name.modelo",
+        "data_ingestao",
     )
-    return latest_per_key(rows, VEHICLE_MONTH, "data_ingestao", ["valor_fipe", "marca", "modelo"])
 
 
-def latest_priced_months(bronze: DataFrame, count: int = 1) -> list[date]:
-    """The latest months that have a usable price, newest first."""
-    labels = usable_prices(bronze).select("data_consulta").distinct()
-    months = computed_once(labels, month=price_month()).select("month").dropna().distinct()
-    return [month for (month,) in months.orderBy(F.desc("month")).take(count)]
+def reduce_to_monthly(bronze: DataFrame) -> DataFrame:
+    """The last loaded usable price of each vehicle in every month."""
+    tie_break = ["valor_fipe", "marca", "modelo"]
+    return latest_per_key(usable_prices(bronze), VEHICLE_MONTH, "data_ingestao", tie_break)
+
+
+def latest_priced_months(calendar: PriceMonths, count: int = 1) -> list[date]:
+    """The latest months that have a usable price, newest first.
+
+    These are nearly always the latest months named, which one usable row of each proves.
+    """
+    is_usable = (
+        ~(is_blank(F.col("marca")) | is_blank(F.col("modelo")))
+        & (F.col("ano").isNotNull() & F.col("combustivel").isNotNull())
+        & (parse_brl(F.col("valor")) > 0)
+    )
+    named = calendar.latest(count)
+    proven = [month for month in named if not calendar.rows_of([month]).where(is_usable).isEmpty()]
+    if len(proven) == count:
+        return proven
+    months = usable_prices(calendar.bronze).select("data_referencia").distinct()
+    return [month for (month,) in months.orderBy(F.desc("data_referencia")).take(count)]
 
 
 def current_prices(bronze: DataFrame) -> DataFrame:
     """The monthly prices of the latest month. Older rows are neither keyed nor shuffled."""
-    return reduce_to_monthly(bronze, latest_priced_months(bronze))
+    calendar = PriceMonths(bronze)
+    return reduce_to_monthly(calendar.rows_of(latest_priced_months(calendar)))
 
 
 def with_changes(monthly: DataFrame) -> DataFrame:
@@ -107,10 +119,10 @@ def price_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
 
 def catalog_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The vehicles added, removed or repriced between the two latest price months."""
-    bronze = read_table(spark, source, "raw_fipe")
-    months = latest_priced_months(bronze, 2)
-    is_new = F.col("data_referencia").isin(months[:1])
-    both = reduce_to_monthly(bronze, months).groupBy(*VEHICLE)
+    calendar = PriceMonths(read_table(spark, source, "raw_fipe"))
+    months = latest_priced_months(calendar, 2)
+    is_new = F.col("data_referencia") == calendar_day(max(months, default=None))
+    both = reduce_to_monthly(calendar.rows_of(months)).groupBy(*VEHICLE)
     both = both.agg(
         F.max(F.when(~is_new, F.col("valor_fipe"))).alias("old_price"),
         F.max(F.when(is_new, F.col("valor_fipe"))).alias("new_price"),

@@ -3,9 +3,10 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota.functions.dates import calendar_day, utc_date
 from frota.functions.metrics import UNKNOWN_RISK
 from frota.functions.numbers import parse_brl, parse_decimal_br
 from frota.functions.text import is_blank
@@ -13,8 +14,8 @@ from frota.operators.projection import computed_once
 from frota.operators.rules import Rules, failing_rows, violation_counts, with_reasons
 from frota.plans import gold
 from frota.plans.insurance import insurance_stats
-from frota.plans.prices import price_month
-from frota.plans.silver import clean_prices, read_theft
+from frota.plans.price_months import PriceMonths, price_month
+from frota.plans.silver import read_theft
 from frota.schemas import PRICE_SNAPSHOT
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
@@ -84,31 +85,80 @@ def quote_quarantine(spark: SparkSession, source: Source, output: Output = None)
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account for the bronze price rows of each snapshot: why they do or don't reach gold."""
     bronze = read_table(spark, source, "raw_fipe")
+    latest = calendar_day(max(PriceMonths(bronze).latest(), default=None))
     distinct = bronze.groupBy("origem_arquivo", *PRICE_SNAPSHOT.names).agg(
         F.count("*").alias("copies"), F.max("data_ingestao").alias("loaded")
     )
+    is_unpriced = parse_brl(F.col("valor")).isNull().alias("is_unpriced")
+    kinds = distinct.groupBy("origem_arquivo", "data_consulta", is_unpriced).agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.max("loaded").alias("loaded"),
+    )
     fate = (
-        F.when(F.col("month").isNull(), "undated_rows")
-        .when(F.col("month") < gold.latest_month(bronze), "older_rows")
-        .when(parse_brl(F.col("valor")).isNull(), "unpriced_rows")
+        F.when(price_month().isNull(), "undated_rows")
+        .when(price_month() < latest, "older_rows")
+        .when(F.col("is_unpriced"), "unpriced_rows")
         .otherwise("gold_rows")
     )
-    fates = ("undated_rows", "older_rows", "unpriced_rows", "gold_rows")
-    judged = computed_once(distinct, month=price_month()).withColumn("fate", fate)
-    return judged.groupBy("origem_arquivo").agg(
-        F.sum("copies").alias("bronze_rows"),
-        *(F.sum((F.col("fate") == name).cast("int") * F.col("copies")).alias(name) for name in fates),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+    rows_by_fate = [
+        F.sum(F.when(F.col("fate") == name, F.col("rows")).otherwise(0)).alias(name)
+        for name in ("undated_rows", "older_rows", "unpriced_rows", "gold_rows")
+    ]
+    snapshots = computed_once(kinds, fate=fate).groupBy("origem_arquivo")
+    return snapshots.agg(
+        F.sum("rows").alias("bronze_rows"),
+        *rows_by_fate,
+        F.sum("repeats").alias("repeated_rows"),
         F.max("loaded").alias("last_ingestion"),
     )
 
 
+def load_delays(spark: SparkSession, source: Source, late_after_days: int = 7) -> DataFrame:
+    """How late each source's rows are loaded, per month of loading: the freshness of bronze.
+
+    A price is due by the end of its month, a theft figure on the day of its extraction, and a
+    quote on the day its cover starts. Rows loaded early have no delay.
+    """
+    due_days = {
+        "raw_fipe": ("data_consulta", F.last_day(price_month())),
+        "raw_susep": ("data_extracao", utc_date(F.col("data_extracao"))),
+        "raw_seguros": ("vigencia_inicio", F.col("vigencia_inicio")),
+    }
+    delays = [
+        read_table(spark, source, table)
+        .groupBy(column, utc_date(F.col("data_ingestao")).alias("load_day"))
+        .count()
+        .select(
+            F.lit(table).alias("source_table"),
+            F.trunc("load_day", "month").alias("load_month"),
+            F.date_diff(F.greatest("load_day", due), due).alias("delay"),
+            "count",
+        )
+        for table, (column, due) in due_days.items()
+    ]
+    delay = F.col("delay")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    mean_delay = F.try_divide(F.sum(delay * F.col("count")), rows_where(delay.isNotNull()))
+    months = reduce(DataFrame.union, delays).groupBy("source_table", "load_month")
+    return months.agg(
+        F.sum("count").alias("row_count"),
+        rows_where(delay.isNull()).alias("undated_rows"),
+        rows_where(delay > late_after_days).alias("late_rows"),
+        mean_delay.alias("mean_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 def source_coverage(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Per join key: whether it is priced, has theft figures or both, and how its gold rows fare."""
-    latest = gold.latest_month_rows(read_table(spark, source, "raw_fipe"))
-    vehicles = gold.priced_vehicles(clean_prices(latest)).dropna(subset=["marca", "modelo"])
+    vehicles = gold.latest_vehicles(read_table(spark, source, "raw_fipe"))
+    vehicles = vehicles.dropna(subset=["marca", "modelo"])
     priced = gold.with_insurance(vehicles, insurance_stats(spark, source)).groupBy("chave_join")
     priced = priced.agg(F.count("*").alias("rows"), F.count("premio_mensal_medio").alias("quoted"))
     rated = gold.with_risk_band(read_theft(spark, source, run_time))

@@ -1,11 +1,11 @@
 """Running the layers in order: the whole way from landed data, or resumably from bronze."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,7 +86,7 @@ def _attempt(lake: Lake, stage: Stage, marks: Marks, retries: int, pause_s: floa
     """Try a stage, doubling the pause before each retry. Every try has its run log records."""
     for retry in range(retries + 1):
         if retry:
-            time.sleep(pause_s * 2 ** (retry - 1))
+            sleep(pause_s * 2 ** (retry - 1))
         try:
             with logged_run(lake.spark, lake, stage.name):
                 stage.build(marks)

@@ -1,14 +1,16 @@
 """The silver layer: the three bronze tables cleaned, typed and keyed."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions import dates, names
 from frota.functions.metrics import claim_rate_pct
 from frota.functions.numbers import finite, parse_brl, parse_decimal_br
-from frota.functions.text import is_blank, trim
+from frota.operators.per_value import Derivation, computed_per_value
 from frota.operators.projection import (
     computed_once,
     drop_blank_keys,
@@ -28,29 +30,35 @@ SILVER_QUOTES = "silver.seguros"
 THEFT_DAY = "dia_extracao"
 THEFT_FIGURES = ("indice_roubo_pct", "veiculos_expostos", "sinistros")
 THEFT_TIE_BREAK = ("marca", "modelo", *THEFT_FIGURES)
-QUOTE_COLUMNS = (
-    *("oferta_id", "modelo_slug", "chave_modelo", "seguradora_padrao"),
-    *("valor_seguro", "franquia_valor", "data_ingestao"),
-)
-
 
-def clean_prices(bronze: DataFrame, as_written: bool = False) -> DataFrame:
-    """One typed row per bronze price row. ``as_written`` reads month labels the legacy way."""
-    label = F.col("data_consulta")
-    word, year = dates.month_word(label, as_written), dates.label_year(label)
-    labelled = bronze.withColumns({"mes_extenso": word, "year": year})
-    labelled = labelled.withColumn("month", dates.month_number(F.col("mes_extenso")))
-    return labelled.select(
+# The columns that cleaning can add to a quote: the function, and the bronze column it reads.
+CLEANED_QUOTE_COLUMNS = {
+    "modelo_slug": (names.model_slug, "modelo"),
+    "chave_modelo": (names.model_key, "modelo"),
+    "seguradora_padrao": (names.standard_insurer, "seguradora"),
+    "franquia_valor": (parse_decimal_br, "franquia"),
+    "uf_padrao": (names.state_code, "uf"),
+}
+
+
+def clean_prices(bronze: DataFrame) -> DataFrame:
+    """One typed row per bronze price row."""
+    parsed = computed_per_value(
+        bronze,
+        modelo_slug=(names.model_slug, "modelo"),
+        label=(dates.month_label_parts, "data_consulta"),
+    )
+    return parsed.select(
         "marca",
         "modelo",
-        names.model_slug(F.col("modelo")).alias("modelo_slug"),
+        "modelo_slug",
         F.col("ano").alias("ano_modelo"),
         F.col("combustivel").alias("tipo_combustivel"),
         parse_brl(F.col("valor")).alias("valor_float"),
-        "mes_extenso",
-        F.col("year").cast("bigint").alias("ano_referencia"),
-        F.col("month").cast("bigint").alias("mes_referencia"),
-        dates.month_start(F.col("year"), F.col("month")).alias("data_referencia"),
+        F.col("label.word").alias("mes_extenso"),
+        F.col("label.year").cast("bigint").alias("ano_referencia"),
+        F.col("label.month").cast("bigint").alias("mes_referencia"),
+        F.col("label.start").alias("data_referencia"),
         "origem_arquivo",
         dates.utc_wall_time(F.col("data_ingestao")).alias("data_ingestao"),
     )
@@ -77,13 +85,11 @@ def clean_theft(bronze: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> Dat
     return key_theft(fill_fallbacks(typed, fallbacks))
 
 
-def key_theft(rows: DataFrame, key=names.join_key) -> DataFrame:
+def key_theft(rows: DataFrame, key: Callable[..., Column] = names.join_key) -> DataFrame:
     """Tidy the names of typed theft rows, drop the nameless, and add the key and claim rate."""
-    tidy = computed_once(rows, marca=names.tidy_brand(F.col("marca")), modelo=trim(F.col("modelo")))
-    return drop_blank_keys(tidy, ["marca", "modelo"]).select(
-        "marca",
-        "modelo",
-        key(F.col("marca"), F.col("modelo")).alias("chave_join"),
+    named = computed_per_value(rows, name=(partial(names.tidy_name, key=key), "marca", "modelo"))
+    return drop_blank_keys(named, ["name.marca", "name.modelo"]).select(
+        "name.*",
         *THEFT_FIGURES,
         claim_rate_pct(F.col("sinistros"), F.col("veiculos_expostos")).alias("sinistro_rate_pct"),
         "data_extracao",
@@ -104,28 +110,30 @@ def with_theft_day(theft: DataFrame) -> DataFrame:
     return theft.withColumn(THEFT_DAY, dates.utc_date(F.col("data_extracao")))
 
 
-def clean_quotes(bronze: DataFrame) -> DataFrame:
-    """The bronze quotes with keys, standard insurers and typed amounts; other columns stay."""
-    return bronze.withColumns(
-        {
-            "modelo_slug": names.model_slug(F.col("modelo")),
-            "chave_modelo": names.model_key(F.col("modelo")),
-            "seguradora_padrao": names.standard_insurer(F.col("seguradora")),
-            "valor_seguro": parse_decimal_br(F.col("valor_seguro")),
-            "franquia_valor": parse_decimal_br(F.col("franquia")),
-        }
-    )
+def clean_quotes(bronze: DataFrame, *columns: str, **others: Derivation) -> DataFrame:
+    """The bronze quotes with a typed premium, the named ``CLEANED_QUOTE_COLUMNS`` and any others.
+
+    Cleaning is most of the work in any job on quotes, so each asks only for the columns it uses.
+    """
+    named = {name: CLEANED_QUOTE_COLUMNS[name] for name in columns}
+    cleaned = computed_per_value(bronze, **named, **others)
+    return cleaned.withColumn("valor_seguro", parse_decimal_br(F.col("valor_seguro")))
 
 
-def priced_quotes(bronze: DataFrame) -> DataFrame:
-    """The cleaned quotes that name a model and ask a premium above zero."""
-    quotes = clean_quotes(bronze.where(F.col("modelo").isNotNull()))
+def priced_quotes(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The ``clean_quotes`` that name a model and ask a premium above zero, with the model's key."""
+    quotes = clean_quotes(naming_a_model(bronze), "chave_modelo", *columns)
     return computed_once(quotes, valor_seguro=F.col("valor_seguro")).where("valor_seguro > 0")
 
 
-def naming_an_insurer(bronze: DataFrame) -> DataFrame:
-    """The bronze quotes that will have a standard insurer, found without cleaning the name."""
-    return bronze.where(~is_blank(F.col("seguradora")))
+def insurer_quotes(bronze: DataFrame) -> DataFrame:
+    """The ``priced_quotes`` that also name an insurer, with its standard name."""
+    return priced_quotes(bronze, "seguradora_padrao").dropna(subset="seguradora_padrao")
+
+
+def naming_a_model(bronze: DataFrame) -> DataFrame:
+    """The bronze quotes that will have a model key."""
+    return bronze.where(F.col("modelo").isNotNull())
 
 
 def store_prices(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
@@ -142,7 +150,16 @@ def store_theft(
 
 def store_quotes(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Plates, taxpayer numbers and free text are left behind in bronze."""
-    return lake.replace(SILVER_QUOTES, clean_quotes(bronze).select(*QUOTE_COLUMNS), marks=marks)
+    quotes = clean_quotes(bronze, *CLEANED_QUOTE_COLUMNS).select(
+        "oferta_id",
+        "modelo_slug",
+        "chave_modelo",
+        "seguradora_padrao",
+        "valor_seguro",
+        "franquia_valor",
+        "data_ingestao",
+    )
+    return lake.replace(SILVER_QUOTES, quotes, marks=marks)
 
 
 def silver_prices(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.dates import utc_month
+from frota.functions.dates import instant, seconds_between, utc_month
 from frota.functions.metrics import claim_rate_pct, risk_bucket
 from frota.operators.joins import lookup
 from frota.operators.ordered import OrderedGroups
@@ -20,13 +20,19 @@ from frota.sources.tables import Source, read_table
 THEFT_VERSIONS = "silver.susep_versions"
 
 _MEASURES = (*THEFT_FIGURES, "sinistro_rate_pct")
+_SECONDS_PER_YEAR = 365.25 * 86_400
 
 
-def _newest_first(cleaned: DataFrame) -> OrderedGroups:
-    """Each key's observations, one per extraction time, going back in time."""
+def _observations(cleaned: DataFrame) -> DataFrame:
+    """Each key's figures, once per extraction time."""
     keys = ["chave_join", "data_extracao"]
     observed = first_per_key(cleaned, keys, [F.asc_nulls_last(name) for name in THEFT_TIE_BREAK])
-    observed = checkpoint(observed.select(*keys, *_MEASURES))
+    return observed.select(*keys, *_MEASURES)
+
+
+def _newest_first(cleaned: DataFrame) -> OrderedGroups:
+    """Each key's observations, going back in time."""
+    observed = checkpoint(_observations(cleaned))
     return OrderedGroups.of(observed, ["chave_join"], [F.desc("data_extracao")])
 
 
@@ -95,3 +101,30 @@ def theft_ranking(
     )
     ranked = lookup(lookup(rated, overall, [index]), in_brand, ["marca", index])
     return lookup(ranked, brand_rates, ["marca"])
+
+
+def theft_trends(
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    min_observations: int = 6,
+) -> DataFrame:
+    """Which models are stolen more and more often: a line through each one's theft indices.
+
+    The ``trend`` is rising or falling if the slope is over twice its standard error, else stable.
+    Indices outside 0 to 100 are errors of the source and left out.
+    """
+    index, years = F.col("indice_roubo_pct"), F.col("years")
+    observed = _observations(clean_theft(read_table(spark, source, "raw_susep"), run_time))
+    elapsed = seconds_between(instant(run_time), F.col("data_extracao")) / _SECONDS_PER_YEAR
+    points = observed.where(index.between(0, 100)).withColumn("years", elapsed)
+    lines = points.groupBy("chave_join").agg(
+        F.count("*").alias("observations"),
+        F.avg(index).alias("mean_index"),
+        F.try_divide(F.covar_pop(index, years), F.var_pop(years)).alias("points_per_year"),
+        F.try_divide(F.var_pop(index), F.var_pop(years)).alias("variance_ratio"),
+    )
+    slope, count = F.col("points_per_year"), F.col("observations")
+    is_clear = slope**2 * (count - 2) > 4 * (F.col("variance_ratio") - slope**2)
+    trend = F.when(~is_clear, "stable").when(slope > 0, "rising").otherwise("falling")
+    return lines.where(count >= min_observations).withColumn("trend", trend).drop("variance_ratio")

@@ -7,6 +7,7 @@ from frota.functions.names import canonical_brand, core_model, join_key
 from frota.functions.similarity import similarity
 from frota.operators.components import connected_components
 from frota.operators.joins import lookup
+from frota.operators.projection import computed_once, drop_blank_keys
 from frota.operators.ranking import first_per_key
 from frota.operators.similar_names import SCORE_TOLERANCE
 from frota.plans import matching
@@ -118,3 +119,26 @@ def name_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
     clustered = lookup(members, clusters, ["component"], "inner")
     return clustered.select(F.col("node").alias("chave_join"), "cluster_key", "cluster_size")
+
+
+def brand_alias_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+    """Brand spellings that people keep approving for another brand: candidates for new aliases.
+
+    One row per two different normalized brands whose pairs stand approved more often than not.
+    """
+    verdicts = standing_verdicts(read_table(spark, source, "match_reviews"))
+    brands = computed_once(
+        verdicts,
+        marca_norm=canonical_brand(F.col("susep_marca")),
+        suggested_brand=canonical_brand(F.col("fipe_marca")),
+    )
+    return (
+        drop_blank_keys(brands, ["marca_norm", "suggested_brand"])
+        .where(F.col("marca_norm") != F.col("suggested_brand"))
+        .groupBy("marca_norm", "suggested_brand")
+        .agg(
+            F.count_if("aprovado").alias("approved_pairs"),
+            F.count_if(~F.col("aprovado")).alias("rejected_pairs"),
+        )
+        .where(F.col("approved_pairs") > F.col("rejected_pairs"))
+    )

@@ -27,6 +27,15 @@ ROWS_PER_TASK = Limit("spark.frota.rowsPerTask", 250_000)
 # A group with more distinct names is searched in tiles of about this many names.
 NAMES_PER_TILE = Limit("spark.frota.namesPerTile", 3_000)
 
+# Text is cleaned per distinct value if the input has at least this size on disk ...
+SMALL_INPUT_BYTES = Limit("spark.frota.smallInputBytes", 8 * 1024 * 1024)
+
+# ... and its distinct values, which are then broadcast with their results, at most this one.
+VALUE_TABLE_BYTES = Limit("spark.frota.valueTableBytes", 64 * 1024 * 1024)
+
+# The most month labels that are put into a filter; beyond them, every row's label is parsed.
+MONTH_LABELS = Limit("spark.frota.monthLabels", 2_000)
+
 # A larger CSV file is read in splits instead of in one piece.
 WHOLE_FILE_BYTES = Limit("spark.frota.wholeFileBytes", 32 * 1024 * 1024)
 

@@ -11,10 +11,10 @@ Readers see the old table or the new one, never a mixture, and nothing is ever d
 has one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,10 @@ from frota.sources.scratch import new_folder, small_table
 
 Marks = Mapping[str, str | int]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One published state of a table.
 
@@ -96,10 +98,15 @@ class Lake:
 
     def read(self, table: str) -> DataFrame:
         """The table as published now. Later writes do not change what this DataFrame holds."""
-        version = self.version(table)
-        if version is None:
-            raise FileNotFoundError(f"no table {table} has been published in {self.root}")
-        return self._scan(table, version)
+        return self._scan(table, self._published(table))
+
+    def read_last_partition(self, table: str) -> DataFrame:
+        """The rows of the latest date of a table partitioned by date; no other folder is opened."""
+        version = self._published(table)
+        dates = {folder: folder.rpartition("=")[2] for folder in version.folders}
+        last = max(set(dates.values()) - {_NULL_PARTITION}, default=None)
+        folders = [folder for folder, value in dates.items() if value == last]
+        return self._scan(table, dataclasses.replace(version, folders=folders))
 
     def replace(
         self,
@@ -142,6 +149,12 @@ class Lake:
         writes = {name for name in self.files.children(self.path(table)) if "=" in name}
         return [f"{self.path(table)}/{name}" for name in sorted(writes - used)]
 
+    def _published(self, table: str) -> Version:
+        version = self.version(table)
+        if version is None:
+            raise FileNotFoundError(f"no table {table} has been published in {self.root}")
+        return version
+
     def _publish(
         self,
         table: str,
@@ -162,7 +175,8 @@ class Lake:
             rows.write.parquet(target)
             added = [write]
         version = Version(number, rows.schema.jsonValue(), partition_by, kept + added, marks)
-        self.files.publish_bytes(self._listing(table, number), json.dumps(asdict(version)).encode())
+        listing = json.dumps(dataclasses.asdict(version))
+        self.files.publish_bytes(self._listing(table, number), listing.encode())
         return self._scan(table, version)
 
     def _listing(self, table: str, number: int) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from frota.functions.dates import as_utc, utc_date
 from frota.functions.personal_data import redact_message
 from frota.schemas import DATE, RUN_LOG
+from frota.settings import shuffle_partitions
 from frota.sources.filesystem import literal_path
 from frota.sources.lake import Lake, Output
 from frota.sources.scratch import small_table
@@ -40,7 +41,10 @@ class RunLog:
     def append(self, records: DataFrame) -> None:
         """Add a delivery of records, one delivery at a time. Stored records stay as they are."""
         dated = records.to(RUN_LOG).withColumn("run_date", utc_date(F.col("started_at")))
-        by_day = dated.hint("rebalance", "run_date")
+        # Even a small delivery spans many days, whose files should be written side by side.
+        tasks = shuffle_partitions(self.lake.spark)
+        by_day = dated.withColumn("part", F.spark_partition_id())
+        by_day = by_day.repartitionByRange(tasks, "run_date", "part").drop("part")
         by_day.write.mode("append").partitionBy("run_date").parquet(self.path)
 
     def record(

@@ -14,11 +14,14 @@ Source = Lake | str
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read an input table with its declared schema; columns that it lacks are null.
 
-    ``source`` is a folder that holds ``<name>.parquet``, or a lake whose bronze layer and run
-    log are read.
+    ``source`` is a folder that holds ``<name>.parquet``, or else a lake or its root folder, whose
+    bronze layer and run log are read.
     """
-    schema = INPUT_TABLES[name]
-    if not isinstance(source, Lake):
-        return spark.read.schema(schema).parquet(literal_path(f"{source}/{name}.parquet"))
-    stored = RunLog(source).read() if name == "run_log" else source.read(f"bronze.{name}")
-    return conform(stored, schema)
+    schema, lake = INPUT_TABLES[name], Lake.open(spark, source)
+    if lake.files.exists(path := f"{lake.root}/{name}.parquet"):
+        return spark.read.schema(schema).parquet(literal_path(path))
+    if name == "run_log":
+        return conform(RunLog(lake).read(), schema)
+    if not lake.exists(table := f"bronze.{name}"):
+        raise FileNotFoundError(f"{lake.root} holds neither {name}.parquet nor a table {table}")
+    return conform(lake.read(table), schema)

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota.functions.dates import calendar_day
 from frota.operators.projection import computed_once
 from frota.plans import gold
 from frota.plans.bronze import PRICES
 from frota.plans.insurance import insurance_stats
-from frota.plans.prices import price_month
-from frota.plans.silver import clean_prices, read_theft
+from frota.plans.price_months import price_month
+from frota.plans.silver import read_theft
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
 from frota.sources.landing import read_rows, watch_files
@@ -48,10 +49,10 @@ def publish_latest_month(theft: DataFrame, stats: DataFrame, batch: Batch) -> No
     published = batch.lake.marks(gold.VEHICLE_360).get("month", str(date.min))
     [(arrived,)] = batch.rows.agg(F.max("month")).collect()
     month = max(date.fromisoformat(published), arrived or date.min)
-    vehicles = gold.priced_vehicles(clean_prices(batch.rows.where(F.col("month") == month)))
+    prices = gold.typed_for_month(batch.rows.where(F.col("month") == calendar_day(month)), month)
     write = batch.lake.append if str(month) == published else batch.lake.replace
     marks = {**batch.marks, "month": str(month)}
-    write(gold.VEHICLE_360, gold.enrich(vehicles, theft, stats), marks=marks)
+    write(gold.VEHICLE_360, gold.enrich(gold.priced_vehicles(prices), theft, stats), marks=marks)
 
 
 def stream_vehicle_360(

@@ -15,9 +15,10 @@ from frota.functions.names import model_key
 from frota.operators.joins import lookup
 from frota.operators.merge import BUCKET, fold_into
 from frota.plans.gold import with_theft
-from frota.plans.offers import OFFER_TERMS, fold_offers
+from frota.plans.insurance import SUMMARIZED_COLUMNS
+from frota.plans.offers import fold_offers, offer_versions
 from frota.plans.prices import current_prices
-from frota.plans.silver import clean_quotes, naming_an_insurer, priced_quotes, read_theft
+from frota.plans.silver import clean_quotes, insurer_quotes, naming_a_model, read_theft
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
@@ -86,8 +87,8 @@ def stream_insurance_stats(
     """Maintain each model's insurance statistics as quotes arrive, without rereading old ones."""
     with logged_run(spark, output, "stream_insurance_stats") as lake:
         bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
-        quotes = clean_quotes(bronze.where(F.col("modelo").isNotNull()))
-        quotes = quotes.select(*_MODEL_INSURER, "valor_seguro", "franquia_valor", "data_ingestao")
+        quotes = clean_quotes(naming_a_model(bronze), *SUMMARIZED_COLUMNS)
+        quotes = quotes.select(*SUMMARIZED_COLUMNS, "valor_seguro", "data_ingestao")
         return keep_current(lake, INSURANCE_STATS, quotes, update_statistics).drop(BUCKET)
 
 
@@ -103,8 +104,7 @@ def stream_latest_offers(
 ) -> DataFrame:
     """Keep one current version of each offer, however late its repeats and corrections arrive."""
     with logged_run(spark, output, "stream_latest_offers") as lake:
-        quotes = clean_quotes(watch_table(spark, arrivals, "raw_seguros", files_per_batch))
-        versions = quotes.select("oferta_id", *OFFER_TERMS, "data_ingestao")
+        versions = offer_versions(watch_table(spark, arrivals, "raw_seguros", files_per_batch))
         return keep_current(lake, CURRENT_OFFERS, versions, merge_offers).drop(BUCKET)
 
 
@@ -137,8 +137,8 @@ def stream_quote_windows(
     into the periods. A sliding window over the quotes themselves would copy every quote.
     """
     with logged_run(spark, output, "stream_quote_windows") as lake:
-        bronze = naming_an_insurer(watch_table(spark, arrivals, "raw_seguros", files_per_batch))
-        quotes = priced_quotes(bronze.where(F.col("vigencia_inicio").isNotNull()))
+        bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
+        quotes = insurer_quotes(bronze.where(F.col("vigencia_inicio").isNotNull()))
         daily = quotes.groupBy("seguradora_padrao", "vigencia_inicio").agg(
             F.count("*").alias("quotes"),
             F.sum("valor_seguro").alias("premiums"),
@@ -178,8 +178,8 @@ def stream_quote_enrichment(
                 F.max("indice_roubo_pct").alias("max_theft_index"),
             )
         )
-        quotes = clean_quotes(watch_table(spark, arrivals, "raw_seguros", files_per_batch))
-        enriched = lookup(quotes, vehicles, keys).select(
+        bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
+        enriched = lookup(clean_quotes(bronze, "chave_modelo"), vehicles, keys).select(
             *("oferta_id", "data_ingestao", "chave_modelo", "valor_seguro"),
             F.zeroifnull("vehicles").alias("vehicles"),
             *("mean_price", "max_theft_index"),
