@@ -21,44 +21,36 @@ MONTH_NAMES = (
     "dezembro",
 )
 
+_WORD, _ASCII_WORD = r"\p{L}+", r"\w+"
 _MICROS_PER_DAY = 86_400_000_000
 TIMESTAMP_SHAPE = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
 
 
-def month_word(label: Column, as_written: bool = False) -> Column:
-    """The first word of a label such as ``Março de 2025``.
-
-    The legacy rule, ``as_written``, knows only ASCII words and so cuts ``março`` to ``mar``.
-    """
-    return F.regexp_substr(label, F.lit(r"\w+" if as_written else r"\p{L}+"))
-
-
 def month_number(word: Column) -> Column:
     """1 to 12 for a full month name in any case, else null."""
     numbers = F.map_from_arrays(F.lit(list(MONTH_NAMES)), F.sequence(F.lit(1), F.lit(12)))
     return F.try_element_at(numbers, F.lower(word))
 
 
-def label_year(label: Column) -> Column:
-    """The first four consecutive digits."""
-    return F.regexp_substr(label, F.lit(r"\d{4}")).cast("int")
-
-
-def month_start(year: Column, month: Column) -> Column:
-    """The first day of a month; null if either part is null or the year is 0."""
-    return F.make_date(F.nullifzero(year), month, F.lit(1))
-
-
 def parse_month_label(label: Column, as_written: bool = False) -> Column:
-    """The first day of the month that a label names; null unless it has both month and year."""
-    return month_start(label_year(label), month_number(month_word(label, as_written)))
+    """The first day of the month in a label such as ``Março de 2025``, or null.
+
+    The first word is the month, and the first four digits are the year, which must not be 0. The
+    legacy rule, ``as_written``, knows only ASCII words and so fails on ``março``.
+    """
+    year = F.nullif(F.regexp_extract(label, r"0000|(\d{4})", 1), F.lit("")).cast("int")
+    word = F.regexp_extract(label, _ASCII_WORD if as_written else _WORD, 0)
+    return F.make_date(year, month_number(word), F.lit(1))
 
 
 def month_label_parts(label: Column) -> Column:
     """A struct of a label's month ``word``, ``year`` and ``month``, and the month's ``start``."""
-    word, year = month_word(label), label_year(label)
-    month = month_number(word)
-    parts = {"word": word, "year": year, "month": month, "start": month_start(year, month)}
+    parts = {
+        "word": F.regexp_substr(label, F.lit(_WORD)),
+        "year": F.regexp_substr(label, F.lit(r"\d{4}")).cast("int"),
+        "month": month_number(F.regexp_extract(label, _WORD, 0)),
+        "start": parse_month_label(label),
+    }
     return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 

@@ -10,7 +10,6 @@ Subsequences are measured bit-parallel (Crochemore et al., 2001), with one array
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -45,16 +44,17 @@ class NameBatch:
     """Distinct names, each in three forms: as given, with sorted words, and as a word set."""
 
     def __init__(self, names: Sequence[str]):
+        self.names, self._bags = names, []
         words = [sorted(filter(None, name.split(" "))) for name in names]
-        self.word_sets = [list(dict.fromkeys(each)) for each in words]
-        closed_sets = ["".join(word + " " for word in each) for each in self.word_sets]
+        word_sets = [list(dict.fromkeys(each)) for each in words]
+        closed_sets = ["".join(word + " " for word in each) for each in word_sets]
         forms = [*names, *map(" ".join, words), *closed_sets]
-        sizes = np.array([len(form) for form in forms], dtype=int)
+        sizes = np.array([len(form) for form in forms], np.int32)
         self.sizes, self.starts = sizes.reshape(3, -1), (sizes.cumsum() - sizes).reshape(3, -1)
         # Letters and words are numbered from 1; the 0 appended to both arrays pads short names.
-        points = np.frombuffer("".join(forms).encode("utf-32-le"), np.uint32)
+        points = _code_points("".join(forms))
         self.letters = np.append(np.unique(points, return_inverse=True)[1] + 1, 0).astype(np.int32)
-        set_words, numbers = [word for each in self.word_sets for word in each], {}
+        set_words, numbers = [word for each in word_sets for word in each], {}
         word_ids = np.array([numbers.setdefault(w, len(numbers) + 1) for w in set_words], np.int32)
         owners = word_ids.repeat([len(word) + 1 for word in set_words])
         self.word_of_letter = np.pad(owners, (len(points) - len(owners), 1))
@@ -76,31 +76,40 @@ class NameBatch:
         return result
 
     def ceilings(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """A cheap upper bound on every score, from the letters and words that names share."""
-        owners = np.arange(self.sizes.shape[1]).repeat(self.sizes[0])
-        counts = np.zeros((self.letters.max() + 1, self.sizes.shape[1]), np.int32)
-        np.add.at(counts, (self.letters[: len(owners)], owners), 1)
-        counts = counts.astype(np.min_scalar_type(self.sizes.max()))
-        common = sum(np.minimum.outer(each[left], each[right]) for each in counts).astype(float)
-        shared, holders = np.zeros(common.shape), defaultdict(lambda: ([], []))
-        for side, names in enumerate((left, right)):
-            for place, name in enumerate(names):
-                for word in self.word_sets[name]:
-                    holders[word][side].append(place)
-        for word, (rows, columns) in holders.items():
-            if rows and columns:
-                shared[np.ix_(rows, columns)] += len(word) + 1
-
-        a, b = self.sizes[:, left, None].astype(float), self.sizes[:, None, right].astype(float)
-        reordered = np.minimum(_ratio(common, a[2] + b[2] - 2), 100)
-        even = REORDER_SCALE * np.maximum(reordered, _subset_ratio(shared, a[2], b[2]))
+        """A cheap upper bound on the score of each left name against each right one.
+
+        A common subsequence has no more letters than the names share. And it can skip a letter
+        only by breaking a pair of neighbours, so a long one needs many shared pairs as well.
+        """
+        self._bags = self._bags or self._fill_bags()
+        letters, pairs, words = (_overlap(*bag, left, right) for bag in self._bags)
+
+        def best_ratio(summed_sizes: np.ndarray) -> np.ndarray:
+            common = np.minimum(letters, (pairs + summed_sizes + 1) // 3)
+            return _ratio(np.minimum(common, summed_sizes // 2), summed_sizes)
+
+        a, b = self.sizes[:, left, None], self.sizes[:, None, right]
+        reordered = np.maximum(best_ratio(a[1] + b[1]), best_ratio(a[2] + b[2] - 2))
+        even = REORDER_SCALE * np.maximum(reordered, _subset_ratio(words, a[2], b[2]))
         shorter = np.minimum(a[1], b[1])
-        fitting = np.minimum(common, shorter)
-        uneven = np.maximum(_ratio(fitting, shorter + fitting), REORDER_SCALE * 100 * (shared > 0))
+        fitting = np.minimum(np.minimum(letters, shorter), (pairs + shorter + 1) / 2)
+        uneven = np.maximum(_ratio(fitting, shorter + fitting), REORDER_SCALE * 100 * (words > 0))
         scale = _stretch_scale(a[0], b[0])
-        best = np.maximum(_ratio(common, a[0] + b[0]), np.where(scale > 0, scale * uneven, even))
+        best = np.maximum(best_ratio(a[0] + b[0]), np.where(scale > 0, scale * uneven, even))
         return best * (shorter > 0)
 
+    def _fill_bags(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What names can share in any word order: letters, letter pairs, and letters of words."""
+        names = np.arange(self.sizes.shape[1])
+        owners, set_owners = names.repeat(self.sizes[0]), names.repeat(self.sizes[2])
+        padded = _code_points("".join(f" {name} " for name in self.names)).astype(np.int64)
+        pairs = np.delete(padded << 21 | np.roll(padded, -1), (self.sizes[0] + 2).cumsum() - 1)
+        return [
+            _bag(owners, self.letters[: len(owners)]),
+            _bag(names.repeat(self.sizes[0] + 1), pairs),
+            _bag(set_owners, self.word_of_letter[-len(set_owners) - 1 : -1]),
+        ]
+
     def _places(self, form: int, names: np.ndarray) -> np.ndarray:
         """Where each letter of one form of these names lies: a row per letter, a lane per name."""
         sizes = self.sizes[form][names]
@@ -144,6 +153,33 @@ class NameBatch:
         return np.maximum(self._plain(0, left, right), scale * stretch)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _bag(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn multisets into sets, by numbering an owner's second copy of an item as another item."""
+    order = np.lexsort((items, owners))
+    owners, items, places = owners[order], items[order].astype(np.int64), np.arange(len(order))
+    is_first = (np.diff(owners, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0)
+    copies = places - np.maximum.accumulate(places * is_first)
+    kinds = np.unique(items, return_inverse=True)[1]
+    return owners, np.unique(kinds * len(order) + copies, return_inverse=True)[1]
+
+
+def _overlap(owners: np.ndarray, items: np.ndarray, *sides: np.ndarray) -> np.ndarray:
+    """How many items each left name shares with each right one. Both sides are ascending."""
+    held = [np.isin(owners, names) for names in sides]
+    size = items.max(initial=0) + 1
+    in_both = np.logical_and(*(np.bincount(items[own], minlength=size) for own in held))
+    columns, matrices = in_both.cumsum() - 1, []
+    for names, own in zip(sides, held, strict=True):
+        own = own & in_both[items]
+        matrices.append(np.zeros((len(names), in_both.sum()), np.float32))
+        matrices[-1][np.searchsorted(names, owners[own]), columns[items[own]]] = 1
+    return (matrices[0] @ matrices[1].T).astype(np.int32)
+
+
 def _ratio(common: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
     return 200.0 * common / np.maximum(summed_sizes, 1)
 

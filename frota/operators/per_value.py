@@ -1,7 +1,7 @@
 """Cleaning text once per distinct value instead of once per row.
 
 A price history repeats each name and month label in hundreds of rows, and the regular expressions
-that clean them cost several times as much as looking the result up.
+that clean them cost more than finding the distinct values and looking the result up.
 """
 
 from collections import defaultdict
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from frota.operators.joins import lookup
 from frota.operators.projection import computed_once
+from frota.operators.sizing import estimated_bytes
 from frota.settings import SMALL_INPUT_BYTES, VALUE_TABLE_BYTES
 
 # A column function, followed by the names of the text columns that it is applied to.
@@ -43,7 +44,7 @@ def computed_per_value(rows: DataFrame, **derivations: Derivation) -> DataFrame:
 def _worth_a_table(rows: DataFrame, choices: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
     """The sets of columns with few and short enough values, found in one pass without a shuffle."""
     spark = rows.sparkSession
-    if not choices or rows.isStreaming or _estimated_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
+    if rows.isStreaming or estimated_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
         return []
 
     def is_worth_it(inputs: tuple[str, ...]) -> Column:
@@ -54,8 +55,3 @@ def _worth_a_table(rows: DataFrame, choices: list[tuple[str, ...]]) -> list[tupl
 
     [verdicts] = rows.agg(*map(is_worth_it, choices)).collect()
     return [inputs for inputs, verdict in zip(choices, verdicts, strict=True) if verdict]
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's own estimate, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

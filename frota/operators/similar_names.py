@@ -25,42 +25,53 @@ from frota.functions.similarity import NameBatch
 from frota.operators.joins import lookup
 from frota.operators.ranking import top_per_group
 from frota.settings import NAMES_PER_TILE, shuffle_partitions
-from frota.sources.scratch import checkpoint
+from frota.sources.scratch import checkpoint, staged_table
 
 SCORE_TOLERANCE = 1e-9
 
 _HITS = "group string, name string, candidate string, score double, rank int"
 _NEIGHBOURHOOD = 256
-_BOUNDS_PER_STEP = 1 << 17
+_BOUNDS_PER_STEP = 1 << 18
 _FLOOR_SLACK = 1e-6
 
 
 def most_similar(names: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """The ``count`` best candidates for every name, among the candidates of the same group.
 
-    ``names`` has distinct ``group`` and ``name`` with a ``floor`` below which no result is wanted
-    (0 for none); ``candidates`` has distinct ``group`` and ``name``. Neither has nulls. Returns
-    ``group``, ``name``, ``candidate``, ``score`` and ``rank``. Ties go to the smaller candidate.
+    ``names`` has ``group`` and ``name``, and a ``floor`` of at most 100 below which no result is
+    wanted (0 for none); ``candidates`` has ``group`` and ``name``. Both may repeat but have no
+    nulls. Returns ``group``, ``name``, ``candidate``, ``score`` and ``rank``, once per name. Ties
+    go to the smaller candidate.
     """
-    tile = NAMES_PER_TILE.get(names.sparkSession)
-    # Both sides travel as one table, in which the candidates are the rows without a floor.
-    both = checkpoint(
-        names.select("group", "name", F.col("floor").cast("double")).unionByName(
-            candidates.select("group", "name"), allowMissingColumns=True
-        )
-    )
-    sizes = both.groupBy("group").agg(F.count("*").alias("size"), F.count("floor").alias("asked"))
-    large = sizes.where((F.col("size") > tile) & (F.col("asked") > 0)).select("group")
-    small = sizes.where((F.col("size") <= tile) & (F.col("asked") > 0)).select("group")
-    if sizes.where(F.col("size") > tile).isEmpty():
+    # Both sides travel as one table: a name asks if it has a floor, and competes if it is offered.
+    asking = names.select("group", "name", F.col("floor").cast("double"))
+    offering = candidates.select("group", "name", F.lit(True).alias("offered"))
+    both = asking.unionByName(offering, allowMissingColumns=True).groupBy("group", "name")
+    both = both.agg(F.min("floor").alias("floor"), (F.count("offered") > 0).alias("offered"))
+    both = checkpoint(both)
+    if count > 1:
+        return _search_groups(both, count)
+
+    # Only an equal name scores 100, so a name that is on offer itself needs no search.
+    equal = both.where("offered AND floor IS NOT NULL")
+    others = both.withColumn("floor", F.when(~F.col("offered"), F.col("floor")))
+    settled = equal.select("group", "name", "name", F.lit(100.0), F.lit(1))
+    return _search_groups(others, count).union(settled)
+
+
+def _search_groups(both: DataFrame, count: int) -> DataFrame:
+    tile = NAMES_PER_TILE.get(both.sparkSession)
+    large = both.groupBy("group").count().where(F.col("count") > tile).select("group")
+    if large.isEmpty():
         return _search_tiles(both, ["group"], count)
 
+    large = staged_table(large)
     seeded = checkpoint(_raise_floors(lookup(both, large, ["group"], "left_semi"), count))
     hits = _search_tiles(_length_tiles(seeded, tile), ["group", "shard", "chunk"], count)
     order = [tie_level(F.col("score"), SCORE_TOLERANCE).desc(), "candidate"]
     merged = top_per_group(hits.drop("rank"), ["group", "name"], order, count, "rank")
-    rest = lookup(both, small, ["group"], "left_semi")
-    return merged.unionByName(_search_tiles(rest, ["group"], count))
+    small = lookup(both, large, ["group"], "left_anti")
+    return merged.unionByName(_search_tiles(small, ["group"], count))
 
 
 def _raise_floors(both: DataFrame, count: int) -> DataFrame:
@@ -84,7 +95,8 @@ def _raise_floors(both: DataFrame, count: int) -> DataFrame:
 def _length_tiles(both: DataFrame, tile: int) -> DataFrame:
     """Number the tiles: a ``shard`` of candidates, and a ``chunk`` of the names that visit it."""
     both = both.withColumn("length", F.length("name"))
-    names, candidates = both.where("floor IS NOT NULL"), both.where("floor IS NULL")
+    names = both.where("floor IS NOT NULL").withColumn("offered", F.lit(False))
+    candidates = both.where("offered").withColumn("floor", F.lit(None).cast("double"))
 
     by_length = Window.partitionBy("group").orderBy("length")
     lengths = candidates.groupBy("group", "length").count()
@@ -105,7 +117,7 @@ def _length_tiles(both: DataFrame, tile: int) -> DataFrame:
 
     def in_chunks(rows: DataFrame, chunk: Column) -> DataFrame:
         sized = lookup(rows, chunks, ["group", "shard"], "inner")
-        return sized.select("group", "name", "floor", "shard", chunk.alias("chunk"))
+        return sized.select("group", "name", "floor", "offered", "shard", chunk.alias("chunk"))
 
     one_chunk = F.pmod(F.xxhash64("name"), F.col("chunks"))
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
@@ -135,7 +147,7 @@ def _search(tile: pa.Table, count: int) -> pa.Table:
     asks = tile["floor"].is_valid()
     floors = tile["floor"].filter(asks).to_numpy() - _FLOOR_SLACK
     texts = tile["name"].filter(asks).to_pylist()
-    texts += sorted(tile["name"].filter(pc.invert(asks)).to_pylist())
+    texts += sorted(tile["name"].filter(tile["offered"]).to_pylist())
     names, candidates = np.arange(len(floors)), np.arange(len(floors), len(texts))
     hits = [np.zeros((4, 0))]
     if len(names) and len(candidates):
@@ -171,17 +183,18 @@ def _best_first(
     scores = batch.ceilings(names, candidates)
     merits = merit(scores, np.arange(len(candidates)))
     pending = (scores >= floors[:, None]) & (scores > 0)
-    unsettled, width = np.arange(len(names)), 8 * count
+    unsettled, width = np.arange(len(names)), 3 * count
     while len(unsettled):
         front = leading(merits[unsettled], width)
         todo = pending[unsettled[:, None], front]
-        open_rows = todo[:, :count].any(axis=1)
-        rows, places = np.nonzero(todo & open_rows[:, None])
+        # A bound that lies behind ``count`` known scores is out of the race.
+        todo &= (~todo).cumsum(axis=1) < count
+        rows, places = np.nonzero(todo)
         rows, columns = unsettled[rows], front[rows, places]
         scores[rows, columns] = batch.scores(names[rows], candidates[columns])
         merits[rows, columns] = merit(scores[rows, columns], columns)
         pending[rows, columns] = False
-        unsettled, width = unsettled[open_rows], width * 6
+        unsettled, width = unsettled[todo.any(axis=1)], width * 8
 
     best = leading(merits, count)
     rows, places = np.nonzero(np.take_along_axis(scores, best, 1) >= floors[:, None])

@@ -81,7 +81,7 @@ def vehicle_360_backfill(
         history = build_history(
             reduce_to_monthly(prices if months is None else PriceMonths(prices).rows_of(months)),
             clean_theft(read_table(spark, source, "raw_susep"), run_time),
-            clean_quotes(naming_a_model(quotes), "chave_modelo", "seguradora_padrao"),
+            clean_quotes(naming_a_model(quotes)),
         )
         if months is None:
             return lake.replace(GOLD_HISTORY, history, "data_referencia")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from frota.functions.names import model_key
 from frota.functions.personal_data import cpf_digits
 from frota.operators.projection import computed_once
-from frota.plans.silver import clean_quotes, naming_a_model, priced_quotes
+from frota.plans.silver import clean_quotes, naming_a_model, naming_an_insurer, priced_quotes
 from frota.sources.tables import Source, read_table
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -31,10 +31,11 @@ def approx_distinct_shoppers(spark: SparkSession, source: Source, precision: int
     One HyperLogLog sketch of ``2 ** precision`` registers is built per insurer and month, and the
     totals merge those sketches. The default errs by about 0.8 percent.
     """
-    dated = read_table(spark, source, "raw_seguros").where(F.col("vigencia_inicio").isNotNull())
+    bronze = naming_an_insurer(read_table(spark, source, "raw_seguros"))
+    quotes = clean_quotes(bronze.where(F.col("vigencia_inicio").isNotNull()))
     sketches = (
-        computed_once(clean_quotes(dated, "seguradora_padrao"), person=cpf_digits(F.col("cpf")))
-        .dropna(subset=["seguradora_padrao", "person"])
+        computed_once(quotes, person=cpf_digits(F.col("cpf")))
+        .dropna(subset="person")
         .groupBy("seguradora_padrao", F.trunc("vigencia_inicio", "month").alias("quote_month"))
         .agg(F.count("*").alias("quotes"), F.hll_sketch_agg("person", precision).alias("people"))
     )

@@ -17,7 +17,6 @@ from frota.plans.silver import clean_quotes, insurer_quotes, naming_a_model, pri
 from frota.sources.scratch import staged_table
 from frota.sources.tables import Source, read_table
 
-SUMMARIZED_COLUMNS = ("chave_modelo", "seguradora_padrao", "franquia_valor")
 COVERAGE_SCHEMA = "tipo string, limite double"
 
 _MEAN_TOLERANCE = 1e-7
@@ -48,7 +47,7 @@ def _with_model_mean(totals: DataFrame) -> DataFrame:
 def insurance_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Per model, over all history: insurers, mean and spread of the premium, mean deductible."""
     bronze = naming_a_model(read_table(spark, source, "raw_seguros"))
-    return summarize_quotes(clean_quotes(bronze, *SUMMARIZED_COLUMNS))
+    return summarize_quotes(clean_quotes(bronze))
 
 
 def cheapest_insurers(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
@@ -68,7 +67,7 @@ def cheapest_insurers(spark: SparkSession, source: Source, count: int = 3) -> Da
 
 def regional_premiums(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's premium level, against what the models quoted there cost everywhere."""
-    quotes = priced_quotes(read_table(spark, source, "raw_seguros"), "uf_padrao")
+    quotes = priced_quotes(read_table(spark, source, "raw_seguros"))
     cells = _totals(quotes, "chave_modelo", "uf_padrao")
     expected = F.sum(F.col("quotes") * F.col("model_mean"))
     return (

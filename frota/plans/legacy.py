@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions.dates import instant
-from frota.functions.names import join_key, join_key_as_written, model_slug
+from frota.functions.names import join_key, join_key_as_written
 from frota.functions.numbers import drop_decimal_point, finite
 from frota.operators.joins import lookup
 from frota.plans import gold
@@ -37,21 +37,12 @@ def clean_theft_as_written(bronze: DataFrame, run_time: datetime) -> DataFrame:
     return key_theft(typed, join_key_as_written)
 
 
-def _insurance_key_as_written(model: Column) -> Column:
-    return join_key_as_written(F.lit(""), model_slug(model))
-
-
 def _enrich_as_written(vehicles: DataFrame, source: Source, run_time: datetime) -> DataFrame:
     """Add theft figures and insurance statistics by the legacy ``chave_join``."""
     spark = vehicles.sparkSession
     theft = latest_theft(clean_theft_as_written(read_table(spark, source, "raw_susep"), run_time))
-    quotes = naming_a_model(read_table(spark, source, "raw_seguros"))
-    quotes = clean_quotes(
-        quotes,
-        "seguradora_padrao",
-        "franquia_valor",
-        chave_join=(_insurance_key_as_written, "modelo"),
-    )
+    quotes = clean_quotes(naming_a_model(read_table(spark, source, "raw_seguros")))
+    quotes = quotes.withColumn("chave_join", join_key_as_written(F.lit(""), F.col("modelo_slug")))
     stats = summarize_quotes(quotes, "chave_join")
     joined = lookup(gold.with_theft(vehicles, theft), stats, ["chave_join"])
     return gold.with_risk_band(gold.with_cost_ratio(joined))

@@ -23,8 +23,7 @@ OFFER_TERMS = (
 
 def offer_versions(bronze: DataFrame) -> DataFrame:
     """Every delivery of an offer, with its cleaned terms and its load time."""
-    quotes = clean_quotes(bronze, "chave_modelo", "seguradora_padrao", "franquia_valor")
-    return quotes.select("oferta_id", *OFFER_TERMS, "data_ingestao")
+    return clean_quotes(bronze).select("oferta_id", *OFFER_TERMS, "data_ingestao")
 
 
 def current_offers(bronze: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from frota.functions.dates import calendar_day, parse_month_label
 from frota.operators.projection import computed_once
+from frota.operators.sizing import spread_over_cores
 from frota.settings import MONTH_LABELS
 
 
@@ -34,9 +35,14 @@ class PriceMonths:
         """Up to ``count`` of the latest months that any row names, newest first."""
         return sorted(set(self._labels.values()), reverse=True)[:count]
 
-    def rows_of(self, months: Sequence[date]) -> DataFrame:
-        """The rows of these months. If not all their labels are at hand, every row is parsed."""
+    def is_of(self, months: Sequence[date]) -> Column:
+        """Whether a row is of these months. Unless all their labels are at hand, it is parsed."""
         if self._has_all or all(month > min(self._labels.values()) for month in months):
             wanted = [label for label, month in self._labels.items() if month in months]
-            return self.bronze.where(F.col("data_consulta").isin(wanted))
-        return self.bronze.where(self._month.isin(*map(calendar_day, months)))
+            return F.col("data_consulta").isin(wanted)
+        return self._month.isin(*map(calendar_day, months))
+
+    def rows_of(self, months: Sequence[date]) -> DataFrame:
+        """The rows of these months, which lie together in a small part of the files."""
+        share = len(months) / max(len(set(self._labels.values())), 1)
+        return spread_over_cores(self.bronze.where(self.is_of(months)), share)

@@ -15,6 +15,7 @@ from frota.functions.json_text import array_elements, is_filled_object, is_json,
 from frota.functions.metrics import percent
 from frota.functions.numbers import split_year_fuel
 from frota.functions.text import is_blank
+from frota.operators.joins import lookup
 from frota.operators.ordered import OrderedGroups
 from frota.operators.projection import computed_once
 from frota.operators.ranking import latest_per_key
@@ -74,32 +75,42 @@ def pick_editions(responses: DataFrame, offset: int = 0) -> DataFrame:
 def flatten_catalog(
     responses: DataFrame, vehicle_type: int = CARS, edition_offset: int = 0
 ) -> DataFrame:
-    """One row per brand, model and year that a crawl listed, with its position in each list."""
+    """One row per brand, model and year that a crawl listed, with its position in each list.
 
-    def children(parents: DataFrame, endpoint: str, depth: int, entries: Column, position: str):
+    Each level is expanded on its own and the many years look up their few parents. Walking down
+    from the edition would expand a whole crawl within one task.
+    """
+
+    def listed(endpoint: str, depth: int, entries: Column, *names: str) -> DataFrame:
+        """The request codes, then each entry's position, ``Value`` and ``Label`` as ``names``."""
         keys = ["crawl_id", *_CODES[:depth]]
         lists = _answers(_calls(responses, endpoint, depth, vehicle_type), keys)
-        listed = parents.join(lists, keys).select(
-            *parents.columns, F.posexplode(entries).alias(position, "entry")
-        )
-        listed = listed.withColumn(position, F.col(position) + 1)
-        return computed_once(listed, entry=parse_object(F.col("entry"), ENTRY_SCHEMA))
-
-    def named(entries: DataFrame, code: str, label: str) -> DataFrame:
-        names = {code: F.col("entry.Value"), label: F.col("entry.Label")}
-        return entries.withColumns(names).drop("entry")
+        texts = lists.select(*keys, F.posexplode(entries).alias("place", "text"))
+        parsed = computed_once(texts, entry=parse_object(F.col("text"), ENTRY_SCHEMA))
+        columns = (F.col("place") + 1, "entry.Value", "entry.Label")
+        return parsed.select(*keys, *columns).toDF(*keys, *names)
 
     body = F.col("body")
-    editions = pick_editions(responses, edition_offset).select("crawl_id", "edition")
-    brands = children(editions, BRANDS, 1, array_elements(body), "brand_pos")
-    brands = named(brands, "brand_code", "marca")
-    models = children(brands, MODELS, 2, parse_object(body, MODELS_SCHEMA)["Modelos"], "model_pos")
-    models = named(models, "model_code", "modelo")
-    years = children(models, YEARS, 3, array_elements(body), "year_pos")
-    years = computed_once(years, year_fuel=split_year_fuel(F.col("entry.Value")))
-    return years.where(F.col("year_fuel").isNotNull()).select(
-        *("crawl_id", "edition", "brand_pos", "model_pos", "year_pos"),
-        *("brand_code", "marca", "model_code", "modelo", "year_fuel.*"),
+    array, nested = array_elements(body), parse_object(body, MODELS_SCHEMA)["Modelos"]
+    brands = listed(BRANDS, 1, array, "brand_pos", "brand_code", "marca")
+    models = listed(MODELS, 2, nested, "model_pos", "model_code", "modelo")
+    years = listed(YEARS, 3, array, "year_pos", "year_code", "year_label")
+    years = computed_once(years, year_fuel=split_year_fuel(F.col("year_code")))
+
+    rows = pick_editions(responses, edition_offset).select("crawl_id", "edition")
+    for depth, children in enumerate((brands, models, years.dropna(subset="year_fuel")), 1):
+        rows = lookup(children, rows, ["crawl_id", *_CODES[:depth]], "inner")
+    return rows.select(
+        "crawl_id",
+        "edition",
+        "brand_pos",
+        "model_pos",
+        "year_pos",
+        "brand_code",
+        "marca",
+        "model_code",
+        "modelo",
+        "year_fuel.*",
     )
 
 
@@ -108,8 +119,9 @@ def price_catalog(
 ) -> DataFrame:
     """The catalogue rows whose price request got an answer, with the snapshot's columns."""
     answers = _answers(_calls(responses, PRICE, len(_CODES), vehicle_type), _PRICE_REQUEST)
-    priced = catalog.join(answers.where(is_filled_object(F.col("body"))), _PRICE_REQUEST)
-    return computed_once(priced, price=parse_object(F.col("body"), PRICE_SCHEMA)).select(
+    answers = answers.where(is_filled_object(F.col("body")))
+    prices = computed_once(answers, price=parse_object(F.col("body"), PRICE_SCHEMA))
+    return lookup(catalog, prices, _PRICE_REQUEST, "inner").select(
         *catalog.columns,
         F.col("price.AnoModelo").alias("ano"),
         F.col("price.Combustivel").alias("combustivel"),

@@ -62,8 +62,8 @@ def latest_priced_months(calendar: PriceMonths, count: int = 1) -> list[date]:
         & (F.col("ano").isNotNull() & F.col("combustivel").isNotNull())
         & (parse_brl(F.col("valor")) > 0)
     )
-    named = calendar.latest(count)
-    proven = [month for month in named if not calendar.rows_of([month]).where(is_usable).isEmpty()]
+    named, usable = calendar.latest(count), calendar.bronze.where(is_usable)
+    proven = [month for month in named if not usable.where(calendar.is_of([month])).isEmpty()]
     if len(proven) == count:
         return proven
     months = usable_prices(calendar.bronze).select("data_referencia").distinct()

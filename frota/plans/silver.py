@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from frota.functions import dates, names
 from frota.functions.metrics import claim_rate_pct
 from frota.functions.numbers import finite, parse_brl, parse_decimal_br
-from frota.operators.per_value import Derivation, computed_per_value
+from frota.functions.text import is_blank
+from frota.operators.per_value import computed_per_value
 from frota.operators.projection import (
     computed_once,
     drop_blank_keys,
@@ -31,15 +32,6 @@ THEFT_DAY = "dia_extracao"
 THEFT_FIGURES = ("indice_roubo_pct", "veiculos_expostos", "sinistros")
 THEFT_TIE_BREAK = ("marca", "modelo", *THEFT_FIGURES)
 
-# The columns that cleaning can add to a quote: the function, and the bronze column it reads.
-CLEANED_QUOTE_COLUMNS = {
-    "modelo_slug": (names.model_slug, "modelo"),
-    "chave_modelo": (names.model_key, "modelo"),
-    "seguradora_padrao": (names.standard_insurer, "seguradora"),
-    "franquia_valor": (parse_decimal_br, "franquia"),
-    "uf_padrao": (names.state_code, "uf"),
-}
-
 
 def clean_prices(bronze: DataFrame) -> DataFrame:
     """One typed row per bronze price row."""
@@ -110,25 +102,34 @@ def with_theft_day(theft: DataFrame) -> DataFrame:
     return theft.withColumn(THEFT_DAY, dates.utc_date(F.col("data_extracao")))
 
 
-def clean_quotes(bronze: DataFrame, *columns: str, **others: Derivation) -> DataFrame:
-    """The bronze quotes with a typed premium, the named ``CLEANED_QUOTE_COLUMNS`` and any others.
-
-    Cleaning is most of the work in any job on quotes, so each asks only for the columns it uses.
-    """
-    named = {name: CLEANED_QUOTE_COLUMNS[name] for name in columns}
-    cleaned = computed_per_value(bronze, **named, **others)
-    return cleaned.withColumn("valor_seguro", parse_decimal_br(F.col("valor_seguro")))
+def clean_quotes(bronze: DataFrame) -> DataFrame:
+    """The bronze quotes with keys, standard names and typed amounts; other columns stay."""
+    return bronze.withColumns(
+        {
+            "modelo_slug": names.model_slug(F.col("modelo")),
+            "chave_modelo": names.model_key(F.col("modelo")),
+            "seguradora_padrao": names.standard_insurer(F.col("seguradora")),
+            "uf_padrao": names.state_code(F.col("uf")),
+            "valor_seguro": parse_decimal_br(F.col("valor_seguro")),
+            "franquia_valor": parse_decimal_br(F.col("franquia")),
+        }
+    )
 
 
-def priced_quotes(bronze: DataFrame, *columns: str) -> DataFrame:
-    """The ``clean_quotes`` that name a model and ask a premium above zero, with the model's key."""
-    quotes = clean_quotes(naming_a_model(bronze), "chave_modelo", *columns)
+def priced_quotes(bronze: DataFrame) -> DataFrame:
+    """The cleaned quotes that name a model and ask a premium above zero."""
+    quotes = clean_quotes(naming_a_model(bronze))
     return computed_once(quotes, valor_seguro=F.col("valor_seguro")).where("valor_seguro > 0")
 
 
 def insurer_quotes(bronze: DataFrame) -> DataFrame:
-    """The ``priced_quotes`` that also name an insurer, with its standard name."""
-    return priced_quotes(bronze, "seguradora_padrao").dropna(subset="seguradora_padrao")
+    """The ``priced_quotes`` that also name an insurer."""
+    return priced_quotes(naming_an_insurer(bronze))
+
+
+def naming_an_insurer(bronze: DataFrame) -> DataFrame:
+    """The bronze quotes that will have a standard insurer, found without cleaning the name."""
+    return bronze.where(~is_blank(F.col("seguradora")))
 
 
 def naming_a_model(bronze: DataFrame) -> DataFrame:
@@ -137,8 +138,12 @@ def naming_a_model(bronze: DataFrame) -> DataFrame:
 
 
 def store_prices(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
-    """Partitioned by month, so that the gold table reads one month instead of all history."""
-    return lake.replace(SILVER_PRICES, clean_prices(bronze), "data_referencia", marks)
+    """Partitioned by month, so that the gold table reads one month instead of all history.
+
+    A bronze file holds the snapshot of one month, so the rows need no shuffle on their way.
+    """
+    prices = clean_prices(bronze)
+    return lake.replace(SILVER_PRICES, prices, "data_referencia", marks, clustered=True)
 
 
 def store_theft(
@@ -150,7 +155,7 @@ def store_theft(
 
 def store_quotes(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Plates, taxpayer numbers and free text are left behind in bronze."""
-    quotes = clean_quotes(bronze, *CLEANED_QUOTE_COLUMNS).select(
+    quotes = clean_quotes(bronze).select(
         "oferta_id",
         "modelo_slug",
         "chave_modelo",

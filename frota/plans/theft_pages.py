@@ -1,7 +1,7 @@
 """Theft extraction: from landed ranking pages to a snapshot of typed theft figures.
 
 A page's table stays in its row until its own header has located the columns, so layouts may
-differ from page to page and no step needs a shuffle.
+differ from page to page, and no step has to bring rows of a page together again.
 """
 
 from datetime import UTC, datetime
@@ -13,10 +13,11 @@ from frota.functions.html_tables import first_table, normalize_header
 from frota.functions.names import plain_label, split_brand_model
 from frota.functions.numbers import parse_decimal_br
 from frota.operators.projection import computed_once, drop_blank_keys
+from frota.operators.sizing import spread_over_cores
 from frota.plans.bronze import THEFT
 from frota.sources.lake import Lake, Output
 from frota.sources.run_log import logged_run
-from frota.sources.scratch import checkpoint
+from frota.sources.scratch import checkpoint, staged_table
 from frota.sources.snapshots import write_snapshot
 from frota.sources.tables import Source, read_table
 
@@ -34,7 +35,7 @@ COLUMN_RULES = {
 
 def with_tables(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` with its first ``table``."""
-    return computed_once(pages, table=first_table(F.col("html"))).drop("html")
+    return computed_once(spread_over_cores(pages), table=first_table(F.col("html"))).drop("html")
 
 
 def with_layouts(tables: DataFrame) -> DataFrame:
@@ -53,16 +54,18 @@ def with_layouts(tables: DataFrame) -> DataFrame:
 
 
 def theft_figures(layouts: DataFrame) -> DataFrame:
-    """One typed row per data row of every page whose layout is usable."""
-    data_rows = F.explode(F.slice("table", 2, F.size("table")))
-    rows = layouts.where(F.col("outcome") == "ok").withColumn("cells", data_rows)
+    """One typed row per data row of a usable page; any other page keeps one row, without names."""
+    data_rows = F.when(F.col("outcome") == "ok", F.slice("table", 2, F.size("table")))
+    rows = layouts.withColumn("cells", F.explode_outer(data_rows))
 
     def cell(position: str) -> Column:
         return F.get("cells", F.col(position) - 1)
 
-    labelled = drop_blank_keys(computed_once(rows, label=plain_label(cell("model_pos"))), ["label"])
+    labelled = computed_once(rows, label=plain_label(cell("model_pos")))
     return computed_once(labelled, name=split_brand_model(F.col("label"))).select(
         "page_id",
+        "url",
+        "outcome",
         F.col("name.marca").alias("marca"),
         F.col("name.modelo").alias("modelo_susep"),
         parse_decimal_br(cell("index_pos")).alias("indice_roubo_percentual"),
@@ -73,7 +76,7 @@ def theft_figures(layouts: DataFrame) -> DataFrame:
 
 
 def _quarantine(lake: Lake, pages: DataFrame, reason: Column) -> None:
-    lake.replace(REJECTED_PAGES, pages.select("page_id", "url", "fetched_at", reason.alias("reason")))
+    lake.replace(REJECTED_PAGES, pages.select("page_id", "url", reason.alias("reason")))
 
 
 def html_table_cells(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -103,9 +106,10 @@ def theft_extract(
     snapshot goes to ``snapshot_folder``, by default the theft landing folder under the lake's root.
     """
     with logged_run(spark, output, "theft_extract") as lake:
-        layouts = checkpoint(with_layouts(with_tables(read_table(spark, source, "risk_pages"))))
-        _quarantine(lake, layouts.where(F.col("outcome") != "ok"), F.col("outcome"))
-        rows = theft_figures(layouts)
-        folder = snapshot_folder or THEFT.folder(lake.root)
-        write_snapshot(rows.drop("page_id"), folder, SNAPSHOT_PREFIX, run_time or datetime.now(UTC))
+        layouts = with_layouts(with_tables(read_table(spark, source, "risk_pages")))
+        figures = staged_table(theft_figures(layouts))
+        _quarantine(lake, figures.where(F.col("outcome") != "ok"), F.col("outcome"))
+        rows = drop_blank_keys(figures, ["marca"]).drop("url", "outcome")
+        folder, at = snapshot_folder or THEFT.folder(lake.root), run_time or datetime.now(UTC)
+        write_snapshot(rows.drop("page_id"), folder, SNAPSHOT_PREFIX, at)
         return rows

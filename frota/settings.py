@@ -1,7 +1,10 @@
 """Defaults, and the session's size limits that switch jobs to their large-data route."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +31,7 @@ ROWS_PER_TASK = Limit("spark.frota.rowsPerTask", 250_000)
 NAMES_PER_TILE = Limit("spark.frota.namesPerTile", 3_000)
 
 # Text is cleaned per distinct value if the input has at least this size on disk ...
-SMALL_INPUT_BYTES = Limit("spark.frota.smallInputBytes", 8 * 1024 * 1024)
+SMALL_INPUT_BYTES = Limit("spark.frota.smallInputBytes", 16 * 1024 * 1024)
 
 # ... and its distinct values, which are then broadcast with their results, at most this one.
 VALUE_TABLE_BYTES = Limit("spark.frota.valueTableBytes", 64 * 1024 * 1024)
@@ -45,6 +48,22 @@ DENSE_LEVELS = Limit("spark.frota.denseLevels", 500)
 # The number of buckets of a new table that streams update; a batch rewrites those it touches.
 UPSERT_BUCKETS = Limit("spark.frota.upsertBuckets", 8)
 
+_defaults_in_use = Lock()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For one step, apply those of these settings that the session has not chosen itself."""
+    with _defaults_in_use:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -114,10 +114,15 @@ class Lake:
         rows: DataFrame,
         partition_by: str | None = None,
         marks: Marks | None = None,
+        *,
+        clustered: bool = False,
     ) -> DataFrame:
-        """Replace the table's rows, schema, partitions and marks, and return it as stored."""
-        current = self.version(table)
-        return self._publish(table, current, rows, partition_by, [], dict(marks or {}))
+        """Replace the table's rows, schema, partitions and marks, and return it as stored.
+
+        ``clustered`` says that each task already holds the rows of only a few partitions.
+        """
+        rows = rows if clustered else _clustered(rows, partition_by)
+        return self._publish(table, self.version(table), rows, partition_by, [], dict(marks or {}))
 
     def append(self, table: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows to an unpartitioned table, which is created if absent."""
@@ -140,7 +145,8 @@ class Lake:
             raise ValueError(f"{table} holds {stored}, partitioned by {current.partition_by}")
         replaced = {f"{partition_by}={value}" for value in values}
         kept = [folder for folder in current.folders if folder.partition("/")[2] not in replaced]
-        return self._publish(table, current, rows, partition_by, kept, current.marks | (marks or {}))
+        rows, marks = _clustered(rows, partition_by), current.marks | dict(marks or {})
+        return self._publish(table, current, rows, partition_by, kept, marks)
 
     def superseded_folders(self, table: str) -> list[str]:
         """Writes that the table does not use (or not yet), for a retention policy to expire."""
@@ -168,8 +174,7 @@ class Lake:
         write = f"write=v{number}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path(table)}/{write}"
         if partition_by:
-            # Rebalancing gives small partitions one file each and spreads large ones over tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target)
+            rows.write.partitionBy(partition_by).parquet(target)
             added = [f"{write}/{name}" for name in self.files.children(target) if "=" in name]
         else:
             rows.write.parquet(target)
@@ -191,4 +196,9 @@ class Lake:
         return reader.parquet(*folders).select(*schema.names)
 
 
+def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rebalancing gives small partitions one file each and spreads large ones over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 Output = Lake | str | None

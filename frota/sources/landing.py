@@ -15,8 +15,9 @@ from frota.functions import csv_text
 from frota.functions.dates import parse_utc_timestamp
 from frota.functions.numbers import parse_plain_decimal, parse_whole_number
 from frota.operators.projection import computed_once
+from frota.operators.sizing import estimated_bytes, pack_small_files
 from frota.schemas import BIGINT, DOUBLE, INSTANT
-from frota.settings import WHOLE_FILE_BYTES
+from frota.settings import WHOLE_FILE_BYTES, session_defaults
 from frota.sources.filesystem import FileSystem, literal_path
 from frota.sources.large_csv import records_in_splits
 from frota.sources.scratch import small_table
@@ -36,8 +37,9 @@ class LandedRows:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files at any depth. Contents are read only for the files that a query keeps."""
     if FileSystem(spark, folder).exists(folder):
-        files = _as_files(spark.read, folder)
-        if files.inputFiles():
+        with session_defaults(spark, listing_defaults(spark)):
+            files = _as_files(spark.read, folder)
+        if estimated_bytes(files) or files.inputFiles():
             return files
     raise FileNotFoundError(f"no CSV file under {folder}")
 
@@ -62,6 +64,15 @@ def arrival_options(files_per_batch: int) -> dict:
     return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
+def listing_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for many small files, on which Spark would start a task per folder or 32 files."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def _as_files(reader, folder: str) -> DataFrame:
     reader = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     return reader.load(literal_path(folder))
@@ -85,9 +96,10 @@ def newest_snapshot(spark: SparkSession, folder: str, prefix: str = "") -> DataF
     Ties go to the greatest path. An empty file counts too, although a scan never shows it.
     """
     files, file_system = list_files(spark, folder), FileSystem(spark, folder)
-    seen = files.select("path", F.unix_millis("modificationTime").alias("modified"))
+    modified = F.unix_millis("modificationTime").alias("modified")
+    seen = pack_small_files(files.select("path", modified))
     listed = small_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    empty = listed.subtract(files.select("_metadata.file_path")).collect()
+    empty = listed.subtract(pack_small_files(files.select("_metadata.file_path"))).collect()
     unseen = small_table(spark, [file_system.describe(uri) for (uri,) in empty], seen.schema)
     named = seen.union(unseen).withColumn("name", snapshot_name(F.col("path")))
     matching = named.where(F.col("name").startswith(prefix))
@@ -128,13 +140,13 @@ def read_records(files: DataFrame) -> DataFrame:
     """
     spark = files.sparkSession
     is_small = _is_small(spark)
-    texts = files.where(is_small).select(
+    texts = pack_small_files(files.where(is_small)).select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )
     records = split_records(texts)
-    large = [path for (path,) in files.where(~is_small).select("path").collect()]
+    large = [path for (path,) in pack_small_files(files.where(~is_small)).select("path").collect()]
     if large:
         records = records.unionByName(_with_names(records_in_splits(spark, large)))
     return records.where(F.col("record").isNotNull())

@@ -1,15 +1,15 @@
 """Reading arrivals as a stream, and applying each batch to lake tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from frota.schemas import INPUT_TABLES
+from frota.settings import session_defaults
 from frota.sources.filesystem import literal_path
 from frota.sources.lake import Lake, Marks
-from frota.sources.landing import arrival_options
+from frota.sources.landing import arrival_options, listing_defaults
 from frota.sources.scratch import small_table
 
 FILES_PER_BATCH = 1000
@@ -62,7 +62,8 @@ def keep_current(
         .trigger(availableNow=True)
         .foreachBatch(apply_numbered)
     )
-    with _state_defaults(lake.spark):
+    # A query keeps the settings with which it was started.
+    with session_defaults(lake.spark, _STATE_DEFAULTS | listing_defaults(lake.spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -71,16 +72,3 @@ def keep_current(
     if not lake.exists(table):
         apply_numbered(small_table(lake.spark, [], stream.schema), -1)
     return lake.read(table)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session can have its own back."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

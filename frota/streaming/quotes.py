@@ -15,7 +15,6 @@ from frota.functions.names import model_key
 from frota.operators.joins import lookup
 from frota.operators.merge import BUCKET, fold_into
 from frota.plans.gold import with_theft
-from frota.plans.insurance import SUMMARIZED_COLUMNS
 from frota.plans.offers import fold_offers, offer_versions
 from frota.plans.prices import current_prices
 from frota.plans.silver import clean_quotes, insurer_quotes, naming_a_model, read_theft
@@ -87,8 +86,8 @@ def stream_insurance_stats(
     """Maintain each model's insurance statistics as quotes arrive, without rereading old ones."""
     with logged_run(spark, output, "stream_insurance_stats") as lake:
         bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
-        quotes = clean_quotes(naming_a_model(bronze), *SUMMARIZED_COLUMNS)
-        quotes = quotes.select(*SUMMARIZED_COLUMNS, "valor_seguro", "data_ingestao")
+        quotes = clean_quotes(naming_a_model(bronze))
+        quotes = quotes.select(*_MODEL_INSURER, "valor_seguro", "franquia_valor", "data_ingestao")
         return keep_current(lake, INSURANCE_STATS, quotes, update_statistics).drop(BUCKET)
 
 
@@ -179,7 +178,7 @@ def stream_quote_enrichment(
             )
         )
         bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
-        enriched = lookup(clean_quotes(bronze, "chave_modelo"), vehicles, keys).select(
+        enriched = lookup(clean_quotes(bronze), vehicles, keys).select(
             *("oferta_id", "data_ingestao", "chave_modelo", "valor_seguro"),
             F.zeroifnull("vehicles").alias("vehicles"),
             *("mean_price", "max_theft_index"),

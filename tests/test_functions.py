@@ -83,7 +83,9 @@ def test_risk_bands_start_at_their_bounds_and_fall_back_to_the_claim_rate(spark)
 
 
 def test_legacy_rules_lose_march_and_decimal_points(spark):
-    assert apply(spark, lambda label: dates.month_word(label, True), ["março de 2025"]) == ["mar"]
+    labels = ["março de 2025", "maio de 2025"]
+    months = apply(spark, lambda label: dates.parse_month_label(label, as_written=True), labels)
+    assert months == [None, date(2025, 5, 1)]
     values = [1.25, 30.0, -0.00001, 12345678.5]
     assert apply(spark, numbers.drop_decimal_point, values, "double") == [125, 30, -1, 123456785]
 
