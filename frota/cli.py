@@ -21,6 +21,7 @@ _HELP = {
     "landing": "the folder that holds raw/fipe, raw/susep and raw/seguros",
     "arrivals": "the folder in which Parquet files arrive",
     "output": "the root folder of the lake to write to",
+    "lake": "the root folder of the lake",
     "run_time": "the time to take for the present, in ISO format (default: now)",
 }
 
@@ -39,13 +40,18 @@ def _reader(kind) -> Callable[[str], object]:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        if name not in _NOT_OPTIONS:
+        flag = f"--{name.replace('_', '-')}"
+        if parameter.annotation is bool:
+            switch = argparse.BooleanOptionalAction
+            command.add_argument(flag, action=switch, default=parameter.default)
+        elif name not in _NOT_OPTIONS:
+            required = parameter.default is parameter.empty or name == "output"
             command.add_argument(
-                f"--{name.replace('_', '-')}",
+                flag,
                 type=_reader(parameter.annotation),
-                required=parameter.default is parameter.empty or name == "output",
+                required=required,
                 default=datetime.now(UTC) if name == "run_time" else parameter.default,
-                help=_HELP.get(name, "default: %(default)s"),
+                help=_HELP.get(name, None if required else "default: %(default)s"),
             )
     command.add_argument("--save", help="also write the result as Parquet to this new folder")
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")

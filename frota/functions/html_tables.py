@@ -1,74 +1,84 @@
-"""The first table of an untidy HTML page, as an array of rows of cell texts."""
+"""The first table of an untidy HTML page, as rows of cell texts.
+
+Unclosed cells and rows end where the next begins. Row spans and nested tables are not interpreted.
+"""
 
 import html
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frota.functions.text import fold, squish
+from frota.functions.text import WHITE_SPACE, fold
+
+# What is replaced in a header, in this order: the footnote mark, symbols, doubled underscores.
+HEADER_REPLACEMENTS = {"(*)": "", "%": "pct", "/": "_", "__": "_"}
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# The widest span that the HTML standard allows.
 _MAX_COLSPAN = 1000
 
+# The rest of a tag. A quoted attribute value may hold a closing bracket.
+_TAG_END = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>"""
+
 
 def _opening(names: str) -> str:
-    return rf"<(?:{names})(?=[\s/>]){_ATTRIBUTES}>"
+    return rf"<(?:{names})(?:>|[\s/]{_TAG_END})"
 
 
 def _up_to(names: str) -> str:
     """All text before the next opening or closing tag with one of these names."""
-    return rf"(?:[^<]++|<(?!/?(?:{names})[\s/>]))*+"
+    return rf"[^<]*+(?:<(?!/?+(?:{names})[\s/>])[^<]*+)*+"
 
 
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
-_TABLE = rf"(?i){_opening('table')}({_up_to('table')})"
-_ROW = rf"(?i){_opening('tr|td|th')}{_up_to('tr|thead|tbody|tfoot')}"
-_CELL = rf"(?i){_opening('td|th')}{_up_to('td|th')}"
+_TABLE = rf"(?is){_opening('table')}(.*?)(?:</?+table[\s/>]|\z)"
+_ROW = rf"(?i){_opening('t[rdh]')}{_up_to('t(?:r|head|body|foot)')}"
+_CELL = rf"(?i){_opening('t[dh]')}({_up_to('t[dh]')})"
 _COLSPAN = r"""(?i)\A<[^>]*?[\s"']colspan\s*=\s*["']?\s*0*([1-9]\d{0,8})"""
-_TAG = rf"</?[A-Za-z!?]{_ATTRIBUTES}>"
-
 
-def first_table(page: Column) -> Column:
-    """The rows of the first table outside comments; an empty array if there is none.
 
-    Unclosed cells and rows end where the next begins. A cell that spans columns is repeated, up
-    to the HTML standard's limit. Row spans and nested tables are not interpreted.
-    """
+def first_table_rows(page: Column) -> Column:
+    """The HTML of each row of the first table outside comments; an empty array if there is none."""
     visible = F.regexp_replace(F.coalesce(page, F.lit("")), _HIDDEN, "")
-    table = F.regexp_replace(F.regexp_extract(visible, _TABLE, 1), "(?i)" + _opening("br"), " ")
-    rows = F.transform(F.regexp_extract_all(table, F.lit(_ROW), 0), _cells)
-    return F.transform(_decode_entities(rows), lambda row: F.transform(row, squish))
+    return F.regexp_extract_all(F.regexp_extract(visible, _TABLE, 1), F.lit(_ROW), 0)
 
 
-def _cells(row: Column) -> Column:
-    def spread(cell: Column) -> Column:
-        span = F.concat(F.lit("0"), F.regexp_extract(cell, _COLSPAN, 1)).cast("int")
-        copies = F.least(F.greatest(span, F.lit(1)), F.lit(_MAX_COLSPAN))
-        return F.array_repeat(F.regexp_replace(cell, _TAG, ""), copies)
+def cell_texts(rows: Column) -> Column:
+    """For each of these rows, the texts of its cells. A cell that spans columns is repeated."""
+    return _as_plain_text(F.transform(rows, _cell_contents))
 
-    return F.flatten(F.transform(F.regexp_extract_all(row, F.lit(_CELL), 0), spread))
 
+def _cell_contents(row: Column) -> Column:
+    def spread(cell: Column, content: Column) -> Column:
+        span = F.concat(F.lit("0"), F.regexp_extract(cell, _COLSPAN, 1)).cast("int")
+        return F.array_repeat(content, F.least(F.greatest(span, F.lit(1)), F.lit(_MAX_COLSPAN)))
 
-def _decode_entities(rows: Column) -> Column:
-    """Spark has no HTML entity table, so the few cells with an ampersand go through Python's."""
+    cells, contents = (F.regexp_extract_all(row, F.lit(_CELL), group) for group in (0, 1))
+    has_span = row.contains("=") & row.rlike("(?i)colspan")
+    return F.when(has_span, F.flatten(F.zip_with(cells, contents, spread))).otherwise(contents)
 
-    @F.arrow_udf("array<array<string>>")
-    def decode(tables: pa.Array) -> pa.Array:
-        cells = tables.values.values
-        escaped = pc.match_substring(cells, "&")
-        decoded = [html.unescape(cell) for cell in cells.filter(escaped).to_pylist()]
-        cells = pc.replace_with_mask(cells, escaped, pa.array(decoded, cells.type))
-        return pa.ListArray.from_arrays(
-            tables.offsets, pa.ListArray.from_arrays(tables.values.offsets, cells)
-        )
 
-    return decode(rows)
+def _as_plain_text(tables: Column) -> Column:
+    """Spark has no HTML entity table, so the cells that are not plain text go through Python's."""
+    line_break, tag = re.compile(_opening("[bB][rR]")), re.compile(rf"</?[A-Za-z!?]{_TAG_END}")
+    spaces = re.compile(f"[{WHITE_SPACE}]+")
+    not_plain = f"[<&{WHITE_SPACE.replace(' ', '')}]|^ |  | $"
 
+    def plain(cell: str) -> str:
+        return spaces.sub(" ", html.unescape(tag.sub("", line_break.sub(" ", cell)))).strip(" ")
 
-# What is replaced in a header, in this order: the footnote mark, symbols, doubled underscores.
-HEADER_REPLACEMENTS = {"(*)": "", "%": "pct", "/": "_", "__": "_"}
+    @F.arrow_udf("array<array<string>>")
+    def clean(batch: pa.Array) -> pa.Array:
+        cells = batch.values.values
+        untidy = pc.match_substring_regex(cells, not_plain)
+        cleaned = pa.array(map(plain, cells.filter(untidy).to_pylist()), cells.type)
+        cells = pc.replace_with_mask(cells, untidy, cleaned)
+        rows = pa.ListArray.from_arrays(batch.values.offsets, cells)
+        return pa.ListArray.from_arrays(batch.offsets, rows)
+
+    return clean(tables)
 
 
 def normalize_header(header: Column) -> Column:

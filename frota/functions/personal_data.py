@@ -19,7 +19,11 @@ PATTERNS = {
     "placa": r"\p{Alpha}(?<!\p{Alnum}.)\p{Alpha}{2}-?\d\p{Alnum}\d\d(?!\p{Alnum})",
 }
 
+# Part of every hit. Most values lack it, and are cleared by this one quick search.
+_TELLTALE = r"\d\p{Alnum}\d[\d.]"
+
 _SHA256_BLOCK = 64
+_TOKEN_LENGTH = 32
 
 
 def cpf_digits(cpf: Column) -> Column:
@@ -28,6 +32,12 @@ def cpf_digits(cpf: Column) -> Column:
     return F.when(F.length(digits) == 11, digits)
 
 
+def hit_counts(text: Column) -> Column:
+    """A struct with the number of hits of each pattern; may be null if there are none at all."""
+    counts = [F.regexp_count(text, F.lit(PATTERNS[name])).alias(name) for name in PATTERNS]
+    return F.when(text.rlike(_TELLTALE), F.struct(*counts))
+
+
 def redact(text: Column) -> Column:
     """Replace every hit in free text with ``[CPF]`` or ``[PLACA]``."""
     for name, pattern in PATTERNS.items():
@@ -48,7 +58,7 @@ def blank_out(text: Column) -> Column:
 
 
 def pseudonym(text: Column, secret: str) -> Column:
-    """HMAC-SHA-256 of the text, spelled in letters so that no part of it looks like a number.
+    """128 bits of the text's HMAC-SHA-256, in letters so that no part looks like a number.
 
     A plain hash would not do: there are few enough taxpayer numbers to try them all.
     """
@@ -60,4 +70,4 @@ def pseudonym(text: Column, secret: str) -> Column:
         return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), message), 256)
 
     digest = keyed_hash(0x5C, F.unhex(keyed_hash(0x36, text.cast("binary"))))
-    return F.translate(digest, "0123456789", "ghijklmnop")
+    return F.translate(F.substring(digest, 1, _TOKEN_LENGTH), "0123456789", "ghijklmnop")

@@ -70,8 +70,8 @@ class NameBatch:
         for score, wanted in ((self._even, filled & ~uneven), (self._uneven, filled & uneven)):
             for width in np.unique(widths[wanted]):
                 pairs = np.flatnonzero(wanted & (widths == width))
-                step = max(1, _LETTERS_PER_BATCH // width)
-                for batch in np.split(pairs[longer[pairs].argsort()], range(step, len(pairs), step)):
+                pairs, step = pairs[longer[pairs].argsort()], max(1, _LETTERS_PER_BATCH // width)
+                for batch in np.split(pairs, range(step, len(pairs), step)):
                     result[batch] = score(left[batch], right[batch])
         return result
 

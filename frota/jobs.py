@@ -24,6 +24,7 @@ from frota.plans import (
     silver,
     theft,
     theft_pages,
+    upkeep,
     upserts,
     verdicts,
 )
@@ -167,6 +168,11 @@ JOB_GROUPS = {
         quote_streams.stream_quote_enrichment,
         alerts.stream_run_alerts,
     ),
+    "The lake": (
+        upkeep.lake_tables,
+        upkeep.query_lake,
+        upkeep.compact_table,
+    ),
 }
 
 JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}

@@ -37,7 +37,8 @@ def fit_nested_means(
     shrunk = (F.col("total") + prior * F.col("estimate")) / (F.col("rows") + prior)
     fitted = [overall]
     for depth in range(1, len(levels) + 1):
-        groups = _with_estimate(totals.where(F.col("depth") == depth), fitted[-1], levels[: depth - 1])
+        groups = totals.where(F.col("depth") == depth)
+        groups = _with_estimate(groups, fitted[-1], levels[: depth - 1])
         fitted.append(groups.withColumn("estimate", shrunk))
     return reduce(DataFrame.unionByName, fitted).select("depth", *levels, "rows", "estimate")
 
@@ -65,8 +66,9 @@ def fit_factors(
     cells = rows.select(*levels, residual.alias("residual")).groupBy(*factors)
     cells = cells.agg(F.count("*").alias("rows"), stable_sum(F.col("residual")).alias("total"))
     by_level = cells.unpivot(["rows", "total"], list(factors), "factor", "level")
-    effect = F.sum("total") / (F.sum("rows") + prior)
-    return by_level.groupBy("factor", "level").agg(F.sum("rows").alias("rows"), effect.alias("effect"))
+    return by_level.groupBy("factor", "level").agg(
+        F.sum("rows").alias("rows"), (F.sum("total") / (F.sum("rows") + prior)).alias("effect")
+    )
 
 
 def plus_factors(rows: DataFrame, effects: DataFrame, factors: Sequence[str]) -> DataFrame:

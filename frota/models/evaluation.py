@@ -28,8 +28,9 @@ def ranking_quality(scored: DataFrame, label: str, probability: str) -> DataFram
     positive, negative = F.col("positive").cast("double"), F.col("negative").cast("double")
     outranked = F.sum(negative).over(Window.orderBy("bin")) - negative / 2
     right = F.when(F.col("bin") >= _PROBABILITY_BINS / 2, positive).otherwise(negative)
+    mixed_pairs = F.sum(positive) * F.sum(negative)
     return bins.withColumn("outranked", outranked).agg(
         F.zeroifnull(F.sum(positive + negative)).cast("bigint").alias("checked_rows"),
         (F.sum(right) / F.sum(positive + negative)).alias("accuracy"),
-        F.try_divide(F.sum(positive * F.col("outranked")), F.sum(positive) * F.sum(negative)).alias("auc"),
+        F.try_divide(F.sum(positive * F.col("outranked")), mixed_pairs).alias("auc"),
     )

@@ -19,6 +19,9 @@ _LEVELS = ("age", "marca")
 _PRIOR_STEPS = 20
 _OLDEST_AGE = 20
 
+# Drift stops after this many months, so that a mistyped year cannot take a price to zero.
+_LONGEST_DRIFT = 240
+
 # A price that moves by more than this factor in a month is taken for a typing error.
 _MAX_STEP = 1.25
 
@@ -42,10 +45,11 @@ def forecast_prices(lake: Lake, vehicles: DataFrame, cutoff: Column, months: int
 
     ``vehicles`` needs ``marca``, ``ano_modelo``, ``last_price`` and its month, ``last_month``.
     """
-    drifting = with_nested_mean(vehicles.withColumn("age", _age(cutoff)), lake.read(PRICE_DRIFT), _LEVELS)
+    aged = vehicles.withColumn("age", _age(cutoff))
+    drifting = with_nested_mean(aged, lake.read(PRICE_DRIFT), _LEVELS)
     ahead = drifting.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months))))
     month = F.add_months(cutoff, F.col("horizon"))
-    elapsed = F.least(month_index(month) - month_index(F.col("last_month")), F.lit(12 * _OLDEST_AGE))
+    elapsed = F.least(month_index(month) - month_index(F.col("last_month")), F.lit(_LONGEST_DRIFT))
     predicted = F.col("last_price") * F.exp(F.col("estimate") * elapsed)
     forecasts = ahead.withColumns({"data_referencia": month, "predicted_price": predicted})
     return forecasts.drop("age", "estimate")
@@ -74,7 +78,10 @@ def price_forecast(
         )
         vehicles = vehicles.where(F.col("last").isNotNull()).select(*VEHICLE, "last.*", "actual")
         forecasts = forecast_prices(lake, vehicles, cutoff, months).select(
-            *(*VEHICLE, "horizon", "data_referencia", "last_price"),
+            *VEHICLE,
+            "horizon",
+            "data_referencia",
+            "last_price",
             F.element_at("actual", F.col("horizon")).alias("actual_price"),
             "predicted_price",
         )

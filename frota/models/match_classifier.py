@@ -34,7 +34,7 @@ _PENALTY = 1e-4
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
-    """Add the ``FEATURES`` to rows with the four names, in steps, so that like pairs fall together."""
+    """Add the ``FEATURES`` to rows with the four names, in steps so that like pairs coincide."""
 
     def words(model: str) -> Column:
         return F.array_remove(F.split(normalize_text(F.col(model)), " "), "")
@@ -42,7 +42,8 @@ def with_features(pairs: DataFrame) -> DataFrame:
     def found(some: Column, among: Column) -> Column:
         return F.try_divide(F.size(F.array_intersect(some, among)), F.size(F.array_distinct(some)))
 
-    split = computed_once(score_pairs(pairs), ours=words("susep_modelo"), theirs=words("fipe_modelo"))
+    scored = score_pairs(pairs)
+    split = computed_once(scored, ours=words("susep_modelo"), theirs=words("fipe_modelo"))
     ours, theirs = F.col("ours"), F.col("theirs")
     families = F.get(ours, 0), F.get(theirs, 0)
     our_numbers = F.filter(ours, lambda word: word.rlike(r"\d"))

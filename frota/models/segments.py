@@ -69,7 +69,10 @@ class Segmentation:
 
 def fit_segments(vehicles: DataFrame, count: int) -> Segmentation:
     """Cluster the vehicles, and order the segments by their mean price."""
-    moments = [F.array(*(F.round(F.zeroifnull(of(x)), 6) for x in _features())) for of in (F.avg, F.stddev_pop)]
+    moments = [
+        F.array(*(F.round(F.zeroifnull(moment(feature)), 6) for feature in _features()))
+        for moment in (F.avg, F.stddev_pop)
+    ]
     model = Segmentation(*vehicles.agg(*moments).first(), centres=[[0.0] * len(_features())])
     centroid = F.array(*(stable_sum(x) / F.count("*") for x in model.scaled())).alias("centroid")
 

@@ -37,7 +37,8 @@ def _with_family(models: DataFrame) -> DataFrame:
 def fit_theft_levels(lake: Lake, models: DataFrame) -> None:
     """Store the typical index of every brand and family among these rated models."""
     level = F.ln(F.col(_INDEX) + _OFFSET)
-    lake.replace(THEFT_LEVELS, fit_nested_means(_with_family(models), _LEVELS, level, _PRIOR_MODELS))
+    means = fit_nested_means(_with_family(models), _LEVELS, level, _PRIOR_MODELS)
+    lake.replace(THEFT_LEVELS, means)
 
 
 def estimate_theft(lake: Lake, models: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = checkpoint(_distinct_links(links))
     while not links.isEmpty():
         merges.append(checkpoint(_leaders(links, seed=len(merges))))
-        links = checkpoint(_distinct_links(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
+        merged = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
+        links = checkpoint(_distinct_links(merged))
 
     # Later merges are the smaller tables, so the chain is resolved from its end.
     leaders = None
@@ -71,4 +72,5 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     # Linked names tend to be alike, so sorting puts most of a component into one batch.
     seen = links.withColumns(priorities).orderBy("a", "b")
     seen = seen.mapInArrow(within_batches, "member string, leader string, priority bigint")
-    return seen.groupBy("member").agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
+    lowest = F.min(F.struct("priority", "leader"))
+    return seen.groupBy("member").agg(lowest["leader"].alias("leader"))

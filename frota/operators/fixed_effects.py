@@ -48,13 +48,14 @@ def _solve_directly(cells: DataFrame, sizes: list[tuple[str, int]]) -> DataFrame
             weights[at], means[at] = rows, mean
             shares = weights / weights.sum(axis=1, keepdims=True)
             total[:-1] += shares.T @ weights
-            total[-1] += (weights * (means - (shares * means).sum(axis=1, keepdims=True))).sum(axis=0)
+            group_means = (shares * means).sum(axis=1, keepdims=True)
+            total[-1] += (weights * (means - group_means)).sum(axis=0)
         places = np.flatnonzero(total)
         yield pa.record_batch([places, total.flat[places]], ["place", "value"])
 
     # A group has one cell per level, and the number of levels has been checked.
-    groups = cells.groupBy("group").agg(F.collect_list(F.struct("level", "rows", "mean")).alias("members"))
-    parts = groups.select("members").mapInArrow(equations, "place bigint, value double")
+    groups = cells.groupBy("group").agg(F.collect_list(F.struct("level", "rows", "mean")))
+    parts = groups.toDF("group", "members").mapInArrow(equations, "place bigint, value double")
     system = np.zeros((len(levels) + 1, len(levels)))
     for place, value in parts.groupBy("place").sum("value").collect():
         system.flat[place] = value

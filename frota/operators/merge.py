@@ -62,7 +62,8 @@ def merge_newer(
     compared = lookup(delivery, stored_times, keys).select(*delivery.columns, action)
     changes = staged_table(compared.where(F.col("merge_action").isNotNull()))
     stored = upsert(lake, table, changes.drop("merge_action"), keys, partition_by)
-    return lookup(stored, changes.select(*keys, "merge_action"), keys).fillna("kept", "merge_action")
+    actions = changes.select(*keys, "merge_action")
+    return lookup(stored, actions, keys).fillna("kept", "merge_action")
 
 
 def fold_into(
@@ -76,8 +77,8 @@ def fold_into(
     """Combine partial results with the stored ones, unless the table already has these marks.
 
     The table is bucketed by ``locality``, a whole number that depends only on a row's key.
-    ``combine`` reduces stored and new rows to one per key. Returns the buckets that were touched;
-    the others are neither read nor written.
+    ``combine`` reduces any stored and new rows to one per key. Returns the buckets that were
+    touched; the others are neither read nor written.
     """
     buckets = lake.marks(table).get("buckets", UPSERT_BUCKETS.get(lake.spark))
     bucket = F.pmod(locality, F.lit(buckets)).cast("int")
@@ -85,7 +86,8 @@ def fold_into(
     touched = partitions_of(rows, BUCKET)
     if not lake.has_marks(table, marks):
         if lake.exists(table):
-            stored = lake.read(table).where(F.col(BUCKET).isin(touched))
-            rows = combine(stored.unionByName(rows).drop(BUCKET)).withColumn(BUCKET, bucket)
-        lake.replace_partitions(table, rows, BUCKET, touched, {**marks, "buckets": buckets})
+            rows = rows.unionByName(lake.read(table).where(F.col(BUCKET).isin(touched)))
+        combined = combine(rows.drop(BUCKET)).withColumn(BUCKET, bucket)
+        marks = {**marks, "buckets": buckets}
+        lake.replace_partitions(table, combined, BUCKET, touched, marks, shuffle=False)
     return touched

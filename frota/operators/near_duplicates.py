@@ -1,86 +1,66 @@
-"""Exact self-join of texts on the Jaccard similarity of their trigram sets.
+"""Self-join of texts on the Jaccard similarity of their trigram sets.
 
-With trigrams ordered from rare to common, two sets that overlap enough must share two of their
-first few (the extended prefix filter of Wang, Li and Feng, 2012). Such pairs of rare trigrams are
-the join keys, so a common brand or word never brings texts together. Inside the join, a bitmap of
-each set (Sandes et al., 2020) discards nearly all false candidates before they become rows.
+Names share so many trigrams that an exact index would still pair a few percent of all names. So
+texts meet only if a whole band of their MinHash values agrees (Broder, 1997; Leskovec, Rajaraman
+and Ullman, 2014), which dissimilar ones almost never do. Every pair found is then measured exactly.
 """
 
-from functools import reduce
-from operator import add
+from math import ceil, log
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frota.operators.joins import lookup
-from frota.sources.scratch import checkpoint
-
-_BITMAP_WORDS = 2
-_EPSILON = 1e-9
-
-
-def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``a`` < ``b`` of the distinct ``text`` values whose ``jaccard`` is high enough."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
-    sets = checkpoint(_trigram_sets(checkpoint(texts.select("text").distinct())))
-
-    # The overlap that a set needs, as a share of its size, is higher if it is the smaller of two.
-    smaller = _signatures(sets, 2 * threshold / (1 + threshold)).alias("s")
-    larger = _signatures(sets, threshold).alias("l")
-    small_size, large_size = F.col("s.size"), F.col("l.size")
-    differing = reduce(
-        add,
-        (
-            F.bit_count(F.col(f"s.bitmap_{word}").bitwiseXOR(F.col(f"l.bitmap_{word}")))
-            for word in range(_BITMAP_WORDS)
-        ),
-    )
-    plausible = [
-        F.col("s.signature") == F.col("l.signature"),
-        differing <= (small_size + large_size) * (1 - threshold) / (1 + threshold) + _EPSILON,
-        small_size >= large_size * threshold - _EPSILON,
-        (small_size < large_size) | ((small_size == large_size) & (F.col("s.text") < F.col("l.text"))),
-    ]
-    candidates = smaller.join(larger.hint("merge"), plausible).select(
-        F.least("s.text", "l.text").alias("a"), F.greatest("s.text", "l.text").alias("b")
-    )
+from frota.operators.projection import computed_once
+from frota.sources.scratch import staged_table
+
+# Bands are as long as they can be while a pair at the threshold still agrees in this share of them.
+_BAND_AGREEMENT = 1 / 6
+_STRICTEST_THRESHOLD = 0.9
+
+
+def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 1e-4) -> DataFrame:
+    """The pairs ``a`` < ``b`` of distinct ``text`` values whose ``jaccard`` reaches a threshold.
+
+    A pair exactly at the threshold is missed with probability ``miss_rate``, closer ones far less
+    often. The same texts always give the same pairs.
+    """
+    if not (0 < threshold <= 1 and 0 < miss_rate < 1):
+        raise ValueError(f"threshold {threshold} and miss rate {miss_rate} must lie within 0 and 1")
+    tuned_for = min(threshold, _STRICTEST_THRESHOLD)
+    band_length = max(1, int(log(_BAND_AGREEMENT, tuned_for)))
+    bands = ceil(log(miss_rate, 1 - tuned_for**band_length))
+
+    distinct = texts.select("text").distinct().where(F.length("text") >= 3)
+    hashes = F.transform(_trigrams(F.col("text")), lambda trigram: F.xxhash64(trigram))
+    buckets = F.explode_outer(_band_hashes(hashes, bands, band_length)).alias("bucket")
+    members = staged_table(distinct.select(buckets, "text"))
+    met = members.toDF("bucket", "a").join(members.toDF("bucket", "b"), "bucket").where("a < b")
+
     first, second = _trigrams(F.col("a")), _trigrams(F.col("b"))
-    sizes = candidates.distinct().withColumns({"first": first, "second": second})
-    shared = F.size(F.array_intersect("first", "second"))
-    jaccard = shared / F.size(F.array_union("first", "second"))
-    return sizes.select("a", "b", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    shared = F.size(F.array_intersect(first, second))
+    jaccard = shared / (F.size(first) + F.size(second) - shared)
+    measured = computed_once(met.select("a", "b").distinct(), jaccard=jaccard)
+    return measured.where(F.col("jaccard") >= threshold)
 
 
 def _trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Each text with its ``trigrams`` from rare to common, their number and their bitmap."""
-    members = texts.select("text", F.explode(_trigrams(F.col("text"))).alias("trigram"))
-    members = lookup(members, members.groupBy("trigram").count(), ["trigram"], "inner")
-    members = members.withColumn("bit", F.pmod(F.hash("trigram"), F.lit(64 * _BITMAP_WORDS)))
-    bitmap = [
-        F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit), 0L))").alias(f"bitmap_{word}")
-        for word in range(_BITMAP_WORDS)
-    ]
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    return members.groupBy("text").agg(by_rarity.alias("trigrams"), F.count("*").alias("size"), *bitmap)
+def _band_hashes(members: Column, bands: int, band_length: int) -> Column:
+    """One hash per band of a non-empty set. Hundreds of minima are too wide for generated code."""
 
+    @F.arrow_udf("array<bigint>")
+    def sign(sets: pa.Array) -> pa.Array:
+        items = sets.flatten().to_numpy()
+        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        odd_factors = np.random.default_rng(0).integers(2**63, size=(bands, band_length)) | 1
+        signatures = np.zeros((len(sets), bands), np.int64)
+        for (band, _), factor in np.ndenumerate(odd_factors):
+            signatures[:, band] += np.minimum.reduceat(items * factor, starts)
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(offsets, signatures.ravel())
 
-def _signatures(sets: DataFrame, overlap_share: float) -> DataFrame:
-    """One row per set and pair of trigrams in its prefix.
-
-    A tiny set may match through a single trigram. It pairs up with an end marker that every set
-    is taken to hold after its last trigram.
-    """
-    overlap = F.ceil(F.col("size") * overlap_share - _EPSILON)
-    prefix = F.slice(F.array_append("trigrams", ""), 1, (F.col("size") - overlap + 2).cast("int"))
-    kept = [name for name in sets.columns if name != "trigrams"]
-    firsts = sets.withColumn("prefix", prefix).select(
-        *kept, "prefix", F.posexplode_outer("prefix").alias("place", "first")
-    )
-    later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
-    pairs = firsts.select(*kept, "first", F.explode(later).alias("second"))
-    return pairs.select(*kept, F.xxhash64("first", "second").alias("signature"))
+    return sign(members)

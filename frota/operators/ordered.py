@@ -47,7 +47,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each in a given order. Every method adds one column; ``rows`` ends a chain."""
+    """Rows in groups, each in a given order. A method adds one column; ``rows`` ends a chain."""
 
     table: DataFrame
     keys: tuple[str, ...]

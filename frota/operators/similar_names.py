@@ -52,10 +52,10 @@ def most_similar(names: DataFrame, candidates: DataFrame, count: int) -> DataFra
     if count > 1:
         return _search_groups(both, count)
 
-    # Only an equal name scores 100, so a name that is on offer itself needs no search.
-    equal = both.where("offered AND floor IS NOT NULL")
-    others = both.withColumn("floor", F.when(~F.col("offered"), F.col("floor")))
-    settled = equal.select("group", "name", "name", F.lit(100.0), F.lit(1))
+    # Only an equal name scores 100, so a name that is on offer needs no search unless it is blank.
+    has_equal = F.col("floor").isNotNull() & F.col("offered") & (F.trim("name") != "")
+    settled = both.where(has_equal).select("group", "name", "name", F.lit(100.0), F.lit(1))
+    others = both.withColumn("floor", F.when(~has_equal, F.col("floor")))
     return _search_groups(others, count).union(settled)
 
 
@@ -109,10 +109,9 @@ def _length_tiles(both: DataFrame, tile: int) -> DataFrame:
         F.min("length").alias("shortest"), F.max("length").alias("longest")
     )
     reach = _length_reach(F.col("floor") - _FLOOR_SLACK)
-    reachable = reach.isNull() | (
-        (F.col("shortest") <= F.col("length") * reach) & (F.col("longest") * reach >= F.col("length"))
-    )
-    visits = lookup(names, shards, ["group"], "inner", where=reachable)
+    length = F.col("length")
+    is_near = (F.col("shortest") <= length * reach) & (F.col("longest") * reach >= length)
+    visits = lookup(names, shards, ["group"], "inner", where=reach.isNull() | is_near)
     chunks = visits.groupBy("group", "shard").agg(F.ceil(F.count("*") * 4 / tile).alias("chunks"))
 
     def in_chunks(rows: DataFrame, chunk: Column) -> DataFrame:

@@ -60,7 +60,8 @@ def insurance_by_month(quotes: DataFrame) -> DataFrame:
 def build_history(monthly: DataFrame, theft: DataFrame, quotes: DataFrame) -> DataFrame:
     """Give each monthly price the theft figures and quotes from before its month's end."""
     month = "data_referencia"
-    rows = monthly.select(*VEHICLE_MONTH, "valor_fipe", model_key(F.col("modelo")).alias("chave_modelo"))
+    model = model_key(F.col("modelo")).alias("chave_modelo")
+    rows = monthly.select(*VEHICLE_MONTH, "valor_fipe", model)
     rows = lookup_as_of(rows, theft_by_month(theft), ["chave_join"], month, "theft_month")
     rows = lookup_as_of(rows, insurance_by_month(quotes), ["chave_modelo"], month, "quote_month")
     return with_risk_band(with_cost_ratio(rows.drop("chave_modelo", "theft_month", "quote_month")))

@@ -35,8 +35,8 @@ def build_crosswalk(matches: DataFrame) -> DataFrame:
     ).distinct()
     for side in ("fipe", "susep"):
         brand, model = F.col(f"marca_{side}"), F.col(f"modelo_{side}")
-        keys = {f"chave_{side}_join": join_key(brand, model), f"chave_{side}_marca": join_key(brand)}
-        names = names.withColumns(keys)
+        names = names.withColumn(f"chave_{side}_join", join_key(brand, model))
+        names = names.withColumn(f"chave_{side}_marca", join_key(brand))
     return names
 
 
@@ -59,8 +59,10 @@ def conform_theft(theft: DataFrame, prices: DataFrame, rules: MatchRules) -> Dat
     catalog = checkpoint(matching.build_catalog(prices))
     matches = matching.best_matches(names, catalog, rules, min_total=rules.high)
     price_keys = F.create_map(
-        *(F.lit("exact"), F.col("chave_susep")),
-        *(F.lit("fuzzy"), join_key(F.col("fipe_marca"), F.col("fipe_modelo"))),
+        F.lit("exact"),
+        F.col("chave_susep"),
+        F.lit("fuzzy"),
+        join_key(F.col("fipe_marca"), F.col("fipe_modelo")),
     )
     links = (
         matches.drop(*matching.NORMALIZED)
@@ -80,13 +82,14 @@ def conformed_vehicle_360(
     run_time: datetime = DEFAULT_RUN_TIME,
     rules: MatchRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish the gold table with theft figures also for models that the sources spell differently."""
+    """Publish the gold table with theft figures also for differently spelled models."""
     lineage = ("chave_susep", "origem_risco")
     with logged_run(spark, output, "conformed_vehicle_360") as lake:
         prices = read_table(spark, source, "raw_fipe")
         links = conform_theft(read_theft(spark, source, run_time), prices, rules)
         vehicles = gold.latest_vehicles(prices)
         rows = gold.with_theft(vehicles, lake.replace(THEFT_LINKS, links), *lineage)
-        rows = gold.with_insurance(rows.fillna("none", "origem_risco"), insurance_stats(spark, source))
+        rows = rows.fillna("none", "origem_risco")
+        rows = gold.with_insurance(rows, insurance_stats(spark, source))
         rows = gold.with_risk_band(gold.with_cost_ratio(rows))
         return lake.replace(CONFORMED_GOLD, rows.select(*rows.drop(*lineage).columns, *lineage))

@@ -12,7 +12,9 @@ from frota.sources.tables import Source, read_table
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def approx_premium_quantiles(spark: SparkSession, source: Source, accuracy: int = 1000) -> DataFrame:
+def approx_premium_quantiles(
+    spark: SparkSession, source: Source, accuracy: int = 1000
+) -> DataFrame:
     """Each model's low, middle and high premium, within ``1 / accuracy`` of the true rank."""
     quantiles = F.percentile_approx("valor_seguro", list(_QUANTILES.values()), accuracy)
     return (

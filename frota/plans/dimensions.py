@@ -47,7 +47,8 @@ def store_dimensions(lake: Lake, monthly: DataFrame) -> None:
     lake.replace(BRANDS, models.select("marca").distinct().select(brand_id, "marca"))
     lake.replace(MODELS, models.select(model_id, brand_id, "*").drop("marca"))
     months = F.size("prices").cast("bigint").alias("price_months")
-    lake.replace(VEHICLES, vehicles.select(vehicle_id, model_id, "ano_modelo", "combustivel", months))
+    keyed = vehicles.select(vehicle_id, model_id, "ano_modelo", "combustivel", months)
+    lake.replace(VEHICLES, keyed)
     facts = vehicles.select(vehicle_id, "prices").select("id_veiculo", F.inline("prices"))
     lake.replace(PRICE_FACTS, facts.withColumns({"moeda": F.lit("BRL"), "fonte": F.lit("FIPE")}))
 
@@ -58,8 +59,15 @@ def vehicle_dimensions(spark: SparkSession, source: Source, output: Output = Non
         store_dimensions(lake, monthly_prices(spark, source))
         models = lookup(lake.read(MODELS), lake.read(BRANDS), ["id_marca"], "inner")
         return lookup(lake.read(VEHICLES), models, ["id_modelo"], "inner").select(
-            *("id_veiculo", "id_modelo", "id_marca", *VEHICLE),
-            *("marca", "modelo", "ano_inicio", "ano_fim", "price_months"),
+            "id_veiculo",
+            "id_modelo",
+            "id_marca",
+            *VEHICLE,
+            "marca",
+            "modelo",
+            "ano_inicio",
+            "ano_fim",
+            "price_months",
         )
 
 

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frota.functions.names import tidy_name
 from frota.operators.near_duplicates import similar_pairs
-from frota.plans.prices import usable_prices
+from frota.operators.projection import computed_once
+from frota.plans.price_months import price_month
+from frota.plans.prices import is_priced_vehicle
 from frota.sources.tables import Source, read_table
 
 
-def near_duplicate_models(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
-    """Every pair of priced models whose join keys share at least this part of their trigrams."""
-    prices = usable_prices(read_table(spark, source, "raw_fipe"))
-    keys = prices.select(F.col("chave_join").alias("text"))
-    return similar_pairs(keys, threshold).toDF("chave_a", "chave_b", "jaccard")
+def near_duplicate_models(
+    spark: SparkSession, source: Source, threshold: float = 0.8, miss_rate: float = 1e-4
+) -> DataFrame:
+    """The pairs of priced models whose join keys share nearly all of their trigrams.
+
+    Every reported ``jaccard`` is exact. A pair at the threshold is missed at the ``miss_rate``.
+    """
+    bronze = read_table(spark, source, "raw_fipe")
+    priced = bronze.where(is_priced_vehicle() & price_month().isNotNull())
+    key = tidy_name(F.col("marca"), F.col("modelo"))["chave_join"]
+    keys = computed_once(priced.select("marca", "modelo").distinct(), text=key)
+    return similar_pairs(keys, threshold, miss_rate).toDF("chave_a", "chave_b", "jaccard")

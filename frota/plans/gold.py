@@ -1,4 +1,4 @@
-"""The gold layer: what each vehicle is worth, how often it is stolen and what its insurance costs."""
+"""The gold layer: each vehicle's worth, how often it is stolen and what its insurance costs."""
 
 from collections.abc import Callable
 from datetime import date, datetime

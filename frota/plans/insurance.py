@@ -41,7 +41,8 @@ def _totals(quotes: DataFrame, *keys: str) -> DataFrame:
 
 def _with_model_mean(totals: DataFrame) -> DataFrame:
     model = Window.partitionBy("chave_modelo")
-    return totals.withColumn("model_mean", F.sum("premiums").over(model) / F.sum("quotes").over(model))
+    mean = F.sum("premiums").over(model) / F.sum("quotes").over(model)
+    return totals.withColumn("model_mean", mean)
 
 
 def insurance_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,11 +57,16 @@ def cheapest_insurers(spark: SparkSession, source: Source, count: int = 3) -> Da
     offers = _with_model_mean(_totals(quotes, "chave_modelo", "seguradora_padrao"))
     offers = offers.withColumn("mean_premium", F.col("premiums") / F.col("quotes"))
 
-    mean, by_mean = F.col("mean_premium"), Window.partitionBy("chave_modelo").orderBy("mean_premium")
+    mean = F.col("mean_premium")
+    by_mean = Window.partitionBy("chave_modelo").orderBy(mean)
     offers = offers.withColumn("is_dearer", mean - F.lag(mean).over(by_mean) > _MEAN_TOLERANCE)
     offers = offers.withColumn("level", F.count_if("is_dearer").over(by_mean))
     return top_per_group(offers, ["chave_modelo"], ["level", "seguradora_padrao"], count).select(
-        *("chave_modelo", "place", "seguradora_padrao", "quotes", "mean_premium"),
+        "chave_modelo",
+        "place",
+        "seguradora_padrao",
+        "quotes",
+        "mean_premium",
         (mean / F.col("model_mean")).alias("market_ratio"),
     )
 

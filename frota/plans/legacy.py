@@ -82,14 +82,16 @@ def join_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """The join keys that merge different spellings, under the intended and the legacy rule."""
     brand, model = F.col("marca"), F.col("modelo")
     keys = F.create_map(
-        *(F.lit("intended"), join_key(brand, model)),
-        *(F.lit("as_written"), join_key_as_written(brand, model)),
+        F.lit("intended"),
+        join_key(brand, model),
+        F.lit("as_written"),
+        join_key_as_written(brand, model),
     )
     keyed = (
         spellings(spark, source)
         .where(brand.isNotNull() & model.isNotNull())
         .withColumn("name", F.concat_ws(" ", brand, model))
-        .select("source_table", "name", "row_count", F.explode(keys).alias("key_rule", "chave_join"))
+        .select("*", F.explode(keys).alias("key_rule", "chave_join"))
     )
     return (
         keyed.groupBy("source_table", "key_rule", "chave_join")

@@ -69,7 +69,8 @@ def update_matches(
     reused = checkpoint(lookup(stored, outdated, THEFT_NAME, "left_anti", nulls_match=True))
     open_names = checkpoint(lookup(names, reused, THEFT_NAME, "left_anti", nulls_match=True))
     matched = matching.best_matches(open_names, catalog, rules, brands=brands)
-    updated = lake.replace(MATCHES, matching.match_report(matched, rules).union(reused), marks=marks)
+    report = matching.match_report(matched, rules).union(reused)
+    updated = lake.replace(MATCHES, report, marks=marks)
     lake.replace(MATCHED_CATALOG, catalog)
 
     before = stored.select(*THEFT_NAME, F.struct(*CATALOG_NAME).alias("before"))

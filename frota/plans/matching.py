@@ -97,7 +97,7 @@ def rank_brands(names: DataFrame, catalog: DataFrame, count: int, floor: float =
     """The ``count`` catalogue brands most similar to each brand among ``names``."""
 
     def brands(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(F.lit("").alias("group"), F.col(column).alias("name")).distinct()
+        return rows.select(F.lit("").alias("group"), F.col(column).alias("name"))
 
     asked = brands(names, "marca_norm").withColumn("floor", F.lit(floor))
     return most_similar(asked, brands(catalog, "candidate_brand"), count).select(
@@ -115,10 +115,10 @@ def closest_models(requests: DataFrame, catalog: DataFrame, floor: Column) -> Da
     """
     requests = requests.withColumn("floor", floor - SCORE_TOLERANCE).where(F.col("floor") <= 100)
     keys = ["candidate_brand", "modelo_norm"]
-    asked = requests.groupBy(*keys).agg(F.min("floor")).toDF("group", "name", "floor")
+    asked = requests.select(*keys, "floor").toDF("group", "name", "floor")
     hits = most_similar(asked, catalog.select(*CANDIDATE).toDF("group", "name"), 1)
     hits = hits.select("group", "name", "candidate", "score")
-    found = requests.join(hits.toDF(*keys, "candidate_model", "score_modelo"), keys)
+    found = lookup(requests, hits.toDF(*keys, "candidate_model", "score_modelo"), keys, "inner")
     return found.where(F.col("score_modelo") >= F.col("floor")).drop("floor")
 
 
@@ -145,14 +145,15 @@ def best_matches(
         return found.withColumn("score_total", rules.total())
 
     distinct = names.select(*NORMALIZED).distinct()
-    first = checkpoint(search(distinct.withColumn("score_total", F.lit(min_total)), "brand_rank = 1"))
+    unmatched = distinct.withColumn("score_total", F.lit(min_total))
+    first = checkpoint(search(unmatched, "brand_rank = 1"))
     so_far = distinct.join(first.select(*NORMALIZED, "score_total"), list(NORMALIZED), "left")
     others = search(so_far.fillna(min_total, "score_total"), "brand_rank > 1")
 
     order = [tie_level(F.col("score_total"), SCORE_TOLERANCE).desc(), "brand_rank"]
     winners = first_per_key(first.unionByName(others), NORMALIZED, order)
-    spelled = lookup(winners, catalog, CANDIDATE, "inner").select(*NORMALIZED, *CATALOG_NAME, *SCORES)
-    return lookup(names, spelled, NORMALIZED)
+    spelled = lookup(winners, catalog, CANDIDATE, "inner")
+    return lookup(names, spelled.select(*NORMALIZED, *CATALOG_NAME, *SCORES), NORMALIZED)
 
 
 def match_report(matches: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
@@ -185,7 +186,7 @@ def spellings(spark: SparkSession, source: Source) -> DataFrame:
 
     def of(table: str, model: str) -> DataFrame:
         rows = read_table(spark, source, table)
-        return rows.select(F.lit(table).alias("source_table"), "marca", F.col(model).alias("modelo"))
+        return rows.select(F.lit(table), "marca", model).toDF("source_table", "marca", "modelo")
 
     both = of("raw_fipe", "modelo").union(of("raw_susep", "modelo_susep"))
     return both.groupBy(*both.columns).agg(F.count("*").alias("row_count"))
@@ -206,7 +207,8 @@ def brand_candidates(spark: SparkSession, source: Source, count: int = 5) -> Dat
     """The most similar catalogue brands for every brand of the theft source."""
     theft, prices = (rows.select("marca").distinct() for rows in read_both(spark, source))
     brand = canonical_brand(F.col("marca"))
-    names, catalog = computed_once(theft, marca_norm=brand), computed_once(prices, candidate_brand=brand)
+    names = computed_once(theft, marca_norm=brand)
+    catalog = computed_once(prices, candidate_brand=brand)
     return rank_brands(names, catalog, count)
 
 
@@ -261,5 +263,7 @@ def match_latest_snapshots(
         matches = match_spellings(theft, latest_price_snapshot(spark, landing), rules)
         rows = checkpoint(lookup(theft.toDF(*THEFT_NAME), matches, THEFT_NAME, nulls_match=True))
         folder, at = snapshot_folder or f"{lake.root}/matches", run_time or datetime.now(UTC)
-        write_snapshot(rows.orderBy(*_review_order()), folder, SNAPSHOT_PREFIX, at)
+        # Sorting by task last lets the copies of one name spread over several parts.
+        ordered = rows.withColumn("task", F.spark_partition_id()).orderBy(*_review_order(), "task")
+        write_snapshot(ordered.drop("task"), folder, SNAPSHOT_PREFIX, at)
         return rows

@@ -58,14 +58,14 @@ def active_offers(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("offers"),
         F.sum("valor_seguro").try_cast("decimal(36,9)").alias("premiums"),
     )
-    sign = F.col("sign")
+    sign, premiums = F.col("sign"), F.col("premiums")
     day = F.when(sign > 0, start).otherwise(F.date_add(end, 1)).alias("day")
     steps = checkpoint(
         terms.withColumn("sign", F.explode(F.lit([1, -1])))
         .groupBy("seguradora_padrao", day)
         .agg(
             F.sum(sign * F.col("offers")).alias("offers"),
-            F.sum(F.when(sign > 0, F.col("premiums")).otherwise(-F.col("premiums"))).alias("premiums"),
+            F.sum(F.when(sign > 0, premiums).otherwise(-premiums)).alias("premiums"),
             F.bool_or(sign > 0).alias("has_start"),
         )
     )
@@ -84,7 +84,9 @@ def active_offers(spark: SparkSession, source: Source) -> DataFrame:
         .join(report_days.withColumn("week", F.expr("unix_date(report_day) div 7")), "week")
         .where((F.col("day") <= F.col("report_day")) & (F.col("report_day") < F.col("until")))
         .select(
-            *("seguradora_padrao", "report_day", "offers"),
+            "seguradora_padrao",
+            "report_day",
+            "offers",
             (F.col("premiums").cast("double") / F.col("offers")).alias("mean_premium"),
         )
     )

@@ -20,7 +20,7 @@ ERROR, SUCCESS, RUNNING = "error", "success", "running"
 
 
 def read_states(records: DataFrame) -> DataFrame:
-    """The usable log records, with the ``run_state`` that their status means in either vocabulary."""
+    """The usable log records, with the ``run_state`` their status means in either vocabulary."""
     status = F.lower(F.trim("status"))
     state = F.when(status == "failed", ERROR).otherwise(status)
     complete = records.dropna(subset=["run_id", "job", "started_at"])
@@ -86,7 +86,10 @@ def job_health(
         .otherwise("OK")
     )
     return jobs.select(
-        *("job", "last.run_id", "last.run_state", "last.started_at"),
+        "job",
+        "last.run_id",
+        "last.run_state",
+        "last.started_at",
         health.alias("health"),
         "last_success_at",
     )

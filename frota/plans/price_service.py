@@ -65,7 +65,8 @@ def pick_editions(responses: DataFrame, offset: int = 0) -> DataFrame:
     lists = _answers(responses.where(F.col("endpoint") == EDITIONS), ["crawl_id"])
 
     def code_at(position: int) -> Column:
-        return parse_object(F.get(array_elements(F.col("body")), position), EDITION_SCHEMA)["Codigo"]
+        entry = F.get(array_elements(F.col("body")), position)
+        return parse_object(entry, EDITION_SCHEMA)["Codigo"]
 
     return lists.select(
         "crawl_id", code_at(offset).alias("edition"), code_at(offset + 1).alias("previous_edition")
@@ -132,7 +133,8 @@ def price_catalog(
 
 def _calls(responses: DataFrame, endpoint: str, depth: int, vehicle_type: int) -> DataFrame:
     """The responses of an endpoint whose requests use only the first ``depth`` codes."""
-    calls = responses.where((F.col("endpoint") == endpoint) & (F.col("vehicle_type") == vehicle_type))
+    calls = responses.where(F.col("endpoint") == endpoint)
+    calls = calls.where(F.col("vehicle_type") == vehicle_type)
     for unused in _CODES[depth:]:
         calls = calls.where(F.col(unused).isNull())
     return calls
@@ -157,7 +159,10 @@ def response_audit(spark: SparkSession, source: Source) -> DataFrame:
         .rows()
     )
     return numbered.select(
-        *("response_id", "crawl_id", "endpoint", "outcome"),
+        "response_id",
+        "crawl_id",
+        "endpoint",
+        "outcome",
         (F.col("earlier") + 1).cast("int").alias("attempt"),
         (accepted & (F.col("accepted_earlier") + 1 == F.col("accepted_in_all"))).alias("is_answer"),
     )
@@ -206,8 +211,8 @@ def price_extract(
 
         priced = price_catalog(responses, flatten_catalog(responses, edition_offset=edition_offset))
         rows = checkpoint(priced.select("crawl_id", *PRICE_SNAPSHOT.names))
-        folder = snapshot_folder or PRICES.folder(lake.root)
-        write_snapshot(rows.drop("crawl_id"), folder, SNAPSHOT_PREFIX, run_time or datetime.now(UTC))
+        folder, at = snapshot_folder or PRICES.folder(lake.root), run_time or datetime.now(UTC)
+        write_snapshot(rows.drop("crawl_id"), folder, SNAPSHOT_PREFIX, at)
         return rows
 
 
@@ -216,9 +221,9 @@ def capped_price_extract(
 ) -> DataFrame:
     """The short snapshot: each crawl's first brands, their first models and their first years."""
     responses = read_table(spark, source, "api_responses")
-    catalog = flatten_catalog(responses).where(
-        (F.col("brand_pos") <= brands) & (F.col("model_pos") <= models) & (F.col("year_pos") <= years)
-    )
+    catalog = flatten_catalog(responses)
+    for position, limit in {"brand_pos": brands, "model_pos": models, "year_pos": years}.items():
+        catalog = catalog.where(F.col(position) <= limit)
     priced = price_catalog(responses, catalog)
     return priced.select("crawl_id", "brand_pos", "model_pos", *PRICE_SNAPSHOT.names)
 

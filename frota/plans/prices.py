@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frota.functions.dates import calendar_day, month_index, parse_month_label
@@ -26,7 +26,7 @@ REAL_YEARS = (1900, 2100)
 
 
 def usable_prices(bronze: DataFrame) -> DataFrame:
-    """The bronze rows that name a whole vehicle, a month and a price above zero, typed and keyed."""
+    """The bronze rows with a whole vehicle, a month and a price above zero, typed and keyed."""
     parsed = computed_per_value(
         bronze.where(F.col("ano").isNotNull() & F.col("combustivel").isNotNull()),
         data_referencia=(parse_month_label, "data_consulta"),
@@ -46,6 +46,13 @@ def usable_prices(bronze: DataFrame) -> DataFrame:
     )
 
 
+def is_priced_vehicle() -> Column:
+    """Whether a dated bronze row is among the ``usable_prices``, without cleaning its names."""
+    is_named = ~is_blank(F.col("marca")) & ~is_blank(F.col("modelo"))
+    is_whole = F.col("ano").isNotNull() & F.col("combustivel").isNotNull()
+    return is_whole & is_named & (parse_brl(F.col("valor")) > 0)
+
+
 def reduce_to_monthly(bronze: DataFrame) -> DataFrame:
     """The last loaded usable price of each vehicle in every month."""
     tie_break = ["valor_fipe", "marca", "modelo"]
@@ -57,12 +64,7 @@ def latest_priced_months(calendar: PriceMonths, count: int = 1) -> list[date]:
 
     These are nearly always the latest months named, which one usable row of each proves.
     """
-    is_usable = (
-        ~(is_blank(F.col("marca")) | is_blank(F.col("modelo")))
-        & (F.col("ano").isNotNull() & F.col("combustivel").isNotNull())
-        & (parse_brl(F.col("valor")) > 0)
-    )
-    named, usable = calendar.latest(count), calendar.bronze.where(is_usable)
+    named, usable = calendar.latest(count), calendar.bronze.where(is_priced_vehicle())
     proven = [month for month in named if not usable.where(calendar.is_of([month])).isEmpty()]
     if len(proven) == count:
         return proven

@@ -7,7 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.personal_data import PATTERNS, blank_out, cpf_digits, pseudonym, redact
+from frota.functions.personal_data import (
+    PATTERNS,
+    blank_out,
+    cpf_digits,
+    hit_counts,
+    pseudonym,
+    redact,
+)
 from frota.operators.projection import computed_once
 from frota.schemas import TEXT
 from frota.sources.lake import Output
@@ -24,24 +31,21 @@ QUOTE_STRATEGIES = {"placa": "blank_out", "cpf": "cpf_token", "observacao": "red
 _PROCESS_SECRET = secrets.token_hex()
 
 
-def count_hits(rows: DataFrame, patterns: Mapping[str, str] = PATTERNS) -> DataFrame:
+def count_hits(rows: DataFrame) -> DataFrame:
     """Hits per text column and pattern, in one pass. No found value leaves its task."""
-    checks = [(field.name, name) for field in rows.schema if field.dataType == TEXT for name in patterns]
-    counts = {
-        f"hits_{place}": F.zeroifnull(F.regexp_count(F.col(column), F.lit(patterns[name])))
-        for place, (column, name) in enumerate(checks)
-    }
+    columns = [field.name for field in rows.schema if field.dataType == TEXT]
+    counted = computed_once(rows, **{column: hit_counts(F.col(column)) for column in columns})
     totals = [
         F.struct(
             F.lit(column).alias("column_name"),
-            F.lit(name).alias("pattern_name"),
-            F.count_if(F.col(hits) > 0).alias("rows_with_hits"),
-            F.zeroifnull(F.sum(hits)).alias("hits"),
+            F.lit(pattern).alias("pattern_name"),
+            F.count_if(F.col(column)[pattern] > 0).alias("rows_with_hits"),
+            F.zeroifnull(F.sum(F.col(column)[pattern])).alias("hits"),
         )
-        for hits, (column, name) in zip(counts, checks, strict=True)
+        for column in columns
+        for pattern in PATTERNS
     ]
-    summed = computed_once(rows, **counts).agg(F.array(*totals).alias("totals"))
-    return summed.select(F.inline("totals"))
+    return counted.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
 def mask_columns(rows: DataFrame, strategies: Mapping[str, str], secret: str) -> DataFrame:

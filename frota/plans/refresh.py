@@ -1,6 +1,7 @@
 """Running the layers in order: the whole way from landed data, or resumably from bronze."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,14 +10,14 @@ from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frota.functions.dates import as_utc
 from frota.plans import bronze, gold, price_service, silver, theft_pages
 from frota.settings import DEFAULT_RUN_TIME
+from frota.sources.filesystem import FileSystem
 from frota.sources.lake import Lake, Marks, Output
 from frota.sources.landing import list_files, listed_path, snapshot_name
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import small_table
-from frota.sources.snapshots import stamped_name
+from frota.sources.snapshots import free_stamp, stamped_name
 from frota.sources.tables import Source, read_table
 
 NAMESPACES = ("bronze", "silver", "gold", "quarantine", "obs")
@@ -50,35 +51,41 @@ def layer_stages(
     lake: Lake, prices: DataFrame, theft: DataFrame, quotes: DataFrame, run_time: datetime
 ) -> list[Stage]:
     """The three silver tables from these bronze rows, then gold from the stored silver tables."""
+    store_theft = partial(silver.store_theft, lake, theft, run_time)
     return [
         Stage("silver_prices", silver.SILVER_PRICES, partial(silver.store_prices, lake, prices)),
-        Stage("silver_theft", silver.SILVER_THEFT, partial(silver.store_theft, lake, theft, run_time)),
+        Stage("silver_theft", silver.SILVER_THEFT, store_theft),
         Stage("silver_quotes", silver.SILVER_QUOTES, partial(silver.store_quotes, lake, quotes)),
         Stage("vehicle_360", gold.VEHICLE_360, partial(gold.store_gold, lake)),
     ]
 
 
-def _refresh_marks(run_time: datetime) -> Marks:
-    return {"refresh": as_utc(run_time).isoformat()}
+def _receipt(lake: Lake, marks: Marks) -> str:
+    """The empty file that says that a refresh was finished."""
+    return f"{lake.root}/_refreshes/{marks['refresh']}"
 
 
 def run_stages(
-    lake: Lake, stages: list[Stage], run_time: datetime, retries: int = 3, first_pause_s: float = 5
+    lake: Lake, stages: list[Stage], retries: int = 3, first_pause_s: float = 5, resume: bool = True
 ) -> list[StageResult]:
-    """Run the stages that the refresh for ``run_time`` has not finished yet, up to a failure.
+    """Run the stages up to a failure, leaving out those that an unfinished refresh has done.
 
-    Each table is published with the mark of its refresh, and that mark is the only record of
-    progress. Once a stage is rebuilt, so are all later ones, since they may read it.
+    Each table is published with the mark of its refresh, so progress and data cannot disagree.
+    Once a stage is rebuilt, so are all later ones, since they may read it.
     """
-    marks, results = _refresh_marks(run_time), []
+    marks, results = {"refresh": lake.marks(stages[0].table).get("refresh")}, []
+    if not (resume and marks["refresh"]) or lake.files.exists(_receipt(lake, marks)):
+        marks = {"refresh": uuid.uuid4().hex}
     for stage in stages:
         before = results[-1].outcome if results else "skipped"
         if before in ("error", "not_run"):
             results.append(StageResult(stage, "not_run"))
-        elif before == "skipped" and lake.marks(stage.table) == marks:
+        elif before == "skipped" and lake.has_marks(stage.table, marks):
             results.append(StageResult(stage, "skipped"))
         else:
             results.append(_attempt(lake, stage, marks, retries, first_pause_s))
+    if results[-1].outcome in ("success", "skipped"):
+        lake.files.publish_bytes(_receipt(lake, marks), b"")
     return results
 
 
@@ -115,20 +122,30 @@ def refresh_layers(
     run_time: datetime = DEFAULT_RUN_TIME,
     retries: int = 3,
     first_pause_s: float = 5,
+    resume: bool = True,
 ) -> DataFrame:
-    """Rebuild silver and gold from bronze; called again with the same ``run_time``, it resumes."""
+    """Rebuild silver and gold from bronze, or ``resume`` a refresh that stopped midway."""
     lake = Lake.open(spark, output)
     inputs = (read_table(spark, source, name) for name in BRONZE_TABLES)
-    results = run_stages(lake, layer_stages(lake, *inputs, run_time), run_time, retries, first_pause_s)
+    stages = layer_stages(lake, *inputs, run_time)
+    results = run_stages(lake, stages, retries, first_pause_s, resume)
     for result in results:
         if result.outcome == "error":
-            raise RuntimeError(
-                f"{result.stage.name} failed {result.attempts} times, see the run log; "
-                f"resume with the run time {as_utc(run_time).isoformat()}"
-            )
+            failure = f"{result.stage.name} failed {result.attempts} times"
+            raise RuntimeError(f"{failure}; see the run log, then run this job again to resume")
     return stage_report(lake, results)
 
 
+def _extract_into(
+    lake: Lake, extract: Callable, source: Source, folder: str, prefix: str, run_time: datetime
+) -> str:
+    """Run an extraction beside a feed's landed files, and return the name of its snapshot."""
+    folder = f"{folder}/{EXTRACTED}"
+    stamp = free_stamp(FileSystem(lake.spark, folder), folder, prefix, run_time)
+    extract(lake.spark, source, lake, folder, stamp)
+    return stamped_name(prefix, stamp)
+
+
 def _load_with_extraction(lake: Lake, feed: bronze.Feed, landing: str, extraction: str) -> None:
     """Load a feed's landed files and one extraction.
 
@@ -155,19 +172,30 @@ def full_refresh(
     """
     lake, landing = Lake.open(spark, output), landing or source
     lake.create_namespaces(*NAMESPACES)
-    extractions = (
-        (price_service.price_extract, price_service.SNAPSHOT_PREFIX, bronze.PRICES, "price"),
-        (theft_pages.theft_extract, theft_pages.SNAPSHOT_PREFIX, bronze.THEFT, "theft"),
+    price_snapshot = _extract_into(
+        lake,
+        price_service.price_extract,
+        source,
+        bronze.PRICES.folder(landing),
+        price_service.SNAPSHOT_PREFIX,
+        run_time,
+    )
+    theft_snapshot = _extract_into(
+        lake,
+        theft_pages.theft_extract,
+        source,
+        bronze.THEFT.folder(landing),
+        theft_pages.SNAPSHOT_PREFIX,
+        run_time,
     )
-    for extract, _, feed, _ in extractions:
-        extract(spark, source, lake, f"{feed.folder(landing)}/{EXTRACTED}", run_time)
-    for _, prefix, feed, subject in extractions:
-        with logged_run(spark, lake, f"bronze_{subject}_load"):
-            _load_with_extraction(lake, feed, landing, stamped_name(prefix, run_time))
+    with logged_run(spark, lake, "bronze_price_load"):
+        _load_with_extraction(lake, bronze.PRICES, landing, price_snapshot)
+    with logged_run(spark, lake, "bronze_theft_load"):
+        _load_with_extraction(lake, bronze.THEFT, landing, theft_snapshot)
     bronze.bronze_quote_load(spark, landing, lake)
 
     stored = (read_table(spark, lake, name) for name in BRONZE_TABLES)
     for stage in layer_stages(lake, *stored, run_time):
         with logged_run(spark, lake, stage.name):
-            stage.build(_refresh_marks(run_time))
+            stage.build({})
     return lake.read(gold.VEHICLE_360)

@@ -143,7 +143,7 @@ def store_prices(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> D
     A bronze file holds the snapshot of one month, so the rows need no shuffle on their way.
     """
     prices = clean_prices(bronze)
-    return lake.replace(SILVER_PRICES, prices, "data_referencia", marks, clustered=True)
+    return lake.replace(SILVER_PRICES, prices, "data_referencia", marks, shuffle=False)
 
 
 def store_theft(

@@ -85,7 +85,7 @@ def theft_ranking(
 ) -> DataFrame:
     """Rank models by theft index, overall and within their brand, beside the brand's claim rate."""
     index = "indice_roubo_pct"
-    theft = checkpoint(read_theft(spark, source, run_time).select("chave_join", "marca", *THEFT_FIGURES))
+    theft = checkpoint(read_theft(spark, source, run_time).drop("modelo", "data_extracao"))
     rated = theft.where(F.col(index).isNotNull()).select("chave_join", "marca", index)
 
     # Distinct values are ranked, not rows. No real brand is null, so null stands for all brands.

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.html_tables import first_table, normalize_header
+from frota.functions.html_tables import cell_texts, first_table_rows, normalize_header
 from frota.functions.names import plain_label, split_brand_model
 from frota.functions.numbers import parse_decimal_br
 from frota.operators.projection import computed_once, drop_blank_keys
@@ -33,9 +33,11 @@ COLUMN_RULES = {
 }
 
 
-def with_tables(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``html`` with its first ``table``."""
-    return computed_once(spread_over_cores(pages), table=first_table(F.col("html"))).drop("html")
+def with_tables(pages: DataFrame, header_only: bool = False) -> DataFrame:
+    """Each page with the cell texts of its first ``table``, and that table's ``height``."""
+    split = computed_once(spread_over_cores(pages), html=first_table_rows(F.col("html")))
+    wanted = F.slice("html", 1, 1) if header_only else F.col("html")
+    return computed_once(split, table=cell_texts(wanted), height=F.size("html")).drop("html")
 
 
 def with_layouts(tables: DataFrame) -> DataFrame:
@@ -88,9 +90,9 @@ def html_table_cells(spark: SparkSession, source: Source, output: Output = None)
 
 def page_layout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Locate the needed columns in every page's header, to show the pages whose layout changed."""
-    layouts = with_layouts(with_tables(read_table(spark, source, "risk_pages")))
-    data_rows = F.greatest(F.size("table") - 1, F.lit(0)).cast("bigint")
-    return layouts.select("page_id", "outcome", "headers", *COLUMN_RULES, data_rows.alias("data_rows"))
+    tables = with_tables(read_table(spark, source, "risk_pages"), header_only=True)
+    data_rows = F.greatest(F.col("height") - 1, F.lit(0)).cast("bigint").alias("data_rows")
+    return with_layouts(tables).select("page_id", "outcome", "headers", *COLUMN_RULES, data_rows)
 
 
 def theft_extract(

@@ -47,6 +47,7 @@ def theft_upsert(
     An updated model leaves the partition of its former day in the same step.
     """
     with logged_run(spark, output, "theft_upsert") as lake:
-        delivery = with_theft_day(latest_theft(clean_theft(_delivery(spark, landing, THEFT), run_time)))
-        merged = merge_newer(lake, SILVER_THEFT, delivery, ["chave_join"], "data_extracao", THEFT_DAY)
+        cleaned = clean_theft(_delivery(spark, landing, THEFT), run_time)
+        latest = with_theft_day(latest_theft(cleaned))
+        merged = merge_newer(lake, SILVER_THEFT, latest, ["chave_join"], "data_extracao", THEFT_DAY)
         return merged.drop(THEFT_DAY)

@@ -10,6 +10,7 @@ from frota.operators.joins import lookup
 from frota.operators.projection import computed_once, drop_blank_keys
 from frota.operators.ranking import first_per_key
 from frota.operators.similar_names import SCORE_TOLERANCE
+from frota.operators.sizing import spread_over_cores
 from frota.plans import matching
 from frota.plans.matching import CATALOG_NAME, DEFAULT_RULES, HIGH_MATCH, THEFT_NAME, MatchRules
 from frota.sources.lake import Output
@@ -26,7 +27,8 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
     """Add the unrounded ``score_marca`` and ``score_modelo`` to rows with the four names."""
     brands = (canonical_brand(F.col(name)) for name in ("susep_marca", "fipe_marca"))
     models = (core_model(F.col(name)) for name in ("susep_modelo", "fipe_modelo"))
-    return pairs.withColumns({"score_marca": similarity(*brands), "score_modelo": similarity(*models)})
+    scores = {"score_marca": similarity(*brands), "score_modelo": similarity(*models)}
+    return spread_over_cores(pairs).withColumns(scores)
 
 
 def _latest_review(reviews: DataFrame, keys: tuple[str, ...]) -> DataFrame:

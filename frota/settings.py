@@ -4,7 +4,6 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -48,8 +47,6 @@ DENSE_LEVELS = Limit("spark.frota.denseLevels", 500)
 # The number of buckets of a new table that streams update; a batch rewrites those it touches.
 UPSERT_BUCKETS = Limit("spark.frota.upsertBuckets", 8)
 
-_defaults_in_use = Lock()
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,12 +55,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For one step, apply those of these settings that the session has not chosen itself."""
-    with _defaults_in_use:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
         for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            spark.conf.unset(key)

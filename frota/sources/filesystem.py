@@ -21,6 +21,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Have a folder that this application made for itself removed when it ends."""
+        self._fs.deleteOnExit(self._path(own_folder))
+
     def children(self, folder: str) -> list[str]:
         statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return [status.getPath().getName() for status in statuses]

@@ -115,13 +115,13 @@ class Lake:
         partition_by: str | None = None,
         marks: Marks | None = None,
         *,
-        clustered: bool = False,
+        shuffle: bool = True,
     ) -> DataFrame:
         """Replace the table's rows, schema, partitions and marks, and return it as stored.
 
-        ``clustered`` says that each task already holds the rows of only a few partitions.
+        Without ``shuffle``, each task writes a file for every partition that it holds rows of.
         """
-        rows = rows if clustered else _clustered(rows, partition_by)
+        rows = _clustered(rows, partition_by) if shuffle else rows
         return self._publish(table, self.version(table), rows, partition_by, [], dict(marks or {}))
 
     def append(self, table: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
@@ -135,17 +135,20 @@ class Lake:
         partition_by: str | None,
         values: Iterable[date | int],
         marks: Marks | None = None,
+        *,
+        shuffle: bool = True,
     ) -> DataFrame:
         """Put ``rows`` in place of the partitions with these values; other files stay untouched."""
         current = self.version(table)
         if current is None:
-            return self.replace(table, rows, partition_by, marks)
+            return self.replace(table, rows, partition_by, marks, shuffle=shuffle)
         stored = StructType.fromJson(current.schema).simpleString()
         if (stored, current.partition_by) != (rows.schema.simpleString(), partition_by):
             raise ValueError(f"{table} holds {stored}, partitioned by {current.partition_by}")
         replaced = {f"{partition_by}={value}" for value in values}
         kept = [folder for folder in current.folders if folder.partition("/")[2] not in replaced]
-        rows, marks = _clustered(rows, partition_by), current.marks | dict(marks or {})
+        rows = _clustered(rows, partition_by) if shuffle else rows
+        marks = current.marks | dict(marks or {})
         return self._publish(table, current, rows, partition_by, kept, marks)
 
     def superseded_folders(self, table: str) -> list[str]:

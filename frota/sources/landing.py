@@ -122,7 +122,10 @@ def read_rows(files: DataFrame, schema: StructType) -> LandedRows:
         text = csv_text.field_value(F.get("fields", position - 1))
         return (_PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)).alias(name)
 
-    lineage = [F.col("snapshot").alias("origem_arquivo"), F.col("modified_at").alias("data_ingestao")]
+    lineage = [
+        F.col("snapshot").alias("origem_arquivo"),
+        F.col("modified_at").alias("data_ingestao"),
+    ]
     typed = [column(field.name, field.dataType) for field in schema]
     reason = F.format_string("%d fields, expected %d", F.size("fields"), F.size("header"))
     return LandedRows(

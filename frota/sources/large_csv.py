@@ -8,7 +8,7 @@ tells each split how it starts, and from there each line.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from frota.functions import csv_text
@@ -28,9 +28,7 @@ def records_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     by_split = Window.partitionBy("uri").orderBy("split")
     opens_inside = F.lag("from_outside", default=False).over(by_split)
-    own_start = F.when(F.col("opens_inside"), F.col("start_from_inside")).otherwise(
-        F.col("start_from_outside")
-    )
+    own_start = _as_opened("start_from")
     own_start = F.when(own_start.isNotNull(), F.struct("split", own_start.alias("line")))
     earlier_splits = by_split.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
@@ -41,8 +39,7 @@ def records_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = lookup(lines, staged_table(openings), _SPLIT, "inner")
     lines = lines.withColumn("start", F.coalesce(own_start, "carried"))
 
-    ends_inside = F.when(F.col("opens_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
-    is_whole = (F.col("start") == F.struct("split", "line")) & ~ends_inside
+    is_whole = (F.col("start") == F.struct("split", "line")) & ~_as_opened("from")
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
     rejoined = (
         lines.where(~is_whole)
@@ -52,6 +49,12 @@ def records_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _under_headers(rejoined.unionByName(lines.where(is_whole).select(*rejoined.columns)))
 
 
+def _as_opened(prefix: str) -> Column:
+    """Of a pair of columns, the one for the way in which the split really opens."""
+    inside, outside = F.col(f"{prefix}_inside"), F.col(f"{prefix}_outside")
+    return F.when(F.col("opens_inside"), inside).otherwise(outside)
+
+
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line, with the offset of its ``split`` and its ``line`` number there."""
     read = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
@@ -71,7 +74,8 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
     by_line = Window.partitionBy(*_SPLIT).orderBy("line")
     openings = {"from_outside": False, "from_inside": True}
     effects = {
-        name: csv_text.ends_inside_quotes(F.col("text"), inside) for name, inside in openings.items()
+        name: csv_text.ends_inside_quotes(F.col("text"), inside)
+        for name, inside in openings.items()
     }
     lines = _chained(lines.withColumns(effects), by_line)
     for name, inside in openings.items():
@@ -83,7 +87,7 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
 
 
 def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each step's own effect, ``from_outside`` and ``from_inside``, into that of all so far."""
+    """Turn each step's own effect, ``from_outside`` and ``from_inside``, into the effect so far."""
     outside, inside = F.col("from_outside"), F.col("from_inside")
     steps = steps.withColumn("flipped", F.count_if(outside & ~inside).over(window) % 2 == 1)
     forced = F.when(outside == inside, outside != F.col("flipped"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from frota.sources.filesystem import literal_path
+from frota.sources.filesystem import FileSystem, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,9 +39,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def staged_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, whose true size the planner sees before it joins."""
+    """Like ``checkpoint``, but as Parquet, whose true size the planner sees before it joins.
+
+    The table gets a new folder of its own, which lasts until the application ends.
+    """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    FileSystem(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 

@@ -1,7 +1,7 @@
 """Stamped CSV snapshots, the hand-over format between extraction, people and the bronze layer."""
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -26,17 +26,21 @@ def stamped_name(prefix: str, at: datetime) -> str:
     return f"{prefix}_{as_utc(at):%Y%m%d_%H%M%S}.csv"
 
 
+def free_stamp(files: FileSystem, folder: str, prefix: str, at: datetime) -> datetime:
+    """The first second from ``at`` on after which no snapshot in the folder is named yet."""
+    while files.exists(f"{folder}/{stamped_name(prefix, at)}"):
+        at += timedelta(seconds=1)
+    return at
+
+
 def write_snapshot(rows: DataFrame, folder: str, prefix: str, at: datetime) -> str:
-    """Write the snapshot ``<prefix>_YYYYMMDD_HHMMSS.csv`` and return its path.
+    """Write the snapshot ``<prefix>_YYYYMMDD_HHMMSS.csv`` beside earlier ones; return its path.
 
     A snapshot is a folder of parts, written in parallel and each with a header; sorted rows stay
-    in order across them. It gets its name only when complete and is never changed afterwards, so
-    a job that is run again for the same time keeps the snapshot it already has.
+    in order across them. It gets its name only when complete and is never changed afterwards.
     """
-    files = FileSystem(rows.sparkSession, folder)
-    path = f"{folder}/{stamped_name(prefix, at)}"
-    if not files.exists(path):
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        rows.write.options(**_CSV_OPTIONS).csv(draft)
-        files.publish(draft, path)
+    files, draft = FileSystem(rows.sparkSession, folder), f"{folder}/_draft-{uuid.uuid4().hex}"
+    rows.write.options(**_CSV_OPTIONS).csv(draft)
+    path = f"{folder}/{stamped_name(prefix, free_stamp(files, folder, prefix, at))}"
+    files.publish(draft, path)
     return path

@@ -18,7 +18,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     bronze layer and run log are read.
     """
     schema, lake = INPUT_TABLES[name], Lake.open(spark, source)
-    if lake.files.exists(path := f"{lake.root}/{name}.parquet"):
+    path = f"{lake.root}/{name}.parquet"
+    if lake is not source and lake.files.exists(path):
         return spark.read.schema(schema).parquet(literal_path(path))
     if name == "run_log":
         return conform(RunLog(lake).read(), schema)

@@ -62,13 +62,12 @@ def keep_current(
         .trigger(availableNow=True)
         .foreachBatch(apply_numbered)
     )
-    # A query keeps the settings with which it was started.
     with session_defaults(lake.spark, _STATE_DEFAULTS | listing_defaults(lake.spark)):
         query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not lake.exists(table):
         apply_numbered(small_table(lake.spark, [], stream.schema), -1)
     return lake.read(table)

@@ -14,7 +14,7 @@ from frota.plans.insurance import insurance_stats
 from frota.plans.price_months import price_month
 from frota.plans.silver import read_theft
 from frota.settings import DEFAULT_RUN_TIME
-from frota.sources.lake import Output
+from frota.sources.lake import Lake, Output
 from frota.sources.landing import read_rows, watch_files
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import checkpoint, staged_table
@@ -39,18 +39,25 @@ def stream_price_ingest(
         return keep_current(lake, PRICES.table, files, append_price_files)
 
 
-def publish_latest_month(theft: DataFrame, stats: DataFrame, batch: Batch) -> None:
-    """Add a batch's rows of the published month, or switch to the newer month that it brings.
+def _published_month(lake: Lake) -> date:
+    """The gold table's month. Streams keep it in the marks, as a month may have no priced row."""
+    if not lake.exists(gold.VEHICLE_360):
+        return date.min
+    if marked := lake.marks(gold.VEHICLE_360).get("month"):
+        return date.fromisoformat(marked)
+    any_row = lake.read(gold.VEHICLE_360).first()
+    return any_row["fipe_data_ref"] if any_row else date.min
 
-    The month is kept in the table's marks, because a month without prices leaves no rows.
-    """
+
+def publish_latest_month(theft: DataFrame, stats: DataFrame, batch: Batch) -> None:
+    """Add a batch's rows of the published month, or switch to the newer month that it brings."""
     if not batch.is_new_to(gold.VEHICLE_360):
         return
-    published = batch.lake.marks(gold.VEHICLE_360).get("month", str(date.min))
+    published = _published_month(batch.lake)
     [(arrived,)] = batch.rows.agg(F.max("month")).collect()
-    month = max(date.fromisoformat(published), arrived or date.min)
+    month = max(published, arrived or date.min)
     prices = gold.typed_for_month(batch.rows.where(F.col("month") == calendar_day(month)), month)
-    write = batch.lake.append if str(month) == published else batch.lake.replace
+    write = batch.lake.append if month == published else batch.lake.replace
     marks = {**batch.marks, "month": str(month)}
     write(gold.VEHICLE_360, gold.enrich(gold.priced_vehicles(prices), theft, stats), marks=marks)
 

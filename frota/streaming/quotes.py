@@ -71,17 +71,23 @@ def update_statistics(batch: Batch) -> None:
     insurers = F.count("seguradora_padrao").alias("qtd_seguradoras")
     variance = F.try_divide("squared_deviations", F.col("premiums") - 1)
     stats = merge_moments(moments, ("chave_modelo", BUCKET), insurers).select(
-        *("chave_modelo", "quotes", "qtd_seguradoras"),
+        "chave_modelo",
+        "quotes",
+        "qtd_seguradoras",
         F.try_divide("premium_sum", "premiums").alias("premio_mensal_medio"),
         F.sqrt(variance).alias("premio_mensal_dp"),
         F.try_divide("deductible_sum", "deductibles").alias("franquia_media"),
-        *("seg_ult_extracao", BUCKET),
+        "seg_ult_extracao",
+        BUCKET,
     )
-    lake.replace_partitions(INSURANCE_STATS, stats, BUCKET, touched)
+    lake.replace_partitions(INSURANCE_STATS, stats, BUCKET, touched, shuffle=False)
 
 
 def stream_insurance_stats(
-    spark: SparkSession, arrivals: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    arrivals: str,
+    output: Output = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain each model's insurance statistics as quotes arrive, without rereading old ones."""
     with logged_run(spark, output, "stream_insurance_stats") as lake:
@@ -93,13 +99,16 @@ def stream_insurance_stats(
 
 def merge_offers(batch: Batch) -> None:
     """Fold a batch's deliveries into the stored offers of the same number ranges."""
-    offers = fold_offers(batch.rows.withColumn("deliveries", F.lit(1)))
+    offers = batch.rows.withColumn("deliveries", F.lit(1))
     number_range = F.expr(f"oferta_id div {_OFFERS_PER_RANGE}")
     fold_into(batch.lake, CURRENT_OFFERS, offers, fold_offers, number_range, batch.marks)
 
 
 def stream_latest_offers(
-    spark: SparkSession, arrivals: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    arrivals: str,
+    output: Output = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one current version of each offer, however late its repeats and corrections arrive."""
     with logged_run(spark, output, "stream_latest_offers") as lake:
@@ -179,9 +188,13 @@ def stream_quote_enrichment(
         )
         bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
         enriched = lookup(clean_quotes(bronze), vehicles, keys).select(
-            *("oferta_id", "data_ingestao", "chave_modelo", "valor_seguro"),
+            "oferta_id",
+            "data_ingestao",
+            "chave_modelo",
+            "valor_seguro",
             F.zeroifnull("vehicles").alias("vehicles"),
-            *("mean_price", "max_theft_index"),
+            "mean_price",
+            "max_theft_index",
             annual_premium_pct(F.col("valor_seguro"), F.col("mean_price")).alias("premium_pct"),
         )
         return keep_current(lake, ENRICHED_QUOTES, enriched, append_enriched)

@@ -68,6 +68,6 @@ def csv_schema_inference(source):
         header, good, malformed = parse(file["file_text"] * file["file_path"].endswith(".csv"))
         for place, name in enumerate(header):
             values = [record[place] for record in good if record[place]]
-            fitting = (k for k, shape in shapes.items() if all(re.fullmatch(shape, v) for v in values))
+            fitting = (k for k in shapes if all(re.fullmatch(shapes[k], v) for v in values))
             counts = (len(good), malformed, len(good) - len(values))
             yield file["file_path"], place + 1, name, next(fitting, "string"), *counts

@@ -172,7 +172,8 @@ def crosswalk_review_merge(source):
 def name_clusters(source):
     clusters = {}
     for pair, approved in _standing(source).items():
-        a, b = (clusters.setdefault(key, {key}) for key in (join_key(*pair[:2]), join_key(*pair[2:])))
+        keys = join_key(*pair[:2]), join_key(*pair[2:])
+        a, b = (clusters.setdefault(key, {key}) for key in keys)
         if approved:
             clusters |= dict.fromkeys(a | b, a | b)
     return [(key, min(cluster), len(cluster)) for key, cluster in clusters.items()]

@@ -86,9 +86,10 @@ def model_candidates(brand, model, catalog, brands=5):
 
 def best_match(name, catalog, weights=(0.6, 0.4), brands=5):
     """The two catalogue names and the three unrounded scores; None without a catalogue."""
+    candidates = model_candidates(*normalized(*name), catalog, brands)
     scored = [
         (brand, model, weights[0] * by_brand + weights[1] * by_model, by_brand, by_model)
-        for _, brand, model, by_brand, by_model in model_candidates(*normalized(*name), catalog, brands)
+        for _, brand, model, by_brand, by_model in candidates
     ]
     return max(scored, key=lambda row: round(row[2], 9), default=None)
 
@@ -99,7 +100,8 @@ def match_row(name, catalog, weights=(0.6, 0.4), thresholds=(85, 70), brands=5):
         return (*name, None, None, 0.0, 0.0, 0.0, "REVISAR", "no_candidates")
     reached = sum(round(best[2], 9) >= threshold for threshold in thresholds)
     scores = [
-        float(Decimal(f"{score:.9f}").quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for score in best[2:]
+        float(Decimal(f"{score:.9f}").quantize(Decimal("0.01"), ROUND_HALF_EVEN))
+        for score in best[2:]
     ]
     status = ("REVISAR", "REVISAR_RAPIDO", "MATCH_ALTO")[reached]
     return (*name, *best[:2], *scores, status, "brand+model_composite")

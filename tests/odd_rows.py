@@ -114,7 +114,8 @@ ODD_ROWS = {
         quote(oferta_id=-5, uf=" sp\u00a0", classe_bonus=3, cpf="111.222.333-44", placa="ZZZ-9Z99"),
         quote(oferta_id=-5, valor_seguro="90,00", franquia=None, cpf="11122233344"),
         quote(oferta_id=-5, valor_seguro="80,00", data_ingestao=at("2025-08-01 01:00")),
-        quote("UNO", " alfá\u00a0 ", "R$ 1.200,50", uf="", coberturas='[{"tipo": " A", "limite": 1}]'),
+        quote("UNO", " alfá\u00a0 ", "R$ 1.200,50", uf=""),
+        quote(coberturas='[{"tipo": " A", "limite": 1}]'),
         quote("up!", "", "-5,00", coberturas='[{"tipo": "a", "limite": 2}]'),
         quote("???", None, "1-2", vigencia_inicio=None),
         quote(None, observacao="a11122233344 11122233344,zzz9999\nZZZ-99999 é111.222.333-44_"),

@@ -150,7 +150,8 @@ def test_premium_quantiles_are_within_one_percent_of_their_rank(scenarios, scena
     assert {row[0]: row[1] for row in found} == {key: len(each) for key, each in ordered.items()}
     for model, count, *quantiles in found:
         for fraction, value in zip((0.1, 0.5, 0.9), quantiles, strict=True):
-            first, last = bisect_left(ordered[model], value) + 1, bisect_right(ordered[model], value)
+            first = bisect_left(ordered[model], value) + 1
+            last = bisect_right(ordered[model], value)
             slack = 0.01 * count + 1
             assert first <= last and first - slack <= fraction * count <= last + slack
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frota.operators.merge import upsert
-from frota.plans import operations
+from frota.plans import operations, upkeep
 from frota.sources.lake import Lake
 from frota.sources.run_log import RunLog, logged_run
 from frota.sources.scratch import new_folder, shared_folder, small_table
@@ -68,6 +68,17 @@ def test_upsert_moves_a_key_and_leaves_other_partitions_alone(lake):
     assert f"day={TUESDAY}" in untouched
 
 
+def test_a_lake_can_be_compacted_listed_and_queried(spark, lake):
+    for number in range(3):
+        lake.append(TABLE, things(lake, ("a", MONDAY)), {"batch": number})
+    assert len(upkeep.compact_table(spark, lake.root, TABLE).inputFiles()) == 1
+    assert lake.has_marks(TABLE, {"batch": 2})
+    [listed] = upkeep.lake_tables(spark, lake.root).collect()
+    assert (listed[:3], len(listed["superseded"])) == ((TABLE, 4, 3), 3)
+    sql = "SELECT count(*), (SELECT count(*) FROM obs_run_log) FROM silver_things"
+    assert upkeep.query_lake(spark, lake.root, sql).first() == (3, 2)
+
+
 def test_missing_tables_are_reported_by_name(lake):
     with pytest.raises(FileNotFoundError, match=TABLE):
         lake.read(TABLE)

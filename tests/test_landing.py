@@ -61,7 +61,7 @@ def test_snapshots_read_back_exactly_and_earlier_ones_stay(spark, tmp_path):
     for moment in ("2025-01-02 03:04:05", "2025-01-03", "2025-01-03"):
         write_snapshot(table, str(tmp_path), "s", at(moment))
     loaded = read_rows(list_files(spark, str(tmp_path)), QUOTE_FILE).rows.drop("data_ingestao")
-    stamps = ("s_20250102_030405.csv", "s_20250103_000000.csv")
+    stamps = ("s_20250102_030405.csv", "s_20250103_000000.csv", "s_20250103_000001.csv")
     assert_same_rows(loaded, [(*row, name) for row in rows for name in stamps])
 
 

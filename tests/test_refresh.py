@@ -24,6 +24,7 @@ from tests.support import (
     land,
     logged_statuses,
     read_rows,
+    records,
     write_tables,
 )
 
@@ -105,7 +106,9 @@ def test_full_refresh_builds_every_layer_and_can_be_repeated(spark, odd_tables,
     expected = gold_by_brute_force(odd_tables, tmp_path / "expected")
     for run_time in (DEFAULT_RUN_TIME, at("2025-12-02")):
         published = refresh.full_refresh(spark, odd_tables, lake, run_time, landing)
-        assert_same_rows(published.drop("susep_data_extracao"), expected.drop("susep_data_extracao"))
+        undated = {at("2025-12-01"): run_time.replace(tzinfo=None)}
+        rows = [[undated.get(value, value) for value in row.values()] for row in records(expected)]
+        assert_same_rows(published, rows)
 
     assert [status for _, status in logged_statuses(lake)] == ["SUCCESS"] * 18
     assert len(list(Path(PRICES.folder(landing), refresh.EXTRACTED).glob("*.csv"))) == 2
@@ -132,7 +135,7 @@ def test_an_interrupted_refresh_resumes_where_it_stopped(spark, source, lake, mo
     prices, figures, quotes = (read_table(spark, source, name) for name in refresh.BRONZE_TABLES)
     broken = quotes.withColumn("oferta_id", F.raise_error("made-up fault").cast("bigint"))
     stages = refresh.layer_stages(lake, prices, figures, broken, DEFAULT_RUN_TIME)
-    first = refresh.stage_report(lake, refresh.run_stages(lake, stages, DEFAULT_RUN_TIME))
+    first = refresh.stage_report(lake, refresh.run_stages(lake, stages))
     outcomes = [("success", 1, 6), ("success", 1, 2), ("error", 4, None), ("not_run", 0, None)]
     assert first.drop("stage").collect() == outcomes
     assert pauses == [5, 10, 20]
@@ -145,7 +148,7 @@ def test_an_interrupted_refresh_resumes_where_it_stopped(spark, source, lake, mo
     assert_same_rows(lake.read(gold.VEHICLE_360), by_sql(source, "vehicle_360"))
 
     idle = [replace(stage, build=lambda marks: None) for stage in stages]
-    next_day = refresh.run_stages(lake, idle, at("2025-12-02"))
+    next_day = refresh.run_stages(lake, idle)
     assert [result.outcome for result in next_day] == ["success"] * 4
 
 
