@@ -25,8 +25,9 @@ SEGMENTS = "models.vehicle_segments"
 _COST = "premio_anual_vs_valor_pct"
 _SCHEMA = "segment int, centre array<double>, mean array<double>, deviation array<double>"
 
-# The histogram reaches 12 half deviations to either side, so it has at most 25 ** 3 cells.
-_CELL_WIDTH, _CELL_REACH = 0.5, 12
+# The histogram reaches six deviations to either side, so it has at most 25 ** 3 cells. Finer cells
+# are tried only while there are fewer cells than segments.
+_REACH, _CELL_WIDTHS = 6, (0.5, 0.02, 0.001)
 _STARTS, _START_PASSES = 12, 25
 _MAX_PASSES, _SETTLED = 10, 0.02
 
@@ -76,12 +77,13 @@ def fit_segments(vehicles: DataFrame, count: int) -> Segmentation:
     model = Segmentation(*vehicles.agg(*moments).first(), centres=[[0.0] * len(_features())])
     centroid = F.array(*(stable_sum(x) / F.count("*") for x in model.scaled())).alias("centroid")
 
-    cell = [
-        F.greatest(F.least(F.rint(x / _CELL_WIDTH), F.lit(_CELL_REACH)), F.lit(-_CELL_REACH))
-        for x in model.scaled()
-    ]
-    cells = vehicles.groupBy(*cell).agg(centroid, F.count("*").alias("size"))
-    histogram = sorted(cells.select("centroid", "size").collect())
+    clipped = [F.greatest(F.least(x, F.lit(_REACH)), F.lit(-_REACH)) for x in model.scaled()]
+    for width in _CELL_WIDTHS:
+        cells = vehicles.groupBy(*(F.rint(x / width) for x in clipped))
+        cells = cells.agg(centroid, F.count("*").alias("size"))
+        histogram = sorted(cells.select("centroid", "size").collect())
+        if len(histogram) >= count:
+            break
     if not histogram:
         return model
     centres = _starting_centres(*map(np.array, zip(*histogram, strict=True)), count)

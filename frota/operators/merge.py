@@ -18,6 +18,10 @@ def partitions_of(rows: DataFrame, partition_by: str) -> list:
     return [value for (value,) in rows.select(partition_by).distinct().collect()]
 
 
+def _in_partitions(rows: DataFrame, partition_by: str, values: list) -> DataFrame:
+    return rows.where(F.col(partition_by).cast("string").isin(list(map(str, values))))
+
+
 def upsert(
     lake: Lake,
     table: str,
@@ -39,8 +43,7 @@ def upsert(
     if partition_by not in keys:
         affected = affected.union(stored.join(changes, keys, "left_semi").select(partition_by))
     touched = partitions_of(affected, partition_by)
-    is_touched = F.col(partition_by).cast("string").isin(list(map(str, touched)))
-    unchanged = stored.where(is_touched).join(changes, keys, "left_anti")
+    unchanged = _in_partitions(stored, partition_by, touched).join(changes, keys, "left_anti")
     merged = unchanged.unionByName(changes).select(*stored.columns)
     return lake.replace_partitions(table, merged, partition_by, touched, marks)
 
@@ -53,7 +56,11 @@ def merge_newer(
     Returns the table as stored, with ``merge_action``: inserted, updated or kept. Merging the
     same delivery again finds nothing later and keeps every row.
     """
-    stored_times = lake.read(table).select(*keys, F.col(time).alias("_stored"))
+    rivals = lake.read(table)
+    if partition_by in keys:
+        delivery = staged_table(delivery)
+        rivals = _in_partitions(rivals, partition_by, partitions_of(delivery, partition_by))
+    stored_times = rivals.select(*keys, F.col(time).alias("_stored"))
     action = (
         F.when(F.col("_stored").isNull(), "inserted")
         .when(F.col(time) > F.col("_stored"), "updated")
@@ -86,7 +93,7 @@ def fold_into(
     touched = partitions_of(rows, BUCKET)
     if not lake.has_marks(table, marks):
         if lake.exists(table):
-            rows = rows.unionByName(lake.read(table).where(F.col(BUCKET).isin(touched)))
+            rows = rows.unionByName(_in_partitions(lake.read(table), BUCKET, touched))
         combined = combine(rows.drop(BUCKET)).withColumn(BUCKET, bucket)
         marks = {**marks, "buckets": buckets}
         lake.replace_partitions(table, combined, BUCKET, touched, marks, shuffle=False)

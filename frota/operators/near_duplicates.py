@@ -9,10 +9,12 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frota.operators.joins import lookup
 from frota.operators.projection import computed_once
+from frota.settings import TEXTS_PER_BUCKET, shuffle_partitions
 from frota.sources.scratch import staged_table
 
 # Bands are as long as they can be while a pair at the threshold still agrees in this share of them.
@@ -36,15 +38,53 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 1e-4) -
     hashes = F.transform(_trigrams(F.col("text")), lambda trigram: F.xxhash64(trigram))
     buckets = F.explode_outer(_band_hashes(hashes, bands, band_length)).alias("bucket")
     members = staged_table(distinct.select(buckets, "text"))
-    met = members.toDF("bucket", "a").join(members.toDF("bucket", "b"), "bucket").where("a < b")
+    met = _bucket_mates(members, threshold)
 
     first, second = _trigrams(F.col("a")), _trigrams(F.col("b"))
     shared = F.size(F.array_intersect(first, second))
     jaccard = shared / (F.size(first) + F.size(second) - shared)
-    measured = computed_once(met.select("a", "b").distinct(), jaccard=jaccard)
+    measured = computed_once(met.distinct(), jaccard=jaccard)
     return measured.where(F.col("jaccard") >= threshold)
 
 
+def _bucket_mates(members: DataFrame, threshold: float) -> DataFrame:
+    """The texts ``a`` < ``b`` that share a bucket, without pairing up all of a crowded one."""
+    limit = TEXTS_PER_BUCKET.get(members.sparkSession)
+
+    def mates(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        a, b = left.withColumnRenamed("text", "a"), right.withColumnRenamed("text", "b")
+        return a.join(b, keys).where("a < b").select("a", "b")
+
+    crowded = members.groupBy("bucket").count().where(F.col("count") > limit)
+    if crowded.isEmpty():
+        return mates(members, members, ["bucket"])
+
+    roomy = lookup(members, crowded, ["bucket"], "left_anti")
+    finer = _by_rare_trigrams(lookup(members, crowded, ["bucket"], "left_semi"), threshold)
+    # What is still crowded now is truly alike, so its pairs are only shared out among tasks.
+    shares = finer.groupBy("bucket").agg(F.ceil(F.count("*") / limit).alias("shares"))
+    finer, keys = lookup(finer, shares, ["bucket"], "inner"), ["bucket", "share"]
+    one_share = finer.withColumn("share", F.pmod(F.xxhash64("text"), F.col("shares")))
+    every_share = finer.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    spread = one_share.repartition(shuffle_partitions(members.sparkSession), *keys)
+    return mates(roomy, roomy, ["bucket"]).union(mates(spread, every_share, keys))
+
+
+def _by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
+    """Split buckets without losing a pair: sets that overlap enough share one of their rarest few.
+
+    This is the prefix filter of Bayardo, Ma and Srikant (2007), with rarity counted per bucket.
+    """
+    sets = computed_once(members, trigrams=_trigrams(F.col("text")))
+    size, keys = F.size("trigrams"), ["bucket", "trigram"]
+    prefix = (size - F.ceil(size * threshold - 1e-9) + 1).alias("prefix")
+    items = sets.select("bucket", "text", prefix, F.explode("trigrams").alias("trigram"))
+    counted = lookup(items, items.groupBy(*keys).count(), keys, "inner")
+    rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("count", "trigram"))
+    rarest = counted.withColumn("rarity", rarity).where("rarity <= prefix")
+    return staged_table(rarest.select(F.xxhash64(*keys).alias("bucket"), "text"))
+
+
 def _trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 

@@ -22,22 +22,28 @@ _MIN_REPEATS = 8
 _ROW_OVERHEAD_BYTES = 64
 
 
+def computed_per_row(rows: DataFrame, **derivations: Derivation) -> DataFrame:
+    """Add columns that are functions of text columns, as in ``key=(model_key, "modelo")``."""
+    columns = {name: apply(*map(F.col, inputs)) for name, (apply, *inputs) in derivations.items()}
+    return computed_once(rows, **columns)
+
+
 def computed_per_value(rows: DataFrame, **derivations: Derivation) -> DataFrame:
-    """Add columns that are functions of text columns, as in ``key=(model_key, "modelo")``.
+    """The same for a table scan, whose single columns are cheap to read again.
 
     The distinct values are measured first. If they repeat and fit the size limit, their results
     are broadcast; otherwise, and for streams and small inputs, every row is computed.
     """
     by_inputs = defaultdict(dict)
-    for name, (function, *inputs) in derivations.items():
-        by_inputs[tuple(inputs)][name] = function(*map(F.col, inputs))
+    for name, derivation in derivations.items():
+        by_inputs[derivation[1:]][name] = derivation
     result, repetitive = rows, _worth_a_table(rows, list(by_inputs))
-    for inputs, columns in by_inputs.items():
+    for inputs, wanted in by_inputs.items():
         if inputs in repetitive:
-            values = computed_once(rows.select(*inputs).distinct(), **columns)
+            values = computed_per_row(rows.select(*inputs).distinct(), **wanted)
             result = lookup(result, F.broadcast(values), inputs, nulls_match=True)
         else:
-            result = computed_once(result, **columns)
+            result = computed_per_row(result, **wanted)
     return result
 
 

@@ -4,7 +4,7 @@ There is no minimum score, so no index can rule a candidate out in advance. Inst
 carries a floor, a score that it is known to reach, and work is skipped wherever an upper bound
 lies below that floor. Pairs exist only inside a task; just the best few per name become rows.
 
-A small group is one tile. A large one is searched in two steps. Alphabetical neighbours, which
+Small groups share a tile. A large one is searched in two steps. Alphabetical neighbours, which
 are often the best matches, first raise the floors. Then the candidates are cut into shards by
 length, and each name visits only the shards whose lengths can still reach its floor.
 """
@@ -30,7 +30,13 @@ from frota.sources.scratch import checkpoint, staged_table
 SCORE_TOLERANCE = 1e-9
 
 _HITS = "group string, name string, candidate string, score double, rank int"
-_NEIGHBOURHOOD = 256
+
+# A tile with few pairs may be this many times as long as a square one.
+_LONGEST_TILE = 16
+
+# With fewer names than this, a tile's fixed cost would outweigh its work.
+_SMALLEST_TILE = 256
+
 _BOUNDS_PER_STEP = 1 << 18
 _FLOOR_SLACK = 1e-6
 
@@ -61,17 +67,21 @@ def most_similar(names: DataFrame, candidates: DataFrame, count: int) -> DataFra
 
 def _search_groups(both: DataFrame, count: int) -> DataFrame:
     tile = NAMES_PER_TILE.get(both.sparkSession)
-    large = both.groupBy("group").count().where(F.col("count") > tile).select("group")
-    if large.isEmpty():
-        return _search_tiles(both, ["group"], count)
-
-    large = staged_table(large)
+    pairs = F.count("floor").cast("double") * F.count_if("offered")
+    is_large = (pairs > tile**2) | (F.count("*") > _LONGEST_TILE * tile)
+    groups = both.groupBy("group").agg(F.count("*").alias("size"), is_large.alias("is_large"))
+    [(size, any_large)] = groups.agg(F.zeroifnull(F.sum("size")), F.bool_or("is_large")).collect()
+    shared_tile = F.pmod(F.xxhash64("group"), F.lit(size // _SMALLEST_TILE + 1))
+    if not any_large:
+        return _search_tiles(both.withColumn("tile", shared_tile), ["tile"], count)
+
+    large = staged_table(groups.where("is_large").select("group"))
     seeded = checkpoint(_raise_floors(lookup(both, large, ["group"], "left_semi"), count))
     hits = _search_tiles(_length_tiles(seeded, tile), ["group", "shard", "chunk"], count)
     order = [tie_level(F.col("score"), SCORE_TOLERANCE).desc(), "candidate"]
     merged = top_per_group(hits.drop("rank"), ["group", "name"], order, count, "rank")
-    small = lookup(both, large, ["group"], "left_anti")
-    return merged.unionByName(_search_tiles(small, ["group"], count))
+    small = lookup(both, large, ["group"], "left_anti").withColumn("tile", shared_tile)
+    return merged.unionByName(_search_tiles(small, ["tile"], count))
 
 
 def _raise_floors(both: DataFrame, count: int) -> DataFrame:
@@ -79,11 +89,8 @@ def _raise_floors(both: DataFrame, count: int) -> DataFrame:
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _NEIGHBOURHOOD):
-                nearby = pa.table(batch.slice(start, _NEIGHBOURHOOD))
-                for group in nearby["group"].unique():
-                    members = nearby.filter(pc.equal(nearby["group"], group))
-                    yield from _search(members, count).to_batches()
+            for start in range(0, len(batch), _SMALLEST_TILE):
+                yield from _search(pa.table(batch.slice(start, _SMALLEST_TILE)), count).to_batches()
 
     ranged = both.repartitionByRange(shuffle_partitions(both.sparkSession), "group", "name")
     hits = ranged.sortWithinPartitions("group", "name").mapInArrow(seed, _HITS)
@@ -142,24 +149,26 @@ def _search_tiles(rows: DataFrame, tile_keys: list[str], count: int) -> DataFram
 
 
 def _search(tile: pa.Table, count: int) -> pa.Table:
-    """The best candidates of one tile for each of its names."""
-    asks = tile["floor"].is_valid()
-    floors = tile["floor"].filter(asks).to_numpy() - _FLOOR_SLACK
-    texts = tile["name"].filter(asks).to_pylist()
-    texts += sorted(tile["name"].filter(tile["offered"]).to_pylist())
-    names, candidates = np.arange(len(floors)), np.arange(len(floors), len(texts))
+    """For each asking name of a tile, the best candidates of its group in that tile."""
+    asking = tile.filter(tile["floor"].is_valid())
+    offered = tile.filter(pc.and_(tile["offered"], pc.is_in(tile["group"], asking["group"])))
+    rows = pa.concat_tables([asking, offered.sort_by("name")])
+    names, candidates = np.arange(len(asking)), np.arange(len(asking), len(rows))
     hits = [np.zeros((4, 0))]
-    if len(names) and len(candidates):
-        batch, step = NameBatch(texts), max(1, _BOUNDS_PER_STEP // len(candidates))
+    if len(offered):
+        batch, step = NameBatch(rows["name"].to_pylist()), max(1, _BOUNDS_PER_STEP // len(offered))
+        groups = pc.index_in(rows["group"], asking["group"]).to_numpy()
+        floors = asking["floor"].to_numpy().clip(0) - _FLOOR_SLACK
         for some in np.split(names, range(step, len(names), step)):
-            hits.append(_best_first(batch, some, candidates, floors[some], count))
+            in_group = groups[some, None] == groups[candidates]
+            bounds = np.where(in_group, batch.ceilings(some, candidates), -1.0)
+            hits.append(_best_first(batch, some, candidates, bounds, floors[some], count))
     name, candidate, score, rank = np.concatenate(hits, axis=1)
-    spelled = pa.array(texts, tile["name"].type)
     return pa.table(
         {
-            "group": pa.repeat(tile["group"][0], len(name)),
-            "name": spelled.take(name.astype(int)),
-            "candidate": spelled.take(candidate.astype(int)),
+            "group": rows["group"].take(name.astype(int)),
+            "name": rows["name"].take(name.astype(int)),
+            "candidate": rows["name"].take(candidate.astype(int)),
             "score": score,
             "rank": rank.astype(np.int32),
         }
@@ -167,19 +176,28 @@ def _search(tile: pa.Table, count: int) -> pa.Table:
 
 
 def _best_first(
-    batch: NameBatch, names: np.ndarray, candidates: np.ndarray, floors: np.ndarray, count: int
+    batch: NameBatch,
+    names: np.ndarray,
+    candidates: np.ndarray,
+    scores: np.ndarray,
+    floors: np.ndarray,
+    count: int,
 ) -> np.ndarray:
-    """Replace upper bounds by scores, highest first, until each name's best are all scores."""
+    """Replace the upper bounds in ``scores``, highest first, until each name's best are exact.
+
+    Returns four rows: the name, the candidate, the score and the rank of each hit.
+    """
 
     def merit(scores: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """One whole number that orders by score, and equal scores by the earlier candidate."""
         return np.rint(scores / SCORE_TOLERANCE).astype(np.int64) * len(candidates) - columns
 
     def leading(merits: np.ndarray, width: int) -> np.ndarray:
+        """The columns of each row's ``width`` highest merits, best first."""
         width = min(width, len(candidates))
         columns = np.argpartition(merits, -width, axis=1)[:, -width:]
         return np.take_along_axis(columns, (-np.take_along_axis(merits, columns, 1)).argsort(1), 1)
 
-    scores = batch.ceilings(names, candidates)
     merits = merit(scores, np.arange(len(candidates)))
     pending = (scores >= floors[:, None]) & (scores > 0)
     unsettled, width = np.arange(len(names)), 3 * count

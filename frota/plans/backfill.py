@@ -11,7 +11,7 @@ from frota.operators.joins import lookup_as_of
 from frota.operators.ranking import latest_per_key
 from frota.plans.gold import with_cost_ratio, with_risk_band
 from frota.plans.price_months import PriceMonths
-from frota.plans.prices import VEHICLE_MONTH, reduce_to_monthly
+from frota.plans.prices import VEHICLE_MONTH, monthly_prices, reduce_to_monthly
 from frota.plans.silver import THEFT_TIE_BREAK, clean_quotes, clean_theft, naming_a_model
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
@@ -75,15 +75,13 @@ def vehicle_360_backfill(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Rebuild the gold history, partitioned by month: all of it, or only the given ``month``."""
-    months = None if month is None else [month.replace(day=1)]
     with logged_run(spark, output, "vehicle_360_backfill") as lake:
-        prices = read_table(spark, source, "raw_fipe")
-        quotes = read_table(spark, source, "raw_seguros")
-        history = build_history(
-            reduce_to_monthly(prices if months is None else PriceMonths(prices).rows_of(months)),
-            clean_theft(read_table(spark, source, "raw_susep"), run_time),
-            clean_quotes(naming_a_model(quotes)),
-        )
-        if months is None:
+        theft = clean_theft(read_table(spark, source, "raw_susep"), run_time)
+        quotes = clean_quotes(naming_a_model(read_table(spark, source, "raw_seguros")))
+        if month is None:
+            history = build_history(monthly_prices(spark, source), theft, quotes)
             return lake.replace(GOLD_HISTORY, history, "data_referencia")
-        return lake.replace_partitions(GOLD_HISTORY, history, "data_referencia", months)
+        months = [month.replace(day=1)]
+        prices = PriceMonths(read_table(spark, source, "raw_fipe")).rows_of(months)
+        rebuilt = build_history(reduce_to_monthly(prices), theft, quotes)
+        return lake.replace_partitions(GOLD_HISTORY, rebuilt, "data_referencia", months)

@@ -108,18 +108,22 @@ def rank_brands(names: DataFrame, catalog: DataFrame, count: int, floor: float =
     )
 
 
-def closest_models(requests: DataFrame, catalog: DataFrame, floor: Column) -> DataFrame:
-    """Add the model of ``candidate_brand`` that is most similar to ``modelo_norm``.
+def closest_models(
+    requests: DataFrame, catalog: DataFrame, floor: Column, how: str = "inner"
+) -> DataFrame:
+    """Join the model of ``candidate_brand`` that is most similar to ``modelo_norm``.
 
-    Requests for which no model reaches the score ``floor`` give no row.
+    A request has no partner unless a model reaches its score ``floor``.
     """
-    requests = requests.withColumn("floor", floor - SCORE_TOLERANCE).where(F.col("floor") <= 100)
     keys = ["candidate_brand", "modelo_norm"]
-    asked = requests.select(*keys, "floor").toDF("group", "name", "floor")
+    requests = requests.withColumn("floor", floor - SCORE_TOLERANCE)
+    hopeful = requests.where(F.col("floor") <= 100)
+    asked = hopeful.select(*keys, "floor").toDF("group", "name", "floor")
     hits = most_similar(asked, catalog.select(*CANDIDATE).toDF("group", "name"), 1)
-    hits = hits.select("group", "name", "candidate", "score")
-    found = lookup(requests, hits.toDF(*keys, "candidate_model", "score_modelo"), keys, "inner")
-    return found.where(F.col("score_modelo") >= F.col("floor")).drop("floor")
+    hits = hits.drop("rank").toDF(*keys, "candidate_model", "score_modelo")
+    reaches = F.col("score_modelo") >= F.col("floor")
+    found = lookup(hopeful if how == "inner" else requests, hits, keys, how, where=reaches)
+    return found.drop("floor")
 
 
 def best_matches(
@@ -129,7 +133,7 @@ def best_matches(
     min_total: float = 0,
     brands: DataFrame | None = None,
 ) -> DataFrame:
-    """``names`` with their best catalogue name and unrounded scores; null below ``min_total``.
+    """Distinct ``names`` with their best catalogue name and exact scores; null below ``min_total``.
 
     The most similar brand is searched first. Its total then rules out the other brands for most
     names, and tells the rest what a model there has to beat. Both inputs are read several times;
@@ -139,21 +143,18 @@ def best_matches(
         brands = rank_brands(names, catalog, rules.brands, rules.brand_score_for(min_total))
         brands = checkpoint(brands)
 
-    def search(wanted: DataFrame, ranks: str) -> DataFrame:
-        requests = lookup(wanted, brands.where(ranks), ["marca_norm"], "inner")
-        found = closest_models(requests, catalog, rules.model_score_for(F.col("score_total")))
+    def search(wanted: DataFrame, ranks: str, to_reach: Column, how: str) -> DataFrame:
+        requests = lookup(wanted, brands.where(ranks), ["marca_norm"], how)
+        found = closest_models(requests, catalog, rules.model_score_for(to_reach), how)
         return found.withColumn("score_total", rules.total())
 
-    distinct = names.select(*NORMALIZED).distinct()
-    unmatched = distinct.withColumn("score_total", F.lit(min_total))
-    first = checkpoint(search(unmatched, "brand_rank = 1"))
-    so_far = distinct.join(first.select(*NORMALIZED, "score_total"), list(NORMALIZED), "left")
-    others = search(so_far.fillna(min_total, "score_total"), "brand_rank > 1")
+    first = checkpoint(search(names, "brand_rank = 1", F.lit(min_total), "left"))
+    so_far = first.select(*names.columns, "score_total")
+    others = search(so_far, "brand_rank > 1", F.coalesce("score_total", F.lit(min_total)), "inner")
 
     order = [tie_level(F.col("score_total"), SCORE_TOLERANCE).desc(), "brand_rank"]
-    winners = first_per_key(first.unionByName(others), NORMALIZED, order)
-    spelled = lookup(winners, catalog, CANDIDATE, "inner")
-    return lookup(names, spelled.select(*NORMALIZED, *CATALOG_NAME, *SCORES), NORMALIZED)
+    winners = first_per_key(first.unionByName(others), names.columns, order)
+    return lookup(winners, catalog, CANDIDATE).select(*names.columns, *CATALOG_NAME, *SCORES)
 
 
 def match_report(matches: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

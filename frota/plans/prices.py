@@ -11,7 +11,7 @@ from frota.functions.names import tidy_name
 from frota.functions.numbers import parse_brl, tie_level
 from frota.functions.text import is_blank
 from frota.operators.ordered import exact_quantile, with_value_ranks
-from frota.operators.per_value import computed_per_value
+from frota.operators.per_value import computed_per_row, computed_per_value
 from frota.operators.projection import computed_once, drop_blank_keys
 from frota.operators.ranking import latest_per_key, top_per_group
 from frota.plans.price_months import PriceMonths
@@ -25,9 +25,13 @@ NEW_VEHICLE_YEAR = 32000
 REAL_YEARS = (1900, 2100)
 
 
-def usable_prices(bronze: DataFrame) -> DataFrame:
-    """The bronze rows with a whole vehicle, a month and a price above zero, typed and keyed."""
-    parsed = computed_per_value(
+def usable_prices(bronze: DataFrame, is_history: bool = False) -> DataFrame:
+    """The bronze rows with a whole vehicle, a month and a price above zero, typed and keyed.
+
+    ``is_history`` says that they are a stored table of many months, in which names repeat.
+    """
+    compute = computed_per_value if is_history else computed_per_row
+    parsed = compute(
         bronze.where(F.col("ano").isNotNull() & F.col("combustivel").isNotNull()),
         data_referencia=(parse_month_label, "data_consulta"),
         name=(tidy_name, "marca", "modelo"),
@@ -53,10 +57,10 @@ def is_priced_vehicle() -> Column:
     return is_whole & is_named & (parse_brl(F.col("valor")) > 0)
 
 
-def reduce_to_monthly(bronze: DataFrame) -> DataFrame:
-    """The last loaded usable price of each vehicle in every month."""
-    tie_break = ["valor_fipe", "marca", "modelo"]
-    return latest_per_key(usable_prices(bronze), VEHICLE_MONTH, "data_ingestao", tie_break)
+def reduce_to_monthly(bronze: DataFrame, is_history: bool = False) -> DataFrame:
+    """The last loaded of the ``usable_prices`` of each vehicle in every month."""
+    usable, tie_break = usable_prices(bronze, is_history), ["valor_fipe", "marca", "modelo"]
+    return latest_per_key(usable, VEHICLE_MONTH, "data_ingestao", tie_break)
 
 
 def latest_priced_months(calendar: PriceMonths, count: int = 1) -> list[date]:
@@ -97,7 +101,7 @@ def with_changes(monthly: DataFrame) -> DataFrame:
 
 def monthly_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the repeated price snapshots to one price per vehicle and month."""
-    return reduce_to_monthly(read_table(spark, source, "raw_fipe"))
+    return reduce_to_monthly(read_table(spark, source, "raw_fipe"), is_history=True)
 
 
 def price_history(spark: SparkSession, source: Source) -> DataFrame:

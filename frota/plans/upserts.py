@@ -12,6 +12,7 @@ from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Output
 from frota.sources.landing import list_files, read_rows
 from frota.sources.run_log import logged_run
+from frota.sources.scratch import staged_table
 from frota.sources.tables import Source
 
 MONTHLY_PRICES = "silver.monthly_prices"
@@ -47,7 +48,7 @@ def theft_upsert(
     An updated model leaves the partition of its former day in the same step.
     """
     with logged_run(spark, output, "theft_upsert") as lake:
-        cleaned = clean_theft(_delivery(spark, landing, THEFT), run_time)
+        cleaned = clean_theft(staged_table(_delivery(spark, landing, THEFT)), run_time)
         latest = with_theft_day(latest_theft(cleaned))
         merged = merge_newer(lake, SILVER_THEFT, latest, ["chave_join"], "data_extracao", THEFT_DAY)
         return merged.drop(THEFT_DAY)

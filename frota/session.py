@@ -8,6 +8,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The tables compress so well that even a split of a few megabytes is a lot of work.
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike Spark's default for timestamps, this type has statistics that filters can use.

@@ -26,8 +26,11 @@ class Limit:
 # A group with more rows is cut into slices before it is numbered, ranked or scanned in order.
 ROWS_PER_TASK = Limit("spark.frota.rowsPerTask", 250_000)
 
-# A group with more distinct names is searched in tiles of about this many names.
-NAMES_PER_TILE = Limit("spark.frota.namesPerTile", 3_000)
+# A group with more pairs of names than the square of this is searched in tiles.
+NAMES_PER_TILE = Limit("spark.frota.namesPerTile", 2_000)
+
+# A MinHash bucket with more texts is split further before its members are paired.
+TEXTS_PER_BUCKET = Limit("spark.frota.textsPerBucket", 500)
 
 # Text is cleaned per distinct value if the input has at least this size on disk ...
 SMALL_INPUT_BYTES = Limit("spark.frota.smallInputBytes", 16 * 1024 * 1024)

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from frota.functions import csv_text
 from frota.operators.joins import lookup
 from frota.sources.filesystem import literal_path
-from frota.sources.scratch import staged_table
+from frota.sources.scratch import checkpoint, staged_table
 
 _SPLIT = ["uri", "split"]
 
 
 def records_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The data records of these files: ``uri``, ``modified_at``, ``header`` and ``record``."""
-    lines = staged_table(_with_quote_states(_lines(spark, paths)))
+    lines = checkpoint(_with_quote_states(_lines(spark, paths)))
     split_ends = lines.groupBy(*_SPLIT).agg(
         *(F.max_by(end, "line").alias(end) for end in ("from_outside", "from_inside")),
         *(F.max(start).alias(start) for start in ("start_from_outside", "start_from_inside")),
@@ -102,15 +102,11 @@ def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
 
 def _under_headers(texts: DataFrame) -> DataFrame:
     """Make each file's first record its header, and attach it to the others."""
-    records = texts.select(
-        "uri",
-        "modified_at",
-        "start",
-        F.posexplode(csv_text.records(F.col("text"))).alias("part", "record"),
-    ).withColumn("start", F.struct("start", "part"))
-    headers = records.groupBy("uri").agg(
-        F.min("start").alias("header_start"), F.min_by("record", "start").alias("header")
+    filled = texts.where(F.col("text").rlike(r"[^\r\n]"))
+    header = csv_text.header_names(F.get(csv_text.records(F.min_by("text", "start")), 0))
+    headers = filled.groupBy("uri").agg(F.min("start").alias("first"), header.alias("header"))
+    records = lookup(filled, staged_table(headers), ["uri"], "inner").select(
+        "*", F.posexplode(csv_text.records(F.col("text"))).alias("part", "record")
     )
-    headers = staged_table(headers.withColumn("header", csv_text.header_names(F.col("header"))))
-    data = lookup(records, headers, ["uri"], "inner", where=F.col("start") > F.col("header_start"))
+    data = records.where((F.col("start") > F.col("first")) | (F.col("part") > 0))
     return data.select("uri", "modified_at", "header", "record")

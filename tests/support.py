@@ -23,6 +23,7 @@ from frota.sources.run_log import RunLog
 LARGE_DATA_ROUTES = {
     settings.ROWS_PER_TASK.key: 3,
     settings.NAMES_PER_TILE.key: 12,
+    settings.TEXTS_PER_BUCKET.key: 2,
     settings.SMALL_INPUT_BYTES.key: 0,
     settings.MONTH_LABELS.key: 9,
     settings.WHOLE_FILE_BYTES.key: 300,

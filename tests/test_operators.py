@@ -119,12 +119,12 @@ def test_components_of_a_long_chain_and_a_star(either, dice):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
-def test_similar_pairs_are_all_found(spark, dice, threshold):
+def test_similar_pairs_are_all_found(either, dice, threshold):
     texts = sorted({"".join(dice.choices("aab_", k=dice.randrange(16))) for _ in range(150)})
     sets = {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in texts}
     pairs = combinations(filter(sets.get, texts), 2)
     scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
-    found = similar_pairs(small_table(spark, zip(texts), "text string"), threshold)
+    found = similar_pairs(small_table(either, zip(texts), "text string"), threshold)
     assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
 
