@@ -45,6 +45,7 @@ JOB_GROUPS = {
         price_service.edition_pick,
         price_service.response_audit,
         price_service.crawl_progress,
+        price_service.missing_list_requests,
         price_service.missing_price_requests,
         theft_pages.theft_extract,
         theft_pages.html_table_cells,

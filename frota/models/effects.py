@@ -52,6 +52,11 @@ def with_nested_mean(rows: DataFrame, means: DataFrame, levels: Sequence[str]) -
     return rows.withColumnRenamed("_wider", "estimate")
 
 
+def with_fitted_mean(rows: DataFrame, means: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """``with_nested_mean`` in one join, for the rows that the means were fitted on."""
+    return _with_estimate(rows, means.where(F.col("depth") == len(levels)), levels)
+
+
 def _with_estimate(rows: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         return rows.withColumn("estimate", means.select(F.max("estimate")).scalar())

@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.models.effects import fit_factors, fit_nested_means, plus_factors, with_nested_mean
+from frota.models.effects import (
+    fit_factors,
+    fit_nested_means,
+    plus_factors,
+    with_fitted_mean,
+    with_nested_mean,
+)
 from frota.models.evaluation import error_against_median
 from frota.plans.silver import priced_quotes
 from frota.sources.lake import Lake, Output
@@ -37,7 +43,7 @@ def fit_tariff(lake: Lake, quotes: DataFrame, train_until: date) -> None:
     """Store the base premiums and factors that explain these priced quotes, as logarithms."""
     premium = F.ln("valor_seguro")
     base = lake.replace(BASE_PREMIUMS, fit_nested_means(quotes, _LEVELS, premium, _PRIOR_QUOTES))
-    based = with_nested_mean(_with_quarter(quotes, train_until), base, _LEVELS)
+    based = with_fitted_mean(_with_quarter(quotes, train_until), base, _LEVELS)
     factors = fit_factors(based, _FACTORS, premium - F.col("estimate"), _PRIOR_FACTOR_QUOTES)
     lake.replace(PREMIUM_FACTORS, factors, marks={"train_until": str(train_until)})
 

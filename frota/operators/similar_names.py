@@ -71,20 +71,27 @@ def _search_groups(both: DataFrame, count: int) -> DataFrame:
     is_large = (pairs > tile**2) | (F.count("*") > _LONGEST_TILE * tile)
     groups = both.groupBy("group").agg(F.count("*").alias("size"), is_large.alias("is_large"))
     [(size, any_large)] = groups.agg(F.zeroifnull(F.sum("size")), F.bool_or("is_large")).collect()
-    shared_tile = F.pmod(F.xxhash64("group"), F.lit(size // _SMALLEST_TILE + 1))
+    shared_tiles = size // _SMALLEST_TILE + 1
+    # The number is explicit because Spark would merge these small but CPU-heavy partitions.
+    tasks = min(shuffle_partitions(both.sparkSession), shared_tiles)
+
+    def search(rows: DataFrame, *tile_keys: str) -> DataFrame:
+        tiles = rows.repartition(tasks, *tile_keys).groupBy(*tile_keys)
+        return tiles.applyInArrow(lambda names: _search(names, count), _HITS)
+
+    packed = both.withColumn("tile", F.pmod(F.xxhash64("group"), F.lit(shared_tiles)))
     if not any_large:
-        return _search_tiles(both.withColumn("tile", shared_tile), ["tile"], count)
+        return search(packed, "tile")
 
     large = staged_table(groups.where("is_large").select("group"))
-    seeded = checkpoint(_raise_floors(lookup(both, large, ["group"], "left_semi"), count))
-    hits = _search_tiles(_length_tiles(seeded, tile), ["group", "shard", "chunk"], count)
+    seeded = checkpoint(_raise_floors(lookup(both, large, ["group"], "left_semi"), count, tasks))
+    hits = search(_length_tiles(seeded, tile), "group", "shard", "chunk")
     order = [tie_level(F.col("score"), SCORE_TOLERANCE).desc(), "candidate"]
     merged = top_per_group(hits.drop("rank"), ["group", "name"], order, count, "rank")
-    small = lookup(both, large, ["group"], "left_anti").withColumn("tile", shared_tile)
-    return merged.unionByName(_search_tiles(small, ["tile"], count))
+    return merged.unionByName(search(lookup(packed, large, ["group"], "left_anti"), "tile"))
 
 
-def _raise_floors(both: DataFrame, count: int) -> DataFrame:
+def _raise_floors(both: DataFrame, count: int, tasks: int) -> DataFrame:
     """Lift each floor to the ``count``-th best score among the name's alphabetical neighbours."""
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +99,7 @@ def _raise_floors(both: DataFrame, count: int) -> DataFrame:
             for start in range(0, len(batch), _SMALLEST_TILE):
                 yield from _search(pa.table(batch.slice(start, _SMALLEST_TILE)), count).to_batches()
 
-    ranged = both.repartitionByRange(shuffle_partitions(both.sparkSession), "group", "name")
+    ranged = both.repartitionByRange(tasks, "group", "name")
     hits = ranged.sortWithinPartitions("group", "name").mapInArrow(seed, _HITS)
     reached = hits.where(F.col("rank") == count).select("group", "name", "score")
     raised = F.when(F.col("floor").isNotNull(), F.greatest("floor", "score"))
@@ -139,15 +146,6 @@ def _length_reach(floor: Column) -> Column:
     )
 
 
-def _search_tiles(rows: DataFrame, tile_keys: list[str], count: int) -> DataFrame:
-    def search(tile: pa.Table) -> pa.Table:
-        return _search(tile, count)
-
-    # The number is explicit because Spark would merge these small but CPU-heavy partitions.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *tile_keys)
-    return spread.groupBy(*tile_keys).applyInArrow(search, _HITS)
-
-
 def _search(tile: pa.Table, count: int) -> pa.Table:
     """For each asking name of a tile, the best candidates of its group in that tile."""
     asking = tile.filter(tile["floor"].is_valid())

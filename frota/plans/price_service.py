@@ -6,6 +6,7 @@ brand's models, a model's years, and last the price of each. Any request may hav
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ REJECTED_RESPONSES = "quarantine.api_responses"
 STOPPED_CRAWLS = "quarantine.crawls"
 
 _CODES = ("edition", "brand_code", "model_code", "model_year", "fuel_code")
+_CODES_USED = {BRANDS: 1, MODELS: 2, YEARS: 3, PRICE: 5}
 _REQUEST = ("crawl_id", "endpoint", "vehicle_type", *_CODES)
 _PRICE_REQUEST = ["crawl_id", *_CODES]
 
@@ -73,19 +75,19 @@ def pick_editions(responses: DataFrame, offset: int = 0) -> DataFrame:
     )
 
 
-def flatten_catalog(
+def crawl_levels(
     responses: DataFrame, vehicle_type: int = CARS, edition_offset: int = 0
-) -> DataFrame:
-    """One row per brand, model and year that a crawl listed, with its position in each list.
+) -> list[DataFrame]:
+    """What the crawls reached: editions, brands, models and years, each with its parents' columns.
 
-    Each level is expanded on its own and the many years look up their few parents. Walking down
+    Each level is expanded on its own and the many children look up their few parents. Walking down
     from the edition would expand a whole crawl within one task.
     """
 
-    def listed(endpoint: str, depth: int, entries: Column, *names: str) -> DataFrame:
+    def listed(endpoint: str, entries: Column, *names: str) -> DataFrame:
         """The request codes, then each entry's position, ``Value`` and ``Label`` as ``names``."""
-        keys = ["crawl_id", *_CODES[:depth]]
-        lists = _answers(_calls(responses, endpoint, depth, vehicle_type), keys)
+        keys = _request_keys(endpoint)
+        lists = _answers(_calls(responses, endpoint, vehicle_type), keys)
         texts = lists.select(*keys, F.posexplode(entries).alias("place", "text"))
         parsed = computed_once(texts, entry=parse_object(F.col("text"), ENTRY_SCHEMA))
         columns = (F.col("place") + 1, "entry.Value", "entry.Label")
@@ -93,14 +95,24 @@ def flatten_catalog(
 
     body = F.col("body")
     array, nested = array_elements(body), parse_object(body, MODELS_SCHEMA)["Modelos"]
-    brands = listed(BRANDS, 1, array, "brand_pos", "brand_code", "marca")
-    models = listed(MODELS, 2, nested, "model_pos", "model_code", "modelo")
-    years = listed(YEARS, 3, array, "year_pos", "year_code", "year_label")
-    years = computed_once(years, year_fuel=split_year_fuel(F.col("year_code")))
-
-    rows = pick_editions(responses, edition_offset).select("crawl_id", "edition")
-    for depth, children in enumerate((brands, models, years.dropna(subset="year_fuel")), 1):
-        rows = lookup(children, rows, ["crawl_id", *_CODES[:depth]], "inner")
+    children = {
+        BRANDS: listed(BRANDS, array, "brand_pos", "brand_code", "marca"),
+        MODELS: listed(MODELS, nested, "model_pos", "model_code", "modelo"),
+        YEARS: listed(YEARS, array, "year_pos", "year_code", "year_label"),
+    }
+    levels = [pick_editions(responses, edition_offset).select("crawl_id", "edition")]
+    for endpoint, entries in children.items():
+        levels.append(lookup(entries, levels[-1], _request_keys(endpoint), "inner"))
+    return levels
+
+
+def flatten_catalog(
+    responses: DataFrame, vehicle_type: int = CARS, edition_offset: int = 0
+) -> DataFrame:
+    """One row per brand, model and year that a crawl listed, with its position in each list."""
+    years = crawl_levels(responses, vehicle_type, edition_offset)[-1]
+    rows = computed_once(years, year_fuel=split_year_fuel(F.col("year_code")))
+    rows = rows.dropna(subset="year_fuel")
     return rows.select(
         "crawl_id",
         "edition",
@@ -119,7 +131,7 @@ def price_catalog(
     responses: DataFrame, catalog: DataFrame, vehicle_type: int = CARS
 ) -> DataFrame:
     """The catalogue rows whose price request got an answer, with the snapshot's columns."""
-    answers = _answers(_calls(responses, PRICE, len(_CODES), vehicle_type), _PRICE_REQUEST)
+    answers = _answers(_calls(responses, PRICE, vehicle_type), _PRICE_REQUEST)
     answers = answers.where(is_filled_object(F.col("body")))
     prices = computed_once(answers, price=parse_object(F.col("body"), PRICE_SCHEMA))
     return lookup(catalog, prices, _PRICE_REQUEST, "inner").select(
@@ -131,11 +143,16 @@ def price_catalog(
     )
 
 
-def _calls(responses: DataFrame, endpoint: str, depth: int, vehicle_type: int) -> DataFrame:
-    """The responses of an endpoint whose requests use only the first ``depth`` codes."""
+def _request_keys(endpoint: str) -> list[str]:
+    """The columns that tell an endpoint's requests apart."""
+    return ["crawl_id", *_CODES[: _CODES_USED[endpoint]]]
+
+
+def _calls(responses: DataFrame, endpoint: str, vehicle_type: int) -> DataFrame:
+    """The responses of an endpoint whose requests set no code that it does not use."""
     calls = responses.where(F.col("endpoint") == endpoint)
     calls = calls.where(F.col("vehicle_type") == vehicle_type)
-    for unused in _CODES[depth:]:
+    for unused in _CODES[_CODES_USED[endpoint] :]:
         calls = calls.where(F.col(unused).isNull())
     return calls
 
@@ -232,7 +249,7 @@ def missing_price_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The catalogue entries that a crawl left without a price, for a restart to ask again."""
     responses = read_table(spark, source, "api_responses")
     calls = computed_once(
-        _calls(responses, PRICE, len(_CODES), CARS), accepted=response_outcome() == "accepted"
+        _calls(responses, PRICE, CARS), accepted=response_outcome() == "accepted"
     )
     has_price = is_filled_object(F.col("body")) & (
         parse_object(F.col("body"), PRICE_SCHEMA)["Valor"].isNotNull()
@@ -255,6 +272,26 @@ def missing_price_requests(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def missing_list_requests(spark: SparkSession, source: Source) -> DataFrame:
+    """The brand, model and year lists that a crawl never got, for a restart to ask again.
+
+    The vehicles under such a list are in no catalogue, so no missing price shows their loss.
+    """
+    responses, gaps = read_table(spark, source, "api_responses"), []
+    for endpoint, parents in zip((BRANDS, MODELS, YEARS), crawl_levels(responses), strict=False):
+        keys = _request_keys(endpoint)
+        tries = _calls(responses, endpoint, CARS).groupBy(*keys)
+        tries = tries.agg(
+            F.count("*").alias("attempts"),
+            F.bool_or(response_outcome() == "accepted").alias("answered"),
+        )
+        due = parents.select(*keys).dropna().distinct().join(tries, keys, "left")
+        gaps.append(due.where("answered IS NOT TRUE").withColumn("endpoint", F.lit(endpoint)))
+    all_gaps = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), gaps)
+    attempts = F.zeroifnull("attempts").alias("attempts")
+    return all_gaps.select("endpoint", *_request_keys(YEARS), attempts)
+
+
 def crawl_progress(spark: SparkSession, source: Source) -> DataFrame:
     """How each crawl fared at each endpoint: requests, answers, retries and rejected responses."""
     requests = read_table(spark, source, "api_responses").groupBy(*_REQUEST)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from frota.settings import is_local
 from frota.sources.filesystem import FileSystem, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="frota-")
     if context.getCheckpointDir() is None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from frota.schemas import INPUT_TABLES
-from frota.settings import session_defaults
+from frota.settings import is_local, session_defaults
 from frota.sources.filesystem import literal_path
 from frota.sources.lake import Lake, Marks
 from frota.sources.landing import arrival_options, listing_defaults
@@ -62,7 +62,7 @@ def keep_current(
         .trigger(availableNow=True)
         .foreachBatch(apply_numbered)
     )
-    with session_defaults(lake.spark, _STATE_DEFAULTS | listing_defaults(lake.spark)):
+    with session_defaults(lake.spark, _stream_defaults(lake.spark)):
         query = writer.start()
         try:
             query.awaitTermination()
@@ -71,3 +71,11 @@ def keep_current(
     if not lake.exists(table):
         apply_numbered(small_table(lake.spark, [], stream.schema), -1)
     return lake.read(table)
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = _STATE_DEFAULTS | listing_defaults(spark)
+    if is_local(spark):
+        # Every batch commits each state partition, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults

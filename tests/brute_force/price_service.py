@@ -132,3 +132,22 @@ def missing_price_requests(source):
         if _field(_answer(tries), "Valor", object) is None:
             reason = "no_price" if _last_accepted(tries) else "failed" if tries else "never_asked"
             yield crawl, edition, *codes, len(tries), reason
+
+
+def missing_list_requests(source):
+    requests, missing = _requests(source), set()
+    endpoints = ("ConsultarMarcas", "ConsultarModelos", "ConsultarAnoModelo")
+
+    def walk(crawl, edition, *codes):
+        endpoint, padded = endpoints[len(codes)], [*codes, None, None][:2]
+        tries = requests[crawl, endpoint, edition, 1, *padded, None, None]
+        if not _last_accepted(tries):
+            missing.add((endpoint, crawl, edition, *padded, len(tries)))
+        children = (_answer(tries), _field(_answer(tries), "Modelos", list), None)[len(codes)]
+        for _, code, _ in _entries(children):
+            walk(crawl, edition, *codes, code)
+
+    for crawl, edition, *_ in edition_pick(source):
+        if edition is not None:
+            walk(crawl, edition)
+    return missing

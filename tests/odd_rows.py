@@ -154,6 +154,9 @@ ODD_ROWS = {
         response("TabelaDeReferencia", {"Codigo": 7}, crawl_id=-2),
         response("Marcas", None, 7, 1, status=None, crawl_id=-3),
         response("Marcas", [3, *_entries(("Fiat", 1), ("Fiat, again", "1"), ("No", None))], 7, 1),
+        response("TabelaDeReferencia", [{"Codigo": 7}], crawl_id=-4),
+        response("Marcas", _entries(("Lost", 2)), 7, 1, crawl_id=-4),
+        response("Modelos", "", 7, 1, "2", crawl_id=-4),
         response("Marcas", _entries(("Other", 1)), 7, 1, "1"),
         response("Marcas", " \n", 7, 1),
         response("Modelos", {"Modelos": _entries((' Uno "17"\n', 5), (None, "6"))}, 7, 1, "1"),
