@@ -57,17 +57,19 @@ def blank_out(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Alnum}", "*")
 
 
-def pseudonym(text: Column, secret: str) -> Column:
-    """128 bits of the text's HMAC-SHA-256, in letters so that no part looks like a number.
-
-    A plain hash would not do: there are few enough taxpayer numbers to try them all.
-    """
+def hmac_pads(secret: str) -> tuple[bytes, bytes]:
+    """The inner and the outer key that HMAC derives from a secret."""
     if not secret:
         raise ValueError("pseudonyms need a secret")
     key = hashlib.sha256(secret.encode()).digest().ljust(_SHA256_BLOCK, b"\0")
+    return bytes(byte ^ 0x36 for byte in key), bytes(byte ^ 0x5C for byte in key)
 
-    def keyed_hash(pad: int, message: Column) -> Column:
-        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), message), 256)
 
-    digest = keyed_hash(0x5C, F.unhex(keyed_hash(0x36, text.cast("binary"))))
+def pseudonym(text: Column, inner_key: Column, outer_key: Column) -> Column:
+    """128 bits of the text's HMAC-SHA-256, in letters so that no part looks like a number.
+
+    A plain hash would not do: there are few enough taxpayer numbers to try them all.
+    """
+    inner = F.unhex(F.sha2(F.concat(inner_key, text.cast("binary")), 256))
+    digest = F.sha2(F.concat(outer_key, inner), 256)
     return F.translate(F.substring(digest, 1, _TOKEN_LENGTH), "0123456789", "ghijklmnop")

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from frota.operators.joins import lookup
 from frota.operators.projection import computed_once
 from frota.settings import TEXTS_PER_BUCKET, shuffle_partitions
-from frota.sources.scratch import staged_table
+from frota.sources.scratch import checkpoint
 
 # Bands are as long as they can be while a pair at the threshold still agrees in this share of them.
 _BAND_AGREEMENT = 1 / 6
 _STRICTEST_THRESHOLD = 0.9
+_EPSILON = 1e-9
 
 
 def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 1e-4) -> DataFrame:
@@ -36,8 +37,9 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 1e-4) -
 
     distinct = texts.select("text").distinct().where(F.length("text") >= 3)
     hashes = F.transform(_trigrams(F.col("text")), lambda trigram: F.xxhash64(trigram))
-    buckets = F.explode_outer(_band_hashes(hashes, bands, band_length)).alias("bucket")
-    members = staged_table(distinct.select(buckets, "text"))
+    sets = computed_once(computed_once(distinct, hashes=hashes), outline=_outline(F.col("hashes")))
+    buckets = F.explode_outer(_band_hashes(F.col("hashes"), bands, band_length)).alias("bucket")
+    members = checkpoint(sets.select(buckets, "text", "outline"))
     met = _bucket_mates(members, threshold)
 
     first, second = _trigrams(F.col("a")), _trigrams(F.col("b"))
@@ -52,8 +54,12 @@ def _bucket_mates(members: DataFrame, threshold: float) -> DataFrame:
     limit = TEXTS_PER_BUCKET.get(members.sparkSession)
 
     def mates(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        a, b = left.withColumnRenamed("text", "a"), right.withColumnRenamed("text", "b")
-        return a.join(b, keys).where("a < b").select("a", "b")
+        a = left.withColumnsRenamed({"text": "a", "outline": "of_a"})
+        b = right.withColumnsRenamed({"text": "b", "outline": "of_b"})
+        may_reach = _may_reach(F.col("of_a"), F.col("of_b"), threshold)
+        # Spark's size estimate misses the row per band, so it must not choose a broadcast.
+        joined = a.join(b.hint("merge"), keys)
+        return joined.where(may_reach & (F.col("a") < F.col("b"))).select("a", "b")
 
     crowded = members.groupBy("bucket").count().where(F.col("count") > limit)
     if crowded.isEmpty():
@@ -77,18 +83,38 @@ def _by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
     """
     sets = computed_once(members, trigrams=_trigrams(F.col("text")))
     size, keys = F.size("trigrams"), ["bucket", "trigram"]
-    prefix = (size - F.ceil(size * threshold - 1e-9) + 1).alias("prefix")
-    items = sets.select("bucket", "text", prefix, F.explode("trigrams").alias("trigram"))
+    prefix = (size - F.ceil(size * threshold - _EPSILON) + 1).alias("prefix")
+    items = sets.select(*members.columns, prefix, F.explode("trigrams").alias("trigram"))
     counted = lookup(items, items.groupBy(*keys).count(), keys, "inner")
     rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("count", "trigram"))
     rarest = counted.withColumn("rarity", rarity).where("rarity <= prefix")
-    return staged_table(rarest.select(F.xxhash64(*keys).alias("bucket"), "text"))
+    return checkpoint(rarest.select(F.xxhash64(*keys).alias("bucket"), "text", "outline"))
 
 
 def _trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
+def _outline(hashes: Column) -> Column:
+    """A set's size, and 128 bits of which each member flips one (Sandes et al., 2020)."""
+
+    def flip(bits: Column, member: Column) -> Column:
+        place = member.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+    def word(members: Column) -> Column:
+        return F.aggregate(members, F.lit(0).cast("bigint"), flip)
+
+    low, high = F.filter(hashes, lambda each: each < 0), F.filter(hashes, lambda each: each >= 0)
+    return F.struct(F.size(hashes).alias("size"), word(low).alias("low"), word(high).alias("high"))
+
+
+def _may_reach(a: Column, b: Column, threshold: float) -> Column:
+    """Shared members cancel out, so two sets differ in no fewer members than their outlines."""
+    differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in ("low", "high"))
+    return differing <= (a["size"] + b["size"]) * (1 - threshold) / (1 + threshold) + _EPSILON
+
+
 def _band_hashes(members: Column, bands: int, band_length: int) -> Column:
     """One hash per band of a non-empty set. Hundreds of minima are too wide for generated code."""
 

@@ -37,6 +37,10 @@ _LONGEST_TILE = 16
 # With fewer names than this, a tile's fixed cost would outweigh its work.
 _SMALLEST_TILE = 256
 
+# A shard's visitors come in chunks of this part of a tile, so that tasks are many and even.
+_CHUNK_SHARE = 0.25
+
+# How many upper bounds a task holds at once, and how far rounding may put a score below its floor.
 _BOUNDS_PER_STEP = 1 << 18
 _FLOOR_SLACK = 1e-6
 
@@ -126,7 +130,8 @@ def _length_tiles(both: DataFrame, tile: int) -> DataFrame:
     length = F.col("length")
     is_near = (F.col("shortest") <= length * reach) & (F.col("longest") * reach >= length)
     visits = lookup(names, shards, ["group"], "inner", where=reach.isNull() | is_near)
-    chunks = visits.groupBy("group", "shard").agg(F.ceil(F.count("*") * 4 / tile).alias("chunks"))
+    chunks = F.ceil(F.count("*") / (tile * _CHUNK_SHARE)).alias("chunks")
+    chunks = visits.groupBy("group", "shard").agg(chunks)
 
     def in_chunks(rows: DataFrame, chunk: Column) -> DataFrame:
         sized = lookup(rows, chunks, ["group", "shard"], "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from frota.functions.names import tidy_name
 from frota.operators.near_duplicates import similar_pairs
 from frota.operators.projection import computed_once
-from frota.plans.price_months import price_month
+from frota.plans.price_months import PriceMonths
 from frota.plans.prices import is_priced_vehicle
 from frota.sources.tables import Source, read_table
 
@@ -19,7 +19,7 @@ def near_duplicate_models(
     Every reported ``jaccard`` is exact. A pair at the threshold is missed at the ``miss_rate``.
     """
     bronze = read_table(spark, source, "raw_fipe")
-    priced = bronze.where(is_priced_vehicle() & price_month().isNotNull())
+    priced = bronze.where(is_priced_vehicle() & PriceMonths(bronze).is_dated())
     key = tidy_name(F.col("marca"), F.col("modelo"))["chave_join"]
     keys = computed_once(priced.select("marca", "modelo").distinct(), text=key)
     return similar_pairs(keys, threshold, miss_rate).toDF("chave_a", "chave_b", "jaccard")

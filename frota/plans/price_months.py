@@ -35,6 +35,12 @@ class PriceMonths:
         """Up to ``count`` of the latest months that any row names, newest first."""
         return sorted(set(self._labels.values()), reverse=True)[:count]
 
+    def is_dated(self) -> Column:
+        """Whether a row names any month."""
+        if self._has_all:
+            return F.col("data_consulta").isin(list(self._labels))
+        return self._month.isNotNull()
+
     def is_of(self, months: Sequence[date]) -> Column:
         """Whether a row is of these months. Unless all their labels are at hand, it is parsed."""
         if self._has_all or all(month > min(self._labels.values()) for month in months):

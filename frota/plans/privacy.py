@@ -4,7 +4,7 @@ import secrets
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions.personal_data import (
@@ -12,6 +12,7 @@ from frota.functions.personal_data import (
     blank_out,
     cpf_digits,
     hit_counts,
+    hmac_pads,
     pseudonym,
     redact,
 )
@@ -19,6 +20,7 @@ from frota.operators.projection import computed_once
 from frota.schemas import TEXT
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
+from frota.sources.scratch import small_table
 from frota.sources.tables import Source, read_table
 
 MASKED_QUOTES = "silver.seguros_masked"
@@ -48,6 +50,11 @@ def count_hits(rows: DataFrame) -> DataFrame:
     return counted.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
+def _hidden_keys(spark: SparkSession, secret: str) -> list[Column]:
+    """The keys as one-row subqueries. Literals would be printed in every plan and event log."""
+    return [small_table(spark, [(pad,)], "key binary").scalar() for pad in hmac_pads(secret)]
+
+
 def mask_columns(rows: DataFrame, strategies: Mapping[str, str], secret: str) -> DataFrame:
     """Mask each named column by its strategy.
 
@@ -60,7 +67,8 @@ def mask_columns(rows: DataFrame, strategies: Mapping[str, str], secret: str) ->
         elif strategy == "redact":
             rows = rows.withColumn(name, redact(F.col(name)))
         elif strategy == "cpf_token":
-            rows = rows.withColumn(name, pseudonym(cpf_digits(F.col(name)), secret))
+            keys = _hidden_keys(rows.sparkSession, secret)
+            rows = rows.withColumn(name, pseudonym(cpf_digits(F.col(name)), *keys))
             rows = rows.withColumnRenamed(name, f"{name}_token")
         else:
             raise ValueError(f"unknown masking strategy {strategy!r} for {name}")

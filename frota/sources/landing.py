@@ -20,7 +20,7 @@ from frota.schemas import BIGINT, DOUBLE, INSTANT
 from frota.settings import WHOLE_FILE_BYTES, session_defaults
 from frota.sources.filesystem import FileSystem, literal_path
 from frota.sources.large_csv import records_in_splits
-from frota.sources.scratch import small_table
+from frota.sources.scratch import checkpoint, small_table
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _PARSERS = {BIGINT: parse_whole_number, DOUBLE: parse_plain_decimal, INSTANT: parse_utc_timestamp}
@@ -95,13 +95,11 @@ def newest_snapshot(spark: SparkSession, folder: str, prefix: str = "") -> DataF
 
     Ties go to the greatest path. An empty file counts too, although a scan never shows it.
     """
-    files, file_system = list_files(spark, folder), FileSystem(spark, folder)
+    files = list_files(spark, folder)
     modified = F.unix_millis("modificationTime").alias("modified")
-    seen = pack_small_files(files.select("path", modified))
-    listed = small_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    empty = listed.subtract(pack_small_files(files.select("_metadata.file_path"))).collect()
-    unseen = small_table(spark, [file_system.describe(uri) for (uri,) in empty], seen.schema)
-    named = seen.union(unseen).withColumn("name", snapshot_name(F.col("path")))
+    seen = checkpoint(pack_small_files(files.select("_metadata.file_path", "path", modified)))
+    every_file = seen.drop("file_path").union(_empty_files(files, seen, folder))
+    named = every_file.withColumn("name", snapshot_name(F.col("path")))
     matching = named.where(F.col("name").startswith(prefix))
     newest = matching.orderBy(F.desc("modified"), F.desc("path")).first()
     if newest is None:
@@ -109,6 +107,16 @@ def newest_snapshot(spark: SparkSession, folder: str, prefix: str = "") -> DataF
     return files.where(snapshot_name(listed_path()) == newest["name"])
 
 
+def _empty_files(files: DataFrame, seen: DataFrame, folder: str) -> DataFrame:
+    """The path and modification time of the few files that were listed but not scanned."""
+    spark = files.sparkSession
+    # A listing spells a URI without a host as ``file:///a``, and a scan as ``file:/a``.
+    uris = [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    unseen = small_table(spark, uris, "file_path string").join(seen, "file_path", "left_anti")
+    described = map(FileSystem(spark, folder).describe, (uri for (uri,) in unseen.collect()))
+    return small_table(spark, described, "path string, modified bigint")
+
+
 def read_rows(files: DataFrame, schema: StructType) -> LandedRows:
     """Read files of any layout into one schema, in one scan.
 

@@ -109,7 +109,8 @@ def test_utc_conversions_ignore_the_session_time_zone(strained):
 def test_pseudonym_is_a_standard_hmac(spark):
     # The secret and the number are made up for the test.
     digest = hmac.new(hashlib.sha256(b"made up").digest(), b"11122233344", "sha256").hexdigest()
-    [token] = apply(spark, lambda cpf: personal_data.pseudonym(cpf, "made up"), ["11122233344"])
+    keys = map(F.lit, personal_data.hmac_pads("made up"))
+    [token] = apply(spark, lambda cpf: personal_data.pseudonym(cpf, *keys), ["11122233344"])
     assert token.translate(str.maketrans("ghijklmnop", "0123456789")) == digest[:32]
     assert token.isalpha()
 

@@ -8,6 +8,7 @@ import pytest
 from frota.plans import bronze, matching, silver, upserts
 from frota.plans.bronze import PRICES, QUOTES, THEFT
 from frota.schemas import QUOTE_FILE, THEFT_SNAPSHOT
+from frota.sources.filesystem import FileSystem
 from frota.sources.lake import Lake
 from frota.sources.landing import list_files, read_rows
 from frota.sources.scratch import small_table
@@ -65,7 +66,9 @@ def test_snapshots_read_back_exactly_and_earlier_ones_stay(spark, tmp_path):
     assert_same_rows(loaded, [(*row, name) for row in rows for name in stamps])
 
 
-def test_the_newest_snapshot_is_chosen_by_time_and_spans_folders(spark, tmp_path):
+def test_the_newest_snapshot_is_chosen_by_time_and_spans_folders(spark, tmp_path, monkeypatch):
+    # None of these files is empty, so none may be looked up on its own.
+    monkeypatch.setattr(FileSystem, "describe", None)
     newest = "susep_normalizado_20200101 (a+b).csv"
     files = [
         file(f"susep/a/{newest}", THEFT_HEADER + "A,,,", "2025-01-01"),

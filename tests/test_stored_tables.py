@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from frota.functions.personal_data import hmac_pads
 from frota.plans import dimensions, match_updates, matching, privacy, quality
 from frota.sources.lake import Lake
 from frota.sources.tables import read_table
 from tests.brute_force.privacy import redact
 from tests.odd_rows import price, theft
-from tests.support import assert_same_rows, at, by_sql, read_rows, write_tables
+from tests.support import assert_same_rows, at, by_sql, executed_plan, read_rows, write_tables
 
 
 def test_dimensions_describe_every_vehicle_and_have_no_orphans(spark, odd_tables, lake, tmp_path):
@@ -56,8 +57,9 @@ def test_masking_hides_every_value_but_keeps_people_apart(spark, odd_tables, lak
     assert privacy.count_hits(lake.read(privacy.MASKED_QUOTES)).where("hits > 0").isEmpty()
 
     numbers = read_table(spark, odd_tables, "raw_seguros").select("cpf", F.col("cpf").alias("own"))
-    tokens = privacy.mask_columns(numbers, {"own": "cpf_token"}, "two").collect()
-    people = {(re.sub("[^0-9]", "", cpf or ""), token) for cpf, token in tokens}
+    tokens = privacy.mask_columns(numbers, {"own": "cpf_token"}, "two")
+    assert hmac_pads("two")[0].hex()[:16] not in executed_plan(tokens).lower()
+    people = {(re.sub("[^0-9]", "", cpf or ""), token) for cpf, token in tokens.collect()}
     assert all((token is not None) == (len(digits) == 11) for digits, token in people)
     known = {(digits, token) for digits, token in people if token}
     assert len(known) == len(dict(known)) == len(set(dict(known).values()))
