@@ -58,6 +58,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     overview = "\n\n".join(
         f"{title}:\n"
         + "\n".join(f"  {job.__name__:26}{job.__doc__.splitlines()[0]}" for job in group)
@@ -73,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
     spark = build_session(f"frota {name}")

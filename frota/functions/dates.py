@@ -65,6 +65,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A timestamp literal; a time without a zone is taken to be in UTC."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp")
 
 
@@ -79,12 +80,14 @@ def parse_utc_timestamp(text: Column) -> Column:
 
 
 def utc_date(moment: Column) -> Column:
+    """The day on which an instant falls in UTC."""
     micros = F.unix_micros(moment)
     days = (micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / _MICROS_PER_DAY
     return F.date_from_unix_date(days.cast("int"))
 
 
 def utc_month(moment: Column) -> Column:
+    """The first day of the month in which an instant falls in UTC."""
     return F.trunc(utc_date(moment), "month")
 
 
@@ -95,4 +98,5 @@ def utc_wall_time(moment: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from one instant to another, with their fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

@@ -15,6 +15,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def change_pct(new: Column, old: Column) -> Column:
+    """The change from ``old`` to ``new``, in percent of ``old``."""
     return percent(new - old, old)
 
 

@@ -40,6 +40,7 @@ _NOT_ALNUM = r"\P{Alnum}"
 
 
 def tidy_brand(brand: Column) -> Column:
+    """A brand as the silver tables spell it: trimmed, in capitals, with its accents."""
     return F.upper(trim(brand))
 
 

@@ -1,10 +1,12 @@
 """Price forecasts: a vehicle's last price, continued at the monthly drift of its age and brand."""
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions.dates import calendar_day, month_index
-from frota.models.effects import fit_nested_means, with_nested_mean
+from frota.models.effects import fit_nested_means, stable_sum, with_nested_mean
 from frota.plans.prices import REAL_YEARS, VEHICLE, VEHICLE_MONTH, price_history
 from frota.sources.lake import Lake, Output
 from frota.sources.run_log import logged_run
@@ -40,17 +42,41 @@ def fit_drift(lake: Lake, history: DataFrame) -> None:
     lake.replace(PRICE_DRIFT, fit_nested_means(aged, _LEVELS, F.ln(step), _PRIOR_STEPS))
 
 
+def _at_cutoff(history: DataFrame, cutoff: Column, months: int) -> DataFrame:
+    """Each vehicle as it was known at the cutoff, and its ``actual`` prices in the months after.
+
+    If its last two prices jump, one is a typing error, and the more usual is the ``start_price``.
+    """
+    month, price = F.col("data_referencia"), F.col("valor_fipe")
+    known_price = F.when(month <= cutoff, price)
+    last = F.struct(month.alias("last_month"), price.alias("last_price"), "previous_price", "marca")
+    later = [F.max(F.when(month == F.add_months(cutoff, n + 1), price)) for n in range(months)]
+    vehicles = history.groupBy(*VEHICLE).agg(
+        F.max(F.when(month <= cutoff, last)).alias("last"),
+        F.exp(F.try_divide(stable_sum(F.ln(known_price)), F.count(known_price))).alias("usual"),
+        F.array(*later).alias("actual"),
+    )
+
+    def gap(a: str, b: str) -> Column:
+        return F.abs(F.ln(a) - F.ln(b))
+
+    is_mistyped = gap("last_price", "usual") - gap("previous_price", "usual") > log(_MAX_STEP)
+    start_price = F.when(is_mistyped, F.col("previous_price")).otherwise(F.col("last_price"))
+    known = vehicles.dropna(subset="last").select(*VEHICLE, "last.*", "usual", "actual")
+    return known.withColumn("start_price", start_price)
+
+
 def forecast_prices(lake: Lake, vehicles: DataFrame, cutoff: Column, months: int) -> DataFrame:
     """Forecast the ``months`` after the cutoff with the stored drift.
 
-    ``vehicles`` needs ``marca``, ``ano_modelo``, ``last_price`` and its month, ``last_month``.
+    ``vehicles`` needs ``marca``, ``ano_modelo``, ``start_price`` and its month, ``last_month``.
     """
     aged = vehicles.withColumn("age", _age(cutoff))
     drifting = with_nested_mean(aged, lake.read(PRICE_DRIFT), _LEVELS)
     ahead = drifting.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months))))
     month = F.add_months(cutoff, F.col("horizon"))
     elapsed = F.least(month_index(month) - month_index(F.col("last_month")), F.lit(_LONGEST_DRIFT))
-    predicted = F.col("last_price") * F.exp(F.col("estimate") * elapsed)
+    predicted = F.col("start_price") * F.exp(F.col("estimate") * elapsed)
     forecasts = ahead.withColumns({"data_referencia": month, "predicted_price": predicted})
     return forecasts.drop("age", "estimate")
 
@@ -68,15 +94,8 @@ def price_forecast(
         history = staged_table(price_history(spark, source).select(*needed))
         [(latest,)] = history.agg(F.max("data_referencia")).collect()
         cutoff = F.add_months(calendar_day(latest), -held_back)
-        month, price = F.col("data_referencia"), F.col("valor_fipe")
-        fit_drift(lake, history.where(month <= cutoff))
-
-        known = F.struct(month.alias("last_month"), price.alias("last_price"), "marca")
-        later = [F.max(F.when(month == F.add_months(cutoff, n + 1), price)) for n in range(months)]
-        vehicles = history.groupBy(*VEHICLE).agg(
-            F.max(F.when(month <= cutoff, known)).alias("last"), F.array(*later).alias("actual")
-        )
-        vehicles = vehicles.where(F.col("last").isNotNull()).select(*VEHICLE, "last.*", "actual")
+        fit_drift(lake, history.where(F.col("data_referencia") <= cutoff))
+        vehicles = _at_cutoff(history, cutoff, months)
         forecasts = forecast_prices(lake, vehicles, cutoff, months).select(
             *VEHICLE,
             "horizon",

@@ -46,6 +46,7 @@ class Segmentation:
 
     @classmethod
     def load(cls, lake: Lake) -> "Segmentation":
+        """The stored segmentation, with which further vehicles can be placed."""
         rows = lake.read(SEGMENTS).orderBy("segment").collect()
         return cls(rows[0]["mean"], rows[0]["deviation"], [row["centre"] for row in rows])
 
@@ -54,6 +55,7 @@ class Segmentation:
         lake.replace(SEGMENTS, small_table(lake.spark, rows, _SCHEMA))
 
     def scaled(self) -> list[Column]:
+        """The features of a vehicle in deviations from the mean; a constant one is 0."""
         scales = zip(_features(), self.mean, self.deviation, strict=True)
         return [(feature - mean) / (deviation or 1) for feature, mean, deviation in scales]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frota.operators.joins import lookup
-from frota.settings import UPSERT_BUCKETS
+from frota.settings import BUCKET_BYTES
 from frota.sources.lake import Lake, Marks
 from frota.sources.scratch import staged_table
 
@@ -18,10 +18,6 @@ def partitions_of(rows: DataFrame, partition_by: str) -> list:
     return [value for (value,) in rows.select(partition_by).distinct().collect()]
 
 
-def _in_partitions(rows: DataFrame, partition_by: str, values: list) -> DataFrame:
-    return rows.where(F.col(partition_by).cast("string").isin(list(map(str, values))))
-
-
 def upsert(
     lake: Lake,
     table: str,
@@ -43,7 +39,7 @@ def upsert(
     if partition_by not in keys:
         affected = affected.union(stored.join(changes, keys, "left_semi").select(partition_by))
     touched = partitions_of(affected, partition_by)
-    unchanged = _in_partitions(stored, partition_by, touched).join(changes, keys, "left_anti")
+    unchanged = lake.read_partitions(table, touched).join(changes, keys, "left_anti")
     merged = unchanged.unionByName(changes).select(*stored.columns)
     return lake.replace_partitions(table, merged, partition_by, touched, marks)
 
@@ -56,10 +52,11 @@ def merge_newer(
     Returns the table as stored, with ``merge_action``: inserted, updated or kept. Merging the
     same delivery again finds nothing later and keeps every row.
     """
-    rivals = lake.read(table)
     if partition_by in keys:
         delivery = staged_table(delivery)
-        rivals = _in_partitions(rivals, partition_by, partitions_of(delivery, partition_by))
+        rivals = lake.read_partitions(table, partitions_of(delivery, partition_by))
+    else:
+        rivals = lake.read(table)
     stored_times = rivals.select(*keys, F.col(time).alias("_stored"))
     action = (
         F.when(F.col("_stored").isNull(), "inserted")
@@ -83,18 +80,25 @@ def fold_into(
 ) -> list[int]:
     """Combine partial results with the stored ones, unless the table already has these marks.
 
-    The table is bucketed by ``locality``, a whole number that depends only on a row's key.
-    ``combine`` reduces any stored and new rows to one per key. Returns the buckets that were
-    touched; the others are neither read nor written.
+    ``combine`` reduces any stored and new rows to one per key. The table is bucketed by
+    ``locality``, a whole number that depends only on a row's key, and only the buckets with new
+    rows are read and written; they are returned. Whenever the table has outgrown its buckets, it
+    is rewritten once into twice as many or more.
     """
-    buckets = lake.marks(table).get("buckets", UPSERT_BUCKETS.get(lake.spark))
+    before = lake.marks(table)
+    if lake.has_marks(table, marks):
+        return before["touched"]
+    filled = lake.stored_bytes(table) // BUCKET_BYTES.get(lake.spark)
+    buckets = max(before.get("buckets", 1), 2 ** filled.bit_length())
     bucket = F.pmod(locality, F.lit(buckets)).cast("int")
-    rows = staged_table(partials.withColumn(BUCKET, bucket))
-    touched = partitions_of(rows, BUCKET)
-    if not lake.has_marks(table, marks):
-        if lake.exists(table):
-            rows = rows.unionByName(_in_partitions(lake.read(table), BUCKET, touched))
-        combined = combine(rows.drop(BUCKET)).withColumn(BUCKET, bucket)
-        marks = {**marks, "buckets": buckets}
-        lake.replace_partitions(table, combined, BUCKET, touched, marks, shuffle=False)
+
+    touched = list(range(buckets))
+    if buckets > 1 and buckets == before["buckets"]:
+        partials = staged_table(partials)
+        touched = partitions_of(partials.withColumn(BUCKET, bucket), BUCKET)
+    if lake.exists(table):
+        partials = partials.unionByName(lake.read_partitions(table, touched).drop(BUCKET))
+    combined = combine(partials).withColumn(BUCKET, bucket)
+    marks = {**marks, "buckets": buckets, "touched": touched}
+    lake.replace_partitions(table, combined, BUCKET, touched, marks, shuffle=len(touched) > 1)
     return touched

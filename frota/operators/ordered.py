@@ -72,6 +72,7 @@ class OrderedGroups:
         return cls(_in_slices(rows, [*keys, *order], slices), tuple(keys), ("_sequence",), True)
 
     def rows(self) -> DataFrame:
+        """The rows with the added columns."""
         return self.table.drop("_slice", "_sequence")
 
     def position(self, name: str) -> "OrderedGroups":

@@ -23,6 +23,7 @@ def top_per_group(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in the given order."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 

@@ -18,6 +18,7 @@ def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def failing_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that break any rule, with their ``reasons``."""
     return with_reasons(rows, rules).where(F.col("reasons") != "")
 
 

@@ -76,11 +76,13 @@ def with_insurance(vehicles: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def with_cost_ratio(vehicles: DataFrame) -> DataFrame:
+    """Add a year's mean premium in percent of the vehicle's price."""
     ratio = annual_premium_pct(F.col("premio_mensal_medio"), F.col("valor_fipe"))
     return vehicles.withColumn("premio_anual_vs_valor_pct", ratio)
 
 
 def with_risk_band(vehicles: DataFrame) -> DataFrame:
+    """Add ``risco_bucket``, the band of the theft figures."""
     band = risk_bucket(F.col("indice_roubo_pct"), F.col("sinistro_rate_pct"))
     return vehicles.withColumn("risco_bucket", band)
 

@@ -23,6 +23,7 @@ from frota.sources.tables import Source, read_table
 
 
 def clean_theft_as_written(bronze: DataFrame, run_time: datetime) -> DataFrame:
+    """The theft rows as the legacy job saw them: without decimal points, and with filled gaps."""
     def reparsed(column: str, position: int) -> Column:
         return F.coalesce(drop_decimal_point(finite(F.col(column))), F.lit(float(position)))
 

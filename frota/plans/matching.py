@@ -52,6 +52,7 @@ class MatchRules:
             raise ValueError("the weights and the number of brands must be above zero")
 
     def total(self) -> Column:
+        """The weighted sum of a row's brand and model scores."""
         return self.brand_weight * F.col("score_marca") + self.model_weight * F.col("score_modelo")
 
     def model_score_for(self, total: Column) -> Column:
@@ -63,6 +64,7 @@ class MatchRules:
         return (total - self.model_weight * 100) / self.brand_weight
 
     def status(self, total: Column) -> Column:
+        """Whether a total is trusted, needs a quick look or needs a full review."""
         return (
             F.when(total >= self.high - SCORE_TOLERANCE, HIGH_MATCH)
             .when(total >= self.medium - SCORE_TOLERANCE, QUICK_REVIEW)

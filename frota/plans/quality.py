@@ -27,10 +27,12 @@ VALID_QUOTES = "bronze.valid_seguros"
 
 
 def failing_table(source_table: str) -> str:
+    """The lake table that holds a source table's failing rows."""
     return f"quarantine.{source_table}"
 
 
 def price_rules() -> Rules:
+    """A bronze price needs both names, a price, a month and a model year."""
     return {
         "missing_name": is_blank(F.col("marca")) | is_blank(F.col("modelo")),
         "bad_price": F.zeroifnull(parse_brl(F.col("valor"))) == 0,
@@ -40,6 +42,7 @@ def price_rules() -> Rules:
 
 
 def theft_rules() -> Rules:
+    """A bronze theft row needs both names, a percentage, some exposure and its time."""
     index, exposure = F.col("indice_roubo_percentual"), F.col("veiculos_expostos")
     return {
         "missing_name": is_blank(F.col("marca")) | is_blank(F.col("modelo_susep")),
@@ -50,6 +53,7 @@ def theft_rules() -> Rules:
 
 
 def quote_rules() -> Rules:
+    """A bronze quote needs a period of cover, a premium, an insurer and a model."""
     return {
         "bad_period": F.coalesce(F.col("vigencia_fim") < F.col("vigencia_inicio"), F.lit(True)),
         "bad_premium": F.zeroifnull(parse_decimal_br(F.col("valor_seguro"))) <= 0,

@@ -99,6 +99,7 @@ def read_theft(spark: SparkSession, source: Source, run_time: datetime) -> DataF
 
 
 def with_theft_day(theft: DataFrame) -> DataFrame:
+    """Add the UTC day of extraction, by which the stored table is partitioned."""
     return theft.withColumn(THEFT_DAY, dates.utc_date(F.col("data_extracao")))
 
 
@@ -138,7 +139,7 @@ def naming_a_model(bronze: DataFrame) -> DataFrame:
 
 
 def store_prices(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
-    """Partitioned by month, so that the gold table reads one month instead of all history.
+    """Replace the silver price table, partitioned by month so that gold reads only the latest.
 
     A bronze file holds the snapshot of one month, so the rows need no shuffle on their way.
     """
@@ -149,12 +150,13 @@ def store_prices(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> D
 def store_theft(
     lake: Lake, bronze: DataFrame, run_time: datetime, marks: Marks | None = None
 ) -> DataFrame:
+    """Replace the silver theft table as a whole, so that no day of an earlier build stays."""
     latest = with_theft_day(latest_theft(clean_theft(bronze, run_time)))
     return lake.replace(SILVER_THEFT, latest, THEFT_DAY, marks).drop(THEFT_DAY)
 
 
 def store_quotes(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
-    """Plates, taxpayer numbers and free text are left behind in bronze."""
+    """Replace the silver quote table. Plates, taxpayer numbers and notes stay in bronze."""
     quotes = clean_quotes(bronze).select(
         "oferta_id",
         "modelo_slug",

@@ -8,13 +8,13 @@ from frota.sources.scratch import small_table
 
 
 def lake_tables(spark: SparkSession, lake: Lake | str) -> DataFrame:
-    """Every published table with its version and rows, and the folders that it no longer uses."""
+    """Every published table with its rows and bytes, and the folders that it no longer uses."""
     lake = Lake.open(spark, lake)
     rows = [
-        (name, lake.version(name).number, lake.read(name).count(), lake.superseded_folders(name))
+        (name, lake.read(name).count(), lake.stored_bytes(name), lake.superseded_folders(name))
         for name in lake.tables()
     ]
-    schema = "table string, version int, row_count bigint, superseded array<string>"
+    schema = "table string, row_count bigint, bytes bigint, superseded array<string>"
     return small_table(spark, rows, schema)
 
 

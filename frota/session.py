@@ -4,24 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+# Settings that must be known before the application starts.
+_AT_START = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream batches and iterations run the same generated code again, which need not be recompiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that give way to any value from the cluster, from ``spark-submit`` or from the caller.
+_UNLESS_CHOSEN = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The tables compress so well that even a split of a few megabytes is a lot of work.
     "spark.sql.files.openCostInBytes": "512k",
     # Unlike Spark's default for timestamps, this type has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Noting the Python call site of every expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str = "frota", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. The master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
+    spark = builder.getOrCreate()
+    for key, value in _UNLESS_CHOSEN.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

@@ -47,8 +47,8 @@ WHOLE_FILE_BYTES = Limit("spark.frota.wholeFileBytes", 32 * 1024 * 1024)
 # A least-squares fit with more levels is solved by iteration instead of from its full matrix.
 DENSE_LEVELS = Limit("spark.frota.denseLevels", 500)
 
-# The number of buckets of a new table that streams update; a batch rewrites those it touches.
-UPSERT_BUCKETS = Limit("spark.frota.upsertBuckets", 8)
+# A table that streams update is cut into buckets of this size; a batch rewrites those it touches.
+BUCKET_BYTES = Limit("spark.frota.bucketBytes", 1024 * 1024 * 1024)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

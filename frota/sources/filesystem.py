@@ -29,6 +29,9 @@ class FileSystem:
         statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return [status.getPath().getName() for status in statuses]
 
+    def size(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def describe(self, uri: str) -> tuple[str, int]:
         """The decoded path of a file, and its modification time in milliseconds."""
         status = self._fs.getFileStatus(self._path(self._uri(uri)))

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from frota.sources.filesystem import FileSystem, literal_path
 from frota.sources.scratch import new_folder, small_table
 
-Marks = Mapping[str, str | int]
+Marks = Mapping[str, str | int | list[int]]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,7 +40,12 @@ class Version:
     schema: dict
     partition_by: str | None
     folders: list[str]
-    marks: dict[str, str | int]
+    marks: dict
+
+    def folders_of(self, values: Iterable[date | int | str]) -> list[str]:
+        """The folders that hold these partitions."""
+        names = {f"{self.partition_by}={value}" for value in values}
+        return [folder for folder in self.folders if folder.partition("/")[2] in names]
 
 
 class Lake:
@@ -59,6 +64,7 @@ class Lake:
         return cls(spark, location or new_folder(spark, "lake"))
 
     def path(self, name: str) -> str:
+        """The folder of a namespace or a table."""
         return f"{self.root}/{name.replace('.', '/')}"
 
     def create_namespaces(self, *namespaces: str) -> None:
@@ -66,6 +72,7 @@ class Lake:
             self.files.make_folder(self.path(namespace))
 
     def tables(self) -> list[str]:
+        """The names of all published tables."""
         names = (
             f"{namespace}.{table}"
             for namespace in self.files.children(self.root)
@@ -89,6 +96,7 @@ class Lake:
         return self.version(table) is not None
 
     def marks(self, table: str) -> Marks:
+        """The marks of the table's latest version; none if there is no table."""
         version = self.version(table)
         return version.marks if version else {}
 
@@ -100,13 +108,21 @@ class Lake:
         """The table as published now. Later writes do not change what this DataFrame holds."""
         return self._scan(table, self._published(table))
 
-    def read_last_partition(self, table: str) -> DataFrame:
-        """The rows of the latest date of a table partitioned by date; no other folder is opened."""
+    def read_partitions(self, table: str, values: Iterable[date | int | str]) -> DataFrame:
+        """The rows of these partitions; no other folder is even listed."""
         version = self._published(table)
-        dates = {folder: folder.rpartition("=")[2] for folder in version.folders}
-        last = max(set(dates.values()) - {_NULL_PARTITION}, default=None)
-        folders = [folder for folder, value in dates.items() if value == last]
-        return self._scan(table, dataclasses.replace(version, folders=folders))
+        return self._scan(table, dataclasses.replace(version, folders=version.folders_of(values)))
+
+    def read_last_partition(self, table: str) -> DataFrame:
+        """The rows of the latest date of a table that is partitioned by date."""
+        dates = {folder.rpartition("=")[2] for folder in self._published(table).folders}
+        return self.read_partitions(table, sorted(dates - {_NULL_PARTITION})[-1:])
+
+    def stored_bytes(self, table: str) -> int:
+        """The size on disk of the files that the table uses; 0 if there is no such table."""
+        version = self.version(table)
+        folders = version.folders if version else []
+        return sum(self.files.size(f"{self.path(table)}/{folder}") for folder in folders)
 
     def replace(
         self,
@@ -145,8 +161,7 @@ class Lake:
         stored = StructType.fromJson(current.schema).simpleString()
         if (stored, current.partition_by) != (rows.schema.simpleString(), partition_by):
             raise ValueError(f"{table} holds {stored}, partitioned by {current.partition_by}")
-        replaced = {f"{partition_by}={value}" for value in values}
-        kept = [folder for folder in current.folders if folder.partition("/")[2] not in replaced]
+        kept = sorted(set(current.folders) - set(current.folders_of(values)))
         rows = _clustered(rows, partition_by) if shuffle else rows
         marks = current.marks | dict(marks or {})
         return self._publish(table, current, rows, partition_by, kept, marks)

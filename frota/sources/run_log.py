@@ -64,6 +64,7 @@ class RunLog:
         self.lake.files.publish_bytes(path, content.getvalue())
 
     def read(self) -> DataFrame:
+        """All records. A filter on ``run_date`` opens only those days."""
         return self.lake.spark.read.schema(STORED_SCHEMA).parquet(literal_path(self.path))
 
 

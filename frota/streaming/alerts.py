@@ -34,6 +34,7 @@ class AlertCheck:
         return {"check": repr(self)}
 
     def alert(self) -> Column:
+        """The alert that a run needs, or null."""
         state = F.col("run_state")
         running_for = seconds_between(F.col("started_at"), instant(self.check_time))
         return (
@@ -53,6 +54,7 @@ class AlertCheck:
         self.publish(batch.lake)
 
     def publish(self, lake: Lake) -> DataFrame:
+        """Replace the alerts from the stored watch list."""
         judged = lake.read(WATCHED_RUNS).withColumn("alert", self.alert()).dropna(subset="alert")
         alerts = judged.select("run_id", "job", "alert", "started_at", "duration_s")
         return lake.replace(RUN_ALERTS, alerts, marks=self.marks)

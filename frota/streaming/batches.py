@@ -36,6 +36,7 @@ class Batch:
     marks: Marks
 
     def is_new_to(self, table: str) -> bool:
+        """Whether the table still lacks this batch."""
         return not self.lake.has_marks(table, self.marks)
 
 

@@ -80,7 +80,7 @@ def update_statistics(batch: Batch) -> None:
         "seg_ult_extracao",
         BUCKET,
     )
-    lake.replace_partitions(INSURANCE_STATS, stats, BUCKET, touched, shuffle=False)
+    lake.replace_partitions(INSURANCE_STATS, stats, BUCKET, touched, shuffle=len(touched) > 1)
 
 
 def stream_insurance_stats(
@@ -157,6 +157,7 @@ def stream_quote_windows(
 
 
 def append_enriched(batch: Batch) -> None:
+    """Append a batch of enriched quotes, unless a run that crashed has already done so."""
     if batch.is_new_to(ENRICHED_QUOTES):
         batch.lake.append(ENRICHED_QUOTES, batch.rows, batch.marks)
 

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs are over before an optimizing compiler or a checksum pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("frota-tests", settings)
     session.sparkContext.setLogLevel("OFF")

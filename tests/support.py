@@ -27,6 +27,7 @@ LARGE_DATA_ROUTES = {
     settings.SMALL_INPUT_BYTES.key: 0,
     settings.MONTH_LABELS.key: 9,
     settings.WHOLE_FILE_BYTES.key: 300,
+    settings.BUCKET_BYTES.key: 8_000,
     settings.DENSE_LEVELS.key: 14,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,

@@ -126,6 +126,14 @@ def test_held_back_rows_do_not_reach_the_models(spark, tmp_path):
     assert match_classifier.match_classifier(spark, source).first()["predicted"]
 
 
+def test_a_forecast_does_not_continue_a_mistyped_last_price(spark, tmp_path):
+    amounts = {"abril": "100", "maio": "100", "junho": "100", "julho": "1000"}
+    history = [price(valor=amount, month=f"{month} 2025") for month, amount in amounts.items()]
+    source = write_tables(tmp_path, raw_fipe=history)
+    [august] = forecast.price_forecast(spark, source, months=1, held_back=0).collect()
+    assert august[-4:] == (date(2025, 8, 1), 1000, None, 100)
+
+
 @pytest.mark.parametrize(
     ("name", "level"),
     [("insurer_price_factors", "seguradora_padrao"), ("bonus_class_factors", "classe_bonus")],

@@ -7,14 +7,15 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from frota.operators.merge import upsert
+from frota import settings
+from frota.operators.merge import fold_into, upsert
 from frota.plans import operations, upkeep
 from frota.sources.lake import Lake
 from frota.sources.run_log import RunLog, logged_run
 from frota.sources.scratch import new_folder, shared_folder, small_table
 from frota.sources.tables import read_table
 from tests.odd_rows import run
-from tests.support import assert_same_rows, at, logged_statuses, write_tables
+from tests.support import assert_same_rows, at, logged_statuses, session_with, write_tables
 
 TABLE, SCHEMA = "silver.things", "key string, day date"
 MONDAY, TUESDAY, FRIDAY = date(2025, 9, 1), date(2025, 9, 2), date(2025, 9, 5)
@@ -68,13 +69,30 @@ def test_upsert_moves_a_key_and_leaves_other_partitions_alone(lake):
     assert f"day={TUESDAY}" in untouched
 
 
+def test_folding_grows_its_buckets_and_counts_each_batch_once(spark, tmp_path):
+    session = session_with(spark, {settings.BUCKET_BYTES.key: 8_000})
+    lake = Lake(session, tmp_path)
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
+
+    def fold(number, keys):
+        rows = session.range(keys).withColumn("seen", F.lit(1))
+        return fold_into(lake, TABLE, rows, add_up, F.col("id"), {"batch": number})
+
+    assert fold(0, 2_000) == [0]
+    assert fold(1, 1) == fold(1, 1) == [0, 1]
+    assert fold(2, 1) == [0]
+    assert_same_rows(lake.read(TABLE).groupBy("seen").count(), [(3, 1), (1, 1_999)])
+
+
 def test_a_lake_can_be_compacted_listed_and_queried(spark, lake):
     for number in range(3):
         lake.append(TABLE, things(lake, ("a", MONDAY)), {"batch": number})
     assert len(upkeep.compact_table(spark, lake.root, TABLE).inputFiles()) == 1
     assert lake.has_marks(TABLE, {"batch": 2})
     [listed] = upkeep.lake_tables(spark, lake.root).collect()
-    assert (listed[:3], len(listed["superseded"])) == ((TABLE, 4, 3), 3)
+    assert (listed[:2], listed["bytes"] > 0, len(listed["superseded"])) == ((TABLE, 3), True, 3)
     sql = "SELECT count(*), (SELECT count(*) FROM obs_run_log) FROM silver_things"
     assert upkeep.query_lake(spark, lake.root, sql).first() == (3, 2)
 

@@ -45,7 +45,7 @@ def crash_once(monkeypatch):
 
 
 @pytest.fixture
-def replay(spark, lake, odd_tables, tmp_path, crash_once):
+def replay(strained, lake, odd_tables, tmp_path, crash_once):
     """Feed a table to a job in three shuffled parts, with a stop and then a crash on the way."""
 
     def feed(job, table, **options):
@@ -53,7 +53,7 @@ def replay(spark, lake, odd_tables, tmp_path, crash_once):
         random.Random(5).shuffle(rows)
 
         def start():
-            return job(spark, arrivals.folder, output=lake, files_per_batch=1, **options)
+            return job(strained, arrivals.folder, output=lake.root, files_per_batch=1, **options)
 
         arrivals.deliver(*rows[::3])
         start()
