@@ -34,8 +34,10 @@ def similarity(left: Column, right: Column) -> Column:
     @F.arrow_udf("double")
     def score(first: pa.Array, second: pa.Array) -> pa.Array:
         encoded = pa.concat_arrays([first, second]).fill_null("").dictionary_encode()
-        pairs = encoded.indices.to_numpy().reshape(2, len(first))
-        return pa.array(NameBatch(encoded.dictionary.to_pylist()).scores(*pairs))
+        names = encoded.dictionary.to_pylist()
+        lefts, rights = encoded.indices.to_numpy().astype(np.int64).reshape(2, len(first))
+        pairs, pair_of_row = np.unique(lefts * len(names) + rights, return_inverse=True)
+        return pa.array(NameBatch(names).scores(*np.divmod(pairs, len(names)))[pair_of_row])
 
     return score(left, right)
 

@@ -9,6 +9,7 @@ from frota.plans import (
     demand,
     dimensions,
     duplicates,
+    facts,
     gold,
     insurance,
     legacy,
@@ -92,6 +93,8 @@ JOB_GROUPS = {
         backfill.vehicle_360_backfill,
         gold.dashboard_cube,
         dimensions.vehicle_dimensions,
+        facts.theft_facts,
+        facts.offer_facts,
         dimensions.trim_attributes,
     ),
     "Migration": (

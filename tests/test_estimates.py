@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from frota.jobs import JOBS
 from frota.models import forecast, match_classifier, premiums, segments, theft_index
 from frota.plans import demand
+from frota.plans.prices import VEHICLE
 from frota.sources.lake import Lake
 from frota.sources.scratch import small_table
 from tests.odd_rows import price, quote, review
-from tests.support import assert_same_rows, by_sql, read_rows, records, write_tables
+from tests.support import assert_same_rows, at, by_sql, read_rows, records, write_tables
 
+MARCH = at("2025-03-01")
+
+# The column that each model decides, and its range.
 MODELS = {
     "price_forecast": ("predicted_price", 1e-9, 1e12),
     "premium_model": ("predicted_premium", 1e-9, 1e12),
@@ -98,12 +102,43 @@ def test_stored_models_score_new_rows(spark, fitted):
     assert 0 < first["estimated_index"] == second["estimated_index"] < 100
 
 
+def rows_to_score(name, source):
+    """The rows that a model job must return, without the columns that the model decides."""
+    current = records(by_sql(source, "current_vehicles"))
+    if name == "premium_model":
+        for row in records(by_sql(source, "priced_quotes")):
+            if (row["vigencia_inicio"] or date.min) >= date(2025, 6, 1):
+                yield row["oferta_id"], row["chave_modelo"], row["valor_seguro"]
+    elif name == "match_classifier":
+        for row in read_rows(source, "match_reviews"):
+            if None in (row["aprovado"], row["revisado_em"]) or row["revisado_em"] >= MARCH:
+                yield row["review_id"], row["aprovado"]
+    elif name == "theft_index_estimate":
+        for key, index in {(row["chave_join"], row["indice_roubo_pct"]) for row in current}:
+            role = "train" if len(key) % 5 else "test"
+            yield key, role if index is not None and 0 <= index <= 100 else "unknown", index
+    elif name == "vehicle_segments":
+        for row in current:
+            if 1900 <= row["ano_modelo"] <= 2100 and (row["premio_anual_vs_valor_pct"] or 0) > 0:
+                yield *map(row.get, VEHICLE), row["valor_fipe"], row["premio_anual_vs_valor_pct"]
+    else:
+        series = defaultdict(dict)
+        for row in records(by_sql(source, "monthly_prices")):
+            series[tuple(map(row.get, VEHICLE))][row["data_referencia"]] = row["valor_fipe"]
+        for (vehicle, prices), horizon in product(series.items(), (1, 2, 3)):
+            if known := [month for month in prices if month <= date(2025, 5, 1)]:
+                month = date(2025, 5 + horizon, 1)
+                yield *vehicle, horizon, month, prices[max(known)], prices.get(month)
+
+
 @pytest.mark.parametrize("name", MODELS)
-def test_models_stay_in_range_and_ignore_row_order(spark, strained, odd_tables, tmp_path, name):
+def test_models_score_the_right_rows_in_any_order(spark, strained, odd_tables, tmp_path, name):
     inputs = ("raw_fipe", "raw_susep", "raw_seguros", "match_reviews")
     backwards = write_tables(tmp_path, **{n: read_rows(odd_tables, n)[::-1] for n in inputs})
     result, (column, low, high) = JOBS[name](spark, odd_tables).toArrow(), MODELS[name]
     assert len(result) and all(low <= value <= high for value in result[column].to_pylist())
+    carried = [each for each in result.column_names if each not in (column, "predicted")]
+    assert_same_rows(result.select(carried), list(rows_to_score(name, odd_tables)))
     again = JOBS[name](strained, backwards).toArrow()
     assert_same_rows(again, result)
     assert sorted(again[column].to_pylist()) == sorted(result[column].to_pylist())
