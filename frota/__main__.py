@@ -1,3 +1,6 @@
+"""Makes ``python -m frota`` the command line."""
+
 from frota.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -19,12 +19,7 @@ def partitions_of(rows: DataFrame, partition_by: str) -> list:
 
 
 def upsert(
-    lake: Lake,
-    table: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    partition_by: str,
-    marks: Marks | None = None,
+    lake: Lake, table: str, changes: DataFrame, keys: Sequence[str], partition_by: str
 ) -> DataFrame:
     """Store ``changes`` in place of the rows with the same keys, and return the table as stored.
 
@@ -33,7 +28,7 @@ def upsert(
     non-null key and is read several times.
     """
     if not lake.exists(table):
-        return lake.replace(table, changes, partition_by, marks)
+        return lake.replace(table, changes, partition_by)
     stored, keys = lake.read(table), list(keys)
     affected = changes.select(partition_by)
     if partition_by not in keys:
@@ -41,7 +36,7 @@ def upsert(
     touched = partitions_of(affected, partition_by)
     unchanged = lake.read_partitions(table, touched).join(changes, keys, "left_anti")
     merged = unchanged.unionByName(changes).select(*stored.columns)
-    return lake.replace_partitions(table, merged, partition_by, touched, marks)
+    return lake.replace_partitions(table, merged, partition_by, touched)
 
 
 def merge_newer(

@@ -1,5 +1,6 @@
 """Finding licence plates and taxpayer numbers in tables, and publishing quotes without them."""
 
+import logging
 import secrets
 from collections.abc import Mapping
 from functools import reduce
@@ -32,6 +33,8 @@ QUOTE_STRATEGIES = {"placa": "blank_out", "cpf": "cpf_token", "observacao": "red
 
 _PROCESS_SECRET = secrets.token_hex()
 
+_log = logging.getLogger(__name__)
+
 
 def count_hits(rows: DataFrame) -> DataFrame:
     """Hits per text column and pattern, in one pass. No found value leaves its task."""
@@ -96,7 +99,10 @@ def mask_sensitive(
     The secret is the argument or else the session's ``spark.frota.masking.secret``. With neither,
     a random one is used that ends with this process, so later runs give other tokens.
     """
-    secret = secret or spark.conf.get(SECRET_SETTING, None) or _PROCESS_SECRET
+    secret = secret or spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        _log.warning("%s is not set, so the tokens will not match another run's", SECRET_SETTING)
+        secret = _PROCESS_SECRET
     with logged_run(spark, output, "mask_sensitive") as lake:
         quotes = read_table(spark, source, "raw_seguros")
         personal = quotes.select("oferta_id", *strategies, "data_ingestao")

@@ -13,6 +13,7 @@ has one writer at a time.
 
 import dataclasses
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -167,11 +168,21 @@ class Lake:
         return self._publish(table, current, rows, partition_by, kept, marks)
 
     def superseded_folders(self, table: str) -> list[str]:
-        """Writes that the table does not use (or not yet), for a retention policy to expire."""
-        version = self.version(table)
-        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
-        writes = {name for name in self.files.children(self.path(table)) if "=" in name}
-        return [f"{self.path(table)}/{name}" for name in sorted(writes - used)]
+        """The folders that a retention policy may expire. A write under way is not among them."""
+        version, root = self._published(table), self.path(table)
+        writes = [
+            name
+            for name in self.files.children(root)
+            if (numbered := re.match(r"write=v(\d+)-", name)) and int(numbered[1]) <= version.number
+        ]
+        in_part = {folder.rpartition("/")[0] for folder in version.folders if "/" in folder}
+        parts = [folder for write in in_part for folder in self._partition_folders(table, write)]
+        unused = {*writes, *parts} - in_part - set(version.folders)
+        return [f"{root}/{folder}" for folder in sorted(unused)]
+
+    def _partition_folders(self, table: str, write: str) -> list[str]:
+        names = self.files.children(f"{self.path(table)}/{write}")
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _published(self, table: str) -> Version:
         version = self.version(table)
@@ -193,7 +204,7 @@ class Lake:
         target = f"{self.path(table)}/{write}"
         if partition_by:
             rows.write.partitionBy(partition_by).parquet(target)
-            added = [f"{write}/{name}" for name in self.files.children(target) if "=" in name]
+            added = self._partition_folders(table, write)
         else:
             rows.write.parquet(target)
             added = [write]

@@ -33,8 +33,13 @@ def append_price_files(batch: Batch) -> None:
 def stream_price_ingest(
     spark: SparkSession, landing: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Append the unseen CSV files under ``<landing>/raw/fipe`` to bronze, each exactly once."""
+    """Append the unseen CSV files under ``<landing>/raw/fipe`` to bronze, each exactly once.
+
+    A bronze table is either streamed or reloaded, since the stream knows only the files it saw.
+    """
     with logged_run(spark, output, "stream_price_ingest") as lake:
+        if lake.exists(PRICES.table) and not lake.marks(PRICES.table):
+            raise ValueError(f"{PRICES.table} was reloaded, so streaming would repeat its files")
         files = watch_files(spark, PRICES.folder(landing), files_per_batch)
         return keep_current(lake, PRICES.table, files, append_price_files)
 

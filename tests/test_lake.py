@@ -39,6 +39,7 @@ def test_failed_write_leaves_the_table_as_it_was(lake):
     failing = lake.spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(Exception, match="is not true"):
         lake.replace(TABLE, failing)
+    assert lake.superseded_folders(TABLE) == []
     assert_same_rows(lake.read(TABLE), [(0,), (1,)])
 
 
@@ -67,6 +68,8 @@ def test_upsert_moves_a_key_and_leaves_other_partitions_alone(lake):
     assert_same_rows(after, [("a", FRIDAY), ("b", TUESDAY)])
     [untouched] = set(before.inputFiles()) & set(after.inputFiles())
     assert f"day={TUESDAY}" in untouched
+    [superseded] = lake.superseded_folders(TABLE)
+    assert superseded.endswith(f"day={MONDAY}")
 
 
 def test_folding_grows_its_buckets_and_counts_each_batch_once(spark, tmp_path):

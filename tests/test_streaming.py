@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 
 from frota.plans import gold
-from frota.plans.bronze import PRICES
+from frota.plans.bronze import PRICES, bronze_price_load
 from frota.sources.lake import Lake
 from frota.streaming import alerts, prices, quotes, theft
 from tests.brute_force import files as slow
-from tests.odd_rows import price, quote, run
+from tests.odd_rows import file, price, quote, run
 from tests.support import assert_same_rows, at, by_sql, land, read_rows, write_table, write_tables
 
 
@@ -105,7 +105,7 @@ def test_gold_switches_month_even_without_a_price(spark, lake, tmp_path):
 
 def test_price_files_are_loaded_once_however_late(either, odd_tables, tmp_path, crash_once):
     files = slow.of_feed(read_rows(odd_tables, "landed_files"), PRICES)
-    files.sort(key=lambda file: file["modified_at"], reverse=True)
+    files.sort(key=lambda each: each["modified_at"], reverse=True)
     lake = Lake(either, f"{tmp_path}/lake")
 
     def start():
@@ -117,10 +117,17 @@ def test_price_files_are_loaded_once_however_late(either, odd_tables, tmp_path,
     crash_once(start)
     start()
     assert_same_rows(start(), slow.load(files, PRICES))
-    malformed = sum(slow.parse(file["file_text"])[2] for file in files)
+    malformed = sum(slow.parse(each["file_text"])[2] for each in files)
     assert lake.read(PRICES.quarantine).count() == malformed
 
 
+def test_a_reloaded_bronze_table_is_not_streamed_into(spark, lake, tmp_path):
+    landing = land(tmp_path, [file("fipe/a.csv", "marca\nFiat")])
+    bronze_price_load(spark, landing, lake)
+    with pytest.raises(ValueError, match="would repeat its files"):
+        prices.stream_price_ingest(spark, landing, lake)
+
+
 def test_late_quotes_correct_their_periods(spark, lake, tmp_path, crash_once):
     arrivals = Arrivals(tmp_path, "raw_seguros")
 
