@@ -43,24 +43,33 @@ def fit_nested_means(
     return reduce(DataFrame.unionByName, fitted).select("depth", *levels, "rows", "estimate")
 
 
-def with_nested_mean(rows: DataFrame, means: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Add the ``estimate`` of the narrowest known group; 0 if nothing was learned at all."""
+def with_nested_mean(
+    rows: DataFrame, means: DataFrame, levels: Sequence[str], hot: Sequence = ()
+) -> DataFrame:
+    """Add the ``estimate`` of the narrowest known group; 0 if nothing was learned at all.
+
+    ``hot`` lists the values of the first level that the joins have to salt.
+    """
     rows = rows.withColumn("_wider", F.lit(0.0))
     for depth in range(len(levels) + 1):
-        rows = _with_estimate(rows, means.where(F.col("depth") == depth), levels[:depth])
+        rows = _with_estimate(rows, means.where(F.col("depth") == depth), levels[:depth], hot)
         rows = rows.withColumn("_wider", F.coalesce("estimate", "_wider")).drop("estimate")
     return rows.withColumnRenamed("_wider", "estimate")
 
 
-def with_fitted_mean(rows: DataFrame, means: DataFrame, levels: Sequence[str]) -> DataFrame:
+def with_fitted_mean(
+    rows: DataFrame, means: DataFrame, levels: Sequence[str], hot: Sequence = ()
+) -> DataFrame:
     """``with_nested_mean`` in one join, for the rows that the means were fitted on."""
-    return _with_estimate(rows, means.where(F.col("depth") == len(levels)), levels)
+    return _with_estimate(rows, means.where(F.col("depth") == len(levels)), levels, hot)
 
 
-def _with_estimate(rows: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_estimate(
+    rows: DataFrame, means: DataFrame, keys: Sequence[str], hot: Sequence = ()
+) -> DataFrame:
     if not keys:
         return rows.withColumn("estimate", means.select(F.max("estimate")).scalar())
-    return lookup(rows, means.select(*keys, "estimate"), keys, nulls_match=True)
+    return lookup(rows, means.select(*keys, "estimate"), keys, nulls_match=True, hot=hot)
 
 
 def fit_factors(

@@ -1,5 +1,6 @@
 """A tariff learned from quotes: a base premium per model and year, times a factor per trait."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from frota.models.effects import (
     with_nested_mean,
 )
 from frota.models.evaluation import error_against_median
-from frota.plans.silver import priced_quotes
+from frota.plans.silver import hot_models, priced_quotes
 from frota.sources.lake import Lake, Output
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import staged_table
@@ -39,19 +40,20 @@ def _with_quarter(quotes: DataFrame, train_until: date) -> DataFrame:
     return quotes.withColumn("quarters_back", F.greatest(quarters, F.lit(0)))
 
 
-def fit_tariff(lake: Lake, quotes: DataFrame, train_until: date) -> None:
+def fit_tariff(lake: Lake, quotes: DataFrame, train_until: date, hot: Sequence = ()) -> None:
     """Store the base premiums and factors that explain these priced quotes, as logarithms."""
     premium = F.ln("valor_seguro")
     base = lake.replace(BASE_PREMIUMS, fit_nested_means(quotes, _LEVELS, premium, _PRIOR_QUOTES))
-    based = with_fitted_mean(_with_quarter(quotes, train_until), base, _LEVELS)
+    based = with_fitted_mean(_with_quarter(quotes, train_until), base, _LEVELS, hot)
     factors = fit_factors(based, _FACTORS, premium - F.col("estimate"), _PRIOR_FACTOR_QUOTES)
     lake.replace(PREMIUM_FACTORS, factors, marks={"train_until": str(train_until)})
 
 
-def predict_premiums(lake: Lake, quotes: DataFrame) -> DataFrame:
+def predict_premiums(lake: Lake, quotes: DataFrame, hot: Sequence = ()) -> DataFrame:
     """Add ``predicted_premium`` to cleaned quotes, from the stored tariff."""
     train_until = date.fromisoformat(lake.marks(PREMIUM_FACTORS)["train_until"])
-    based = with_nested_mean(_with_quarter(quotes, train_until), lake.read(BASE_PREMIUMS), _LEVELS)
+    dated = _with_quarter(quotes, train_until)
+    based = with_nested_mean(dated, lake.read(BASE_PREMIUMS), _LEVELS, hot)
     scored = plus_factors(based, lake.read(PREMIUM_FACTORS), _FACTORS)
     return scored.select(*quotes.columns, F.exp("estimate").alias("predicted_premium"))
 
@@ -64,12 +66,12 @@ def premium_model(
 ) -> DataFrame:
     """Learn premiums from the quotes that start before ``train_until``, and predict the others."""
     with logged_run(spark, output, "premium_model") as lake:
-        quotes = priced_quotes(read_table(spark, source, "raw_seguros"))
-        quotes = staged_table(quotes.select("oferta_id", *_INPUTS, "valor_seguro"))
+        bronze = read_table(spark, source, "raw_seguros")
+        quotes = staged_table(priced_quotes(bronze).select("oferta_id", *_INPUTS, "valor_seguro"))
         is_earlier = F.col("vigencia_inicio") < train_until
-        training = quotes.where(is_earlier)
-        fit_tariff(lake, training, train_until)
-        scored = predict_premiums(lake, quotes.where(~is_earlier))
+        training, hot = quotes.where(is_earlier), hot_models(bronze)
+        fit_tariff(lake, training, train_until, hot)
+        scored = predict_premiums(lake, quotes.where(~is_earlier), hot)
         amounts = ("valor_seguro", "predicted_premium")
         scored = lake.replace(PREDICTIONS, scored.select("oferta_id", "chave_modelo", *amounts))
         lake.replace(PREMIUM_QUALITY, error_against_median(scored, training, *amounts))

@@ -5,6 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frota.operators.sizing import estimated_bytes
+from frota.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES, shuffle_partitions
+
+# Only this many of the hottest values are salted. Any others are still split by Spark.
+_MOST_SALTED = 50
+
+
+def hot_keys(facts: DataFrame, spelling: Sequence[str], *keys: Column) -> list:
+    """The ``keys`` of the values of the ``spelling`` columns that have too many rows for a task.
+
+    Values are counted as they are spelled, so that only the hot ones need cleaning into keys.
+    """
+    spark = facts.sparkSession
+    if estimated_bytes(facts) < SMALL_INPUT_BYTES.get(spark):
+        return []
+    counts = facts.groupBy(*spelling).count().where(F.col("count") > ROWS_PER_TASK.get(spark))
+    hottest = counts.orderBy(F.desc("count")).select(*keys).take(_MOST_SALTED)
+    return list({key for row in hottest for key in row})
+
 
 def lookup(
     facts: DataFrame,
@@ -14,6 +33,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     where: Column | None = None,
+    hot: Sequence = (),
 ) -> DataFrame:
     """Add the dimension's other columns to the facts.
 
@@ -21,7 +41,13 @@ def lookup(
     and otherwise shuffles both sides and splits the partitions of hot keys. It can split them
     only if both sides come straight from a shuffle, which a dimension just grouped by the same
     keys would not. Null-safe equality is hashed differently, and so always gets that shuffle.
+
+    Spark judges a partition by its compressed bytes, in which copies of one row hardly show. So
+    where facts may repeat, pass the ``hot_keys`` of the first key, which are then salted.
     """
+    if hot:
+        facts, dimension = _salted(facts, dimension, keys[0], hot)
+        keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if not nulls_match:
@@ -30,11 +56,30 @@ def lookup(
     if where is not None:
         conditions.append(where)
     joined = facts.join(dimension.withColumnsRenamed(aliases), conditions, how)
-    return joined.drop(*aliases.values())
+    return joined.drop("_salt", *aliases.values())
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence
+) -> tuple[DataFrame, DataFrame]:
+    """Give hot facts the ``_salt`` of their task, and their dimension rows every salt.
+
+    Unlike a random salt, this one is the same when a lost task is run again.
+    """
+    salts = shuffle_partitions(facts.sparkSession)
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(list(hot)))
+    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return facts.withColumn("_salt", one_salt), dimension.withColumn("_salt", every_salt)
 
 
 def lookup_as_of(
-    facts: DataFrame, timeline: DataFrame, keys: Sequence[str], at: str, since: str
+    facts: DataFrame,
+    timeline: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    since: str,
+    hot: Sequence = (),
 ) -> DataFrame:
     """Give each fact its key's timeline row with the latest ``since`` on or before its ``at``.
 
@@ -43,4 +88,5 @@ def lookup_as_of(
     """
     until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
     in_force = (F.col(since) <= F.col(at)) & F.coalesce(F.col(at) < F.col("_until"), F.lit(True))
-    return lookup(facts, timeline.withColumn("_until", until), keys, where=in_force).drop("_until")
+    periods = timeline.withColumn("_until", until)
+    return lookup(facts, periods, keys, where=in_force, hot=hot).drop("_until")

@@ -88,8 +88,9 @@ def conformed_vehicle_360(
         prices = read_table(spark, source, "raw_fipe")
         links = conform_theft(read_theft(spark, source, run_time), prices, rules)
         vehicles = gold.latest_vehicles(prices)
-        rows = gold.with_theft(vehicles, lake.replace(THEFT_LINKS, links), *lineage)
+        hot = gold.hot_names(vehicles)
+        rows = gold.with_theft(vehicles, lake.replace(THEFT_LINKS, links), *lineage, hot=hot)
         rows = rows.fillna("none", "origem_risco")
-        rows = gold.with_insurance(rows, insurance_stats(spark, source))
+        rows = gold.with_insurance(rows, insurance_stats(spark, source), hot)
         rows = gold.with_risk_band(gold.with_cost_ratio(rows))
         return lake.replace(CONFORMED_GOLD, rows.select(*rows.drop(*lineage).columns, *lineage))

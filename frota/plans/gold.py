@@ -1,6 +1,6 @@
 """The gold layer: each vehicle's worth, how often it is stolen and what its insurance costs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from frota.functions.dates import calendar_day
 from frota.functions.metrics import annual_premium_pct, risk_bucket
 from frota.functions.names import join_key, join_key_as_written, model_key
 from frota.functions.numbers import parse_brl
-from frota.operators.joins import lookup
+from frota.operators.joins import hot_keys, lookup
 from frota.operators.projection import computed_once
 from frota.plans.insurance import insurance_stats, summarize_quotes
 from frota.plans.price_months import PriceMonths
@@ -62,17 +62,23 @@ def latest_vehicles(bronze: DataFrame, as_written: bool = False) -> DataFrame:
     return priced_vehicles(prices, join_key_as_written if as_written else join_key)
 
 
-def with_theft(vehicles: DataFrame, theft: DataFrame, *extra: str) -> DataFrame:
+def hot_names(vehicles: DataFrame) -> list[str | None]:
+    """The join keys and model keys of the names with so many rows that joins have to salt them."""
+    brand, model = F.col("marca"), F.col("modelo")
+    return hot_keys(vehicles, ["marca", "modelo"], join_key(brand, model), model_key(model))
+
+
+def with_theft(vehicles: DataFrame, theft: DataFrame, *extra: str, hot: Sequence = ()) -> DataFrame:
     """Add the theft figures of each row's ``chave_join``; ``theft`` has one row per key."""
     extracted = F.col("data_extracao").alias("susep_data_extracao")
     figures = theft.select("chave_join", *_THEFT_MEASURES, extracted, *extra)
-    return lookup(vehicles, figures, ["chave_join"])
+    return lookup(vehicles, figures, ["chave_join"], hot=hot)
 
 
-def with_insurance(vehicles: DataFrame, stats: DataFrame) -> DataFrame:
+def with_insurance(vehicles: DataFrame, stats: DataFrame, hot: Sequence = ()) -> DataFrame:
     """Add the insurance statistics of each row's model."""
     keyed = vehicles.withColumn("chave_modelo", model_key(F.col("modelo")))
-    return lookup(keyed, stats, ["chave_modelo"]).drop("chave_modelo")
+    return lookup(keyed, stats, ["chave_modelo"], hot=hot).drop("chave_modelo")
 
 
 def with_cost_ratio(vehicles: DataFrame) -> DataFrame:
@@ -87,15 +93,19 @@ def with_risk_band(vehicles: DataFrame) -> DataFrame:
     return vehicles.withColumn("risco_bucket", band)
 
 
-def enrich(vehicles: DataFrame, theft: DataFrame, stats: DataFrame) -> DataFrame:
+def enrich(
+    vehicles: DataFrame, theft: DataFrame, stats: DataFrame, hot: Sequence = ()
+) -> DataFrame:
     """The gold rows for priced vehicles. Theft figures and quotes never add or remove a row."""
-    return with_risk_band(with_cost_ratio(with_insurance(with_theft(vehicles, theft), stats)))
+    joined = with_insurance(with_theft(vehicles, theft, hot=hot), stats, hot)
+    return with_risk_band(with_cost_ratio(joined))
 
 
 def gold_from_bronze(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
     """The gold rows in one plan over bronze, without storing the silver layer."""
     vehicles = latest_vehicles(read_table(spark, source, "raw_fipe"))
-    return enrich(vehicles, read_theft(spark, source, run_time), insurance_stats(spark, source))
+    theft, stats = read_theft(spark, source, run_time), insurance_stats(spark, source)
+    return enrich(vehicles, theft, stats, hot_names(vehicles))
 
 
 def store_gold(lake: Lake, marks: Marks | None = None) -> DataFrame:
@@ -107,8 +117,8 @@ def store_gold(lake: Lake, marks: Marks | None = None) -> DataFrame:
             "valor_float": "valor_fipe",
         }
     )
-    vehicles = priced_vehicles(prices)
-    gold = enrich(vehicles, lake.read(SILVER_THEFT), summarize_quotes(lake.read(SILVER_QUOTES)))
+    theft, stats = lake.read(SILVER_THEFT), summarize_quotes(lake.read(SILVER_QUOTES))
+    gold = enrich(priced_vehicles(prices), theft, stats, hot_names(prices))
     return lake.replace(VEHICLE_360, gold, marks=marks)
 
 

@@ -13,7 +13,13 @@ from frota.operators.joins import lookup, lookup_as_of
 from frota.operators.per_value import computed_per_value
 from frota.operators.ranking import top_per_group
 from frota.plans.prices import monthly_prices
-from frota.plans.silver import clean_quotes, insurer_quotes, naming_a_model, priced_quotes
+from frota.plans.silver import (
+    clean_quotes,
+    hot_models,
+    insurer_quotes,
+    naming_a_model,
+    priced_quotes,
+)
 from frota.sources.scratch import staged_table
 from frota.sources.tables import Source, read_table
 
@@ -97,9 +103,9 @@ def quote_price_asof(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*keys, "data_referencia")
         .agg(F.avg("valor_fipe").alias("reference_price"))
     )
-    quotes = priced_quotes(read_table(spark, source, "raw_seguros"))
-    quotes = quotes.select("oferta_id", *keys, "vigencia_inicio", "valor_seguro")
-    priced = lookup_as_of(quotes, prices, keys, at="vigencia_inicio", since="data_referencia")
+    bronze, start = read_table(spark, source, "raw_seguros"), "vigencia_inicio"
+    quotes = priced_quotes(bronze).select("oferta_id", *keys, start, "valor_seguro")
+    priced = lookup_as_of(quotes, prices, keys, start, "data_referencia", hot_models(bronze))
     share = annual_premium_pct(F.col("valor_seguro"), F.col("reference_price"))
     return priced.withColumn("premium_pct", share)
 
@@ -141,8 +147,8 @@ def premium_outliers(
     Premiums are compared as logarithms, so that half the usual is as odd as twice the usual.
     """
     keys, log_premium = ["chave_modelo", "ano_modelo"], F.ln("valor_seguro")
-    quotes = priced_quotes(read_table(spark, source, "raw_seguros"))
-    quotes = staged_table(quotes.select("oferta_id", *keys, "valor_seguro"))
+    bronze = read_table(spark, source, "raw_seguros")
+    quotes = staged_table(priced_quotes(bronze).select("oferta_id", *keys, "valor_seguro"))
     usual = quotes.groupBy(*keys).agg(
         F.count("*").alias("quotes"),
         F.avg(log_premium).alias("centre"),
@@ -150,6 +156,7 @@ def premium_outliers(
     )
     usual = staged_table(usual.where((F.col("quotes") >= min_quotes) & (F.col("spread") > 1e-9)))
     z_score = (log_premium - F.col("centre")) / F.col("spread")
-    return lookup(quotes, usual, keys, "inner", where=F.abs(z_score) > deviations).select(
+    is_far = F.abs(z_score) > deviations
+    return lookup(quotes, usual, keys, "inner", where=is_far, hot=hot_models(bronze)).select(
         *quotes.columns, F.exp("centre").alias("usual_premium"), z_score.alias("z_score")
     )

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from frota.functions.dates import instant
 from frota.functions.names import join_key, join_key_as_written
 from frota.functions.numbers import drop_decimal_point, finite
-from frota.operators.joins import lookup
+from frota.operators.joins import hot_keys, lookup
 from frota.plans import gold
 from frota.plans.insurance import summarize_quotes
 from frota.plans.matching import spellings
 from frota.plans.silver import clean_quotes, key_theft, latest_theft, naming_a_model
 from frota.settings import DEFAULT_RUN_TIME
+from frota.sources.scratch import checkpoint
 from frota.sources.tables import Source, read_table
 
 
@@ -45,7 +46,8 @@ def _enrich_as_written(vehicles: DataFrame, source: Source, run_time: datetime)
     quotes = clean_quotes(naming_a_model(read_table(spark, source, "raw_seguros")))
     quotes = quotes.withColumn("chave_join", join_key_as_written(F.lit(""), F.col("modelo_slug")))
     stats = summarize_quotes(quotes, "chave_join")
-    joined = lookup(gold.with_theft(vehicles, theft), stats, ["chave_join"])
+    hot = hot_keys(vehicles, ["chave_join"], F.col("chave_join"))
+    joined = lookup(gold.with_theft(vehicles, theft, hot=hot), stats, ["chave_join"], hot=hot)
     return gold.with_risk_band(gold.with_cost_ratio(joined))
 
 
@@ -73,7 +75,7 @@ def migration_impact(
     old, new = F.col("premio_mensal_medio"), F.col("new_premium")
     has_changed = F.coalesce(F.abs(new - old) >= 0.01, old.isNull() != new.isNull())
     return (
-        _enrich_as_written(renewed, source, run_time)
+        _enrich_as_written(checkpoint(renewed), source, run_time)
         .groupBy(F.col("risco_bucket").alias("legacy_bucket"), "new_bucket")
         .agg(F.count("*").alias("row_count"), F.count_if(has_changed).alias("changed_premiums"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from frota.functions.names import canonical_brand, core_model
 from frota.functions.numbers import tie_level
-from frota.operators.joins import lookup
+from frota.operators.joins import hot_keys, lookup
 from frota.operators.ordered import number_rows
 from frota.operators.projection import computed_once
 from frota.operators.ranking import first_per_key
@@ -264,7 +264,8 @@ def match_latest_snapshots(
     with logged_run(spark, output, "match_latest_snapshots") as lake:
         theft = checkpoint(latest_theft_snapshot(spark, landing).select("marca", "modelo_susep"))
         matches = match_spellings(theft, latest_price_snapshot(spark, landing), rules)
-        rows = checkpoint(lookup(theft.toDF(*THEFT_NAME), matches, THEFT_NAME, nulls_match=True))
+        named, hot = theft.toDF(*THEFT_NAME), hot_keys(theft, theft.columns, F.col("modelo_susep"))
+        rows = checkpoint(lookup(named, matches, THEFT_NAME[::-1], nulls_match=True, hot=hot))
         folder, at = snapshot_folder or f"{lake.root}/matches", run_time or datetime.now(UTC)
         # Sorting by task last lets the copies of one name spread over several parts.
         ordered = rows.withColumn("task", F.spark_partition_id()).orderBy(*_review_order(), "task")

@@ -163,8 +163,10 @@ def source_coverage(
     """Per join key: whether it is priced, has theft figures or both, and how its gold rows fare."""
     vehicles = gold.latest_vehicles(read_table(spark, source, "raw_fipe"))
     vehicles = vehicles.dropna(subset=["marca", "modelo"])
-    priced = gold.with_insurance(vehicles, insurance_stats(spark, source)).groupBy("chave_join")
-    priced = priced.agg(F.count("*").alias("rows"), F.count("premio_mensal_medio").alias("quoted"))
+    models = vehicles.groupBy("chave_join", "modelo").count()
+    quoted = F.when(F.col("premio_mensal_medio").isNotNull(), F.col("count"))
+    priced = gold.with_insurance(models, insurance_stats(spark, source)).groupBy("chave_join")
+    priced = priced.agg(F.sum("count").alias("rows"), F.sum(quoted).alias("quoted"))
     rated = gold.with_risk_band(read_theft(spark, source, run_time))
     band = F.col("risco_bucket")
     presence = F.when(F.col("rows").isNull(), "theft_only").when(band.isNull(), "price_only")

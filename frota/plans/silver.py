@@ -11,6 +11,7 @@ from frota.functions import dates, names
 from frota.functions.metrics import claim_rate_pct
 from frota.functions.numbers import finite, parse_brl, parse_decimal_br
 from frota.functions.text import is_blank
+from frota.operators.joins import hot_keys
 from frota.operators.per_value import computed_per_value
 from frota.operators.projection import (
     computed_once,
@@ -133,6 +134,11 @@ def naming_an_insurer(bronze: DataFrame) -> DataFrame:
     return bronze.where(~is_blank(F.col("seguradora")))
 
 
+def hot_models(bronze: DataFrame) -> list[str | None]:
+    """The keys of the models with so many bronze quotes that joins have to salt them."""
+    return hot_keys(bronze, ["modelo"], names.model_key(F.col("modelo")))
+
+
 def naming_a_model(bronze: DataFrame) -> DataFrame:
     """The bronze quotes that will have a model key."""
     return bronze.where(F.col("modelo").isNotNull())

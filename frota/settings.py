@@ -23,7 +23,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group with more rows is cut into slices before it is numbered, ranked or scanned in order.
+# A key with more rows is salted in joins, and cut into slices to be ranked or scanned in order.
 ROWS_PER_TASK = Limit("spark.frota.rowsPerTask", 250_000)
 
 # A group with more pairs of names than the square of this is searched in tiles.
@@ -32,10 +32,10 @@ NAMES_PER_TILE = Limit("spark.frota.namesPerTile", 2_000)
 # A MinHash bucket with more texts is split further before its members are paired.
 TEXTS_PER_BUCKET = Limit("spark.frota.textsPerBucket", 500)
 
-# Text is cleaned per distinct value if the input has at least this size on disk ...
+# A smaller input is not worth an extra pass in search of hot keys or much-repeated text.
 SMALL_INPUT_BYTES = Limit("spark.frota.smallInputBytes", 16 * 1024 * 1024)
 
-# ... and its distinct values, which are then broadcast with their results, at most this one.
+# Repeated text is cleaned once per value and broadcast if its distinct values fit into this size.
 VALUE_TABLE_BYTES = Limit("spark.frota.valueTableBytes", 64 * 1024 * 1024)
 
 # The most month labels that are put into a filter; beyond them, every row's label is parsed.

@@ -4,15 +4,13 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from frota.functions.dates import calendar_day
-from frota.operators.projection import computed_once
 from frota.plans import gold
 from frota.plans.bronze import PRICES
 from frota.plans.insurance import insurance_stats
-from frota.plans.price_months import price_month
+from frota.plans.price_months import PriceMonths
 from frota.plans.silver import read_theft
+from frota.schemas import LINEAGE
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Output
 from frota.sources.landing import read_rows, watch_files
@@ -59,12 +57,12 @@ def publish_latest_month(theft: DataFrame, stats: DataFrame, batch: Batch) -> No
     if not batch.is_new_to(gold.VEHICLE_360):
         return
     published = _published_month(batch.lake)
-    [(arrived,)] = batch.rows.agg(F.max("month")).collect()
-    month = max(published, arrived or date.min)
-    prices = gold.typed_for_month(batch.rows.where(F.col("month") == calendar_day(month)), month)
+    calendar = PriceMonths(batch.rows)
+    month = max([published, *calendar.latest()])
+    prices = gold.typed_for_month(batch.rows.where(calendar.is_of([month])), month)
+    rows = gold.enrich(gold.priced_vehicles(prices), theft, stats, gold.hot_names(prices))
     write = batch.lake.append if month == published else batch.lake.replace
-    marks = {**batch.marks, "month": str(month)}
-    write(gold.VEHICLE_360, gold.enrich(gold.priced_vehicles(prices), theft, stats), marks=marks)
+    write(gold.VEHICLE_360, rows, marks={**batch.marks, "month": str(month)})
 
 
 def stream_vehicle_360(
@@ -83,6 +81,5 @@ def stream_vehicle_360(
         theft = staged_table(read_theft(spark, source, run_time))
         stats = staged_table(insurance_stats(spark, source))
         prices = watch_table(spark, arrivals, "raw_fipe", files_per_batch)
-        dated = computed_once(prices, month=price_month())
         publish = partial(publish_latest_month, theft, stats)
-        return keep_current(lake, gold.VEHICLE_360, dated, publish)
+        return keep_current(lake, gold.VEHICLE_360, prices.drop(*LINEAGE.names), publish)

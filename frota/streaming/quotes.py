@@ -14,10 +14,12 @@ from frota.functions.metrics import annual_premium_pct
 from frota.functions.names import model_key
 from frota.operators.joins import lookup
 from frota.operators.merge import BUCKET, fold_into
+from frota.operators.projection import conform
 from frota.plans.gold import with_theft
 from frota.plans.offers import fold_offers, offer_versions
 from frota.plans.prices import current_prices
-from frota.plans.silver import clean_quotes, insurer_quotes, naming_a_model, read_theft
+from frota.plans.silver import clean_quotes, hot_models, insurer_quotes, naming_a_model, read_theft
+from frota.schemas import INPUT_TABLES
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
@@ -35,6 +37,7 @@ ENRICHED_QUOTES = "gold.enriched_quotes"
 _OFFERS_PER_RANGE = 1 << 20
 
 _MODEL_INSURER = ("chave_modelo", "seguradora_padrao")
+_MODEL_YEAR = ("chave_modelo", "ano_modelo")
 
 
 def quote_moments(quotes: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def update_statistics(batch: Batch) -> None:
     lake, by_model = batch.lake, F.xxhash64("chave_modelo")
     arrived = quote_moments(batch.rows)
     touched = fold_into(lake, QUOTE_MOMENTS, arrived, merge_moments, by_model, batch.marks)
-    moments = lake.read(QUOTE_MOMENTS).where(F.col(BUCKET).isin(touched))
+    moments = lake.read_partitions(QUOTE_MOMENTS, touched)
     insurers = F.count("seguradora_padrao").alias("qtd_seguradoras")
     variance = F.try_divide("squared_deviations", F.col("premiums") - 1)
     stats = merge_moments(moments, ("chave_modelo", BUCKET), insurers).select(
@@ -156,10 +159,22 @@ def stream_quote_windows(
         return keep_current(lake, QUOTE_PERIODS, daily, partial(publish_periods, days), "complete")
 
 
-def append_enriched(batch: Batch) -> None:
-    """Append a batch of enriched quotes, unless a run that crashed has already done so."""
-    if batch.is_new_to(ENRICHED_QUOTES):
-        batch.lake.append(ENRICHED_QUOTES, batch.rows, batch.marks)
+def append_enriched(vehicles: DataFrame, batch: Batch) -> None:
+    """Append a batch of quotes, each with the summary of the vehicles of its model and year."""
+    if not batch.is_new_to(ENRICHED_QUOTES):
+        return
+    quotes = clean_quotes(conform(batch.rows, INPUT_TABLES["raw_seguros"]))
+    enriched = lookup(quotes, vehicles, _MODEL_YEAR, hot=hot_models(batch.rows)).select(
+        "oferta_id",
+        "data_ingestao",
+        "chave_modelo",
+        "valor_seguro",
+        F.zeroifnull("vehicles").alias("vehicles"),
+        "mean_price",
+        "max_theft_index",
+        annual_premium_pct(F.col("valor_seguro"), F.col("mean_price")).alias("premium_pct"),
+    )
+    batch.lake.append(ENRICHED_QUOTES, enriched, batch.marks)
 
 
 def stream_quote_enrichment(
@@ -174,13 +189,12 @@ def stream_quote_enrichment(
 
     Prices and theft figures are those that ``source`` holds when the run starts.
     """
-    keys = ["chave_modelo", "ano_modelo"]
     with logged_run(spark, output, "stream_quote_enrichment") as lake:
         prices = current_prices(read_table(spark, source, "raw_fipe"))
         vehicles = staged_table(
             with_theft(prices, read_theft(spark, source, run_time))
             .withColumn("chave_modelo", model_key(F.col("modelo")))
-            .groupBy(*keys)
+            .groupBy(*_MODEL_YEAR)
             .agg(
                 F.count("*").alias("vehicles"),
                 F.avg("valor_fipe").alias("mean_price"),
@@ -188,14 +202,5 @@ def stream_quote_enrichment(
             )
         )
         bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
-        enriched = lookup(clean_quotes(bronze), vehicles, keys).select(
-            "oferta_id",
-            "data_ingestao",
-            "chave_modelo",
-            "valor_seguro",
-            F.zeroifnull("vehicles").alias("vehicles"),
-            "mean_price",
-            "max_theft_index",
-            annual_premium_pct(F.col("valor_seguro"), F.col("mean_price")).alias("premium_pct"),
-        )
-        return keep_current(lake, ENRICHED_QUOTES, enriched, append_enriched)
+        needed = bronze.select("oferta_id", "modelo", "ano_modelo", "valor_seguro", "data_ingestao")
+        return keep_current(lake, ENRICHED_QUOTES, needed, partial(append_enriched, vehicles))

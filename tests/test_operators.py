@@ -11,7 +11,7 @@ from frota import settings
 from frota.functions.names import model_key
 from frota.operators.components import connected_components
 from frota.operators.fixed_effects import level_effects
-from frota.operators.joins import lookup, lookup_as_of
+from frota.operators.joins import hot_keys, lookup, lookup_as_of
 from frota.operators.near_duplicates import similar_pairs
 from frota.operators.nearest import nearest_by_value
 from frota.operators.ordered import OrderedGroups, exact_quantile, number_rows, with_value_ranks
@@ -19,7 +19,7 @@ from frota.operators.per_value import computed_per_value
 from frota.operators.similar_names import most_similar
 from frota.sources.scratch import small_table, staged_table
 from tests.brute_force import names as slow
-from tests.support import assert_same_rows, executed_plan, session_with
+from tests.support import LARGE_DATA_ROUTES, assert_same_rows, executed_plan, session_with
 
 
 @pytest.fixture
@@ -48,6 +48,23 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_dimension(spark):
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_copies_of_one_row_are_salted_over_several_tasks(spark, hot_key):
+    limits = LARGE_DATA_ROUTES | {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.sql.adaptive.enabled": "false",
+    }
+    session = session_with(spark, limits)
+    key = F.when(F.col("id") < 2, "rare").otherwise(hot_key).alias("key")
+    facts = session.range(0, 800, 1, 8).select(key)
+    dimension = small_table(session, [("hot", 1), ("rare", 2), (None, 3)], "key string, value int")
+    hot = hot_keys(facts, ["key"], F.col("key"))
+    joined = lookup(facts, dimension, ["key"], hot=hot)
+    assert hot == [hot_key]
+    assert_same_rows(joined, lookup(facts, dimension, ["key"]))
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 def test_as_of_lookup_never_looks_ahead(spark):
     facts = small_table(spark, [("a", n) for n in (0, 1, 4, 5, None)], "key string, time int")
     timeline = small_table(spark, [("a", 1), ("a", 5), ("b", 2)], "key string, since int")
