@@ -22,9 +22,3 @@ def spread_over_cores(scan: DataFrame, share: float = 1) -> DataFrame:
     splits = min(size / _SMALLEST_SPLIT, max(cores, size / _LARGEST_SPLIT))
     is_trivial = size * share < _MIB / 4
     return scan if is_trivial or splits * share > cores / 2 else scan.repartition(cores)
-
-
-def pack_small_files(scan: DataFrame) -> DataFrame:
-    """Give each task a split's worth of bytes, instead of Spark's 32 files however small."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(min(cores + estimated_bytes(scan) // _LARGEST_SPLIT, 2**31 - 1))

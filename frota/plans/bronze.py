@@ -11,7 +11,14 @@ from frota.functions.dates import TIMESTAMP_SHAPE
 from frota.operators.projection import computed_once
 from frota.schemas import PRICE_SNAPSHOT, QUOTE_FILE, THEFT_FILE, THEFT_SNAPSHOT
 from frota.sources.lake import Lake, Output
-from frota.sources.landing import list_files, newest_snapshot, read_rows, split_records, with_fields
+from frota.sources.landing import (
+    for_small_files,
+    list_files,
+    newest_snapshot,
+    read_rows,
+    split_records,
+    with_fields,
+)
 from frota.sources.run_log import logged_run
 from frota.sources.tables import Source, read_table
 
@@ -49,9 +56,10 @@ VALUE_SHAPES = {
 
 def load_files(lake: Lake, feed: Feed, files: DataFrame) -> DataFrame:
     """Replace a feed's bronze table and quarantine from these files; return the stored table."""
-    landed = read_rows(files, feed.schema)
-    lake.replace(feed.quarantine, landed.malformed)
-    return lake.replace(feed.table, landed.rows)
+    with for_small_files(files.sparkSession):
+        landed = read_rows(files, feed.schema)
+        lake.replace(feed.quarantine, landed.malformed)
+        return lake.replace(feed.table, landed.rows)
 
 
 def bronze_price_load(spark: SparkSession, landing: str, output: Output = None) -> DataFrame:

@@ -10,7 +10,7 @@ from frota.plans.prices import VEHICLE_MONTH, monthly_prices, reduce_to_monthly
 from frota.plans.silver import SILVER_THEFT, THEFT_DAY, clean_theft, latest_theft, with_theft_day
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Output
-from frota.sources.landing import list_files, read_rows
+from frota.sources.landing import for_small_files, list_files, read_rows
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import staged_table
 from frota.sources.tables import Source
@@ -19,7 +19,8 @@ MONTHLY_PRICES = "silver.monthly_prices"
 
 
 def _delivery(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    return read_rows(list_files(spark, feed.folder(landing)), feed.schema).rows
+    with for_small_files(spark):
+        return staged_table(read_rows(list_files(spark, feed.folder(landing)), feed.schema).rows)
 
 
 def store_monthly_prices(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -48,7 +49,7 @@ def theft_upsert(
     An updated model leaves the partition of its former day in the same step.
     """
     with logged_run(spark, output, "theft_upsert") as lake:
-        cleaned = clean_theft(staged_table(_delivery(spark, landing, THEFT)), run_time)
+        cleaned = clean_theft(_delivery(spark, landing, THEFT), run_time)
         latest = with_theft_day(latest_theft(cleaned))
         merged = merge_newer(lake, SILVER_THEFT, latest, ["chave_join"], "data_extracao", THEFT_DAY)
         return merged.drop(THEFT_DAY)

@@ -5,6 +5,7 @@ breaks and doubled quotes. A file's first record is its header. As everywhere in
 folders whose names start with an underscore or a point are taken for unfinished work and skipped.
 """
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from frota.functions import csv_text
 from frota.functions.dates import parse_utc_timestamp
 from frota.functions.numbers import parse_plain_decimal, parse_whole_number
 from frota.operators.projection import computed_once
-from frota.operators.sizing import estimated_bytes, pack_small_files
+from frota.operators.sizing import estimated_bytes
 from frota.schemas import BIGINT, DOUBLE, INSTANT
 from frota.settings import WHOLE_FILE_BYTES, session_defaults
 from frota.sources.filesystem import FileSystem, literal_path
@@ -37,7 +38,7 @@ class LandedRows:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files at any depth. Contents are read only for the files that a query keeps."""
     if FileSystem(spark, folder).exists(folder):
-        with session_defaults(spark, listing_defaults(spark)):
+        with for_small_files(spark):
             files = _as_files(spark.read, folder)
         if estimated_bytes(files) or files.inputFiles():
             return files
@@ -64,13 +65,23 @@ def arrival_options(files_per_batch: int) -> dict:
     return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
-def listing_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for many small files, on which Spark would start a task per folder or 32 files."""
-    tasks = 4 * spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
-        "spark.sql.files.openCostInBytes": "256k",
+def for_small_files(spark: SparkSession) -> AbstractContextManager:
+    """A block in which many files of very different sizes are listed and read in even tasks.
+
+    By default Spark starts a task per folder, and one per 32 files however small they are.
+    """
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.files.openCostInBytes": "16k",
     }
+    return session_defaults(spark, defaults)
+
+
+def _listing(files: DataFrame, *columns: Column | str) -> DataFrame:
+    """Columns that need no file's content, and so no more than a task per core."""
+    return files.select(*columns).coalesce(files.sparkSession.sparkContext.defaultParallelism)
 
 
 def _as_files(reader, folder: str) -> DataFrame:
@@ -97,7 +108,7 @@ def newest_snapshot(spark: SparkSession, folder: str, prefix: str = "") -> DataF
     """
     files = list_files(spark, folder)
     modified = F.unix_millis("modificationTime").alias("modified")
-    seen = checkpoint(pack_small_files(files.select("_metadata.file_path", "path", modified)))
+    seen = checkpoint(_listing(files, "_metadata.file_path", "path", modified))
     every_file = seen.drop("file_path").union(_empty_files(files, seen, folder))
     named = every_file.withColumn("name", snapshot_name(F.col("path")))
     matching = named.where(F.col("name").startswith(prefix))
@@ -151,13 +162,13 @@ def read_records(files: DataFrame) -> DataFrame:
     """
     spark = files.sparkSession
     is_small = _is_small(spark)
-    texts = pack_small_files(files.where(is_small)).select(
+    texts = files.where(is_small).select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )
     records = split_records(texts)
-    large = [path for (path,) in pack_small_files(files.where(~is_small)).select("path").collect()]
+    large = [path for (path,) in _listing(files.where(~is_small), "path").collect()]
     if large:
         records = records.unionByName(_with_names(records_in_splits(spark, large)))
     return records.where(F.col("record").isNotNull())

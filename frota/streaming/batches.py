@@ -9,7 +9,7 @@ from frota.schemas import INPUT_TABLES
 from frota.settings import is_local, session_defaults
 from frota.sources.filesystem import literal_path
 from frota.sources.lake import Lake, Marks
-from frota.sources.landing import arrival_options, listing_defaults
+from frota.sources.landing import arrival_options
 from frota.sources.scratch import small_table
 
 FILES_PER_BATCH = 1000
@@ -75,8 +75,10 @@ def keep_current(
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    defaults = _STATE_DEFAULTS | listing_defaults(spark)
+    # Spark looks up each file of a batch again, by default in a task of its own.
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = _STATE_DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if is_local(spark):
         # Every batch commits each state partition, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
     return defaults

@@ -13,7 +13,7 @@ from frota.plans.silver import read_theft
 from frota.schemas import LINEAGE
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Output
-from frota.sources.landing import read_rows, watch_files
+from frota.sources.landing import for_small_files, read_rows, watch_files
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import checkpoint, staged_table
 from frota.sources.tables import Source
@@ -35,7 +35,7 @@ def stream_price_ingest(
 
     A bronze table is either streamed or reloaded, since the stream knows only the files it saw.
     """
-    with logged_run(spark, output, "stream_price_ingest") as lake:
+    with logged_run(spark, output, "stream_price_ingest") as lake, for_small_files(spark):
         if lake.exists(PRICES.table) and not lake.marks(PRICES.table):
             raise ValueError(f"{PRICES.table} was reloaded, so streaming would repeat its files")
         files = watch_files(spark, PRICES.folder(landing), files_per_batch)
