@@ -2,29 +2,36 @@
 
 In each pass every node joins the node of lowest priority that it can see, and the graph shrinks
 to the links between the merged nodes. Priorities are hashes that change with each pass, so even
-a long chain needs only a logarithmic number of passes. No component is ever gathered in one place.
+a long chain needs only a logarithmic number of passes. No task sees more than a bounded number of
+links, however large a component is.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frota.operators.joins import lookup
+from frota.settings import ROWS_PER_TASK
 from frota.sources.scratch import checkpoint
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Label each distinct text ``node`` with a ``component``, which is one of its members.
+    """Label each ``node``, a text or a number, with a ``component``, which is one of its members.
 
     ``links`` has the columns ``a`` and ``b``, in either direction and possibly repeated.
     """
     merges = []
     links = checkpoint(_distinct_links(links))
-    while not links.isEmpty():
-        merges.append(checkpoint(_leaders(links, seed=len(merges))))
+    while remaining := links.count():
+        is_last = remaining <= ROWS_PER_TASK.get(links.sparkSession)
+        merges.append(checkpoint(_leaders(links, seed=len(merges), at_once=is_last)))
+        if is_last:
+            break
         merged = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
         links = checkpoint(_distinct_links(merged))
 
@@ -36,6 +43,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled if leaders is None else _follow(labelled, "component", leaders)
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add links to ``root``, which holds for each position the lowest one that it can reach."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -48,29 +63,37 @@ def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked node's leader. A node sees whatever it is connected to within a batch."""
+def _leaders(links: DataFrame, seed: int, at_once: bool) -> DataFrame:
+    """Each linked node's leader. A node sees whatever it is connected to within a batch.
+
+    ``at_once`` makes a single batch of links that were counted and found few enough for a task.
+    """
 
     def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if at_once:
+            batches = pa.Table.from_batches(batches).combine_chunks().to_batches()
         for batch in batches:
             names = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
             ends = names.indices.to_numpy()
             priority = np.empty(len(names.dictionary), np.int64)
             priority[ends] = np.concatenate([batch["priority_a"], batch["priority_b"]])
             by_priority = priority.argsort()
-            a, b = by_priority.argsort()[ends].reshape(2, len(batch))
             root = np.arange(len(priority))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
+            unite(root, *by_priority.argsort()[ends].reshape(2, len(batch)))
             members = names.dictionary.take(by_priority)
             columns = [members, members.take(root), priority[by_priority][root]]
             yield pa.record_batch(columns, ["member", "leader", "priority"])
 
-    priorities = {f"priority_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
-    # Linked names tend to be alike, so sorting puts most of a component into one batch.
-    seen = links.withColumns(priorities).orderBy("a", "b")
-    seen = seen.mapInArrow(within_batches, "member string, leader string, priority bigint")
+    kind = links.schema["a"].dataType.simpleString()
+    seen = links.withColumns({f"priority_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    # Linked nodes tend to be alike, so sorting puts most of a component into one batch.
+    seen = seen.coalesce(1) if at_once else seen.orderBy("a", "b")
+    seen = seen.mapInArrow(within_batches, f"member {kind}, leader {kind}, priority bigint")
+    if at_once:
+        return seen.drop("priority")
     lowest = F.min(F.struct("priority", "leader"))
     return seen.groupBy("member").agg(lowest["leader"].alias("leader"))
+
+
+# ``unite`` runs in tasks, whose workers may not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
