@@ -11,9 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
-from frota.jobs import JOB_GROUPS, JOBS
+from frota.jobs import JOB_GROUPS
 from frota.session import build_session
 
+JobGroups = Mapping[str, Sequence[Callable]]
+
 _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, float: float}
 
 _HELP = {
@@ -57,28 +59,32 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _by_name(groups: JobGroups) -> dict[str, Callable]:
+    return {job.__name__: job for group in groups.values() for job in group}
+
+
+def build_parser(groups: JobGroups = JOB_GROUPS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     overview = "\n\n".join(
         f"{title}:\n"
         + "\n".join(f"  {job.__name__:26}{job.__doc__.splitlines()[0]}" for job in group)
-        for title, group in JOB_GROUPS.items()
+        for title, group in groups.items()
     )
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="frota", epilog=overview, formatter_class=layout)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True, help="see below")
-    for name, job in JOBS.items():
+    for name, job in _by_name(groups).items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=layout)
         _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, groups: JobGroups = JOB_GROUPS) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(groups).parse_args(arguments))
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
     spark = build_session(f"frota {name}")
-    result = JOBS[name](spark, **options)
+    result = _by_name(groups)[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.schema(result.schema).parquet(save)

@@ -18,6 +18,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same on every machine and to other libraries."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
