@@ -64,11 +64,11 @@ class Record:
                 self.headers[name := name.lower()] = value.strip(" \t")
         if not self.headers.get("content-length", "").isdecimal():
             raise ValueError("a record has no Content-Length")
-        self._unread = int(self.headers["content-length"])
+        self.unread = int(self.headers["content-length"])
 
     def payload(self) -> bytes:
         """The record's block as it is stored, less the head if it is an HTTP message."""
-        block = io.BytesIO(self._read(self._unread))
+        block = io.BytesIO(self._read(self.unread))
         if self.headers.get("content-type", "").lower().startswith("application/http"):
             while block.readline().strip(b"\r\n"):
                 pass
@@ -76,16 +76,16 @@ class Record:
 
     def skip(self) -> None:
         """Move to the end of the block. Its last byte is read, to notice a file that is cut off."""
-        if self._unread and self._stream.seekable():
-            self._stream.seek(self._unread - 1, io.SEEK_CUR)
-            self._unread = 1
-        while self._unread:
-            self._read(min(self._unread, _READ_BYTES))
+        if self.unread and self._stream.seekable():
+            self._stream.seek(self.unread - 1, io.SEEK_CUR)
+            self.unread = 1
+        while self.unread:
+            self._read(min(self.unread, _READ_BYTES))
 
     def _read(self, size: int) -> bytes:
         if len(data := self._stream.read(size)) < size:
             raise ValueError("a record is cut off")
-        self._unread -= size
+        self.unread -= size
         return data
 
 
@@ -107,9 +107,9 @@ def records(file: io.BufferedReader, start: int, stop: int) -> Iterator[Record]:
         if not lead.startswith(_GZIP_MAGIC):
             yield from _plain_records(file, stop)
             return
-        within = _plain_records(io.BufferedReader(_Member(file), _HEADER_BYTES))
-        if lead.startswith(_MEMBER_START):
-            yield next(within)
-            file.seek(offset + int.from_bytes(lead[-_LENGTH_BYTES:], "little"))
-        else:
-            yield from within
+        for record in _plain_records(io.BufferedReader(_Member(file), _HEADER_BYTES)):
+            yield record
+            # A member whose block was read is inflated to its end, where its checksum is tested.
+            if record.unread and lead.startswith(_MEMBER_START):
+                file.seek(offset + int.from_bytes(lead[-_LENGTH_BYTES:], "little"))
+                break
