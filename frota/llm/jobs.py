@@ -17,6 +17,7 @@ from frota.llm.page_archive import archive_pages, index_archive
 from frota.llm.simhash import group_near_duplicates
 from frota.llm.token_files import read_token_files, write_token_files
 from frota.llm.tokens import token_count, tokenize
+from frota.llm.toxicity import score_toxicity, train_toxicity_model
 from frota.llm.url_filter import ALLOW, BLOCK, judge_urls
 from frota.sources.filesystem import literal_path
 from frota.sources.scratch import new_folder
@@ -54,6 +55,14 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score all documents."""
+    docs, labels = (read_corpus_table(spark, source, name) for name in ("documents", "labels"))
+    held_out = _in_fold(4, 2)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def unique_lines(spark: SparkSession, source: str, max_edits: int = 1) -> DataFrame:
     """Each document without the lines that repeat an earlier one, or nearly so."""
     docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
@@ -114,7 +123,7 @@ def token_shards(
 
 JOB_GROUPS = {
     "Web pages": (archived_pages, url_verdicts),
-    "Classifiers": (document_languages,),
+    "Classifiers": (document_languages, toxicity_scores),
     "Copies and leaks": (unique_lines, simhash_groups, embedding_groups, benchmark_overlap),
     "Tokens": (bpe_round_trip, token_shards),
 }

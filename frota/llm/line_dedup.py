@@ -188,28 +188,15 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     return differing.where(F.levenshtein("a", "b", max_edits) >= 0).select("place")
 
 
-def dedup_lines(
+def _rewritten(
     docs: DataFrame,
-    *,
-    max_edits: int = 1,
-    min_fuzzy_length: int = 20,
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    count_names: tuple[str, str],
+    max_edits: int,
+    min_fuzzy_length: int,
+    id_column: str,
+    text_column: str,
 ) -> DataFrame:
-    """Remove from the texts every line that repeats an earlier one; add ``n_lines``, ``n_removed``.
-
-    Lines end at line feeds and are compared without blanks, tabs and carriage returns at their
-    ends. A line goes if any earlier line of the input, in the order of id and line number, is
-    equal to it, or is within ``max_edits`` inserted, deleted or replaced characters while both
-    have at least ``min_fuzzy_length`` characters. Blank lines stay and are not counted. Lines of
-    any length are compared whole; one of ``n`` characters has in the order of ``n ** max_edits``
-    variants, so more than one edit is for corpora of short lines.
-
-    Every row is returned. A null text stays null, and like an empty one it has no lines. Rows
-    without an id come last. Rows that share an id are ordered by a hash of their text, and if
-    that is equal too they are one document and get the same result. No rows give no rows. Other
-    columns are kept, unless they are named like a new one.
-    """
+    """The rows with their texts shortened, and their numbers of lines and of removed lines."""
     if max_edits < 0 or min_fuzzy_length <= 2 * max_edits:
         raise ValueError("max_edits must be at least 0, and under half of min_fuzzy_length")
     key, numbers, parts = document_key(id_column, text_column), spare_name(), spare_name()
@@ -229,7 +216,47 @@ def dedup_lines(
     n_lines = (F.size(every) - F.size(blank)).cast("bigint")
     columns = {
         text_column: F.when(F.col(text_column).isNotNull(), F.array_join(rest, "\n")),
-        "n_lines": n_lines,
-        "n_removed": n_lines - F.size(staying),
+        count_names[0]: n_lines,
+        count_names[1]: n_lines - F.size(staying),
     }
     return marked.withColumns(columns).drop(numbers, parts)
+
+
+def dedup_lines(
+    docs: DataFrame,
+    *,
+    max_edits: int = 1,
+    min_fuzzy_length: int = 20,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Remove from the texts every line that repeats an earlier one; add ``n_lines``, ``n_removed``.
+
+    Lines end at line feeds and are compared without blanks, tabs and carriage returns at their
+    ends. A line goes if any earlier line of the input, in the order of id and line number, is
+    equal to it, or is within ``max_edits`` inserted, deleted or replaced characters while both
+    have at least ``min_fuzzy_length`` characters. Blank lines stay and are not counted. Lines of
+    any length are compared whole; one of ``n`` characters has in the order of ``n ** max_edits``
+    variants, so more than one edit is for corpora of short lines.
+
+    Every row is returned. A null text stays null, and like an empty one it has no lines. Rows
+    without an id come last. Rows that share an id are ordered by a hash of their text, and if
+    that is equal too they are one document and get the same result. No rows give no rows. Other
+    columns are kept, unless they are named like a new one.
+    """
+    counts = ("n_lines", "n_removed")
+    return _rewritten(docs, counts, max_edits, min_fuzzy_length, id_column, text_column)
+
+
+def drop_repeated_lines(
+    docs: DataFrame,
+    *,
+    max_edits: int = 1,
+    min_fuzzy_length: int = 20,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Like ``dedup_lines``, but without new columns, and without the rows that lost every line."""
+    lines, removed = counts = spare_name(), spare_name()
+    shortened = _rewritten(docs, counts, max_edits, min_fuzzy_length, id_column, text_column)
+    return shortened.where(f"{removed} < {lines} OR {lines} = 0").drop(*counts)

@@ -53,3 +53,17 @@ def by_sql(source: str, statement: str) -> pa.Table:
 
 def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
+
+
+def prose(seed: int, length: int, insults: int = 0) -> str:
+    """Nonsense words, some of which are replaced by insults that are made up for the tests."""
+    words = made_up_words(seed, length)
+    for number, place in enumerate(random.Random(seed).sample(range(length), insults)):
+        words[place] = ("zorblax", "quxwit!")[number % 2]
+    return " ".join(words)
+
+
+def labelled_prose() -> tuple[list[tuple], list[tuple]]:
+    """Documents of which every fifth is toxic, and their labels."""
+    labels = [(number, int(number % 5 == 0)) for number in range(150)]
+    return [(number, prose(number, 80, 3 * toxic)) for number, toxic in labels], labels
