@@ -19,10 +19,13 @@ def lake_tables(spark: SparkSession, lake: Lake | str) -> DataFrame:
 
 
 def query_lake(spark: SparkSession, lake: Lake | str, sql: str) -> DataFrame:
-    """Run Spark SQL on a lake, in which ``gold.veiculos_360`` is named ``gold_veiculos_360``."""
+    """Run Spark SQL on a lake's tables, also in a session whose catalog does not know them yet.
+
+    The run log is named ``obs_run_log``.
+    """
     lake = Lake.open(spark, lake)
     for name in lake.tables():
-        lake.read(name).createOrReplaceTempView(name.replace(".", "_"))
+        lake.register(name)
     log = RunLog(lake)
     if lake.files.exists(log.path):
         log.read().createOrReplaceTempView("obs_run_log")

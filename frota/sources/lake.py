@@ -4,11 +4,12 @@ Spark's own overwrite deletes a table before it writes the new rows, so a failed
 nothing to read. Here every write goes to a new folder, and a small file that lists the table's
 current folders is published last::
 
-    <root>/<namespace>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
+    <root>/<namespace>/<table>/_data/write=<id>/[<column>=<value>/]part-*.parquet
     <root>/<namespace>/<table>/_versions/<number>.json
 
 Readers see the old table or the new one, never a mixture, and nothing is ever deleted. A table
-has one writer at a time.
+has one writer at a time. Every version is also entered in Spark's catalog, under the table's name.
+Spark's readers skip ``_data``, so reading a table by its folder fails instead of mixing versions.
 """
 
 import dataclasses
@@ -17,17 +18,17 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from frota.sources import catalog
 from frota.sources.filesystem import FileSystem, literal_path
 from frota.sources.scratch import new_folder, small_table
 
 Marks = Mapping[str, str | int | list[int]]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclasses.dataclass(frozen=True)
 class Version:
@@ -52,17 +53,17 @@ class Version:
 class Lake:
     """The tables under one root folder, named ``namespace.table``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, in_catalog: bool = True):
+        self.spark, self.in_catalog = spark, in_catalog
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
 
     @classmethod
     def open(cls, spark: SparkSession, location: "Lake | str | None") -> "Lake":
-        """The lake at a location or, without one, a new lake in the shared scratch folder."""
+        """The lake at a location or, without one, a scratch lake, which takes no catalog names."""
         if isinstance(location, Lake):
             return location
-        return cls(spark, location or new_folder(spark, "lake"))
+        return cls(spark, location or new_folder(spark, "lake"), in_catalog=bool(location))
 
     def path(self, name: str) -> str:
         """The folder of a namespace or a table."""
@@ -117,13 +118,13 @@ class Lake:
     def read_last_partition(self, table: str) -> DataFrame:
         """The rows of the latest date of a table that is partitioned by date."""
         dates = {folder.rpartition("=")[2] for folder in self._published(table).folders}
-        return self.read_partitions(table, sorted(dates - {_NULL_PARTITION})[-1:])
+        return self.read_partitions(table, sorted(dates - {catalog.NULL_PARTITION})[-1:])
 
     def stored_bytes(self, table: str) -> int:
         """The size on disk of the files that the table uses; 0 if there is no such table."""
         version = self.version(table)
         folders = version.folders if version else []
-        return sum(self.files.size(f"{self.path(table)}/{folder}") for folder in folders)
+        return sum(self.files.size(f"{self._data(table)}/{folder}") for folder in folders)
 
     def replace(
         self,
@@ -169,7 +170,7 @@ class Lake:
 
     def superseded_folders(self, table: str) -> list[str]:
         """The folders that a retention policy may expire. A write under way is not among them."""
-        version, root = self._published(table), self.path(table)
+        version, root = self._published(table), self._data(table)
         writes = [
             name
             for name in self.files.children(root)
@@ -180,8 +181,31 @@ class Lake:
         unused = {*writes, *parts} - in_part - set(version.folders)
         return [f"{root}/{folder}" for folder in sorted(unused)]
 
+    def register(self, table: str) -> None:
+        """Enter the table's current version in the session's catalog."""
+        version, location = self._published(table), unquote(self.files.qualified(self._data(table)))
+        layout = (StructType.fromJson(version.schema), version.partition_by, location)
+        self._register_namespace(table)
+        catalog.register_folders(self.spark, table, version.number, *layout, version.folders)
+
+    def define_view(self, name: str, query: str, table: str) -> None:
+        """Name a query in the catalog, in which ``{table}`` stands for one of the lake's tables."""
+        if self.in_catalog:
+            self.register(table)
+            self._register_namespace(name)
+            query = query.format(table=catalog.sql_name(self.spark, table))
+            catalog.define_view(self.spark, name, query)
+
+    def _register_namespace(self, table: str) -> None:
+        namespace = table.partition(".")[0]
+        location = unquote(self.files.qualified(self.path(namespace)))
+        catalog.create_namespace(self.spark, namespace, location)
+
+    def _data(self, table: str) -> str:
+        return f"{self.path(table)}/_data"
+
     def _partition_folders(self, table: str, write: str) -> list[str]:
-        names = self.files.children(f"{self.path(table)}/{write}")
+        names = self.files.children(f"{self._data(table)}/{write}")
         return [f"{write}/{name}" for name in names if "=" in name]
 
     def _published(self, table: str) -> Version:
@@ -201,7 +225,7 @@ class Lake:
     ) -> DataFrame:
         number = current.number + 1 if current else 1
         write = f"write=v{number}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path(table)}/{write}"
+        target = f"{self._data(table)}/{write}"
         if partition_by:
             rows.write.partitionBy(partition_by).parquet(target)
             added = self._partition_folders(table, write)
@@ -211,6 +235,8 @@ class Lake:
         version = Version(number, rows.schema.jsonValue(), partition_by, kept + added, marks)
         listing = json.dumps(dataclasses.asdict(version))
         self.files.publish_bytes(self._listing(table, number), listing.encode())
+        if self.in_catalog:
+            self.register(table)
         return self._scan(table, version)
 
     def _listing(self, table: str, number: int) -> str:
@@ -220,8 +246,8 @@ class Lake:
         schema = StructType.fromJson(version.schema)
         if not version.folders:
             return small_table(self.spark, [], schema)
-        folders = [literal_path(f"{self.path(table)}/{folder}") for folder in version.folders]
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        folders = [literal_path(f"{self._data(table)}/{folder}") for folder in version.folders]
+        reader = self.spark.read.schema(schema).option("basePath", self._data(table))
         return reader.parquet(*folders).select(*schema.names)
 
 

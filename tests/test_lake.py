@@ -29,11 +29,23 @@ def test_replace_swaps_rows_schema_and_partitions(lake):
     before = lake.replace(TABLE, things(lake, ("a", MONDAY), ("b", None)), "day")
     lake.replace(TABLE, lake.spark.range(2))
     assert_same_rows(lake.read(TABLE), [(0,), (1,)])
+    assert_same_rows(lake.spark.table(TABLE), [(0,), (1,)])
     assert_same_rows(before, [("a", MONDAY), ("b", None)])
     assert lake.tables() == [TABLE]
     assert len(lake.superseded_folders(TABLE)) == 1
 
 
+def test_sql_readers_find_only_the_current_rows(lake):
+    other_session = lake.spark.newSession()
+    for day in (MONDAY, TUESDAY, FRIDAY):
+        lake.replace(TABLE, things(lake, ("a", day), ("b", None)), "day")
+        assert_same_rows(other_session.table(TABLE), [("a", day), ("b", None)])
+    upsert(lake, TABLE, things(lake, ("c", MONDAY)), ["key"], "day")
+    assert_same_rows(lake.spark.table(TABLE), [("a", FRIDAY), ("b", None), ("c", MONDAY)])
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        lake.spark.read.parquet(lake.path(TABLE))
+
+
 def test_failed_write_leaves_the_table_as_it_was(lake):
     lake.replace(TABLE, lake.spark.range(2))
     failing = lake.spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
@@ -41,13 +53,14 @@ def test_failed_write_leaves_the_table_as_it_was(lake):
         lake.replace(TABLE, failing)
     assert lake.superseded_folders(TABLE) == []
     assert_same_rows(lake.read(TABLE), [(0,), (1,)])
+    assert_same_rows(lake.spark.table(TABLE), [(0,), (1,)])
 
 
 def test_appends_accumulate_and_must_fit_the_schema(spark, tmp_path):
     lake = Lake(spark, f"{tmp_path}/odd [name] {{a}}+=1")
     for number in range(5):
         lake.append(TABLE, spark.range(number, number + 1, 1, 1), {"batch": number})
-    assert lake.read(TABLE).count() == 5
+    assert lake.read(TABLE).count() == spark.table(TABLE).count() == 5
     assert lake.has_marks(TABLE, {"batch": 4}) and not lake.has_marks(TABLE, {"batch": 5})
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):
         lake.append(TABLE, things(lake))
@@ -96,7 +109,7 @@ def test_a_lake_can_be_compacted_listed_and_queried(spark, lake):
     assert lake.has_marks(TABLE, {"batch": 2})
     [listed] = upkeep.lake_tables(spark, lake.root).collect()
     assert (listed[:2], listed["bytes"] > 0, len(listed["superseded"])) == ((TABLE, 3), True, 3)
-    sql = "SELECT count(*), (SELECT count(*) FROM obs_run_log) FROM silver_things"
+    sql = "SELECT count(*), (SELECT count(*) FROM obs_run_log) FROM silver.things"
     assert upkeep.query_lake(spark, lake.root, sql).first() == (3, 2)
 
 
