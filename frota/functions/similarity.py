@@ -6,7 +6,9 @@ RATIO of their sorted words or word sets. If one is at least 1.5 times as long,
 instead compared with every stretch of the longer, at a discount. Blank names score 0, and only
 equal names score 100.
 
-Subsequences are measured bit-parallel (Crochemore et al., 2001), with one array lane per pair.
+Every pair has its own array lane. Subsequences of short names are measured bit-parallel
+(Crochemore et al., 2001); those of long names, and of all stretches at once, by combing
+(Tiskin, 2008). Either way a pair costs at most the product of its lengths.
 """
 
 import sys
@@ -198,32 +200,41 @@ def _stretch_scale(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     return scale * (longer >= UNEVEN_RATIO * shorter)
 
 
-def _match_bits(pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For every letter of a text, the bit set of the places in its pattern that hold it."""
-    lanes = np.arange(pattern.shape[1])
-    kind = np.uint64 if len(pattern) <= _LANE_BITS else object
-    masks = np.zeros((max(pattern.max(), text.max()) + 1) * len(lanes), kind)
-    for place, cells in enumerate(pattern * len(lanes) + lanes):
-        masks[cells] |= 1 << place
-    masks[lanes] = 0
-    return masks[text * len(lanes) + lanes]
-
+def _comb(needle: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each letter of a text, the first start of a stretch in which it lengthens the match.
 
-def _advance(unmatched: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    hits = unmatched & bits
-    return (unmatched + hits) | (unmatched - hits)
-
-
-def _matched(unmatched: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(~unmatched).astype(int)
+    So a stretch's common subsequence with the needle has one letter for each of its own whose
+    value is at most the stretch's start. Strands run along the rows and columns of the grid of
+    letter pairs; two that meet turn away at equal letters or if they have crossed, and else cross.
+    """
+    rows, columns = len(needle), len(text)
+    strands = np.arange(1 - rows, columns + 1, dtype=np.min_scalar_type(-rows - columns))
+    across, down = np.split(np.repeat(strands[:, None], needle.shape[1], axis=1), [rows])
+    needle, text = needle[::-1].copy(), np.where(text > 0, text, -1)
+    for diagonal in range(1 - rows, columns):
+        start, stop = max(diagonal, 0), min(diagonal + rows, columns)
+        met = slice(start - diagonal, stop - diagonal)
+        gap = down[start:stop] - across[met]
+        gap *= (needle[met] == text[start:stop]) | (gap < 0)
+        across[met] += gap
+        down[start:stop] -= gap
+    return down
 
 
 def _common_length(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    bits = _match_bits(*sorted((first, second), key=len))
-    unmatched = ~np.zeros_like(bits[0])
-    for row in bits:
-        unmatched = _advance(unmatched, row)
-    return _matched(unmatched)
+    pattern, text = sorted((first, second), key=len)
+    if len(pattern) > _LANE_BITS:
+        return (_comb(pattern, text) <= 0).sum(axis=0)
+    lanes = np.arange(pattern.shape[1])
+    places = np.zeros((max(pattern.max(), text.max()) + 1) * len(lanes), np.uint64)
+    for place, cells in enumerate(pattern * len(lanes) + lanes):
+        places[cells] |= 1 << place
+    places[lanes] = 0
+    unmatched = ~np.zeros(len(lanes), np.uint64)
+    for bits in places[text * len(lanes) + lanes]:
+        hits = unmatched & bits
+        unmatched = (unmatched + hits) | (unmatched - hits)
+    return np.bitwise_count(~unmatched).astype(int)
 
 
 def _best_stretch(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -234,16 +245,16 @@ def _best_stretch(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         lanes = size <= text_size
         if not lanes.any():
             continue
-        size, text_size, best = size[lanes], text_size[lanes], result[lanes]
-        bits = _match_bits(needle[: size.max(), lanes], text[: text_size.max(), lanes])
-        # Row s follows the stretch that starts at letter s; row 0 passes all prefixes on its way.
-        unmatched = ~np.zeros_like(bits)
-        for step in range(size.max()):
-            ahead = bits[step:] * (step < size)
-            unmatched[: len(ahead)] = _advance(unmatched[: len(ahead)], ahead)
-            best = np.maximum(best, _ratio(_matched(unmatched[0]), size + step + 1))
-        stretch_sizes = np.clip(text_size - np.arange(len(bits))[:, None], 0, size)
-        result[lanes] = np.maximum(best, _ratio(_matched(unmatched), size + stretch_sizes).max(0))
+        size, text_size = size[lanes], text_size[lanes]
+        starts = _comb(needle[: size.max(), lanes], text[: text_size.max(), lanes]).clip(0)
+        letter, lane = np.ogrid[: len(starts), : len(size)]
+        prefixes = _ratio((starts == 0).cumsum(axis=0), size + letter + 1) * (letter < size)
+        # A letter counts from its first start, or the first stretch that holds it, up to itself.
+        first_stretch = np.maximum(starts, letter - size + 1) * len(size) + lane
+        entering = np.bincount(first_stretch.ravel(), minlength=starts.size)[: starts.size]
+        common = entering.reshape(starts.shape).cumsum(axis=0) - letter
+        stretches = _ratio(common, size + np.clip(text_size - letter, 0, size))
+        result[lanes] = np.maximum(result[lanes], np.maximum(prefixes, stretches).max(axis=0))
     return result
 
 

@@ -29,6 +29,9 @@ ROWS_PER_TASK = Limit("spark.frota.rowsPerTask", 250_000)
 # A group with more pairs of names than the square of this is searched in tiles.
 NAMES_PER_TILE = Limit("spark.frota.namesPerTile", 2_000)
 
+# Joining and scoring a pair of names costs about this many bounds; a name takes the cheaper way.
+BOUNDS_PER_SCORE = Limit("spark.frota.boundsPerScore", 30)
+
 # A MinHash bucket with more texts is split further before its members are paired.
 TEXTS_PER_BUCKET = Limit("spark.frota.textsPerBucket", 500)
 
@@ -50,6 +53,9 @@ DENSE_LEVELS = Limit("spark.frota.denseLevels", 500)
 # A table that streams update is cut into buckets of this size; a batch rewrites those it touches.
 BUCKET_BYTES = Limit("spark.frota.bucketBytes", 1024 * 1024 * 1024)
 
+# A table to which a stream appends partial results is combined after this many appends.
+APPENDS_PER_MERGE = Limit("spark.frota.appendsPerMerge", 100)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

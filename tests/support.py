@@ -29,6 +29,8 @@ LARGE_DATA_ROUTES = {
     settings.WHOLE_FILE_BYTES.key: 300,
     settings.BUCKET_BYTES.key: 8_000,
     settings.DENSE_LEVELS.key: 14,
+    settings.BOUNDS_PER_SCORE.key: 0,
+    settings.APPENDS_PER_MERGE.key: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     "spark.sql.session.timeZone": "America/Sao_Paulo",
