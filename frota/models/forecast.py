@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions.dates import calendar_day, month_index
+from frota.functions.numbers import finite
 from frota.models.effects import fit_nested_means, stable_sum, with_nested_mean
 from frota.plans.prices import REAL_YEARS, VEHICLE, VEHICLE_MONTH, price_history
 from frota.sources.lake import Lake, Output
@@ -19,30 +20,25 @@ FORECAST_QUALITY = "obs.price_forecast_quality"
 
 _LEVELS = ("age", "marca")
 _PRIOR_STEPS = 20
-_OLDEST_AGE = 20
 
-# Drift stops after this many months, so that a mistyped year cannot take a price to zero.
-_LONGEST_DRIFT = 240
-
-# A price that moves by more than this factor in a month is taken for a typing error.
-_MAX_STEP = 1.25
+# By default, a price that moves by more than this factor in a month is taken for a typing error.
+MAX_STEP = 1.25
 
 
 def _age(day: Column) -> Column:
     """Age in years; null for brand-new vehicles, whose prices rise instead of falling."""
-    years = F.greatest(F.least(F.year(day) - F.col("ano_modelo"), F.lit(_OLDEST_AGE)), F.lit(0))
-    return F.when(F.col("ano_modelo").between(*REAL_YEARS), years)
+    return F.when(F.col("ano_modelo").between(*REAL_YEARS), F.year(day) - F.col("ano_modelo"))
 
 
-def fit_drift(lake: Lake, history: DataFrame) -> None:
+def fit_drift(lake: Lake, history: DataFrame, max_step: float = MAX_STEP) -> None:
     """Store the mean monthly change of the log price, from rows of ``price_history``."""
     step = F.col("valor_fipe") / F.col("previous_price")
-    steps = history.where((F.col("months_since") == 1) & step.between(1 / _MAX_STEP, _MAX_STEP))
+    steps = history.where((F.col("months_since") == 1) & step.between(1 / max_step, max_step))
     aged = steps.withColumn("age", _age(F.col("data_referencia")))
     lake.replace(PRICE_DRIFT, fit_nested_means(aged, _LEVELS, F.ln(step), _PRIOR_STEPS))
 
 
-def _at_cutoff(history: DataFrame, cutoff: Column, months: int) -> DataFrame:
+def _at_cutoff(history: DataFrame, cutoff: Column, months: int, max_step: float) -> DataFrame:
     """Each vehicle as it was known at the cutoff, and its ``actual`` prices in the months after.
 
     If its last two prices jump, one is a typing error, and the more usual is the ``start_price``.
@@ -60,7 +56,7 @@ def _at_cutoff(history: DataFrame, cutoff: Column, months: int) -> DataFrame:
     def gap(a: str, b: str) -> Column:
         return F.abs(F.ln(a) - F.ln(b))
 
-    is_mistyped = gap("last_price", "usual") - gap("previous_price", "usual") > log(_MAX_STEP)
+    is_mistyped = gap("last_price", "usual") - gap("previous_price", "usual") > log(max_step)
     start_price = F.when(is_mistyped, F.col("previous_price")).otherwise(F.col("last_price"))
     known = vehicles.dropna(subset="last").select(*VEHICLE, "last.*", "usual", "actual")
     return known.withColumn("start_price", start_price)
@@ -70,32 +66,41 @@ def forecast_prices(lake: Lake, vehicles: DataFrame, cutoff: Column, months: int
     """Forecast the ``months`` after the cutoff with the stored drift.
 
     ``vehicles`` needs ``marca``, ``ano_modelo``, ``start_price`` and its month, ``last_month``.
+    If centuries of drift, as from a mistyped year, leave the range of numbers, the price stays.
     """
     aged = vehicles.withColumn("age", _age(cutoff))
     drifting = with_nested_mean(aged, lake.read(PRICE_DRIFT), _LEVELS)
     ahead = drifting.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months))))
     month = F.add_months(cutoff, F.col("horizon"))
-    elapsed = F.least(month_index(month) - month_index(F.col("last_month")), F.lit(_LONGEST_DRIFT))
-    predicted = F.col("start_price") * F.exp(F.col("estimate") * elapsed)
+    elapsed = month_index(month) - month_index(F.col("last_month"))
+    drifted = F.col("start_price") * F.exp(F.col("estimate") * elapsed)
+    predicted = F.coalesce(F.nullifzero(finite(drifted)), "start_price")
     forecasts = ahead.withColumns({"data_referencia": month, "predicted_price": predicted})
     return forecasts.drop("age", "estimate")
 
 
 def price_forecast(
-    spark: SparkSession, source: Source, output: Output = None, months: int = 3, held_back: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    months: int = 3,
+    held_back: int = 3,
+    max_step: float = MAX_STEP,
 ) -> DataFrame:
     """Forecast every vehicle's price for ``months`` months, beside the actual price if known.
 
     The last ``held_back`` months are kept from the model so that it can be checked; with 0, the
-    forecast reaches into the future. The median error is stored beside that of no change.
+    forecast reaches into the future. The median error is stored beside that of no change. A
+    monthly move by more than the factor ``max_step`` is a typing error and not learned from; with
+    ``inf``, every move counts.
     """
     with logged_run(spark, output, "price_forecast") as lake:
         needed = (*VEHICLE_MONTH, "marca", "valor_fipe", "previous_price", "months_since")
         history = staged_table(price_history(spark, source).select(*needed))
         [(latest,)] = history.agg(F.max("data_referencia")).collect()
         cutoff = F.add_months(calendar_day(latest), -held_back)
-        fit_drift(lake, history.where(F.col("data_referencia") <= cutoff))
-        vehicles = _at_cutoff(history, cutoff, months)
+        fit_drift(lake, history.where(F.col("data_referencia") <= cutoff), max_step)
+        vehicles = _at_cutoff(history, cutoff, months, max_step)
         forecasts = forecast_prices(lake, vehicles, cutoff, months).select(
             *VEHICLE,
             "horizon",

@@ -29,7 +29,9 @@ _SCHEMA = "segment int, centre array<double>, mean array<double>, deviation arra
 # are tried only while there are fewer cells than segments.
 _REACH, _CELL_WIDTHS = 6, (0.5, 0.02, 0.001)
 _STARTS, _START_PASSES = 12, 25
-_MAX_PASSES, _SETTLED = 10, 0.02
+
+# Passes go on until no centre moves by this many deviations. Not settling is an error.
+_SETTLED, _MOST_PASSES = 0.02, 1_000
 
 
 def _features() -> list[Column]:
@@ -90,7 +92,7 @@ def fit_segments(vehicles: DataFrame, count: int) -> Segmentation:
         return model
     centres = _starting_centres(*map(np.array, zip(*histogram, strict=True)), count)
 
-    for _ in range(_MAX_PASSES):
+    for _ in range(_MOST_PASSES):
         model = replace(model, centres=centres.tolist())
         members = vehicles.groupBy(model.segment().alias("segment"))
         found = members.agg(centroid, F.avg("valor_fipe").alias("price")).collect()
@@ -98,8 +100,8 @@ def fit_segments(vehicles: DataFrame, count: int) -> Segmentation:
         in_use = centres[[row["segment"] - 1 for row in found]]
         centres = np.array([row["centroid"] for row in found])
         if np.abs(centres - in_use).max() < _SETTLED:
-            break
-    return replace(model, centres=in_use.tolist())
+            return replace(model, centres=in_use.tolist())
+    raise RuntimeError(f"the segments did not settle in {_MOST_PASSES} passes")
 
 
 def _starting_centres(points: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
