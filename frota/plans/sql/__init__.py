@@ -7,14 +7,15 @@ wall times. Nothing here runs on Spark.
 import re
 from pathlib import Path
 
-from frota.functions.text import ACCENTED, UNACCENTED
-
 _FOLDER = Path(__file__).parent
 
 # Text that is too long to repeat in every statement.
 _PLACEHOLDERS = {
     "{space}": r"[\s\v\pZ\x{85}]",
-    "{accents}": f"'{ACCENTED}{ACCENTED.upper()}', '{UNACCENTED}{UNACCENTED.upper()}'",
+    "{accents}": (
+        "'áàâãäéèêëíìîïóòôõöúùûüçÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ',"
+        " 'aaaaaeeeeiiiiooooouuuucAAAAAEEEEIIIIOOOOOUUUUC'"
+    ),
 }
 
 

@@ -4,10 +4,12 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
-from frota.functions.text import ACCENTED, UNACCENTED
 from tests.brute_force import names
 from tests.support import at, by_sql, read_rows, records
 
+# The accented letters that keys lose, and what replaces them.
+ACCENTED, UNACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç", "aaaaaeeeeiiiiooooouuuuc"
+
 _SOURCES = {"raw_fipe": "modelo", "raw_susep": "modelo_susep"}
 _PAIR = ("susep_marca", "susep_modelo", "fipe_marca", "fipe_modelo")
 

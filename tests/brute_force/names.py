@@ -6,7 +6,15 @@ from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 from functools import cache
 
-from frota.functions.names import BRAND_ALIASES, TECHNICAL_WORDS
+# The brand aliases, and the words that are left out of model names.
+BRAND_ALIASES = {
+    **dict.fromkeys(["VW", "VOLKS"], "VOLKSWAGEN"),
+    **dict.fromkeys(["GM", "CHEV"], "CHEVROLET"),
+    **dict.fromkeys(["MB", "MERCEDES", "MERCEDES BENZ"], "MERCEDES-BENZ"),
+}
+TECHNICAL_WORDS = set(
+    "16V 8V FLEX MT AT CVT TURBO TSI MPI GASOLINA ALCOOL ETANOL DIESEL HIBRIDO HYBRID".split()
+)
 
 
 def fold(text):

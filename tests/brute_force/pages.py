@@ -3,10 +3,13 @@
 import re
 from html.parser import HTMLParser
 
-from frota.functions.names import COMPOUND_BRANDS
 from tests.brute_force.names import fold
 from tests.support import read_rows
 
+# The brands of more than one word.
+COMPOUND_BRANDS = ["ALFA ROMEO", "MERCEDES BENZ", "MERCEDES-BENZ", "ROLLS ROYCE", "LAND ROVER"]
+COMPOUND_BRANDS += ["AGRALE CAMINHOES", "AGRALE TRATORES", "CHERY EQ"]
+
 
 class _FirstTable(HTMLParser):
     def __init__(self):
