@@ -15,6 +15,9 @@ from frota.llm.columns import spare_name, text_of
 
 MIB = 1024 * 1024
 
+# Spark's own default would keep several copies of 64 MiB of text in flight for every task.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * MIB
+
 Built = TypeVar("Built")
 
 
@@ -79,8 +82,11 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns ``fields``, which ``compute`` derives from slices of a non-null ``value``.
 
-    Only that value travels to Python. Columns that have the name of a field are replaced.
+    Only that value travels to Python, in small batches unless the session has chosen their size.
+    Columns that have the name of a field are replaced.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_SETTING, settings.get(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES)))
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -91,9 +97,10 @@ def with_computed(
         ]
         return pa.StructArray.from_arrays(typed, fields=arrow_fields)
 
-    def in_slices(values: pa.Array) -> pa.Array:
-        parts = [as_struct(compute(part)) for part in bounded_slices(values, batch_bytes)]
-        return pa.chunked_array(parts, pa.struct(arrow_fields)).combine_chunks()
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from (as_struct(compute(part)) for part in bounded_slices(values, batch_bytes))
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     function, name = F.arrow_udf(in_slices, schema).asNondeterministic(), spare_name()

@@ -22,23 +22,21 @@ from frota.llm.batches import (
     with_computed,
 )
 from frota.llm.merge_tree import GONE, MergeTable
-from frota.llm.tokens import TEXT_BATCH_BYTES, TOKEN_ID, WordCache, read_tokenizer, splits_at_words
-
-_UNSUPPORTED_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-
-
-def _byte_of_character() -> dict[str, int]:
-    """In a vocabulary a visible byte stands for itself, and the others are numbered from 256."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = enumerate(sorted(set(range(256)) - set(visible)), start=256)
-    return {chr(byte): byte for byte in visible} | {chr(code): byte for code, byte in hidden}
+from frota.llm.tokens import (
+    TEXT_BATCH_BYTES,
+    TOKEN_ID,
+    WordCache,
+    byte_of_character,
+    is_plain_byte_level,
+    read_tokenizer,
+)
 
 
 class _Codec:
     """The vocabulary and the merges of a tokenizer file, ready for batches of documents."""
 
     def __init__(self, definition: str):
-        tokenizer, byte_of = json.loads(definition), _byte_of_character()
+        tokenizer, byte_of = json.loads(definition), byte_of_character()
         ids, merges = tokenizer["model"]["vocab"], tokenizer["model"]["merges"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
@@ -58,9 +56,9 @@ class _Codec:
             spellings[number] = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
         self._spellings = pa.array(spellings, pa.large_binary())
 
-    def _encode_words(self, words: list[str]) -> np.ndarray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         pieces, word_starts, added = [], [0], {}
-        for word in words:
+        for word in words.to_pylist():
             for part in self._around_added(word):
                 if part in self._added:
                     added[len(pieces)] = self._added[part]
@@ -75,7 +73,7 @@ class _Codec:
         self._merges.merge(symbols, sizes)
         kept = symbols != GONE
         offsets = offsets_of(kept)[starts[word_starts]] * TOKEN_ID.itemsize
-        return cut_bytes(symbols[kept].astype(TOKEN_ID), offsets).to_numpy(zero_copy_only=False)
+        return cut_bytes(symbols[kept].astype(TOKEN_ID), offsets)
 
     def decode(self, token_ids: pa.Array) -> list[str]:
         data, offsets = flat_bytes(token_ids)
@@ -97,14 +95,7 @@ class BytePairTokenizer:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | None = None):
         definition = read_tokenizer(spark, tokenizer_file)
-        tokenizer = json.loads(definition)
-        model = tokenizer["model"]
-        if not (
-            model["type"] == "BPE"
-            and splits_at_words(tokenizer)
-            and not any(map(model.get, _UNSUPPORTED_OPTIONS))
-            and model["vocab"].keys() >= _byte_of_character().keys()
-        ):
+        if not is_plain_byte_level(json.loads(definition)):
             raise ValueError("the tokenizer is not a plain byte-level BPE")
         self._codec = per_worker(spark, _Codec, definition)
 

@@ -7,16 +7,27 @@ integers. That is the layout which trainers map into memory, and Spark moves it
 import json
 import os
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from frota.llm.batches import MIB, cut_bytes, flat_bytes, per_worker, valid_text, with_computed
+from frota.llm.batches import (
+    MIB,
+    bounded_slices,
+    cut_bytes,
+    flat_bytes,
+    offsets_of,
+    per_worker,
+    valid_text,
+    with_computed,
+)
 from frota.sources.filesystem import FileSystem
 
 TOKEN_ID = np.dtype("<u4")
@@ -24,15 +35,24 @@ TOKEN_ID = np.dtype("<u4")
 # The more text is taken at once, the fewer of its words are distinct.
 TEXT_BATCH_BYTES = 8 * MIB
 
-# A worker forgets its words when they take this much memory; an entry has about this overhead.
-_CACHE_BYTES, _ENTRY_BYTES = 192 * MIB, 120
+# A worker keeps this many bytes of words and their ids from one batch to the next.
+_CACHE_BYTES = 56 * MIB
 
-# New words are encoded in groups of this size, which bounds the encoder's own memory.
-_WORDS_AT_ONCE = 16_384
+# New words are encoded in groups of this many bytes, which bounds the encoder's own memory.
+_NEW_BYTES = MIB // 8
+_WORDS_PER_RUN = 64
 
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
+# With these options, a special token is matched by what stands around it.
+_CONTEXT_OPTIONS = ("lstrip", "rstrip", "single_word")
+
+# With these, a model does more than apply its merges in order.
+_MERGE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 def token_count(ids_column: str) -> Column:
     return (F.length(ids_column) / TOKEN_ID.itemsize).cast("bigint")
@@ -49,73 +69,109 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def splits_at_words(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose tokens never join a word to the next."""
+def byte_of_character() -> dict[str, int]:
+    """In a vocabulary a visible byte stands for itself, and the others are numbered from 256."""
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    hidden = enumerate(sorted(set(range(256)) - set(visible)), start=256)
+    return {chr(byte): byte for byte in visible} | {chr(code): byte for code, byte in hidden}
+
+
+def is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer's tokens spell a text byte for byte and never join a word to the next."""
+    model = definition["model"]
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, _MERGE_OPTIONS))
+        and model["vocab"].keys() >= byte_of_character().keys()
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & set(" \n,.") or any(map(token.get, _CONTEXT_OPTIONS))
             for token in definition["added_tokens"]
         )
     )
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every blank that surely does not follow other white space."""
-    blanks = np.flatnonzero(data[2:] == ord(" ")) + 2
-    may_be_wide_space = (data[blanks - 1] >= 0x80) & np.isin(data[blanks - 2], _WIDE_SPACE_BYTES)
+def _starts_a_piece(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a piece surely starts there, whatever lies further left or right.
+
+    That holds for a blank or line feed after something that is no white space, and for a comma or
+    point after a small letter.
+    """
+    second_last, last, this = data[:-2], data[1:-1], data[2:]
+    is_space = ((this == ord(" ")) | (this == ord("\n"))) & (last > ord(" "))
+    doubtful = np.flatnonzero(is_space & (last >= 0x80))
+    is_space[doubtful] = ~np.isin(second_last[doubtful], _WIDE_SPACE_BYTES)
+    is_stop = ((this == ord(",")) | (this == ord("."))) & (last >= ord("a")) & (last <= ord("z"))
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[blanks[(data[blanks - 1] > ord(" ")) & ~may_be_wide_space]] = True
-    is_start[offsets] = True
-    return np.flatnonzero(is_start)
+    is_start[2:-1] = is_space | is_stop
+    return is_start
 
 
 class WordCache:
     """Encodes texts word by word, and asks ``encode_words`` only for words that it has not met."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_words, self._known, self._size = encode_words, {}, 0
+    def __init__(self, encode_words: Encoder):
+        self._encode_words = encode_words
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        starts = _word_starts(data, offsets)
+        is_start = _starts_a_piece(data)
+        is_start[offsets] = True
+        starts = np.flatnonzero(is_start)
         words = cut_bytes(data, starts).dictionary_encode()
-        distinct = words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, word_offsets = flat_bytes(self._ids_of(distinct.tolist()).take(words.indices))
+        places = self._places_of(words.dictionary)
+        ids, word_offsets = flat_bytes(self._ids.take(places).take(words.indices))
         return cut_bytes(ids, word_offsets[starts.searchsorted(offsets)])
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            group = new[start : start + _WORDS_AT_ONCE]
-            ids = list(self._encode_words(group))
-            known.update(zip(group, ids, strict=True))
-            self._size += _ENTRY_BYTES * len(group) + sum(map(len, group)) + sum(map(len, ids))
-        return pa.array([known[word] for word in words], pa.large_binary())
-
-
-def _library_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where these words are in the cache, once the new ones have been added to it."""
+        # The words met first are mostly the frequent ones, so a full cache drops its later half.
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        found = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = map(self._encode_words, bounded_slices(new.cast(pa.large_string()), _NEW_BYTES))
+        ids = pa.concat_arrays([self._ids, *new_ids])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return places
+
+
+def _in_runs(encode: Encoder, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
+    """Encode words many to a text, which halves the library's time, and part the ids again."""
+    data, offsets = flat_bytes(words)
+    is_cut = ~_starts_a_piece(data)[offsets]
+    is_cut[::_WORDS_PER_RUN] = True
+    ids = flat_bytes(encode(cut_bytes(data, offsets[is_cut]).cast(pa.large_string())))[0]
+    token_starts = offsets_of(token_bytes[ids.view(TOKEN_ID)])
+    return cut_bytes(ids, token_starts.searchsorted(offsets) * TOKEN_ID.itemsize)
+
+
+def _library_encoder(definition: str) -> Encoder:
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, described = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def encode(texts: pa.Array) -> pa.Array:
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([array("I", each.ids).tobytes() for each in encodings], pa.large_binary())
 
-    if splits_at_words(json.loads(definition)):
-        return WordCache(encode).encode
-    return lambda texts: pa.array(encode(texts.to_pylist()), pa.large_binary())
+    if not is_plain_byte_level(described):
+        return lambda texts: pa.concat_arrays(list(map(encode, bounded_slices(texts, _NEW_BYTES))))
+    sizes = {number: len(token) for token, number in described["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in described["added_tokens"]}
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    return WordCache(partial(_in_runs, encode, token_bytes)).encode
 
 
 def tokenize(

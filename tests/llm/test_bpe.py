@@ -8,16 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from frota.llm import bpe, jobs
+from frota.llm import bpe, jobs, tokens
 from frota.llm.bpe import BytePairTokenizer
 from frota.llm.merge_tree import GONE, MergeTable
 from frota.llm.tokens import tokenize
 from frota.sources.scratch import small_table
-from tests.llm.support import keeps_clashes, numbered, packed, with_clashes
+from tests.llm.support import keeps_clashes, numbered, packed, prose, with_clashes
 from tests.support import assert_same_rows, read_rows, records
 
 PARTS = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\0", "  ", "<|endoftext|>", "'s", "'"]
-PARTS += ["a", "the", "à", "12", "!?", "😀", "語", "<|", "\u0301"]
+PARTS += ["a", "the", "à", "12", "!?", "😀", "語", "<|", ",", ".", "\u0301"]
 
 ODD_TEXTS = [None, "", " ", "aaa", "aaa", "a   b \n\n c  ", "x  <|endoftext|> y", "".join(PARTS)]
 ODD_TEXTS += ["a" * 50_001, "one two, " * 120_000]
@@ -28,12 +28,18 @@ def codec(library):
     return bpe._Codec(library.to_str())
 
 
+@pytest.fixture(scope="module")
+def word_by_word(library):
+    return tokens._library_encoder(library.to_str())
+
+
 def test_job_equals_the_library(spark, source, library):
     expected = []
     for row in read_rows(source, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
         outputs = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(o).hexdigest() for o in outputs)))
+        digests = (hashlib.sha256(output).hexdigest() for output in outputs)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(jobs.bpe_round_trip(spark, source), expected)
 
 
@@ -51,9 +57,16 @@ def test_odd_texts(spark, library):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), min_size=1))
-def test_any_text_equals_the_library(codec, library, texts):
+def test_any_text_equals_the_library(codec, word_by_word, library, texts):
     expected = [packed(library.encode(text).ids) for text in texts]
     assert codec.encode(pa.array(texts)).to_pylist() == expected
+    assert word_by_word(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_full_cache_changes_no_ids(word_by_word, library, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 2_000)
+    for text in (prose(seed % 3, 200) for seed in range(9)):
+        assert word_by_word(pa.array([text])).to_pylist() == [packed(library.encode(text).ids)]
 
 
 @settings(deadline=None)
