@@ -48,5 +48,5 @@ def test_a_text_has_the_same_grams_in_any_batch():
 
 def test_empty_tables(spark):
     model = train_language_model(small_table(spark, [], EXAMPLES))
-    assert identify_languages(numbered(spark, ["words"]), model).collect() == [(0, "words", "und", 0)]
+    assert identify_languages(numbered(spark, ["ab"]), model).collect() == [(0, "ab", "und", 0)]
     assert identify_languages(numbered(spark, []), model).collect() == []

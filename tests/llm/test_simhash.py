@@ -32,7 +32,8 @@ def within(fingerprints, distance):
 
 
 def test_job_equals_brute_force(spark, source):
-    docs = sorted((row["doc_id"], fingerprint(row["text"])) for row in read_rows(source, "documents"))
+    rows = read_rows(source, "documents")
+    docs = sorted((row["doc_id"], fingerprint(row["text"])) for row in rows)
     firsts = smallest_reachable(within([value for _, value in docs], 4))
     expected = [(n, f"{value:016x}", docs[first][0]) for (n, value), first in zip(docs, firsts)]
     assert_same_rows(jobs.simhash_groups(spark, source), expected)
@@ -61,7 +62,8 @@ def test_a_larger_corpus_gets_finer_grids():
 
 def test_odd_rows(either):
     long = " ".join(made_up_words(1, 70_000))
-    rows = [(3, None), (2, ""), (4, " \t\x0b\n"), (6, "One Two"), (5, "one\ntwo"), (7, "one\xa0two")]
+    rows = [(3, None), (2, ""), (4, " \t\x0b\n")]
+    rows += [(6, "One Two"), (5, "one\ntwo"), (7, "one\xa0two")]
     rows += [(9, long), (8, f"{long} more"), (None, long), (None, "nameless"), (10, "É"), (10, "é")]
     rows += [(11, "a b c d e")] * 2 + [(number, "a b c d e") for number in range(12, 60)]
     firsts = [2, 2, 2, 5, 5, 7, 8, 8, 8, None, 10, 10, *[11] * 50]

@@ -7,7 +7,14 @@ from frota.llm import jobs
 from frota.llm.dictionaries import CompressionGauge, train_dictionaries
 from frota.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from frota.sources.scratch import small_table
-from tests.llm.support import documents, keeps_clashes, labelled_prose, numbered, prose, with_clashes
+from tests.llm.support import (
+    documents,
+    keeps_clashes,
+    labelled_prose,
+    numbered,
+    prose,
+    with_clashes,
+)
 from tests.support import read_rows, records
 
 LABELS = "doc_id bigint, toxic int"

@@ -21,7 +21,7 @@ INDEXED = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_
 ODD_PAGES = [
     (1, "https://a.example/", None),
     (2, None, ""),
-    (3, "https://a.example/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n"),
+    (3, "https://a.example/\r\nWARC-Type: revisit", "\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n"),
     (4, "", "é" * 1_500_000),
     (-5, "https://b.example/ü", "<p>x</p>"),
     (-5, "https://b.example/ü", "<p>x</p>"),
@@ -38,7 +38,8 @@ def by_brute_force(pages, min_bytes=0):
         first = min(alike, key=lambda other: (other is None, other))
         revisits = len(payload) >= min_bytes and first != page_id
         kind = ("revisit", first) if revisits else ("response", None)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 def plain_record(kind: str, block: bytes, *headers: str) -> bytes:
@@ -96,7 +97,8 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     # The end of the first record is corrupted on purpose, so that inflating it fails.
     block = " ".join(made_up_words(1, 20_000)).encode()
     broken = gzipped_record({"WARC-Type": "request"}, block, 4)[:-500] + b"\xff" * 500
-    (tmp_path / "a.warc.gz").write_bytes(broken + gzipped_record({"WARC-Type": "resource"}, b"ok", 4))
+    sound = gzipped_record({"WARC-Type": "resource"}, b"ok", 4)
+    (tmp_path / "a.warc.gz").write_bytes(broken + sound)
     wanted = read_warc(spark, str(tmp_path)).where("record_type != 'request'")
     assert [row["payload"] for row in records(wanted)] == [b"ok"]
     assert read_warc(spark, str(tmp_path), HEADERS).count() == 2
