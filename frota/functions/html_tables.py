@@ -16,9 +16,6 @@ from frota.functions.text import WHITE_SPACE, fold
 # What is replaced in a header, in this order: the footnote mark, symbols, doubled underscores.
 HEADER_REPLACEMENTS = {"(*)": "", "%": "pct", "/": "_", "__": "_"}
 
-# The widest span that the HTML standard allows.
-_MAX_COLSPAN = 1000
-
 # The rest of a tag. A quoted attribute value may hold a closing bracket.
 _TAG_END = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>"""
 
@@ -36,7 +33,7 @@ _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
 _TABLE = rf"(?i){_opening('table')}({_up_to('table')})"
 _ROW = rf"(?i){_opening('t[rdh]')}{_up_to('t(?:r|head|body|foot)')}"
 _CELL = rf"(?i){_opening('t[dh]')}({_up_to('t[dh]')})"
-_COLSPAN = r"""(?i)\A<[^>]*?[\s"']colspan\s*=\s*["']?\s*0*([1-9]\d{0,8})"""
+_COLSPAN = r"""(?i)\A<[^>]*?[\s"']colspan\s*=\s*["']?\s*0*([1-9]\d*)"""
 
 
 def first_table_rows(page: Column) -> Column:
@@ -46,18 +43,44 @@ def first_table_rows(page: Column) -> Column:
 
 
 def cell_texts(rows: Column) -> Column:
-    """For each of these rows, the texts of its cells. A cell that spans columns is repeated."""
-    return _as_plain_text(F.transform(rows, _cell_contents))
+    """For each of these rows, the texts of its cells, once each whatever they span."""
+    return _as_plain_text(F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(_CELL), 1)))
+
 
+def cell_spans(row: Column) -> Column:
+    """How many columns each cell of a row spans; null if no cell says so."""
 
-def _cell_contents(row: Column) -> Column:
-    def spread(cell: Column, content: Column) -> Column:
-        span = F.concat(F.lit("0"), F.regexp_extract(cell, _COLSPAN, 1)).cast("int")
-        return F.array_repeat(content, F.least(F.greatest(span, F.lit(1)), F.lit(_MAX_COLSPAN)))
+    def span(cell: Column) -> Column:
+        return F.coalesce(F.regexp_extract(cell, _COLSPAN, 1).try_cast("double"), F.lit(1))
 
-    cells, contents = (F.regexp_extract_all(row, F.lit(_CELL), group) for group in (0, 1))
     has_span = row.contains("=") & row.rlike("(?i)colspan")
-    return F.when(has_span, F.flatten(F.zip_with(cells, contents, spread))).otherwise(contents)
+    return F.when(has_span, F.transform(F.regexp_extract_all(row, F.lit(_CELL), 0), span))
+
+
+def spread_cells(cells: Column, spans: Column) -> Column:
+    """The row with each cell once per column that it spans."""
+    repeated = F.zip_with(cells, spans, lambda cell, span: F.array_repeat(cell, span.cast("int")))
+    return F.coalesce(F.flatten(repeated), cells)
+
+
+def first_column_of(number: Column, spans: Column) -> Column:
+    """The column in which a row's cell starts. Both count from 1."""
+    earlier = F.slice(spans, 1, number - 1)
+    return F.coalesce(F.aggregate(earlier, F.lit(1.0), lambda start, span: start + span), number)
+
+
+def cell_in_column(column: Column, cells: Column, spans: Column) -> Column:
+    """The cell that covers a column, found without spreading the row; null if there is none."""
+
+    def step(so_far: Column, span: Column) -> Column:
+        end = so_far["end"] + span
+        passed = so_far["cells"] + (end < column).cast("int")
+        return F.struct(end.alias("end"), passed.alias("cells"))
+
+    start = F.struct(F.lit(0.0).alias("end"), F.lit(0).alias("cells"))
+    cells_before = F.aggregate(spans, start, step)["cells"]
+    index = F.when(column.isNotNull(), F.coalesce(cells_before, column - 1))
+    return F.get(cells, index.try_cast("int"))
 
 
 def _as_plain_text(tables: Column) -> Column:

@@ -9,7 +9,15 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.html_tables import cell_texts, first_table_rows, normalize_header
+from frota.functions.html_tables import (
+    cell_in_column,
+    cell_spans,
+    cell_texts,
+    first_column_of,
+    first_table_rows,
+    normalize_header,
+    spread_cells,
+)
 from frota.functions.names import plain_label, split_brand_model
 from frota.functions.numbers import parse_decimal_br
 from frota.operators.projection import computed_once, drop_blank_keys
@@ -34,34 +42,38 @@ COLUMN_RULES = {
 
 
 def with_tables(pages: DataFrame, header_only: bool = False) -> DataFrame:
-    """Each page with the cell texts of its first ``table``, and that table's ``height``."""
+    """Each page with the cell texts of its first ``table``, their ``spans`` and its ``height``."""
     split = computed_once(spread_over_cores(pages), html=first_table_rows(F.col("html")))
     wanted = F.slice("html", 1, 1) if header_only else F.col("html")
-    return computed_once(split, table=cell_texts(wanted), height=F.size("html")).drop("html")
+    cells = {"table": cell_texts(wanted), "spans": F.transform(wanted, cell_spans)}
+    return computed_once(split, **cells, height=F.size("html")).drop("html")
 
 
 def with_layouts(tables: DataFrame) -> DataFrame:
     """Add the normalized ``headers``, the position of each needed column, and the ``outcome``."""
     headed = computed_once(tables, headers=F.transform(F.get("table", 0), normalize_header))
-    positions = {
+    found = {
         name: F.nullifzero(F.array_position(F.transform("headers", fits), True)).cast("int")
         for name, fits in COLUMN_RULES.items()
     }
+    positions = {name: first_column_of(F.col(name), F.get("spans", 0)) for name in found}
     outcome = (
         F.when(F.col("headers").isNull(), "no_table")
         .when(F.col("model_pos").isNull() | F.col("index_pos").isNull(), "missing_column")
         .otherwise("ok")
     )
-    return computed_once(headed, **positions).withColumn("outcome", outcome)
+    return computed_once(computed_once(headed, **found), **positions).withColumn("outcome", outcome)
 
 
 def theft_figures(layouts: DataFrame) -> DataFrame:
     """One typed row per data row of a usable page; any other page keeps one row, without names."""
-    data_rows = F.when(F.col("outcome") == "ok", F.slice("table", 2, F.size("table")))
-    rows = layouts.withColumn("cells", F.explode_outer(data_rows))
 
-    def cell(position: str) -> Column:
-        return F.get("cells", F.col(position) - 1)
+    def needed(cells: Column, spans: Column) -> Column:
+        return F.struct(*(cell_in_column(F.col(n), cells, spans).alias(n) for n in COLUMN_RULES))
+
+    data_rows = F.slice(F.zip_with("table", "spans", needed), 2, F.size("table"))
+    picked = computed_once(layouts, table=F.when(F.col("outcome") == "ok", data_rows))
+    rows, cell = picked.withColumn("cells", F.explode_outer("table")), F.col("cells").getField
 
     labelled = computed_once(rows, label=plain_label(cell("model_pos")))
     return computed_once(labelled, name=split_brand_model(F.col("label"))).select(
@@ -85,14 +97,25 @@ def html_table_cells(spark: SparkSession, source: Source, output: Output = None)
     """The cell texts of each row of every page's first table; pages without one are set aside."""
     tables = checkpoint(with_tables(read_table(spark, source, "risk_pages")))
     _quarantine(Lake.open(spark, output), tables.where(F.size("table") == 0), F.lit("no_table"))
-    return tables.select("page_id", F.posexplode("table").alias("row_no", "cells"))
+    spread = F.zip_with("table", "spans", spread_cells)
+    return tables.select("page_id", F.posexplode(spread).alias("row_no", "cells"))
 
 
 def page_layout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Locate the needed columns in every page's header, to show the pages whose layout changed."""
     tables = with_tables(read_table(spark, source, "risk_pages"), header_only=True)
     data_rows = F.greatest(F.col("height") - 1, F.lit(0)).cast("bigint").alias("data_rows")
-    return with_layouts(tables).select("page_id", "outcome", "headers", *COLUMN_RULES, data_rows)
+    headers = spread_cells(F.col("headers"), F.get("spans", 0)).alias("headers")
+    positions = [F.col(name).cast("int") for name in COLUMN_RULES]
+    return with_layouts(tables).select("page_id", "outcome", headers, *positions, data_rows)
+
+
+def extract_figures(lake: Lake, source: Source) -> DataFrame:
+    """The ``page_id`` and the snapshot's columns of every data row; unusable pages are stored."""
+    layouts = with_layouts(with_tables(read_table(lake.spark, source, "risk_pages")))
+    figures = staged_table(theft_figures(layouts))
+    _quarantine(lake, figures.where(F.col("outcome") != "ok"), F.col("outcome"))
+    return drop_blank_keys(figures, ["marca"]).drop("url", "outcome")
 
 
 def theft_extract(
@@ -108,10 +131,7 @@ def theft_extract(
     snapshot goes to ``snapshot_folder``, by default the theft landing folder under the lake's root.
     """
     with logged_run(spark, output, "theft_extract") as lake:
-        layouts = with_layouts(with_tables(read_table(spark, source, "risk_pages")))
-        figures = staged_table(theft_figures(layouts))
-        _quarantine(lake, figures.where(F.col("outcome") != "ok"), F.col("outcome"))
-        rows = drop_blank_keys(figures, ["marca"]).drop("url", "outcome")
+        rows = extract_figures(lake, source)
         folder, at = snapshot_folder or THEFT.folder(lake.root), run_time or datetime.now(UTC)
         write_snapshot(rows.drop("page_id"), folder, SNAPSHOT_PREFIX, at)
         return rows
