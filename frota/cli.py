@@ -32,10 +32,10 @@ _NOT_OPTIONS = ("spark", "secret")
 
 
 def _reader(kind) -> Callable[[str], object]:
-    """How to read an option of this type from text. Rules and mappings are given as JSON."""
+    """How to read an option of this type from text. Rules, mappings and lists are given as JSON."""
     if dataclasses.is_dataclass(kind):
         return lambda text: kind(**json.loads(text))
-    if get_origin(kind) is Mapping:
+    if {Mapping, Sequence} & set(map(get_origin, (kind, *get_args(kind)))):
         return json.loads
     return next((_READERS[each] for each in (kind, *get_args(kind)) if each in _READERS), str)
 

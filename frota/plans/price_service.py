@@ -5,6 +5,7 @@ brand's models, a model's years, and last the price of each. Any request may hav
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -17,14 +18,15 @@ from frota.functions.metrics import percent
 from frota.functions.numbers import split_year_fuel
 from frota.functions.text import is_blank
 from frota.operators.joins import lookup
+from frota.operators.merge import partitions_of
 from frota.operators.ordered import OrderedGroups
 from frota.operators.projection import computed_once
 from frota.operators.ranking import latest_per_key
 from frota.plans.bronze import PRICES
 from frota.schemas import PRICE_SNAPSHOT
-from frota.sources.lake import Output
+from frota.sources.lake import Lake, Output
 from frota.sources.run_log import logged_run
-from frota.sources.scratch import checkpoint
+from frota.sources.scratch import checkpoint, staged_table
 from frota.sources.snapshots import write_snapshot
 from frota.sources.tables import Source, read_table
 
@@ -49,7 +51,19 @@ STOPPED_CRAWLS = "quarantine.crawls"
 _CODES = ("edition", "brand_code", "model_code", "model_year", "fuel_code")
 _CODES_USED = {BRANDS: 1, MODELS: 2, YEARS: 3, PRICE: 5}
 _REQUEST = ("crawl_id", "endpoint", "vehicle_type", *_CODES)
-_PRICE_REQUEST = ["crawl_id", *_CODES]
+_PRICE_REQUEST = ["crawl_id", "vehicle_type", *_CODES]
+_PLACE = ("crawl_id", "edition", "vehicle_type", "brand_pos", "model_pos", "year_pos")
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The vehicle types to extract, or None for all, and the editions by age: 0 is current."""
+
+    vehicle_types: Sequence[int] | None = (CARS,)
+    edition_offsets: Sequence[int] = (0,)
+
+
+CURRENT_CARS = Scope()
 
 
 def response_outcome() -> Column:
@@ -62,76 +76,75 @@ def response_outcome() -> Column:
     )
 
 
-def pick_editions(responses: DataFrame, offset: int = 0) -> DataFrame:
-    """The ``edition`` at ``offset`` in each crawl's list (0 is the newest), and the one after."""
-    lists = _answers(responses.where(F.col("endpoint") == EDITIONS), ["crawl_id"])
+def judged_responses(spark: SparkSession, source: Source) -> DataFrame:
+    """The landed responses with their ``outcome``, as the steps below take them."""
+    return computed_once(read_table(spark, source, "api_responses"), outcome=response_outcome())
 
-    def code_at(position: int) -> Column:
-        entry = F.get(array_elements(F.col("body")), position)
-        return parse_object(entry, EDITION_SCHEMA)["Codigo"]
 
-    return lists.select(
-        "crawl_id", code_at(offset).alias("edition"), code_at(offset + 1).alias("previous_edition")
-    )
+def _edition_lists(responses: DataFrame) -> DataFrame:
+    return _answers(responses.where(F.col("endpoint") == EDITIONS), ["crawl_id"])
+
+
+def _edition_at(offset: int) -> Column:
+    """The edition at a place in a crawl's list, where 0 is the newest."""
+    return parse_object(F.get(array_elements(F.col("body")), offset), EDITION_SCHEMA)["Codigo"]
+
+
+def pick_editions(responses: DataFrame, scope: Scope) -> DataFrame:
+    """One row per crawl and wanted ``edition`` that it has."""
+    editions = F.array_distinct(F.array_compact(F.array(*map(_edition_at, scope.edition_offsets))))
+    return _edition_lists(responses).select("crawl_id", F.explode(editions).alias("edition"))
+
+
+def _entries(endpoint: str) -> Column:
+    """The JSON text of each entry that a reply lists; null if it is no list of that endpoint."""
+    body = F.col("body")
+    if endpoint == MODELS:
+        return parse_object(body, MODELS_SCHEMA)["Modelos"]
+    return array_elements(body)
 
 
-def crawl_levels(
-    responses: DataFrame, vehicle_type: int = CARS, edition_offset: int = 0
-) -> list[DataFrame]:
+def crawl_levels(responses: DataFrame, scope: Scope = CURRENT_CARS) -> list[DataFrame]:
     """What the crawls reached: editions, brands, models and years, each with its parents' columns.
 
     Each level is expanded on its own and the many children look up their few parents. Walking down
     from the edition would expand a whole crawl within one task.
     """
 
-    def listed(endpoint: str, entries: Column, *names: str) -> DataFrame:
+    def listed(endpoint: str, *names: str) -> DataFrame:
         """The request codes, then each entry's position, ``Value`` and ``Label`` as ``names``."""
         keys = _request_keys(endpoint)
-        lists = _answers(_calls(responses, endpoint, vehicle_type), keys)
-        texts = lists.select(*keys, F.posexplode(entries).alias("place", "text"))
+        lists = _answers(_calls(responses, endpoint, scope), keys)
+        texts = lists.select(*keys, F.posexplode(_entries(endpoint)).alias("place", "text"))
         parsed = computed_once(texts, entry=parse_object(F.col("text"), ENTRY_SCHEMA))
         columns = (F.col("place") + 1, "entry.Value", "entry.Label")
         return parsed.select(*keys, *columns).toDF(*keys, *names)
 
-    body = F.col("body")
-    array, nested = array_elements(body), parse_object(body, MODELS_SCHEMA)["Modelos"]
     children = {
-        BRANDS: listed(BRANDS, array, "brand_pos", "brand_code", "marca"),
-        MODELS: listed(MODELS, nested, "model_pos", "model_code", "modelo"),
-        YEARS: listed(YEARS, array, "year_pos", "year_code", "year_label"),
+        BRANDS: listed(BRANDS, "brand_pos", "brand_code", "marca"),
+        MODELS: listed(MODELS, "model_pos", "model_code", "modelo"),
+        YEARS: listed(YEARS, "year_pos", "year_code", "year_label"),
     }
-    levels = [pick_editions(responses, edition_offset).select("crawl_id", "edition")]
+    levels = [pick_editions(responses, scope)]
     for endpoint, entries in children.items():
-        levels.append(lookup(entries, levels[-1], _request_keys(endpoint), "inner"))
+        keys = [key for key in _request_keys(endpoint) if key in levels[-1].columns]
+        levels.append(lookup(entries, levels[-1], keys, "inner"))
     return levels
 
 
-def flatten_catalog(
-    responses: DataFrame, vehicle_type: int = CARS, edition_offset: int = 0
-) -> DataFrame:
+def flatten_catalog(responses: DataFrame, scope: Scope = CURRENT_CARS) -> DataFrame:
     """One row per brand, model and year that a crawl listed, with its position in each list."""
-    years = crawl_levels(responses, vehicle_type, edition_offset)[-1]
+    years = crawl_levels(responses, scope)[-1]
     rows = computed_once(years, year_fuel=split_year_fuel(F.col("year_code")))
-    rows = rows.dropna(subset="year_fuel")
-    return rows.select(
-        "crawl_id",
-        "edition",
-        "brand_pos",
-        "model_pos",
-        "year_pos",
-        "brand_code",
-        "marca",
-        "model_code",
-        "modelo",
-        "year_fuel.*",
-    )
+    names = ("brand_code", "marca", "model_code", "modelo")
+    return rows.dropna(subset="year_fuel").select(*_PLACE, *names, "year_fuel.*")
 
 
 def price_catalog(
-    responses: DataFrame, catalog: DataFrame, vehicle_type: int = CARS
+    responses: DataFrame, catalog: DataFrame, scope: Scope = CURRENT_CARS
 ) -> DataFrame:
     """The catalogue rows whose price request got an answer, with the snapshot's columns."""
-    answers = _answers(_calls(responses, PRICE, vehicle_type), _PRICE_REQUEST)
+    answers = _answers(_calls(responses, PRICE, scope), _PRICE_REQUEST)
     answers = answers.where(is_filled_object(F.col("body")))
     prices = computed_once(answers, price=parse_object(F.col("body"), PRICE_SCHEMA))
     return lookup(catalog, prices, _PRICE_REQUEST, "inner").select(
@@ -145,13 +158,14 @@ def price_catalog(
 
 def _request_keys(endpoint: str) -> list[str]:
     """The columns that tell an endpoint's requests apart."""
-    return ["crawl_id", *_CODES[: _CODES_USED[endpoint]]]
+    return ["crawl_id", "vehicle_type", *_CODES[: _CODES_USED[endpoint]]]
 
 
-def _calls(responses: DataFrame, endpoint: str, vehicle_type: int) -> DataFrame:
+def _calls(responses: DataFrame, endpoint: str, scope: Scope = CURRENT_CARS) -> DataFrame:
     """The responses of an endpoint whose requests set no code that it does not use."""
     calls = responses.where(F.col("endpoint") == endpoint)
-    calls = calls.where(F.col("vehicle_type") == vehicle_type)
+    if scope.vehicle_types is not None:
+        calls = calls.where(F.col("vehicle_type").isin(*scope.vehicle_types))
     for unused in _CODES[_CODES_USED[endpoint] :]:
         calls = calls.where(F.col(unused).isNull())
     return calls
@@ -159,10 +173,37 @@ def _calls(responses: DataFrame, endpoint: str, vehicle_type: int) -> DataFrame:
 
 def _answers(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``body`` of each request's last accepted response."""
-    accepted = calls.where(response_outcome() == "accepted")
+    accepted = calls.where(F.col("outcome") == "accepted")
     return latest_per_key(accepted, keys, "response_id").select(*keys, "body")
 
 
+def extract_prices(lake: Lake, source: Source, scope: Scope) -> DataFrame:
+    """The priced catalogue entries. Rejected responses and crawls without an edition are stored.
+
+    The responses are read and judged once, and kept by endpoint, so each level reads only its own.
+    """
+    known = F.when(F.col("endpoint").isin(EDITIONS, *_CODES_USED), F.col("endpoint"))
+    sorted_out = {"endpoint": known.otherwise("other"), "asked": F.col("endpoint")}
+    judged = judged_responses(lake.spark, source)
+    responses = staged_table(judged.withColumns(sorted_out), partition_by="endpoint")
+    rejected = responses.where("outcome != 'accepted'").withColumn("endpoint", F.col("asked"))
+    rejected = rejected.select(judged.columns).withColumnRenamed("outcome", "reason")
+    lake.replace(REJECTED_RESPONSES, rejected)
+
+    stopped = responses.groupBy("crawl_id").agg(F.count("*").alias("responses"))
+    stopped = stopped.join(pick_editions(responses, scope), "crawl_id", "left_anti")
+    lake.replace(STOPPED_CRAWLS, stopped.withColumn("reason", F.lit("no_edition")))
+
+    priced = price_catalog(responses, flatten_catalog(responses, scope), scope)
+    return checkpoint(priced.select(*_PLACE, *PRICE_SNAPSHOT.names))
+
+
+def extract_cars(lake: Lake, source: Source, edition_offset: int = 0) -> DataFrame:
+    """``extract_prices`` for the cars of one edition per crawl: ``crawl_id`` and the snapshot."""
+    priced = extract_prices(lake, source, Scope(edition_offsets=[edition_offset]))
+    return priced.select("crawl_id", *PRICE_SNAPSHOT.names)
+
+
 def response_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Judge every response, number each request's attempts and mark the one that answers it."""
     responses = read_table(spark, source, "api_responses")
@@ -191,8 +232,10 @@ def edition_pick(spark: SparkSession, source: Source) -> DataFrame:
     asked = F.when(F.col("vehicle_type") == CARS, F.col("edition")).alias("asked")
     counts = responses.groupBy("crawl_id", asked).count()
     on_edition = F.when(F.col("asked") == F.col("edition"), F.col("count")).otherwise(0)
+    codes = {"edition": _edition_at(0), "previous_edition": _edition_at(1)}
+    editions = _edition_lists(judged_responses(spark, source)).withColumns(codes)
     return (
-        counts.join(pick_editions(responses), "crawl_id", "left")
+        counts.join(editions, "crawl_id", "left")
         .groupBy("crawl_id", "edition", "previous_edition")
         .agg(F.sum("count").alias("response_count"), F.sum(on_edition).alias("edition_responses"))
     )
@@ -200,7 +243,7 @@ def edition_pick(spark: SparkSession, source: Source) -> DataFrame:
 
 def catalog_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """Every crawl's nested brand, model and year lists as one flat catalogue of cars."""
-    return flatten_catalog(read_table(spark, source, "api_responses"))
+    return flatten_catalog(judged_responses(spark, source)).drop("vehicle_type")
 
 
 def price_extract(
@@ -217,27 +260,40 @@ def price_extract(
     goes to ``snapshot_folder``, by default the price landing folder under the lake's root.
     """
     with logged_run(spark, output, "price_extract") as lake:
-        responses = read_table(spark, source, "api_responses")
-        judged = computed_once(responses, reason=response_outcome())
-        lake.replace(REJECTED_RESPONSES, judged.where(F.col("reason") != "accepted"))
-
-        started = pick_editions(responses, edition_offset).where(F.col("edition").isNotNull())
-        stopped = responses.groupBy("crawl_id").agg(F.count("*").alias("responses"))
-        stopped = stopped.join(started, "crawl_id", "left_anti")
-        lake.replace(STOPPED_CRAWLS, stopped.withColumn("reason", F.lit("no_edition")))
-
-        priced = price_catalog(responses, flatten_catalog(responses, edition_offset=edition_offset))
-        rows = checkpoint(priced.select("crawl_id", *PRICE_SNAPSHOT.names))
+        rows = extract_cars(lake, source, edition_offset)
         folder, at = snapshot_folder or PRICES.folder(lake.root), run_time or datetime.now(UTC)
         write_snapshot(rows.drop("crawl_id"), folder, SNAPSHOT_PREFIX, at)
         return rows
 
 
+def price_extract_by_type(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    snapshot_folder: str | None = None,
+    run_time: datetime | None = None,
+    vehicle_types: Sequence[int] | None = None,
+    edition_offsets: Sequence[int] = (0, 1),
+) -> DataFrame:
+    """Extract the prices of any vehicle types, by default all, from the chosen editions.
+
+    Offset 0 is each crawl's current edition and 1 the previous. Every type gets its own snapshot,
+    under ``type_<number>`` in ``snapshot_folder`` or else in ``extracts`` below the lake's root.
+    """
+    with logged_run(spark, output, "price_extract_by_type") as lake:
+        rows = extract_prices(lake, source, Scope(vehicle_types, edition_offsets))
+        folder, at = snapshot_folder or f"{lake.root}/extracts", run_time or datetime.now(UTC)
+        for kind in partitions_of(rows, "vehicle_type"):
+            own = rows.where(F.col("vehicle_type") == kind).select(PRICE_SNAPSHOT.names)
+            write_snapshot(own, f"{folder}/type_{kind}", SNAPSHOT_PREFIX, at)
+        return rows
+
+
 def capped_price_extract(
     spark: SparkSession, source: Source, brands: int = 90, models: int = 20, years: int = 1
 ) -> DataFrame:
     """The short snapshot: each crawl's first brands, their first models and their first years."""
-    responses = read_table(spark, source, "api_responses")
+    responses = judged_responses(spark, source)
     catalog = flatten_catalog(responses)
     for position, limit in {"brand_pos": brands, "model_pos": models, "year_pos": years}.items():
         catalog = catalog.where(F.col(position) <= limit)
@@ -247,49 +303,52 @@ def capped_price_extract(
 
 def missing_price_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The catalogue entries that a crawl left without a price, for a restart to ask again."""
-    responses = read_table(spark, source, "api_responses")
-    calls = computed_once(
-        _calls(responses, PRICE, CARS), accepted=response_outcome() == "accepted"
-    )
+    responses = judged_responses(spark, source)
+    calls = _calls(responses, PRICE).withColumn("accepted", F.col("outcome") == "accepted")
     has_price = is_filled_object(F.col("body")) & (
         parse_object(F.col("body"), PRICE_SCHEMA)["Valor"].isNotNull()
     )
     asked = calls.groupBy(*_PRICE_REQUEST).agg(
         F.count("*").alias("attempts"),
         F.max(F.when(F.col("accepted"), F.col("response_id"))).alias("answer"),
-        F.max(F.when(F.col("accepted") & has_price, F.col("response_id"))).alias("priced"),
+        F.max(F.when(F.col("accepted") & has_price, F.col("response_id"))).alias("usable"),
     )
+    wanted = flatten_catalog(responses).select(*_PRICE_REQUEST).distinct()
+    due = wanted.join(asked, _PRICE_REQUEST, "left")
+    return _unanswered(due, ["crawl_id", *_CODES], "no_price")
+
+
+def _unanswered(due: DataFrame, keys: Sequence[str], unusable: str) -> DataFrame:
+    """The due requests whose last ``answer`` is not their last ``usable`` one, and why."""
     reason = (
         F.when(F.col("attempts").isNull(), "never_asked")
         .when(F.col("answer").isNull(), "failed")
-        .when(~F.col("answer").eqNullSafe(F.col("priced")), "no_price")
-    )
-    wanted = flatten_catalog(responses).select(*_PRICE_REQUEST).distinct()
-    return (
-        wanted.join(asked, _PRICE_REQUEST, "left")
-        .select(*_PRICE_REQUEST, F.zeroifnull("attempts").alias("attempts"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .when(~F.col("answer").eqNullSafe(F.col("usable")), unusable)
     )
+    attempts = F.zeroifnull("attempts").alias("attempts")
+    return due.select(*keys, attempts, reason.alias("reason")).dropna(subset="reason")
 
 
 def missing_list_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The brand, model and year lists that a crawl never got, for a restart to ask again.
 
-    The vehicles under such a list are in no catalogue, so no missing price shows their loss.
+    The vehicles under such a list are in no catalogue, so no missing price shows their loss. The
+    ``reason`` is never_asked, failed, or no_list if the last accepted answer is something else.
     """
-    responses, gaps = read_table(spark, source, "api_responses"), []
+    responses, gaps = judged_responses(spark, source), []
+    answer = F.when(F.col("outcome") == "accepted", F.col("response_id"))
     for endpoint, parents in zip((BRANDS, MODELS, YEARS), crawl_levels(responses), strict=False):
-        keys = _request_keys(endpoint)
-        tries = _calls(responses, endpoint, CARS).groupBy(*keys)
+        keys = [key for key in _request_keys(endpoint) if key != "vehicle_type"]
+        tries = _calls(responses, endpoint).groupBy(*keys)
         tries = tries.agg(
             F.count("*").alias("attempts"),
-            F.bool_or(response_outcome() == "accepted").alias("answered"),
+            F.max(answer).alias("answer"),
+            F.max(F.when(_entries(endpoint).isNotNull(), answer)).alias("usable"),
         )
         due = parents.select(*keys).dropna().distinct().join(tries, keys, "left")
-        gaps.append(due.where("answered IS NOT TRUE").withColumn("endpoint", F.lit(endpoint)))
-    all_gaps = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), gaps)
-    attempts = F.zeroifnull("attempts").alias("attempts")
-    return all_gaps.select("endpoint", *_request_keys(YEARS), attempts)
+        gaps.append(due.withColumn("endpoint", F.lit(endpoint)))
+    all_due = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), gaps)
+    return _unanswered(all_due, ["endpoint", *keys], "no_list")
 
 
 def crawl_progress(spark: SparkSession, source: Source) -> DataFrame:

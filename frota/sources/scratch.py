@@ -39,13 +39,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def staged_table(
+    rows: DataFrame, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, whose true size the planner sees before it joins.
 
     The table gets a new folder of its own, which lasts until the application ends.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, compression=compression)
+    rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
     FileSystem(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 

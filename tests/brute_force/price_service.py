@@ -3,6 +3,7 @@
 import json
 import re
 from collections import defaultdict
+from itertools import product
 
 from tests.support import read_rows
 
@@ -86,33 +87,46 @@ def edition_pick(source):
         yield crawl, edition, previous, len(rows), 0 if edition is None else cars
 
 
-def catalog_flatten(source):
-    requests = _requests(source)
+def _walk(requests, crawl, edition, kind):
+    def ask(endpoint, brand=None, model=None):
+        return _answer(requests[crawl, endpoint, edition, kind, brand, model, None, None])
 
-    def ask(crawl, endpoint, edition, brand=None, model=None):
-        return _answer(requests[crawl, endpoint, edition, 1, brand, model, None, None])
+    for brand_pos, brand, marca in _entries(None if edition is None else ask("ConsultarMarcas")):
+        models = _field(ask("ConsultarModelos", brand), "Modelos", list)
+        for model_pos, model, modelo in _entries(models):
+            for year_pos, code, _ in _entries(ask("ConsultarAnoModelo", brand, model)):
+                if re.fullmatch("[0-9]{1,9}-[0-9]{1,9}", code):
+                    places = (crawl, edition, brand_pos, model_pos, year_pos)
+                    yield *places, brand, marca, model, modelo, *map(int, code.split("-"))
 
+
+def catalog_flatten(source):
+    requests = _requests(source)
     for crawl, edition, *_ in edition_pick(source):
-        brands = None if edition is None else ask(crawl, "ConsultarMarcas", edition)
-        for brand_pos, brand, marca in _entries(brands):
-            models = _field(ask(crawl, "ConsultarModelos", edition, brand), "Modelos", list)
-            for model_pos, model, modelo in _entries(models):
-                years = ask(crawl, "ConsultarAnoModelo", edition, brand, model)
-                for year_pos, code, _ in _entries(years):
-                    if re.fullmatch("[0-9]{1,9}-[0-9]{1,9}", code):
-                        places = (crawl, edition, brand_pos, model_pos, year_pos)
-                        yield *places, brand, marca, model, modelo, *map(int, code.split("-"))
+        yield from _walk(requests, crawl, edition, 1)
 
 
-def _priced(source):
-    requests = _requests(source)
-    for crawl, edition, *places, brand, marca, model, modelo, year, fuel in catalog_flatten(source):
-        answer = _answer(requests[crawl, _PRICE, edition, 1, brand, model, year, fuel])
+def _prices(requests, catalog, kind):
+    for crawl, edition, *places, brand, marca, model, modelo, year, fuel in catalog:
+        answer = _answer(requests[crawl, _PRICE, edition, kind, brand, model, year, fuel])
         if answer and isinstance(answer, dict):
             texts = map(answer.get, ("Combustivel", "Valor", "MesReferencia"))
             yield crawl, places, (marca, modelo, _field(answer, "AnoModelo", int), *texts)
 
 
+def _priced(source):
+    return _prices(_requests(source), catalog_flatten(source), 1)
+
+
+def price_extract_by_type(source):
+    requests = _requests(source)
+    kinds = {request[3] for request in requests} - {None}
+    for crawl, *editions, _, _ in edition_pick(source):
+        for edition, kind in product(set(editions) - {None}, kinds):
+            for _, places, row in _prices(requests, _walk(requests, crawl, edition, kind), kind):
+                yield crawl, edition, kind, *places, *row
+
+
 def price_extract(source):
     return [(crawl, *row) for crawl, _, row in _priced(source)]
 
@@ -141,10 +155,11 @@ def missing_list_requests(source):
     def walk(crawl, edition, *codes):
         endpoint, padded = endpoints[len(codes)], [*codes, None, None][:2]
         tries = requests[crawl, endpoint, edition, 1, *padded, None, None]
-        if not _last_accepted(tries):
-            missing.add((endpoint, crawl, edition, *padded, len(tries)))
-        children = (_answer(tries), _field(_answer(tries), "Modelos", list), None)[len(codes)]
-        for _, code, _ in _entries(children):
+        listed = _field(_answer(tries), "Modelos", list) if len(codes) == 1 else _answer(tries)
+        if not isinstance(listed, list):
+            reason = "no_list" if _last_accepted(tries) else "failed" if tries else "never_asked"
+            missing.add((endpoint, crawl, edition, *padded, len(tries), reason))
+        for _, code, _ in _entries(listed if len(codes) < 2 else None):
             walk(crawl, edition, *codes, code)
 
     for crawl, edition, *_ in edition_pick(source):
