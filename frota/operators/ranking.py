@@ -22,6 +22,31 @@ def top_per_group(
     return numbered.where(F.col(rank) <= count)
 
 
+def top_within_tolerance(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    tie_break: Sequence[str],
+    count: int,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """Each group's ``count`` greatest rows with their ``place``, where values that close tie.
+
+    Only rows within the tolerance of the last exact place, or above it, are compared with their
+    neighbours, and of any number of equal values only ``count``. Keys must not be null.
+    """
+    rows = rows.withColumn("_value", value)
+    exact = top_per_group(rows, keys, [F.desc("_value"), *tie_break], count)
+    lowest = exact.groupBy(*keys).agg((F.min("_value") - tolerance).alias("_lowest"))
+    near = rows.join(lowest, list(keys)).where("_value >= _lowest").drop("_lowest")
+    near = top_per_group(near, [*keys, "_value"], tie_break, count)
+    falling = Window.partitionBy(*keys).orderBy(F.desc("_value"))
+    stepped = near.withColumn("_step", F.lag("_value").over(falling) - F.col("_value") > tolerance)
+    levels = stepped.withColumn("_level", F.count_if("_step").over(falling))
+    placed = top_per_group(levels, keys, ["_level", *tie_break], count)
+    return placed.drop("_value", "_step", "_level")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in the given order."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")

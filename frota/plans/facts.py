@@ -1,7 +1,5 @@
 """The theft and insurance facts of the domain model, under the ids of its dimensions."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from frota.plans.backfill import theft_by_month
 from frota.plans.dimensions import stable_id
 from frota.plans.offers import OFFER_TERMS
 from frota.plans.prices import VEHICLE, current_prices
-from frota.plans.silver import clean_quotes, clean_theft
-from frota.settings import DEFAULT_RUN_TIME
+from frota.plans.silver import clean_quotes, theft_history
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
 from frota.sources.tables import Source, read_table
@@ -22,18 +19,14 @@ THEFT_FACTS = "gold.fato_roubo"
 OFFER_FACTS = "gold.fato_oferta"
 
 
-def theft_facts(
-    spark: SparkSession,
-    source: Source,
-    output: Output = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-) -> DataFrame:
+def theft_facts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store each model's last theft figures of every month, to chart beside its monthly prices.
 
     Ids depend only on the name, so a model joins its dimension as soon as it gets a price.
+    Undated figures belong to the month of their load.
     """
     with logged_run(spark, output, "theft_facts") as lake:
-        monthly = theft_by_month(clean_theft(read_table(spark, source, "raw_susep"), run_time))
+        monthly = theft_by_month(theft_history(read_table(spark, source, "raw_susep")))
         facts = monthly.select(stable_id("id_modelo", "chave_join"), "*")
         return lake.replace(THEFT_FACTS, facts, "theft_month")
 

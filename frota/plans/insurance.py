@@ -10,8 +10,9 @@ from frota.functions.json_text import array_of_objects
 from frota.functions.metrics import annual_premium_pct
 from frota.functions.names import model_key, standard_insurer
 from frota.operators.joins import lookup, lookup_as_of
+from frota.operators.ordered import exact_quantile, with_value_ranks
 from frota.operators.per_value import computed_per_value
-from frota.operators.ranking import top_per_group
+from frota.operators.ranking import latest_per_key, top_per_group
 from frota.plans.prices import monthly_prices
 from frota.plans.silver import (
     clean_quotes,
@@ -23,10 +24,14 @@ from frota.plans.silver import (
 from frota.sources.scratch import staged_table
 from frota.sources.tables import Source, read_table
 
-COVERAGE_SCHEMA = "tipo string, limite double"
+COVERAGE_SCHEMA = "tipo variant, limite double"
 
 _MEAN_TOLERANCE = 1e-7
 
+# A normal distribution's deviation in median distances, and the least deviation of log premiums
+# that is assumed, for models whose offers nearly all ask the same.
+_DEVIATIONS_PER_MEDIAN, _LEAST_DEVIATION = 1.4826, 0.01
+
 
 def summarize_quotes(quotes: DataFrame, key: str = "chave_modelo") -> DataFrame:
     """Insurers, premium, deductible and freshness per key. Every quote weighs the same."""
@@ -111,11 +116,13 @@ def quote_price_asof(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _coverage_entries(coverages: Column) -> Column:
-    """The entries of a JSON coverage list that name a ``tipo``, which is tidied."""
-    entries = F.transform(
-        array_of_objects(coverages, COVERAGE_SCHEMA),
-        lambda entry: entry.withField("tipo", F.lower(F.trim(entry["tipo"]))),
-    )
+    """The entries of a JSON coverage list that have a text as their ``tipo``, which is tidied."""
+
+    def tidied(entry: Column) -> Column:
+        text = F.when(F.schema_of_variant(entry["tipo"]) == "STRING", entry["tipo"].cast("string"))
+        return entry.withField("tipo", F.lower(F.trim(text)))
+
+    entries = F.transform(array_of_objects(coverages, COVERAGE_SCHEMA), tidied)
     return F.filter(entries, lambda entry: entry["tipo"] != "")
 
 
@@ -142,21 +149,26 @@ def coverage_summary(spark: SparkSession, source: Source) -> DataFrame:
 def premium_outliers(
     spark: SparkSession, source: Source, deviations: float = 3, min_quotes: int = 20
 ) -> DataFrame:
-    """The quotes whose premium is far from the usual one for their model and year.
+    """The offers whose premium is far from the usual one for their model and year.
 
-    Premiums are compared as logarithms, so that half the usual is as odd as twice the usual.
+    Each offer counts once, in its last version. The usual premium is the median, and a deviation
+    is the median distance from it, so outliers cannot hide by moving either. Premiums are compared
+    as logarithms: half the usual is as odd as twice the usual.
     """
-    keys, log_premium = ["chave_modelo", "ano_modelo"], F.ln("valor_seguro")
-    bronze = read_table(spark, source, "raw_seguros")
-    quotes = staged_table(priced_quotes(bronze).select("oferta_id", *keys, "valor_seguro"))
-    usual = quotes.groupBy(*keys).agg(
-        F.count("*").alias("quotes"),
-        F.avg(log_premium).alias("centre"),
-        F.stddev_samp(log_premium).alias("spread"),
-    )
-    usual = staged_table(usual.where((F.col("quotes") >= min_quotes) & (F.col("spread") > 1e-9)))
-    z_score = (log_premium - F.col("centre")) / F.col("spread")
-    is_far = F.abs(z_score) > deviations
-    return lookup(quotes, usual, keys, "inner", where=is_far, hot=hot_models(bronze)).select(
-        *quotes.columns, F.exp("centre").alias("usual_premium"), z_score.alias("z_score")
-    )
+    keys, bronze = ["chave_modelo", "ano_modelo"], read_table(spark, source, "raw_seguros")
+    terms = [*keys, "valor_seguro"]
+    offers = latest_per_key(clean_quotes(bronze), ["oferta_id"], "data_ingestao", terms)
+    offers = staged_table(offers.select("oferta_id", *terms).dropna().where("valor_seguro > 0"))
+
+    def with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        ranked = with_value_ranks(rows.select(*keys, value.alias(name)), keys, name).groupBy(*keys)
+        medians = ranked.agg(exact_quantile(name, 0.5).alias(name), F.count("*").alias("offers"))
+        medians = medians.where(F.col("offers") >= min_quotes).drop("offers")
+        return lookup(rows, staged_table(medians), keys, "inner")
+
+    distance = F.ln("valor_seguro") - F.col("centre")
+    centred = with_median(offers, F.ln("valor_seguro"), "centre")
+    deviation = F.greatest(F.col("spread") * _DEVIATIONS_PER_MEDIAN, F.lit(_LEAST_DEVIATION))
+    scores = F.exp("centre").alias("usual_premium"), (distance / deviation).alias("z_score")
+    judged = with_median(centred, F.abs(distance), "spread").select(*offers.columns, *scores)
+    return judged.where(F.abs("z_score") > deviations)

@@ -19,12 +19,12 @@ from frota.plans.insurance import summarize_quotes
 from frota.plans.matching import spellings
 from frota.plans.silver import clean_quotes, key_theft, latest_theft, naming_a_model
 from frota.settings import DEFAULT_RUN_TIME
-from frota.sources.scratch import checkpoint
 from frota.sources.tables import Source, read_table
 
 
 def clean_theft_as_written(bronze: DataFrame, run_time: datetime) -> DataFrame:
     """The theft rows as the legacy job saw them: without decimal points, and with filled gaps."""
+
     def reparsed(column: str, position: int) -> Column:
         return F.coalesce(drop_decimal_point(finite(F.col(column))), F.lit(float(position)))
 
@@ -64,20 +64,28 @@ def migration_impact(
 ) -> DataFrame:
     """What dashboard users will see change: gold rows by their legacy and their new risk band.
 
+    A row that one of the two tables lacks, as when the legacy job loses March, has no band there.
     ``changed_premiums`` counts the rows whose mean premium appears, vanishes or moves by a cent.
     """
-    renewed = gold.gold_from_bronze(spark, source, run_time).select(
-        join_key_as_written(F.col("marca"), F.col("modelo")).alias("chave_join"),
-        "valor_fipe",
-        F.col("risco_bucket").alias("new_bucket"),
-        F.col("premio_mensal_medio").alias("new_premium"),
+    vehicle = ["fipe_data_ref", "marca", "modelo", "ano_modelo", "combustivel", "valor_fipe"]
+    shown = F.expr("struct(risco_bucket AS band, premio_mensal_medio AS mean)")
+    legacy = vehicle_360_as_written(spark, source, run_time).select(*vehicle, shown.alias("old"))
+    renewed = gold.gold_from_bronze(spark, source, run_time).select(*vehicle, shown.alias("new"))
+    both = legacy.unionByName(renewed, allowMissingColumns=True).groupBy(*vehicle)
+    tallies = both.agg(
+        *(F.max(side).alias(side) for side in ("old", "new")),
+        F.least(F.count("old"), F.count("new")).alias("paired"),
+        (F.count("new") - F.count("old")).alias("gained"),
     )
-    old, new = F.col("premio_mensal_medio"), F.col("new_premium")
-    has_changed = F.coalesce(F.abs(new - old) >= 0.01, old.isNull() != new.isNull())
-    return (
-        _enrich_as_written(checkpoint(renewed), source, run_time)
-        .groupBy(F.col("risco_bucket").alias("legacy_bucket"), "new_bucket")
-        .agg(F.count("*").alias("row_count"), F.count_if(has_changed).alias("changed_premiums"))
+    fates = "stack(3, old, new, paired, old, NULL, -gained, NULL, new, gained) AS (old, new, rows)"
+    compared = tallies.selectExpr(fates).where("rows > 0")
+
+    was, now, rows = F.col("old.mean"), F.col("new.mean"), F.col("rows")
+    has_changed = F.coalesce(F.abs(now - was) >= 0.01, was.isNull() != now.isNull())
+    bands = F.col("old.band").alias("legacy_bucket"), F.col("new.band").alias("new_bucket")
+    return compared.groupBy(*bands).agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(has_changed, rows).otherwise(0)).alias("changed_premiums"),
     )
 
 

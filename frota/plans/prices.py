@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from frota.functions.dates import calendar_day, month_index, parse_month_label
 from frota.functions.metrics import change_pct, percent
 from frota.functions.names import tidy_name
-from frota.functions.numbers import parse_brl, tie_level
+from frota.functions.numbers import parse_brl
 from frota.functions.text import is_blank
 from frota.operators.ordered import exact_quantile, with_value_ranks
 from frota.operators.per_value import computed_per_row, computed_per_value
 from frota.operators.projection import computed_once, drop_blank_keys
-from frota.operators.ranking import latest_per_key, top_per_group
+from frota.operators.ranking import latest_per_key, top_within_tolerance
 from frota.plans.price_months import PriceMonths
 from frota.sources.tables import Source, read_table
 
@@ -161,10 +161,9 @@ def top_price_movers(spark: SparkSession, source: Source, count: int = 10) -> Da
     change = F.col("change_pct")
     moved = price_history(spark, source).where((F.col("months_since") == 1) & (change != 0))
     moved = moved.withColumn("direction", F.when(change > 0, "up").otherwise("down"))
-    order = [tie_level(F.abs(change)).desc(), *VEHICLE]
-    return top_per_group(moved, ["data_referencia", "direction"], order, count).select(
-        "data_referencia", "direction", "place", *VEHICLE, "valor_fipe", "change_pct"
-    )
+    keys, shown = ["data_referencia", "direction"], [*VEHICLE, "valor_fipe", "change_pct"]
+    top = top_within_tolerance(moved.select(*keys, *shown), keys, F.abs(change), VEHICLE, count)
+    return top.select(*keys, "place", *shown)
 
 
 def depreciation_curve(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,7 +34,7 @@ THEFT_FIGURES = ("indice_roubo_pct", "veiculos_expostos", "sinistros")
 THEFT_TIE_BREAK = ("marca", "modelo", *THEFT_FIGURES)
 
 
-def clean_prices(bronze: DataFrame) -> DataFrame:
+def clean_prices(bronze: DataFrame, *carried: str) -> DataFrame:
     """One typed row per bronze price row."""
     parsed = computed_per_value(
         bronze,
@@ -54,6 +54,7 @@ def clean_prices(bronze: DataFrame) -> DataFrame:
         F.col("label.start").alias("data_referencia"),
         "origem_arquivo",
         dates.utc_wall_time(F.col("data_ingestao")).alias("data_ingestao"),
+        *carried,
     )
 
 
@@ -78,6 +79,11 @@ def clean_theft(bronze: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> Dat
     return key_theft(fill_fallbacks(typed, fallbacks))
 
 
+def theft_history(bronze: DataFrame) -> DataFrame:
+    """Like ``clean_theft``, but undated rows keep their place in time: that of their load."""
+    return clean_theft(fill_fallbacks(bronze, {"data_extracao": F.col("data_ingestao")}))
+
+
 def key_theft(rows: DataFrame, key: Callable[..., Column] = names.join_key) -> DataFrame:
     """Tidy the names of typed theft rows, drop the nameless, and add the key and claim rate."""
     named = computed_per_value(rows, name=(partial(names.tidy_name, key=key), "marca", "modelo"))
@@ -161,9 +167,9 @@ def store_theft(
     return lake.replace(SILVER_THEFT, latest, THEFT_DAY, marks).drop(THEFT_DAY)
 
 
-def store_quotes(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
-    """Replace the silver quote table. Plates, taxpayer numbers and notes stay in bronze."""
-    quotes = clean_quotes(bronze).select(
+def impersonal_quotes(bronze: DataFrame, *carried: str) -> DataFrame:
+    """The silver quote rows. Plates, taxpayer numbers and notes stay in bronze."""
+    return clean_quotes(bronze).select(
         "oferta_id",
         "modelo_slug",
         "chave_modelo",
@@ -171,8 +177,13 @@ def store_quotes(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> D
         "valor_seguro",
         "franquia_valor",
         "data_ingestao",
+        *carried,
     )
-    return lake.replace(SILVER_QUOTES, quotes, marks=marks)
+
+
+def store_quotes(lake: Lake, bronze: DataFrame, marks: Marks | None = None) -> DataFrame:
+    """Replace the silver quote table."""
+    return lake.replace(SILVER_QUOTES, impersonal_quotes(bronze), marks=marks)
 
 
 def silver_prices(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -20,5 +20,5 @@ SELECT
     avg(try_cast((item -> 'limite')::VARCHAR AS DOUBLE)) AS mean_limit,
     max(try_cast((item -> 'limite')::VARCHAR AS DOUBLE)) AS max_limit
 FROM listed
-WHERE tipo <> ''
+WHERE tipo <> '' AND json_type(item, '$.tipo') = 'VARCHAR'
 GROUP BY ALL

@@ -5,5 +5,5 @@ SELECT
     date_trunc('month', data_extracao)::DATE AS theft_month,
     indice_roubo_pct,
     sinistro_rate_pct
-FROM theft_observations
+FROM theft_history
 QUALIFY data_extracao = max(data_extracao) OVER (PARTITION BY chave_join, theft_month)

@@ -1,7 +1,7 @@
 -- A least-squares line through each model's theft indices.
 WITH points AS (
     SELECT chave_join, indice_roubo_pct AS y, epoch(data_extracao) / (365.25 * 86400) AS x
-    FROM theft_observations
+    FROM theft_history
     WHERE indice_roubo_pct BETWEEN 0 AND 100
 )
 SELECT

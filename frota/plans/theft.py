@@ -5,12 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.dates import instant, seconds_between, utc_month
+from frota.functions.dates import utc_month
 from frota.functions.metrics import claim_rate_pct, risk_bucket
 from frota.operators.joins import lookup
 from frota.operators.ordered import OrderedGroups
 from frota.operators.ranking import first_per_key
-from frota.plans.silver import THEFT_FIGURES, THEFT_TIE_BREAK, clean_theft, read_theft
+from frota.plans.silver import (
+    THEFT_FIGURES,
+    THEFT_TIE_BREAK,
+    clean_theft,
+    read_theft,
+    theft_history,
+)
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
@@ -106,17 +112,17 @@ def theft_ranking(
 def theft_trends(
     spark: SparkSession,
     source: Source,
-    run_time: datetime = DEFAULT_RUN_TIME,
     min_observations: int = 6,
 ) -> DataFrame:
     """Which models are stolen more and more often: a line through each one's theft indices.
 
     The ``trend`` is rising or falling if the slope is over twice its standard error, else stable.
-    Indices outside 0 to 100 are errors of the source and left out.
+    Indices outside 0 to 100 are errors of the source and left out. Undated figures count at the
+    time of their load.
     """
     index, years = F.col("indice_roubo_pct"), F.col("years")
-    observed = _observations(clean_theft(read_table(spark, source, "raw_susep"), run_time))
-    elapsed = seconds_between(instant(run_time), F.col("data_extracao")) / _SECONDS_PER_YEAR
+    observed = _observations(theft_history(read_table(spark, source, "raw_susep")))
+    elapsed = F.col("data_extracao").cast("double") / _SECONDS_PER_YEAR
     points = observed.where(index.between(0, 100)).withColumn("years", elapsed)
     lines = points.groupBy("chave_join").agg(
         F.count("*").alias("observations"),

@@ -167,6 +167,24 @@ def test_a_forecast_does_not_continue_a_mistyped_last_price(spark, tmp_path):
     source = write_tables(tmp_path, raw_fipe=history)
     [august] = forecast.price_forecast(spark, source, months=1, held_back=0).collect()
     assert august[-4:] == (date(2025, 8, 1), 1000, None, 100)
+    [trusting] = forecast.price_forecast(spark, source, None, 1, 0, max_step=np.inf).collect()
+    assert trusting["predicted_price"] > 1000
+
+
+def test_a_forecast_tells_old_ages_apart_and_stays_finite(spark, lake, tmp_path):
+    history = [price(valor="50", month="junho 2025"), price("Gone", valor="9", month="maio 1000")]
+    history.append(price(valor="41", month="julho 2025"))
+    source = write_tables(tmp_path, raw_fipe=[row | {"ano": 1980} for row in history])
+    found = forecast.price_forecast(spark, source, lake, months=1, held_back=0)
+    assert all(0 < row["predicted_price"] <= row["last_price"] for row in found.collect())
+    assert not lake.read(forecast.PRICE_DRIFT).where("age = 45").isEmpty()
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(segments, "_SETTLED", 0)
+    monkeypatch.setattr(segments, "_MOST_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.vehicle_segments(spark, odd_tables)
 
 
 @pytest.mark.parametrize(

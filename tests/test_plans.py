@@ -19,7 +19,7 @@ def test_gold_pushes_its_month_to_the_scan_and_reads_no_personal_data(scenarios)
 @pytest.mark.parametrize("name", ["monthly_prices", "top_price_movers", "insurer_market_share"])
 def test_repeated_rows_are_dropped_before_the_shuffle(scenarios, name):
     plan = executed_plan(JOBS[name](*scenarios["usual"]))
-    below_first_shuffle = plan.rpartition("Exchange")[2]
+    below_first_shuffle = plan.rpartition("- Exchange")[2]
     assert re.search(r"WindowGroupLimit .* Partial", below_first_shuffle)
 
 
