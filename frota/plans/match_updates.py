@@ -55,9 +55,11 @@ def update_matches(
     The grown catalogue is published last. If the update stops before that, the next one sees the
     same additions and arrives at the same matches.
     """
-    marks = {"rules": repr(rules)}
-    if lake.marks(MATCHES) != marks:
+    marks = lake.marks(MATCHES)
+    if marks.get("rules") != repr(rules):
         raise ValueError(f"{MATCHES} was not built under {rules}; rebuild it with match_names")
+    if marks != lake.marks(MATCHED_CATALOG):
+        raise ValueError(f"the build of {MATCHES} did not finish; rebuild it with match_names")
     stored, known = lake.read(MATCHES), lake.read(MATCHED_CATALOG)
     all_prices = new_prices.select("marca", "modelo").union(known.select(*CATALOG_NAME))
     all_theft = new_theft.select("marca", "modelo_susep").union(stored.select(*THEFT_NAME))
@@ -71,7 +73,7 @@ def update_matches(
     matched = matching.best_matches(open_names, catalog, rules, brands=brands)
     report = matching.match_report(matched, rules).union(reused)
     updated = lake.replace(MATCHES, report, marks=marks)
-    lake.replace(MATCHED_CATALOG, catalog)
+    lake.replace(MATCHED_CATALOG, catalog, marks=marks)
 
     before = stored.select(*THEFT_NAME, F.struct(*CATALOG_NAME).alias("before"))
     action = (
@@ -92,11 +94,11 @@ def match_incremental(
 ) -> DataFrame:
     """Update the stored matches with the bronze rows that were loaded from ``since`` onwards.
 
-    A lake that has no matches yet first gets those of the earlier rows.
+    A lake without a finished build of the matches first gets those of the earlier rows.
     """
     is_new = F.col("data_ingestao") >= instant(since)
     with logged_run(spark, output, "match_incremental") as lake:
         theft, prices = matching.read_both(spark, source)
-        if not lake.exists(MATCHES):
+        if not lake.exists(MATCHES) or lake.marks(MATCHES) != lake.marks(MATCHED_CATALOG):
             matching.store_matches(lake, theft.where(~is_new), prices.where(~is_new), rules)
         return update_matches(lake, theft.where(is_new), prices.where(is_new), rules)

@@ -4,6 +4,7 @@ A name is compared with the models of its five most similar brands, and the best
 wins. Only distinct normalized names are compared, so repeated rows and spellings cost nothing.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -178,10 +179,16 @@ def match_spellings(theft: DataFrame, prices: DataFrame, rules: MatchRules) -> D
 
 
 def store_matches(lake: Lake, theft: DataFrame, prices: DataFrame, rules: MatchRules) -> DataFrame:
-    """Replace the match table, and keep the catalogue it rests on for later updates."""
-    catalog = lake.replace(MATCHED_CATALOG, build_catalog(prices))
+    """Replace the match table, and then the catalogue that it rests on, for later updates.
+
+    Both get the same marks, by which an update sees whether they belong together.
+    """
+    catalog = checkpoint(build_catalog(prices))
+    marks = {"rules": repr(rules), "build": uuid.uuid4().hex}
     matches = best_matches(checkpoint(theft_names(theft)), catalog, rules)
-    return lake.replace(MATCHES, match_report(matches, rules), marks={"rules": repr(rules)})
+    stored = lake.replace(MATCHES, match_report(matches, rules), marks=marks)
+    lake.replace(MATCHED_CATALOG, catalog, marks=marks)
+    return stored
 
 
 def spellings(spark: SparkSession, source: Source) -> DataFrame:

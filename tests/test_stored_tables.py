@@ -99,3 +99,24 @@ def test_match_update_reuses_what_cannot_change_and_survives_a_stop(spark, tmp_p
     assert_same_rows(found, [("UNO", "Uno", True), ("UNOS", "Uno", True), ("TIPO", "Tipo", False)])
     with pytest.raises(ValueError, match="rebuild it"):
         match_updates.match_incremental(spark, source, lake, rules=matching.MatchRules(high=90))
+
+
+@pytest.mark.parametrize("failing", [matching.MATCHES, matching.MATCHED_CATALOG])
+def test_an_update_after_a_failed_rebuild_is_complete(spark, tmp_path, monkeypatch, failing):
+    old = {"data_ingestao": at("2025-01-01")}
+    known, names = [price(modelo="Tipos", **old)], [theft(modelo="TIPO", **old)]
+    lake, publish = Lake(spark, f"{tmp_path}/lake"), Lake._publish
+    earlier = write_tables(tmp_path / "old", raw_fipe=known, raw_susep=names)
+    matching.match_names(spark, earlier, lake)
+    source = write_tables(tmp_path, raw_fipe=[*known, price(modelo="Tipo")], raw_susep=names)
+
+    def stop_before(self, table, *others):
+        if table == failing:
+            raise OSError("made-up crash")
+        return publish(self, table, *others)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Lake, "_publish", stop_before)
+        matching.match_names(spark, source, lake)
+    updated = match_updates.match_incremental(spark, source, lake)
+    assert_same_rows(updated.select("fipe_modelo", "score_total"), [("Tipo", 100.0)])
