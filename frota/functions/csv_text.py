@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote is special only at the start of a field. Inside quotes, a doubled quote stands for one.
-_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE}"?+)?+[^,\r\n]*+'
-_CLOSED_FIELD = rf'(?:"{_INSIDE}"|(?!"))[^,\r\n]*+'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+[^,\r\n]*+'
+CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 
 
 def without_bom(text: Column) -> Column:
@@ -39,10 +39,3 @@ def field_value(field: Column) -> Column:
 def header_names(record: Column) -> Column:
     """The lower-cased column names of a header record."""
     return F.transform(fields(F.lower(record)), lambda f: F.coalesce(field_value(f), F.lit("")))
-
-
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    still_open = text.rlike(rf'\A(?:{_CLOSED_FIELD}[,\r])*+"{_INSIDE}\z')
-    return F.when(line.contains('"'), still_open).otherwise(starts_inside)

@@ -8,9 +8,11 @@ from frota.plans import (
     crosswalk,
     demand,
     dimensions,
+    drift,
     duplicates,
     facts,
     gold,
+    incremental,
     insurance,
     legacy,
     match_updates,
@@ -37,10 +39,13 @@ from frota.streaming import theft as theft_streams
 JOB_GROUPS = {
     "Whole refreshes": (
         refresh.full_refresh,
+        refresh.conformed_refresh,
+        incremental.incremental_refresh,
         refresh.refresh_layers,
     ),
     "Extraction": (
         price_service.price_extract,
+        price_service.price_extract_by_type,
         price_service.capped_price_extract,
         price_service.catalog_flatten,
         price_service.edition_pick,
@@ -58,7 +63,8 @@ JOB_GROUPS = {
         bronze.bronze_quote_load,
         bronze.latest_price_snapshot,
         bronze.latest_theft_snapshot,
-        bronze.csv_schema_inference,
+        drift.landing_drift_check,
+        drift.csv_schema_inference,
     ),
     "Silver": (
         silver.silver_prices,
@@ -88,6 +94,7 @@ JOB_GROUPS = {
     ),
     "Gold": (
         gold.vehicle_360,
+        gold.vehicle_360_for_month,
         crosswalk.conformed_vehicle_360,
         gold.current_vehicles,
         backfill.vehicle_360_backfill,
@@ -132,6 +139,7 @@ JOB_GROUPS = {
     ),
     "Buying advice": (
         buyers.ownership_cost,
+        buyers.best_buy_vehicles,
         buyers.safer_alternatives,
         buyers.model_year_ladder,
         buyers.premium_risk_correlation,

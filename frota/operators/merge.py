@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frota.operators.joins import lookup
-from frota.settings import BUCKET_BYTES
+from frota.settings import APPENDS_PER_MERGE, BUCKET_BYTES
 from frota.sources.lake import Lake, Marks
 from frota.sources.scratch import staged_table
 
@@ -39,6 +39,49 @@ def upsert(
     return lake.replace_partitions(table, merged, partition_by, touched)
 
 
+def store_differences(
+    lake: Lake,
+    table: str,
+    stored: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    partition_by: str,
+    marks: Marks | None = None,
+) -> DataFrame:
+    """Put ``wanted`` in place of ``stored``, which is a part of the table. Keys are unique in both.
+
+    Only the partitions in which the two really differ are rewritten.
+    """
+    signed = wanted.selectExpr("*", "1 AS _sign").unionByName(stored.selectExpr("*", "-1 AS _sign"))
+    balance = signed.groupBy(wanted.columns).agg(F.sum("_sign").alias("_sign"))
+    differences = staged_table(balance.where("_sign != 0"))
+    touched = partitions_of(differences, partition_by)
+    unchanged = lake.read_partitions(table, touched).join(differences, list(keys), "left_anti")
+    merged = differences.where("_sign > 0").drop("_sign").unionByName(unchanged)
+    return lake.replace_partitions(table, merged, partition_by, touched, marks)
+
+
+def append_partials(
+    lake: Lake,
+    table: str,
+    partials: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    marks: Marks,
+) -> None:
+    """Add partial results to a table whose readers ``combine`` them, unless it has these marks.
+
+    This suits keys without locality, which would touch every bucket. Nothing stored is rewritten,
+    except that after many appends the table is combined once.
+    """
+    if lake.has_marks(table, marks):
+        return
+    version = lake.version(table)
+    if version and len(version.folders) > APPENDS_PER_MERGE.get(lake.spark):
+        lake.replace(table, combine(lake.read(table).unionByName(partials)), marks=marks)
+    else:
+        lake.append(table, partials, marks)
+
+
 def merge_newer(
     lake: Lake, table: str, delivery: DataFrame, keys: Sequence[str], time: str, partition_by: str
 ) -> DataFrame:

@@ -2,25 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from frota.functions.csv_text import field_value
-from frota.functions.dates import TIMESTAMP_SHAPE
-from frota.operators.projection import computed_once
 from frota.schemas import PRICE_SNAPSHOT, QUOTE_FILE, THEFT_FILE, THEFT_SNAPSHOT
 from frota.sources.lake import Lake, Output
-from frota.sources.landing import (
-    for_small_files,
-    list_files,
-    newest_snapshot,
-    read_rows,
-    split_records,
-    with_fields,
-)
+from frota.sources.landing import list_files, newest_snapshot, read_rows
 from frota.sources.run_log import logged_run
-from frota.sources.tables import Source, read_table
 
 
 @dataclass(frozen=True)
@@ -30,8 +19,18 @@ class Feed:
     name: str
     schema: StructType
 
+    @property
+    def path(self) -> str:
+        return f"raw/{self.name}"
+
     def folder(self, landing: str) -> str:
-        return f"{landing}/raw/{self.name}"
+        return f"{landing}/{self.path}"
+
+    def files(self, spark: SparkSession, landing: str) -> DataFrame:
+        return list_files(spark, landing, self.path)
+
+    def owns_file(self) -> Column:
+        return F.col("file_path").startswith(f"{self.path}/")
 
     @property
     def table(self) -> str:
@@ -45,72 +44,44 @@ class Feed:
 PRICES = Feed("fipe", PRICE_SNAPSHOT)
 THEFT = Feed("susep", THEFT_FILE)
 QUOTES = Feed("seguros", QUOTE_FILE)
+FEEDS = (PRICES, THEFT, QUOTES)
 
-# The types a CSV column can have, narrowest first, and the shape of their values.
-VALUE_SHAPES = {
-    "bigint": r"\A-?\d+\z",
-    "double": r"\A-?\d+(?:\.\d+)?\z",
-    "timestamp": TIMESTAMP_SHAPE,
-}
+# In the snapshots of a refresh, the column that names each row's crawl or page.
+EXTRACTED_FROM = "extracted_from"
 
 
-def load_files(lake: Lake, feed: Feed, files: DataFrame) -> DataFrame:
-    """Replace a feed's bronze table and quarantine from these files; return the stored table."""
-    with for_small_files(files.sparkSession):
-        landed = read_rows(files, feed.schema)
-        lake.replace(feed.quarantine, landed.malformed)
-        return lake.replace(feed.table, landed.rows)
+def load_feed(lake: Lake, feed: Feed, landing: str) -> DataFrame:
+    """Replace a feed's bronze table and quarantine from its files; return the stored table."""
+    landed = read_rows(feed.files(lake.spark, landing), feed.schema)
+    lake.replace(feed.quarantine, landed.malformed)
+    return lake.replace(feed.table, landed.rows)
 
 
 def bronze_price_load(spark: SparkSession, landing: str, output: Output = None) -> DataFrame:
     """Reload the bronze price table from every CSV file under ``<landing>/raw/fipe``."""
     with logged_run(spark, output, "bronze_price_load") as lake:
-        return load_files(lake, PRICES, list_files(spark, PRICES.folder(landing)))
+        return load_feed(lake, PRICES, landing)
 
 
 def bronze_theft_load(spark: SparkSession, landing: str, output: Output = None) -> DataFrame:
     """Reload the bronze theft table from the snapshots and dumps under ``<landing>/raw/susep``."""
     with logged_run(spark, output, "bronze_theft_load") as lake:
-        return load_files(lake, THEFT, list_files(spark, THEFT.folder(landing)))
+        return load_feed(lake, THEFT, landing)
 
 
 def bronze_quote_load(spark: SparkSession, landing: str, output: Output = None) -> DataFrame:
     """Reload the bronze quote table from the hand-made files under ``<landing>/raw/seguros``."""
     with logged_run(spark, output, "bronze_quote_load") as lake:
-        return load_files(lake, QUOTES, list_files(spark, QUOTES.folder(landing)))
+        return load_feed(lake, QUOTES, landing)
 
 
 def latest_price_snapshot(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of the newest landed price snapshot; no other file is opened."""
-    files = newest_snapshot(spark, PRICES.folder(landing))
+    files = newest_snapshot(PRICES.files(spark, landing))
     return read_rows(files, PRICE_SNAPSHOT).rows.drop("data_ingestao")
 
 
 def latest_theft_snapshot(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of the newest normalized theft snapshot; no other file is opened."""
-    files = newest_snapshot(spark, THEFT.folder(landing), "susep_normalizado_")
+    files = newest_snapshot(THEFT.files(spark, landing), "susep_normalizado_")
     return read_rows(files, THEFT_SNAPSHOT).rows.drop("data_ingestao")
-
-
-def infer_columns(records: DataFrame) -> DataFrame:
-    """Name, type and null count of every column of every file, from all of its records."""
-    columns = with_fields(records).select(
-        "file_path", "well_formed", "fields", F.posexplode("header").alias("index", "column_name")
-    )
-    value = F.when(F.col("well_formed"), field_value(F.get("fields", F.col("index"))))
-    cells = computed_once(columns, value=value)
-    inferred = F.when(F.count("value") == 0, "empty")
-    for name, shape in VALUE_SHAPES.items():
-        inferred = inferred.when(F.bool_and(F.col("value").rlike(shape)), name)
-    return cells.groupBy("file_path", (F.col("index") + 1).alias("column_no"), "column_name").agg(
-        inferred.otherwise("string").alias("inferred_type"),
-        F.count_if("well_formed").alias("record_count"),
-        F.count_if(~F.col("well_formed")).alias("malformed_count"),
-        (F.count_if("well_formed") - F.count("value")).alias("null_count"),
-    )
-
-
-def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
-    """Infer the columns of each CSV file in ``landed_files``, to show drift ahead of a load."""
-    files = read_table(spark, source, "landed_files")
-    return infer_columns(split_records(files.where(F.col("file_path").endswith(".csv"))))

@@ -15,7 +15,7 @@ from frota.plans.insurance import insurance_stats
 from frota.plans.matching import DEFAULT_RULES, MatchRules
 from frota.plans.silver import read_theft
 from frota.settings import DEFAULT_RUN_TIME
-from frota.sources.lake import Output
+from frota.sources.lake import Lake, Output
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import checkpoint
 from frota.sources.tables import Source, read_table
@@ -50,13 +50,12 @@ def name_crosswalk(
         return lake.replace(CROSSWALK, build_crosswalk(matches))
 
 
-def conform_theft(theft: DataFrame, prices: DataFrame, rules: MatchRules) -> DataFrame:
+def conform_theft(theft: DataFrame, catalog: DataFrame, rules: MatchRules) -> DataFrame:
     """One silver theft row per price key: the key's own, or else its strongest high match.
 
     ``chave_susep`` keeps the row's original key, and ``origem_risco`` says which of the two it is.
     """
     names = checkpoint(matching.with_normalized(theft, "marca", "modelo"))
-    catalog = checkpoint(matching.build_catalog(prices))
     matches = matching.best_matches(names, catalog, rules, min_total=rules.high)
     price_keys = F.create_map(
         F.lit("exact"),
@@ -75,6 +74,23 @@ def conform_theft(theft: DataFrame, prices: DataFrame, rules: MatchRules) -> Dat
     return first_per_key(links, ["chave_join"], order)
 
 
+def _publish_conformed(
+    lake: Lake, vehicles: DataFrame, links: DataFrame, stats: DataFrame
+) -> DataFrame:
+    lineage, hot = ("chave_susep", "origem_risco"), gold.hot_names(vehicles)
+    rows = gold.with_theft(vehicles, lake.replace(THEFT_LINKS, links), *lineage, hot=hot)
+    rows = gold.with_insurance(rows.fillna("none", "origem_risco"), stats, hot)
+    rows = gold.with_risk_band(gold.with_cost_ratio(rows))
+    return lake.replace(CONFORMED_GOLD, rows.select(*rows.drop(*lineage).columns, *lineage))
+
+
+def store_conformed_gold(lake: Lake, rules: MatchRules) -> DataFrame:
+    """Replace the conformed gold table from the stored silver tables and the stored catalogue."""
+    vehicles, theft, stats = gold.from_silver(lake)
+    links = conform_theft(theft, lake.read(matching.MATCHED_CATALOG), rules)
+    return _publish_conformed(lake, vehicles, links, stats)
+
+
 def conformed_vehicle_360(
     spark: SparkSession,
     source: Source,
@@ -83,14 +99,9 @@ def conformed_vehicle_360(
     rules: MatchRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the gold table with theft figures also for differently spelled models."""
-    lineage = ("chave_susep", "origem_risco")
     with logged_run(spark, output, "conformed_vehicle_360") as lake:
         prices = read_table(spark, source, "raw_fipe")
-        links = conform_theft(read_theft(spark, source, run_time), prices, rules)
+        catalog = checkpoint(matching.build_catalog(prices))
+        links = conform_theft(read_theft(spark, source, run_time), catalog, rules)
         vehicles = gold.latest_vehicles(prices)
-        hot = gold.hot_names(vehicles)
-        rows = gold.with_theft(vehicles, lake.replace(THEFT_LINKS, links), *lineage, hot=hot)
-        rows = rows.fillna("none", "origem_risco")
-        rows = gold.with_insurance(rows, insurance_stats(spark, source), hot)
-        rows = gold.with_risk_band(gold.with_cost_ratio(rows))
-        return lake.replace(CONFORMED_GOLD, rows.select(*rows.drop(*lineage).columns, *lineage))
+        return _publish_conformed(lake, vehicles, links, insurance_stats(spark, source))

@@ -54,10 +54,12 @@ def typed_for_month(bronze: DataFrame, month: date | None) -> DataFrame:
     )
 
 
-def latest_vehicles(bronze: DataFrame, as_written: bool = False) -> DataFrame:
-    """The ``priced_vehicles`` of the latest month that any bronze row names, priced or not."""
+def latest_vehicles(
+    bronze: DataFrame, as_written: bool = False, month: date | None = None
+) -> DataFrame:
+    """The ``priced_vehicles`` of ``month``, or of the latest that any row names, priced or not."""
     calendar = PriceMonths(bronze, as_written)
-    months = calendar.latest()
+    months = [month.replace(day=1)] if month else calendar.latest()
     prices = typed_for_month(calendar.rows_of(months), max(months, default=None))
     return priced_vehicles(prices, join_key_as_written if as_written else join_key)
 
@@ -101,15 +103,17 @@ def enrich(
     return with_risk_band(with_cost_ratio(joined))
 
 
-def gold_from_bronze(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
+def gold_from_bronze(
+    spark: SparkSession, source: Source, run_time: datetime, month: date | None = None
+) -> DataFrame:
     """The gold rows in one plan over bronze, without storing the silver layer."""
-    vehicles = latest_vehicles(read_table(spark, source, "raw_fipe"))
+    vehicles = latest_vehicles(read_table(spark, source, "raw_fipe"), month=month)
     theft, stats = read_theft(spark, source, run_time), insurance_stats(spark, source)
     return enrich(vehicles, theft, stats, hot_names(vehicles))
 
 
-def store_gold(lake: Lake, marks: Marks | None = None) -> DataFrame:
-    """Replace the gold table from the lake's stored silver tables."""
+def from_silver(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The latest priced vehicles, the theft figures and the insurance statistics of a lake."""
     prices = lake.read_last_partition(SILVER_PRICES).withColumnsRenamed(
         {
             "data_referencia": "fipe_data_ref",
@@ -118,7 +122,13 @@ def store_gold(lake: Lake, marks: Marks | None = None) -> DataFrame:
         }
     )
     theft, stats = lake.read(SILVER_THEFT), summarize_quotes(lake.read(SILVER_QUOTES))
-    gold = enrich(priced_vehicles(prices), theft, stats, hot_names(prices))
+    return priced_vehicles(prices), theft, stats
+
+
+def store_gold(lake: Lake, marks: Marks | None = None) -> DataFrame:
+    """Replace the gold table from the lake's stored silver tables."""
+    vehicles, theft, stats = from_silver(lake)
+    gold = enrich(vehicles, theft, stats, hot_names(vehicles))
     return lake.replace(VEHICLE_360, gold, marks=marks)
 
 
@@ -133,6 +143,21 @@ def vehicle_360(
         return lake.replace(VEHICLE_360, gold_from_bronze(spark, source, run_time))
 
 
+def vehicle_360_for_month(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    month: date | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Publish the gold table with the prices of ``month``, by default those of the latest.
+
+    Only the prices go back in time. A month without prices gives an empty table.
+    """
+    with logged_run(spark, output, "vehicle_360_for_month") as lake:
+        return lake.replace(VEHICLE_360, gold_from_bronze(spark, source, run_time, month))
+
+
 def current_vehicles(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

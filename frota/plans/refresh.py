@@ -9,15 +9,17 @@ from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from frota.plans import bronze, gold, price_service, silver, theft_pages
+from frota.operators.joins import lookup
+from frota.plans import bronze, crosswalk, gold, price_service, silver, theft_pages
+from frota.plans.matching import DEFAULT_RULES, MatchRules
 from frota.settings import DEFAULT_RUN_TIME
-from frota.sources.filesystem import FileSystem
 from frota.sources.lake import Lake, Marks, Output
-from frota.sources.landing import list_files, listed_path, snapshot_name
+from frota.sources.landing import read_rows
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import small_table
-from frota.sources.snapshots import free_stamp, stamped_name
+from frota.sources.snapshots import write_snapshot
 from frota.sources.tables import Source, read_table
 
 NAMESPACES = ("bronze", "silver", "gold", "quarantine", "obs")
@@ -137,25 +139,44 @@ def refresh_layers(
 
 
 def _extract_into(
-    lake: Lake, extract: Callable, source: Source, folder: str, prefix: str, run_time: datetime
+    lake: Lake, feed: bronze.Feed, rows: DataFrame, prefix: str, landing: str, run_time: datetime
 ) -> str:
-    """Run an extraction beside a feed's landed files, and return the name of its snapshot."""
-    folder = f"{folder}/{EXTRACTED}"
-    stamp = free_stamp(FileSystem(lake.spark, folder), folder, prefix, run_time)
-    extract(lake.spark, source, lake, folder, stamp)
-    return stamped_name(prefix, stamp)
+    """Write extracted rows beside a feed's landed files, and return the name of their snapshot."""
+    marked = rows.withColumnRenamed(rows.columns[0], bronze.EXTRACTED_FROM)
+    path = write_snapshot(marked, f"{feed.folder(landing)}/{EXTRACTED}", prefix, run_time)
+    return path.rpartition("/")[2]
 
 
 def _load_with_extraction(lake: Lake, feed: bronze.Feed, landing: str, extraction: str) -> None:
-    """Load a feed's landed files and one extraction.
+    """Load all of a feed's files, but each crawl or page from only one snapshot of a refresh.
 
-    Every extraction covers all landed responses or pages, so those of earlier refreshes stay in
-    the folder but are not loaded again.
+    That is the new ``extraction`` if it covers the crawl or page, and else the last that did. So a
+    repeated refresh repeats no rows, and what was purged from the source since stays in bronze.
     """
-    path = listed_path()
-    is_extracted = path.contains(f"{feed.folder('')}/{EXTRACTED}/")
-    files = list_files(lake.spark, feed.folder(landing))
-    bronze.load_files(lake, feed, files.where(~is_extracted | (snapshot_name(path) == extraction)))
+    origin, name = bronze.EXTRACTED_FROM, F.col("origem_arquivo")
+    landed = read_rows(feed.files(lake.spark, landing), feed.schema[:].add(origin, "string"))
+    extracted = landed.rows.where(F.col(origin).isNotNull())
+    chosen = F.max(F.struct(name == extraction, name))["origem_arquivo"].alias("origem_arquivo")
+    snapshots = extracted.groupBy(origin).agg(chosen)
+    current = lookup(extracted, snapshots, snapshots.columns, "left_semi")
+    lake.replace(feed.quarantine, landed.malformed)
+    lake.replace(feed.table, landed.rows.where(F.col(origin).isNull()).union(current).drop(origin))
+
+
+def _rebuild_bronze(lake: Lake, source: str, landing: str, run_time: datetime) -> None:
+    spark = lake.spark
+    lake.create_namespaces(*NAMESPACES)
+    with logged_run(spark, lake, "price_extract"):
+        rows, prefix = price_service.extract_cars(lake, source), price_service.SNAPSHOT_PREFIX
+        prices = _extract_into(lake, bronze.PRICES, rows, prefix, landing, run_time)
+    with logged_run(spark, lake, "theft_extract"):
+        rows, prefix = theft_pages.extract_figures(lake, source), theft_pages.SNAPSHOT_PREFIX
+        theft = _extract_into(lake, bronze.THEFT, rows, prefix, landing, run_time)
+    with logged_run(spark, lake, "bronze_price_load"):
+        _load_with_extraction(lake, bronze.PRICES, landing, prices)
+    with logged_run(spark, lake, "bronze_theft_load"):
+        _load_with_extraction(lake, bronze.THEFT, landing, theft)
+    bronze.bronze_quote_load(spark, landing, lake)
 
 
 def full_refresh(
@@ -170,32 +191,29 @@ def full_refresh(
     ``source`` holds the response and page tables, and also the ``raw`` folders unless ``landing``
     does. Every stage is recorded in the run log, and the first failure ends the refresh.
     """
-    lake, landing = Lake.open(spark, output), landing or source
-    lake.create_namespaces(*NAMESPACES)
-    price_snapshot = _extract_into(
-        lake,
-        price_service.price_extract,
-        source,
-        bronze.PRICES.folder(landing),
-        price_service.SNAPSHOT_PREFIX,
-        run_time,
-    )
-    theft_snapshot = _extract_into(
-        lake,
-        theft_pages.theft_extract,
-        source,
-        bronze.THEFT.folder(landing),
-        theft_pages.SNAPSHOT_PREFIX,
-        run_time,
-    )
-    with logged_run(spark, lake, "bronze_price_load"):
-        _load_with_extraction(lake, bronze.PRICES, landing, price_snapshot)
-    with logged_run(spark, lake, "bronze_theft_load"):
-        _load_with_extraction(lake, bronze.THEFT, landing, theft_snapshot)
-    bronze.bronze_quote_load(spark, landing, lake)
-
+    lake = Lake.open(spark, output)
+    _rebuild_bronze(lake, source, landing or source, run_time)
     stored = (read_table(spark, lake, name) for name in BRONZE_TABLES)
     for stage in layer_stages(lake, *stored, run_time):
         with logged_run(spark, lake, stage.name):
             stage.build({})
     return lake.read(gold.VEHICLE_360)
+
+
+def conformed_refresh(
+    spark: SparkSession,
+    source: str,
+    output: Output = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    landing: str | None = None,
+    rules: MatchRules = DEFAULT_RULES,
+) -> DataFrame:
+    """A full refresh that goes on to the name matches, the crosswalk and the conformed gold table.
+
+    All of them are rebuilt from the tables that the refresh has just stored, so none stays behind.
+    """
+    lake = Lake.open(spark, output)
+    full_refresh(spark, source, lake, run_time, landing)
+    crosswalk.name_crosswalk(spark, lake, lake, rules)
+    with logged_run(spark, lake, "conformed_vehicle_360"):
+        return crosswalk.store_conformed_gold(lake, rules)

@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frota.operators.merge import merge_newer
+from frota.operators.merge import merge_newer, store_differences
 from frota.plans.bronze import PRICES, THEFT, Feed
 from frota.plans.prices import VEHICLE_MONTH, monthly_prices, reduce_to_monthly
 from frota.plans.silver import SILVER_THEFT, THEFT_DAY, clean_theft, latest_theft, with_theft_day
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Output
-from frota.sources.landing import for_small_files, list_files, read_rows
+from frota.sources.landing import read_rows
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import staged_table
 from frota.sources.tables import Source
@@ -18,9 +18,32 @@ from frota.sources.tables import Source
 MONTHLY_PRICES = "silver.monthly_prices"
 
 
-def _delivery(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    with for_small_files(spark):
-        return staged_table(read_rows(list_files(spark, feed.folder(landing)), feed.schema).rows)
+def _delivery(lake: Lake, landing: str, feed: Feed) -> DataFrame:
+    """The rows of the landed files. Malformed records join the quarantine, each file's once."""
+    landed = read_rows(feed.files(lake.spark, landing), feed.schema)
+    malformed, table = landed.malformed, f"{feed.quarantine}_deliveries"
+    if lake.exists(table):
+        known = lake.read(table).select("file_path", "data_ingestao").distinct()
+        malformed = malformed.join(known, known.columns, "left_anti").select(malformed.columns)
+    lake.append(table, malformed)
+    return landed.rows
+
+
+def merge_latest_theft(lake: Lake, cleaned: DataFrame, is_all: bool = False) -> None:
+    """Let cleaned theft rows compete with the stored ones or, if they are all, take their place.
+
+    A row that competes twice wins or loses twice, so repeating a merge changes nothing.
+    """
+    arrived = with_theft_day(latest_theft(cleaned))
+    if not lake.exists(SILVER_THEFT):
+        lake.replace(SILVER_THEFT, arrived, THEFT_DAY)
+        return
+    stored, winners = lake.read(SILVER_THEFT), arrived
+    if not is_all:
+        arrived = staged_table(arrived)
+        stored = staged_table(stored.join(arrived, "chave_join", "left_semi"))
+        winners = latest_theft(arrived.unionByName(stored))
+    store_differences(lake, SILVER_THEFT, stored, winners, ["chave_join"], THEFT_DAY)
 
 
 def store_monthly_prices(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -35,7 +58,7 @@ def price_upsert(spark: SparkSession, landing: str, output: Lake | str) -> DataF
     Months in which nothing changes are not rewritten.
     """
     with logged_run(spark, output, "price_upsert") as lake:
-        delivery = reduce_to_monthly(_delivery(spark, landing, PRICES))
+        delivery = reduce_to_monthly(_delivery(lake, landing, PRICES))
         return merge_newer(
             lake, MONTHLY_PRICES, delivery, VEHICLE_MONTH, "data_ingestao", "data_referencia"
         )
@@ -49,7 +72,7 @@ def theft_upsert(
     An updated model leaves the partition of its former day in the same step.
     """
     with logged_run(spark, output, "theft_upsert") as lake:
-        cleaned = clean_theft(_delivery(spark, landing, THEFT), run_time)
+        cleaned = clean_theft(_delivery(lake, landing, THEFT), run_time)
         latest = with_theft_day(latest_theft(cleaned))
         merged = merge_newer(lake, SILVER_THEFT, latest, ["chave_join"], "data_extracao", THEFT_DAY)
         return merged.drop(THEFT_DAY)

@@ -10,7 +10,6 @@ class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._uri = spark._jvm.java.net.URI
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(configuration)
@@ -36,11 +35,6 @@ class FileSystem:
     def size(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
-    def describe(self, uri: str) -> tuple[str, int]:
-        """The decoded path of a file, and its modification time in milliseconds."""
-        status = self._fs.getFileStatus(self._path(self._uri(uri)))
-        return status.getPath().toString(), status.getModificationTime()
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -1,13 +1,13 @@
 """CSV files in landing folders, where every file may order and spell its columns differently.
 
 The rules: UTF-8 with or without BOM, commas, LF or CRLF, and double quotes around commas, line
-breaks and doubled quotes. A file's first record is its header. As everywhere in Spark, files and
-folders whose names start with an underscore or a point are taken for unfinished work and skipped.
+breaks and doubled quotes. A file's first record is its header.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,82 +16,52 @@ from frota.functions import csv_text
 from frota.functions.dates import parse_utc_timestamp
 from frota.functions.numbers import parse_plain_decimal, parse_whole_number
 from frota.operators.projection import computed_once
-from frota.operators.sizing import estimated_bytes
-from frota.schemas import BIGINT, DOUBLE, INSTANT
-from frota.settings import WHOLE_FILE_BYTES, session_defaults
-from frota.sources.filesystem import FileSystem, literal_path
-from frota.sources.large_csv import records_in_splits
-from frota.sources.scratch import checkpoint, small_table
-
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+from frota.schemas import BIGINT, DOUBLE, INSTANT, LINEAGE
+from frota.settings import WHOLE_FILE_BYTES
+from frota.sources.large_csv import cut_into_pieces, open_landed
+from frota.sources.listing import find_files
+from frota.sources.scratch import staged_table
+
 _PARSERS = {BIGINT: parse_whole_number, DOUBLE: parse_plain_decimal, INSTANT: parse_utc_timestamp}
 
+# A task reads between these numbers of bytes on average, and hands them on in batches.
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES, _BATCH_BYTES = 2**18, 2**27, 2**23
+
 
 @dataclass(frozen=True)
 class LandedRows:
-    """Typed rows with file lineage, and the records whose width differs from their header's."""
-
-    rows: DataFrame
-    malformed: DataFrame
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files at any depth. Contents are read only for the files that a query keeps."""
-    if FileSystem(spark, folder).exists(folder):
-        with for_small_files(spark):
-            files = _as_files(spark.read, folder)
-        if estimated_bytes(files) or files.inputFiles():
-            return files
-    raise FileNotFoundError(f"no CSV file under {folder}")
-
+    """Parsed records, stored once for the tables that are filled from them."""
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the CSV files that land, however old their modification times are.
+    records: DataFrame
 
-    Files that have to be read in splits come without their content.
-    """
-    reader = spark.readStream.schema(_LISTING)
-    files = _as_files(reader.options(**arrival_options(files_per_batch)), folder)
-    large = files.where(~_is_small(spark)).drop("content")
-    return files.where(_is_small(spark)).unionByName(large, allowMissingColumns=True)
-
-
-def _is_small(spark: SparkSession) -> Column:
-    return F.col("length") <= WHOLE_FILE_BYTES.get(spark)
+    @property
+    def rows(self) -> DataFrame:
+        """The typed rows with the name and the time of their file."""
+        return self.rows_by_file.drop("file_path")
 
+    @property
+    def rows_by_file(self) -> DataFrame:
+        """The same rows, each also with its whole ``file_path``."""
+        return self.records.where("reason IS NULL").drop("record", "reason")
 
-def arrival_options(files_per_batch: int) -> dict:
-    """By default a file stream forgets, and ignores, files a week older than its newest."""
-    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    @property
+    def malformed(self) -> DataFrame:
+        """The records that cannot be loaded, with their file and the reason."""
+        rejected = self.records.where("reason IS NOT NULL")
+        return rejected.select("file_path", "record", "reason", *LINEAGE.names)
 
 
-def for_small_files(spark: SparkSession) -> AbstractContextManager:
-    """A block in which many files of very different sizes are listed and read in even tasks.
-
-    By default Spark starts a task per folder, and one per 32 files however small they are.
-    """
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    defaults = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        "spark.sql.files.minPartitionNum": tasks,
-        "spark.sql.files.openCostInBytes": "16k",
-    }
-    return session_defaults(spark, defaults)
-
+def csv_files(spark: SparkSession, landing: str, *folders: str) -> DataFrame:
+    """The CSV files at any depth of these folders below ``landing``, whatever their names."""
+    return find_files(spark, landing, list(folders), ".csv")
 
-def _listing(files: DataFrame, *columns: Column | str) -> DataFrame:
-    """Columns that need no file's content, and so no more than a task per core."""
-    return files.select(*columns).coalesce(files.sparkSession.sparkContext.defaultParallelism)
 
-
-def _as_files(reader, folder: str) -> DataFrame:
-    reader = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return reader.load(literal_path(folder))
-
-
-def listed_path() -> Column:
-    """A listed file's path. A filter on it applies to the listing, so other files stay closed."""
-    return _decoded(F.col("_metadata.file_path"))
+def list_files(spark: SparkSession, landing: str, folder: str = "") -> DataFrame:
+    """Like ``csv_files`` for one folder, in which there has to be at least one."""
+    files = csv_files(spark, landing, folder)
+    if files.isEmpty():
+        raise FileNotFoundError(f"no CSV file under {landing}/{folder}")
+    return files
 
 
 def snapshot_name(path: Column) -> Column:
@@ -101,83 +71,91 @@ def snapshot_name(path: Column) -> Column:
     return F.when(is_part, folder).otherwise(F.substring_index(path, "/", -1))
 
 
-def newest_snapshot(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+def newest_snapshot(files: DataFrame, prefix: str = "") -> DataFrame:
     """Among the files whose name has the prefix, those named like the one modified last.
 
-    Ties go to the greatest path. An empty file counts too, although a scan never shows it.
+    Ties go to the greatest path. An empty file counts too.
     """
-    files = list_files(spark, folder)
-    modified = F.unix_millis("modificationTime").alias("modified")
-    seen = checkpoint(_listing(files, "_metadata.file_path", "path", modified))
-    every_file = seen.drop("file_path").union(_empty_files(files, seen, folder))
-    named = every_file.withColumn("name", snapshot_name(F.col("path")))
-    matching = named.where(F.col("name").startswith(prefix))
-    newest = matching.orderBy(F.desc("modified"), F.desc("path")).first()
+    name = snapshot_name(F.col("file_path"))
+    matching = files.withColumn("name", name).where(F.col("name").startswith(prefix))
+    newest = matching.orderBy(F.desc("modified_at"), F.desc("file_path")).first()
     if newest is None:
-        raise FileNotFoundError(f"no file {prefix}*.csv under {folder}")
-    return files.where(snapshot_name(listed_path()) == newest["name"])
-
-
-def _empty_files(files: DataFrame, seen: DataFrame, folder: str) -> DataFrame:
-    """The path and modification time of the few files that were listed but not scanned."""
-    spark = files.sparkSession
-    # A listing spells a URI without a host as ``file:///a``, and a scan as ``file:/a``.
-    uris = [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    unseen = small_table(spark, uris, "file_path string").join(seen, "file_path", "left_anti")
-    described = map(FileSystem(spark, folder).describe, (uri for (uri,) in unseen.collect()))
-    return small_table(spark, described, "path string, modified bigint")
+        raise FileNotFoundError(f"no landed file is named {prefix}*.csv")
+    return files.where(name == newest["name"])
 
 
 def read_rows(files: DataFrame, schema: StructType) -> LandedRows:
-    """Read files of any layout into one schema, in one scan.
+    """Read listed files of any layout into one schema. Each is parsed once.
 
     Columns match by name, ignoring case; ``col_0`` reads a column headed ``0``. Missing columns,
     empty fields and unreadable values are null.
     """
-    records = with_fields(read_records(files))
 
     def column(name: str, kind) -> Column:
         position = F.array_position("header", name.removeprefix("col_")).cast("int")
         text = csv_text.field_value(F.get("fields", position - 1))
         return (_PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)).alias(name)
 
-    lineage = [
+    records = with_fields(read_records(files)).where("well_formed IS NOT NULL")
+    width = F.format_string("%d fields, expected %d", F.size("fields"), F.size("header"))
+    parsed = records.select(
+        *(column(field.name, field.dataType) for field in schema),
         F.col("snapshot").alias("origem_arquivo"),
         F.col("modified_at").alias("data_ingestao"),
-    ]
-    typed = [column(field.name, field.dataType) for field in schema]
-    reason = F.format_string("%d fields, expected %d", F.size("fields"), F.size("header"))
-    return LandedRows(
-        rows=records.where("well_formed").select(*typed, *lineage),
-        malformed=records.where("NOT well_formed").select(
-            "file_path", "record", reason.alias("reason"), *lineage
-        ),
+        "file_path",
+        F.when(~F.col("well_formed"), F.col("record")).alias("record"),
+        F.when(~F.col("well_formed"), F.coalesce("fault", width)).alias("reason"),
     )
+    return LandedRows(staged_table(parsed))
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """The data records of listed files, as ``split_records`` returns them.
 
-    A small file is read in one piece, without a shuffle. A large one is read in splits.
+    Only the listing is shuffled. A small file is read whole, and a large one in pieces.
     """
     spark = files.sparkSession
-    is_small = _is_small(spark)
-    texts = files.where(is_small).select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-    records = split_records(texts)
-    large = [path for (path,) in _listing(files.where(~is_small), "path").collect()]
-    if large:
-        records = records.unionByName(_with_names(records_in_splits(spark, large)))
-    return records.where(F.col("record").isNotNull())
+    limit, cores = WHOLE_FILE_BYTES.get(spark), spark.sparkContext.defaultParallelism
+    total, largest = files.agg(F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))).first()
+    whole = ("0L AS header_bytes", "0L AS start", "length AS stop", "string(NULL) AS fault")
+    pieces = files.where(F.col("length") <= limit).selectExpr("*", *whole)
+    if largest > limit:
+        pieces = pieces.unionByName(cut_into_pieces(files.where(F.col("length") > limit), limit))
+    tasks = max(min(total // _LEAST_TASK_BYTES, 2 * cores - 1), total // _MOST_TASK_BYTES) + 1
+    return split_records(_texts(pieces.repartition(tasks, "file_path", "start")))
+
+
+def _texts(pieces: DataFrame) -> DataFrame:
+    """Each piece as a CSV text of its own, which starts with its file's header."""
+    carried = ["file_path", "modified_at", "fault"]
+
+    def content(piece: dict) -> bytes:
+        if piece["fault"] or not piece["length"]:
+            return b""
+        with open_landed(piece) as file:
+            header = file.read(piece["header_bytes"])
+            return header + file.read_at(piece["stop"] - piece["start"], piece["start"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, piece in enumerate(batch.drop_columns("modified_at").to_pylist(), start=1):
+                contents.append(content(piece))
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or end == len(batch):
+                    done = batch[end - len(contents) : end].select(carried)
+                    yield done.append_column("file_text", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    texts = pieces.mapInArrow(read, pieces.select(carried).schema.add("file_text", "binary"))
+    return texts.withColumn("file_text", F.col("file_text").cast("string"))
 
 
 def split_records(texts: DataFrame) -> DataFrame:
     """Split each ``file_text`` into ``record`` rows that carry their file's ``header``.
 
-    A file without data records gives one row whose record is null.
+    A text without data records gives one row whose record is null. So does one that has a
+    ``fault`` in place of its content.
     """
     records = csv_text.records(csv_text.without_bom(F.col("file_text")))
     split = computed_once(texts, records=records)
@@ -187,20 +165,11 @@ def split_records(texts: DataFrame) -> DataFrame:
         header=csv_text.header_names(F.get("records", 0)),
     )
     data = F.explode_outer(F.slice("records", 2, F.greatest(F.size("records"), F.lit(0))))
-    return headed.select("file_path", "modified_at", "snapshot", "header", data.alias("record"))
+    return headed.select(*headed.drop("records").columns, data.alias("record"))
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add each record's ``fields``, and whether it is ``well_formed``: as wide as its header."""
     split = computed_once(records, fields=csv_text.fields(F.col("record")))
-    return split.withColumn("well_formed", F.array_size("fields") == F.array_size("header"))
-
-
-def _with_names(records: DataFrame) -> DataFrame:
-    named = records.withColumn("file_path", _decoded(F.col("uri"))).drop("uri")
-    return named.withColumn("snapshot", snapshot_name(F.col("file_path")))
-
-
-def _decoded(uri: Column) -> Column:
-    """Undo the percent-encoding of a file's URI, in which a plus sign is no space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    is_as_wide = F.array_size("fields") == F.array_size("header")
+    return split.withColumn("well_formed", F.col("fault").isNull() & is_as_wide)

@@ -1,112 +1,102 @@
-"""CSV files too large for one task, although their quoted fields may hold line breaks.
+"""Cutting a CSV file that is too large for one task into pieces of whole records.
 
-A task that starts in the middle of such a file cannot know whether it is inside quotes. So every
-line, and then every split, is first described by its effect on that state, which is one of four:
-keep it, flip it, or force it to inside or outside. Chaining the effects of a file's few splits
-tells each split how it starts, and from there each line.
+A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know where
+records end. Each stretch is therefore scanned for all three states in which it might open. A file's
+few results are then chained, which tells the true state of each, and so where to cut.
 """
 
-from collections.abc import Sequence
+import re
+import sys
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from frota.functions import csv_text
-from frota.operators.joins import lookup
-from frota.sources.filesystem import literal_path
-from frota.sources.scratch import checkpoint, staged_table
-
-_SPLIT = ["uri", "split"]
-
-
-def records_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The data records of these files: ``uri``, ``modified_at``, ``header`` and ``record``."""
-    lines = checkpoint(_with_quote_states(_lines(spark, paths)))
-    split_ends = lines.groupBy(*_SPLIT).agg(
-        *(F.max_by(end, "line").alias(end) for end in ("from_outside", "from_inside")),
-        *(F.max(start).alias(start) for start in ("start_from_outside", "start_from_inside")),
-    )
-    by_split = Window.partitionBy("uri").orderBy("split")
-    opens_inside = F.lag("from_outside", default=False).over(by_split)
-    own_start = _as_opened("start_from")
-    own_start = F.when(own_start.isNotNull(), F.struct("split", own_start.alias("line")))
-    earlier_splits = by_split.rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        _chained(split_ends, by_split)
-        .withColumn("opens_inside", opens_inside)
-        .select(*_SPLIT, "opens_inside", F.max(own_start).over(earlier_splits).alias("carried"))
-    )
-    lines = lookup(lines, staged_table(openings), _SPLIT, "inner")
-    lines = lines.withColumn("start", F.coalesce(own_start, "carried"))
-
-    is_whole = (F.col("start") == F.struct("split", "line")) & ~_as_opened("from")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
-    rejoined = (
-        lines.where(~is_whole)
-        .groupBy("uri", "modified_at", "start")
-        .agg(F.array_join(in_order, "\n").alias("text"))
-    )
-    return _under_headers(rejoined.unionByName(lines.where(is_whole).select(*rejoined.columns)))
-
-
-def _as_opened(prefix: str) -> Column:
-    """Of a pair of columns, the one for the way in which the split really opens."""
-    inside, outside = F.col(f"{prefix}_inside"), F.col(f"{prefix}_outside")
-    return F.when(F.col("opens_inside"), inside).otherwise(outside)
-
-
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line, with the offset of its ``split`` and its ``line`` number there."""
-    read = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    number = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("line"))
-    first = F.when((F.col("split") == 0) & (number == 1), csv_text.without_bom(F.col("text")))
-    return read.withColumn("text", F.coalesce(first, "text"))
-
-
-def _with_quote_states(lines: DataFrame) -> DataFrame:
-    """For both ways a split can open: is each line left inside quotes, and where is its start?"""
-    by_line = Window.partitionBy(*_SPLIT).orderBy("line")
-    openings = {"from_outside": False, "from_inside": True}
-    effects = {
-        name: csv_text.ends_inside_quotes(F.col("text"), inside)
-        for name, inside in openings.items()
-    }
-    lines = _chained(lines.withColumns(effects), by_line)
-    for name, inside in openings.items():
-        starts_record = F.when(~F.lag(name, default=inside).over(by_line), F.col("line"))
-        lines = lines.withColumn(f"start_{name}", starts_record)
-    return lines.withColumns(
-        {f"start_{name}": F.max(f"start_{name}").over(by_line) for name in openings}
-    )
-
-
-def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each step's own effect, ``from_outside`` and ``from_inside``, into the effect so far."""
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    steps = steps.withColumn("flipped", F.count_if(outside & ~inside).over(window) % 2 == 1)
-    forced = F.when(outside == inside, outside != F.col("flipped"))
-    steps = steps.withColumn("forced", F.last(forced, ignorenulls=True).over(window))
-    return steps.withColumns(
-        {
-            "from_outside": F.coalesce("forced", F.lit(False)) != F.col("flipped"),
-            "from_inside": F.coalesce("forced", F.lit(True)) != F.col("flipped"),
-        }
-    ).drop("flipped", "forced")
-
-
-def _under_headers(texts: DataFrame) -> DataFrame:
-    """Make each file's first record its header, and attach it to the others."""
-    filled = texts.where(F.col("text").rlike(r"[^\r\n]"))
-    header = csv_text.header_names(F.get(csv_text.records(F.min_by("text", "start")), 0))
-    headers = filled.groupBy("uri").agg(F.min("start").alias("first"), header.alias("header"))
-    records = lookup(filled, staged_table(headers), ["uri"], "inner").select(
-        "*", F.posexplode(csv_text.records(F.col("text"))).alias("part", "record")
-    )
-    data = records.where((F.col("start") > F.col("first")) | (F.col("part") > 0))
-    return data.select("uri", "modified_at", "header", "record")
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from frota.functions.csv_text import CLOSED_FIELD, QUOTED_TEXT
+from frota.settings import shuffle_partitions
+from frota.sources.listing import FILES
+
+# A piece is the bytes from ``start`` to ``stop``, read after the file's first ``header_bytes``.
+PIECES = f"{FILES}, header_bytes bigint, start bigint, stop bigint, fault string"
+
+# No task could hold a longer record. It is reported by its offsets instead.
+LONGEST_RECORD = 512 * 1024 * 1024
+
+# The states, and for each a text that leads to it. A closing quote leads back to the first.
+_FIELD_START, _UNQUOTED, _QUOTED = range(3)
+_OPENINGS = (b"", b"x", b'"')
+
+_RECORD = rf"{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+[\r\n]".encode()
+
+
+def open_landed(file: dict) -> pa.NativeFile:
+    """Open a row of a listing, inside a task."""
+    store, root = fs.FileSystem.from_uri(file["root"])
+    return store.open_input_file(f"{root.rstrip('/')}/{file['file_path']}")
+
+
+def _scan(data: bytes, start: int, state: int) -> dict:
+    """Where the first and the last whole record of a stretch end, and the state at its end."""
+    text, start = _OPENINGS[state] + data, start - len(_OPENINGS[state])
+    first = re.match(rb"[\r\n]*+" + _RECORD, text)
+    last = re.match(rb"(?:%b)*+" % _RECORD, text).end()
+    open_field = text[re.compile(rf"(?:{CLOSED_FIELD},)*+".encode()).match(text, last).end() :]
+    if quoted := re.fullmatch(rf'"{QUOTED_TEXT}("?)'.encode(), open_field):
+        state = _FIELD_START if quoted[1] else _QUOTED
+    else:
+        state = _UNQUOTED if open_field else _FIELD_START
+    return {"state": state, "cuts": [start + first.end(), start + last] if first else []}
+
+
+def _pieces(file: dict, scans: list[list[dict]], piece_bytes: int) -> Iterator[dict]:
+    state, cuts = _FIELD_START, {file["length"]}
+    for by_opening in scans:
+        cuts.update(by_opening[state]["cuts"])
+        state = by_opening[state]["state"]
+    for start, stop in pairwise([0, *sorted(cuts)]):
+        fault = None
+        if state == _QUOTED and stop == file["length"] and stop - start > piece_bytes:
+            fault = f"the record at byte {start} opens a quote that is never closed"
+        elif max(stop - start, min(cuts)) > LONGEST_RECORD:
+            fault = f"the record at bytes {start} to {stop}, or its header, is too long to be read"
+        bounds = {"header_bytes": min(*cuts, start), "start": start, "stop": stop}
+        yield file | bounds | {"fault": fault}
+
+
+def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """The ``PIECES`` of listed files: each has at most ``piece_bytes``, or is a single record."""
+    schema = to_arrow_schema(StructType.fromDDL(PIECES))
+    outcome = pa.struct({"state": pa.int64(), "cuts": pa.list_(pa.int64())})
+
+    def scan(stretch: dict) -> list[dict]:
+        with open_landed(stretch) as file:
+            data = file.read_at(piece_bytes, start := stretch["start"])
+        if not start and data.startswith(BOM_UTF8):
+            data, start = data.removeprefix(BOM_UTF8), len(BOM_UTF8)
+        return [_scan(data, start, state) for state in range(len(_OPENINGS))]
+
+    @F.arrow_udf("array<struct<state bigint, cuts array<bigint>>>")
+    def scanned(stretches: pa.Array) -> pa.Array:
+        return pa.array(map(scan, stretches.to_pylist()), pa.list_(outcome))
+
+    def chain(stretches: pa.Table) -> pa.Table:
+        in_order = stretches.sort_by("start").to_pylist()
+        pieces = _pieces(in_order[0], [stretch["scans"] for stretch in in_order], piece_bytes)
+        return pa.Table.from_pylist(list(pieces), schema)
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
+    tasks = shuffle_partitions(files.sparkSession)
+    stretches = files.withColumn("start", starts).repartition(tasks, "file_path", "start")
+    stretches = stretches.withColumn("scans", scanned(F.struct("root", "file_path", "start")))
+    return stretches.groupBy("root", "file_path").applyInArrow(chain, PIECES)
+
+
+# Tasks receive these helpers with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from frota.functions.dates import as_utc
 from frota.sources.filesystem import FileSystem
 
+# A snapshot that is still being written.
+DRAFT_NAME = r"_draft-[0-9a-f]{32}"
+
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",

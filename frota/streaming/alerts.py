@@ -1,7 +1,7 @@
 """Alerts on failed, slow and stuck runs, from run log records as they arrive.
 
-A run's records may come in any order and however far apart, so the stream keeps every run's state.
-The runs that did not simply succeed in time are on a watch list, and the alerts are read off that.
+A run's records may come in any order and however far apart, so each batch's runs are appended to
+a table. Only those runs are judged again, and only months whose alerts change are rewritten.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.functions.dates import instant, seconds_between
+from frota.functions.dates import instant, seconds_between, utc_month
+from frota.operators.merge import append_partials, store_differences
 from frota.plans.operations import ERROR, RUNNING, SUCCESS, fold_runs, read_states
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Marks, Output
@@ -18,9 +19,11 @@ from frota.sources.run_log import logged_run
 from frota.sources.scratch import staged_table
 from frota.streaming.batches import FILES_PER_BATCH, Batch, keep_current, watch_table
 
-WATCHED_RUNS = "obs.watched_runs"
+FOLDED_RUNS = "obs.folded_runs"
 RUN_ALERTS = "obs.run_alerts"
 
+_MONTH = "start_month"
+
 
 @dataclass(frozen=True)
 class AlertCheck:
@@ -44,20 +47,26 @@ class AlertCheck:
         )
 
     def apply(self, batch: Batch) -> None:
-        """Put the runs that a batch changed on the watch list, or take them off it."""
-        changed = staged_table(batch.rows)
-        watched = changed.where((F.col("run_state") == RUNNING) | self.alert().isNotNull())
-        if batch.lake.exists(WATCHED_RUNS):
-            unchanged = batch.lake.read(WATCHED_RUNS).join(changed, "run_id", "left_anti")
-            watched = unchanged.unionByName(watched)
-        batch.lake.replace(WATCHED_RUNS, watched)
-        self.publish(batch.lake)
-
-    def publish(self, lake: Lake) -> DataFrame:
-        """Replace the alerts from the stored watch list."""
-        judged = lake.read(WATCHED_RUNS).withColumn("alert", self.alert()).dropna(subset="alert")
-        alerts = judged.select("run_id", "job", "alert", "started_at", "duration_s")
-        return lake.replace(RUN_ALERTS, alerts, marks=self.marks)
+        """Store a batch's runs, and judge them together with their earlier records."""
+        changed = staged_table(fold_runs(batch.rows))
+        append_partials(batch.lake, FOLDED_RUNS, changed, fold_runs, batch.marks)
+        self.publish(batch.lake, changed if batch.lake.has_marks(RUN_ALERTS, self.marks) else None)
+
+    def publish(self, lake: Lake, changed: DataFrame | None = None) -> DataFrame:
+        """Bring the alerts of the ``changed`` runs up to date, or else those of all."""
+
+        def concerned(table: str) -> DataFrame:
+            rows = lake.read(table)
+            return rows if changed is None else rows.join(changed, "run_id", "left_semi")
+
+        judged = fold_runs(concerned(FOLDED_RUNS)).withColumn("alert", self.alert())
+        month = utc_month(F.col("started_at")).alias(_MONTH)
+        columns = ("run_id", "job", "alert", "started_at", "duration_s", month)
+        alerts = judged.dropna(subset="alert").select(*columns)
+        if not lake.exists(RUN_ALERTS):
+            return lake.replace(RUN_ALERTS, alerts, _MONTH, self.marks)
+        raised = concerned(RUN_ALERTS)
+        return store_differences(lake, RUN_ALERTS, raised, alerts, ["run_id"], _MONTH, self.marks)
 
 
 def stream_run_alerts(
@@ -72,7 +81,9 @@ def stream_run_alerts(
     check = AlertCheck(run_time, limit_s)
     with logged_run(spark, output, "stream_run_alerts") as lake:
         records = read_states(watch_table(spark, arrivals, "run_log", files_per_batch))
-        runs = fold_runs(records).drop("ended_at", "error_message")
-        alerts = keep_current(lake, RUN_ALERTS, runs, check.apply, "update")
-        # A run becomes stuck as time passes, even if no record arrives.
-        return alerts if lake.has_marks(RUN_ALERTS, check.marks) else check.publish(lake)
+        records = records.withColumn("error_message", F.lit(None).cast("string"))
+        keep_current(lake, RUN_ALERTS, records, check.apply)
+        # Under another limit or at a later time, runs need an alert although no record arrived.
+        if not lake.has_marks(RUN_ALERTS, check.marks):
+            check.publish(lake)
+        return lake.read(RUN_ALERTS).drop(_MONTH)

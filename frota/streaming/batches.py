@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from frota.schemas import INPUT_TABLES
 from frota.settings import is_local, session_defaults
 from frota.sources.filesystem import literal_path
 from frota.sources.lake import Lake, Marks
-from frota.sources.landing import arrival_options
 from frota.sources.scratch import small_table
 
 FILES_PER_BATCH = 1000
@@ -42,8 +42,15 @@ class Batch:
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, with an input table's schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**arrival_options(files_per_batch))
-    return reader.parquet(literal_path(folder))
+    return watch_folder(spark, folder, INPUT_TABLES[name], files_per_batch)
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
+    """By default a file stream would forget, and ignore, files a week older than its newest."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(literal_path(folder))
 
 
 def keep_current(

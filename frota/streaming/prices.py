@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,22 +13,39 @@ from frota.plans.price_months import PriceMonths
 from frota.plans.silver import read_theft
 from frota.schemas import LINEAGE
 from frota.settings import DEFAULT_RUN_TIME
+from frota.sources.filesystem import literal_path
 from frota.sources.lake import Lake, Output
-from frota.sources.landing import for_small_files, read_rows, watch_files
+from frota.sources.landing import csv_files, read_rows
+from frota.sources.listing import FILES
 from frota.sources.run_log import logged_run
 from frota.sources.scratch import checkpoint, staged_table
 from frota.sources.tables import Source
-from frota.streaming.batches import FILES_PER_BATCH, Batch, keep_current, watch_table
+from frota.streaming.batches import FILES_PER_BATCH, Batch, keep_current, watch_folder, watch_table
 
 
 def append_price_files(batch: Batch) -> None:
     """Append a batch of landed files to bronze, and their malformed records to the quarantine."""
-    landed = read_rows(checkpoint(batch.rows), PRICES.schema)
+    landed = read_rows(batch.rows, PRICES.schema)
     for table, rows in ((PRICES.quarantine, landed.malformed), (PRICES.table, landed.rows)):
         if batch.is_new_to(table):
             batch.lake.append(table, rows, batch.marks)
 
 
+def _watch_landing(lake: Lake, landing: str, files_per_batch: int) -> DataFrame:
+    """A stream of the landed price files, whatever their names and however old they are.
+
+    Spark's file stream would hide some. So the unseen ones are announced in lists, which it reads.
+    """
+    spark, folder = lake.spark, f"{lake.path(PRICES.table)}/_announced/files"
+    lake.files.make_folder(folder)
+    announced = spark.read.schema(FILES).parquet(literal_path(folder))
+    landed = csv_files(spark, landing, PRICES.path)
+    unseen = checkpoint(landed.join(announced, "file_path", "left_anti"))
+    if batches := ceil(unseen.count() / files_per_batch):
+        unseen.repartition(batches).write.mode("append").parquet(folder)
+    return watch_folder(spark, folder, FILES, files_per_batch=1)
+
+
 def stream_price_ingest(
     spark: SparkSession, landing: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -35,30 +53,32 @@ def stream_price_ingest(
 
     A bronze table is either streamed or reloaded, since the stream knows only the files it saw.
     """
-    with logged_run(spark, output, "stream_price_ingest") as lake, for_small_files(spark):
-        if lake.exists(PRICES.table) and not lake.marks(PRICES.table):
+    with logged_run(spark, output, "stream_price_ingest") as lake:
+        if lake.exists(PRICES.table) and "batch" not in lake.marks(PRICES.table):
             raise ValueError(f"{PRICES.table} was reloaded, so streaming would repeat its files")
-        files = watch_files(spark, PRICES.folder(landing), files_per_batch)
+        files = _watch_landing(lake, landing, files_per_batch)
         return keep_current(lake, PRICES.table, files, append_price_files)
 
 
-def _published_month(lake: Lake) -> date:
-    """The gold table's month. Streams keep it in the marks, as a month may have no priced row."""
-    if not lake.exists(gold.VEHICLE_360):
-        return date.min
-    if marked := lake.marks(gold.VEHICLE_360).get("month"):
+def _published_month(batch: Batch) -> date | None:
+    """The month that the stream has published, if any. It may have no priced row, so it is marked.
+
+    A table that another job built is replaced by the stream's first batch, but by no later one.
+    """
+    if marked := batch.lake.marks(gold.VEHICLE_360).get("month"):
         return date.fromisoformat(marked)
-    any_row = lake.read(gold.VEHICLE_360).first()
-    return any_row["fipe_data_ref"] if any_row else date.min
+    if batch.marks["batch"] > 0:
+        raise ValueError(f"{gold.VEHICLE_360} was rebuilt by another job since the stream began")
+    return None
 
 
 def publish_latest_month(theft: DataFrame, stats: DataFrame, batch: Batch) -> None:
     """Add a batch's rows of the published month, or switch to the newer month that it brings."""
     if not batch.is_new_to(gold.VEHICLE_360):
         return
-    published = _published_month(batch.lake)
+    published = _published_month(batch)
     calendar = PriceMonths(batch.rows)
-    month = max([published, *calendar.latest()])
+    month = max([published or date.min, *calendar.latest()])
     prices = gold.typed_for_month(batch.rows.where(calendar.is_of([month])), month)
     rows = gold.enrich(gold.priced_vehicles(prices), theft, stats, gold.hot_names(prices))
     write = batch.lake.append if month == published else batch.lake.replace

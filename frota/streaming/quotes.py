@@ -7,13 +7,13 @@ with what is stored, so a much-quoted model or a much-repeated offer is no hot s
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frota.functions.metrics import annual_premium_pct
 from frota.functions.names import model_key
 from frota.operators.joins import lookup
-from frota.operators.merge import BUCKET, fold_into
+from frota.operators.merge import BUCKET, append_partials, fold_into
 from frota.operators.projection import conform
 from frota.plans.gold import with_theft
 from frota.plans.offers import fold_offers, offer_versions
@@ -39,6 +39,27 @@ _OFFERS_PER_RANGE = 1 << 20
 _MODEL_INSURER = ("chave_modelo", "seguradora_padrao")
 _MODEL_YEAR = ("chave_modelo", "ano_modelo")
 
+# The statistics from any number of stored moments per model and insurer.
+_STATISTICS = """
+SELECT
+    chave_modelo,
+    sum(quotes) AS quotes,
+    count(DISTINCT seguradora_padrao) AS qtd_seguradoras,
+    max(mean) AS premio_mensal_medio,
+    sqrt(try_divide(
+        sum(squared_deviations + premiums * pow(try_divide(premium_sum, premiums) - mean, 2)),
+        sum(premiums) - 1
+    )) AS premio_mensal_dp,
+    try_divide(sum(deductible_sum), sum(deductibles)) AS franquia_media,
+    max(seg_ult_extracao) AS seg_ult_extracao
+FROM (
+    SELECT *, try_divide(sum(premium_sum) OVER model, sum(premiums) OVER model) AS mean
+    FROM {table}
+    WINDOW model AS (PARTITION BY chave_modelo)
+)
+GROUP BY chave_modelo
+"""
+
 
 def quote_moments(quotes: DataFrame) -> DataFrame:
     """Per model and insurer, the counts and sums from which all statistics can be continued."""
@@ -53,37 +74,22 @@ def quote_moments(quotes: DataFrame) -> DataFrame:
     )
 
 
-def merge_moments(parts: DataFrame, keys=_MODEL_INSURER, *extra: Column) -> DataFrame:
+def merge_moments(parts: DataFrame) -> DataFrame:
     """Add up moments. Deviations are moved to the common mean, as raw squares would lose digits."""
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(*_MODEL_INSURER)
     common_mean = F.try_divide(F.sum("premium_sum").over(group), F.sum("premiums").over(group))
     shift = F.try_divide("premium_sum", "premiums") - common_mean
     moved = F.col("squared_deviations") + F.col("premiums") * shift**2
-    additive = parts.drop(*_MODEL_INSURER, BUCKET, "seg_ult_extracao").columns
+    additive = parts.drop(*_MODEL_INSURER, "seg_ult_extracao").columns
     latest = F.max("seg_ult_extracao").alias("seg_ult_extracao")
-    groups = parts.withColumn("squared_deviations", moved).groupBy(*keys)
-    return groups.agg(*(F.sum(name).alias(name) for name in additive), latest, *extra)
+    groups = parts.withColumn("squared_deviations", moved).groupBy(*_MODEL_INSURER)
+    return groups.agg(*(F.sum(name).alias(name) for name in additive), latest)
 
 
 def update_statistics(batch: Batch) -> None:
-    """Fold a batch into the stored moments, and restate the statistics that rest on them."""
-    lake, by_model = batch.lake, F.xxhash64("chave_modelo")
+    """Append a batch's moments to the stored ones."""
     arrived = quote_moments(batch.rows)
-    touched = fold_into(lake, QUOTE_MOMENTS, arrived, merge_moments, by_model, batch.marks)
-    moments = lake.read_partitions(QUOTE_MOMENTS, touched)
-    insurers = F.count("seguradora_padrao").alias("qtd_seguradoras")
-    variance = F.try_divide("squared_deviations", F.col("premiums") - 1)
-    stats = merge_moments(moments, ("chave_modelo", BUCKET), insurers).select(
-        "chave_modelo",
-        "quotes",
-        "qtd_seguradoras",
-        F.try_divide("premium_sum", "premiums").alias("premio_mensal_medio"),
-        F.sqrt(variance).alias("premio_mensal_dp"),
-        F.try_divide("deductible_sum", "deductibles").alias("franquia_media"),
-        "seg_ult_extracao",
-        BUCKET,
-    )
-    lake.replace_partitions(INSURANCE_STATS, stats, BUCKET, touched, shuffle=len(touched) > 1)
+    append_partials(batch.lake, QUOTE_MOMENTS, arrived, merge_moments, batch.marks)
 
 
 def stream_insurance_stats(
@@ -92,12 +98,17 @@ def stream_insurance_stats(
     output: Output = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Maintain each model's insurance statistics as quotes arrive, without rereading old ones."""
+    """Maintain each model's insurance statistics as quotes arrive, without rereading old ones.
+
+    A batch only adds its own counts and sums. The catalog's ``gold.insurance_stats`` totals them.
+    """
     with logged_run(spark, output, "stream_insurance_stats") as lake:
         bronze = watch_table(spark, arrivals, "raw_seguros", files_per_batch)
         quotes = clean_quotes(naming_a_model(bronze))
         quotes = quotes.select(*_MODEL_INSURER, "valor_seguro", "franquia_valor", "data_ingestao")
-        return keep_current(lake, INSURANCE_STATS, quotes, update_statistics).drop(BUCKET)
+        moments = keep_current(lake, QUOTE_MOMENTS, quotes, update_statistics)
+        lake.define_view(INSURANCE_STATS, _STATISTICS, QUOTE_MOMENTS)
+        return spark.sql(_STATISTICS, table=moments)
 
 
 def merge_offers(batch: Batch) -> None:

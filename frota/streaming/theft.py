@@ -4,26 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frota.operators.merge import upsert
-from frota.plans.silver import SILVER_THEFT, THEFT_DAY, clean_theft, latest_theft, with_theft_day
+from frota.plans.silver import SILVER_THEFT, THEFT_DAY, clean_theft
+from frota.plans.upserts import merge_latest_theft
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Output
 from frota.sources.run_log import logged_run
-from frota.sources.scratch import staged_table
 from frota.streaming.batches import FILES_PER_BATCH, Batch, keep_current, watch_table
 
 
 def merge_theft(batch: Batch) -> None:
-    """Let each key's best row of a batch compete with its stored row.
-
-    A row that competes twice wins or loses twice, so a repeated batch changes nothing.
-    """
-    winners = with_theft_day(latest_theft(batch.rows))
-    if batch.lake.exists(SILVER_THEFT):
-        arrived = staged_table(winners)
-        rivals = batch.lake.read(SILVER_THEFT).join(arrived, "chave_join", "left_semi")
-        winners = staged_table(latest_theft(arrived.unionByName(rivals)))
-    upsert(batch.lake, SILVER_THEFT, winners, ["chave_join"], THEFT_DAY)
+    """Let each key's best row of a batch compete with its stored row."""
+    merge_latest_theft(batch.lake, batch.rows)
 
 
 def stream_latest_theft(

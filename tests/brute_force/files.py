@@ -71,3 +71,29 @@ def csv_schema_inference(source):
             fitting = (k for k in shapes if all(re.fullmatch(shapes[k], v) for v in values))
             counts = (len(good), malformed, len(good) - len(values))
             yield file["file_path"], place + 1, name, next(fitting, "string"), *counts
+
+
+def drift_of(source):
+    texts = {"empty", "bigint", "double", "timestamp", "string"}
+    numbers = {"empty", "bigint", "double"}
+    figures = ("indice_roubo_percentual", "veiculos_expostos", "numero_sinistros")
+    quoted = ("modelo", "seguradora", "valor_seguro", "franquia", "observacao")
+    suited = {
+        "fipe": dict.fromkeys(("marca", "modelo", "combustivel", "valor", "data_consulta"), texts)
+        | {"ano": numbers},
+        "susep": {"marca": texts, "modelo_susep": texts, "data_extracao": {"empty", "timestamp"}}
+        | dict.fromkeys(figures, numbers),
+        "seguros": dict.fromkeys(quoted, texts),
+    }
+    columns = list(csv_schema_inference(source))
+    for file in read_rows(source, "landed_files"):
+        if feed := re.fullmatch(r"raw/(fipe|susep|seguros)/.*\.csv", path := file["file_path"]):
+            names, good, malformed = parse(file["file_text"])
+            types = [column[3] for column in columns if column[0] == path]
+            is_dump = feed[1] == "susep" and "0" in names
+            wanted = dict.fromkeys("0123", texts) if is_dump else suited[feed[1]]
+            mistyped = {n for n in wanted if n in names and types[names.index(n)] not in wanted[n]}
+            drift = list(map(sorted, (wanted.keys() - names, names - wanted.keys(), mistyped)))
+            verdict = "drift" if any(drift) else "malformed" if malformed else "ok"
+            verdict = verdict if good or malformed else "empty"
+            yield path, feed[1], names, types, len(good), malformed, *drift, verdict

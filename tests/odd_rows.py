@@ -182,6 +182,10 @@ ODD_ROWS = {
     ],
     "landed_files": [
         file("fipe/odd/empty.csv", ""),
+        file("fipe/odd/_b.csv", "marca,ano\nunderscore,x\n"),
+        file("fipe/_odd/c.csv", "marca\nhidden folder\n"),
+        file("fipe/odd/.d.csv", "marca\npoint\n"),
+        file("fipe/extracted/b.csv", "marca,modelo,valor,data_consulta\nA,B,7,novembro de 2025"),
         file("fipe/odd/upper.CSV", "marca\nskipped\n"),
         file(
             "fipe/odd [1]/a+b %20{c}.csv",

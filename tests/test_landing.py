@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from frota import settings
 from frota.plans import bronze, matching, silver, upserts
 from frota.plans.bronze import PRICES, QUOTES, THEFT
 from frota.schemas import QUOTE_FILE, THEFT_SNAPSHOT
-from frota.sources.filesystem import FileSystem
 from frota.sources.lake import Lake
 from frota.sources.landing import list_files, read_rows
 from frota.sources.scratch import small_table
@@ -37,16 +37,34 @@ def test_load_equals_pythons_csv_reader(either, odd_tables, tmp_path, job):
     assert logged_statuses(lake) == [(job.__name__, "SUCCESS")]
 
 
-def test_a_large_file_is_read_in_splits_that_start_inside_quotes(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [3, 7, 256])
+def test_a_large_file_is_read_in_splits_that_start_inside_quotes(spark, tmp_path, piece_bytes):
     dice = random.Random(3)
     fields = ["", "a", '17"', '"a,b"', '"x\ny"', '"""\n\n,""\r\n"', '"' + "line\n" * 60 + '"']
     lines = [",".join(dice.choices(fields, k=dice.choice([2, 2, 2, 3]))) for _ in range(80)]
     files = [file("seguros/big.csv", "\ufeffmodelo,observacao\r\n" + "\r\n".join(lines))]
-    in_splits = support.LARGE_DATA_ROUTES | {"spark.sql.files.maxPartitionBytes": 256}
+    in_splits = support.LARGE_DATA_ROUTES | {settings.WHOLE_FILE_BYTES.key: piece_bytes}
     loaded = bronze.bronze_quote_load(session_with(spark, in_splits), land(tmp_path, files))
     assert_same_rows(loaded, slow.load(files, QUOTES))
 
 
+def test_files_are_loaded_whatever_their_names_except_drafts(either, tmp_path):
+    names = ["b1/a.csv", "b1/_b.csv", "_b2/c.csv", "b1/.d.csv", "_draft-mine/e.csv"]
+    draft = f"_draft-{'0' * 32}/f.csv"
+    files = [file(f"fipe/{name}", f"marca\n{name}") for name in [*names, draft]]
+    loaded = bronze.bronze_price_load(either, land(tmp_path, files))
+    assert_same_rows(loaded.select("marca"), zip(names))
+
+
+def test_a_quote_that_is_never_closed_builds_no_giant_row(strained, tmp_path):
+    text = 'marca,modelo\nFiat,Uno\n"Ford,Ka\n' + "VW,Gol\n" * 50_000
+    lake = Lake(strained, f"{tmp_path}/lake")
+    loaded = bronze.bronze_price_load(strained, land(tmp_path, [file("fipe/a.csv", text)]), lake)
+    assert_same_rows(loaded.select("marca"), [("Fiat",)])
+    fault = ("raw/fipe/a.csv", None, "the record at byte 22 opens a quote that is never closed")
+    assert_same_rows(lake.read(PRICES.quarantine).select("file_path", "record", "reason"), [fault])
+
+
 def test_a_folder_without_csv_files_fails_clearly_and_is_logged(spark, lake, tmp_path):
     landing = land(tmp_path, [file("fipe/notes.txt", "x"), file("susep/other.csv", "x")])
     with pytest.raises(FileNotFoundError, match="no CSV file under .*raw/fipe"):
@@ -66,9 +84,7 @@ def test_snapshots_read_back_exactly_and_earlier_ones_stay(spark, tmp_path):
     assert_same_rows(loaded, [(*row, name) for row in rows for name in stamps])
 
 
-def test_the_newest_snapshot_is_chosen_by_time_and_spans_folders(spark, tmp_path, monkeypatch):
-    # None of these files is empty, so none may be looked up on its own.
-    monkeypatch.setattr(FileSystem, "describe", None)
+def test_the_newest_snapshot_is_chosen_by_time_and_spans_folders(spark, tmp_path):
     newest = "susep_normalizado_20200101 (a+b).csv"
     files = [
         file(f"susep/a/{newest}", THEFT_HEADER + "A,,,", "2025-01-01"),
@@ -104,7 +120,7 @@ def test_price_upsert_takes_only_later_rows_and_can_be_repeated(spark, lake, tmp
     loaded = {"data_ingestao": at("2025-09-01")}
     stored = [price(**loaded), price(month="julho de 2025", **loaded)]
     before = upserts.store_monthly_prices(spark, write_tables(tmp_path, raw_fipe=stored), lake)
-    later = "Fiat,Uno,2020,Gasolina,7,agosto 2025\nFiat,Uno,2020,Gasolina,8,setembro 2025"
+    later = "Fiat,Uno,2020,Gasolina,7,agosto 2025\nFiat,Uno,2020,Gasolina,8,setembro 2025\nshort"
     files = [
         file("fipe/later.csv", PRICE_HEADER + later, "2025-09-02"),
         file("fipe/same.csv", PRICE_HEADER + "Fiat,Uno,2020,Gasolina,9,julho 2025", "2025-09-01"),
@@ -117,6 +133,8 @@ def test_price_upsert_takes_only_later_rows_and_can_be_repeated(spark, lake, tmp
 
     again = upserts.price_upsert(spark, str(tmp_path), lake)
     assert_same_rows(again, merged.replace(["inserted", "updated"], "kept"))
+    rejected = lake.read("quarantine.malformed_fipe_deliveries").select("record", "reason")
+    assert_same_rows(rejected, [("short", "1 fields, expected 6")])
 
 
 def test_theft_upsert_replaces_whole_rows_and_empties_former_days(spark, lake, tmp_path):

@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 from frota import cli
 from frota.jobs import JOBS
-from frota.plans import backfill, gold, price_service, refresh, silver, theft_pages
+from frota.plans import (
+    backfill,
+    crosswalk,
+    gold,
+    matching,
+    price_service,
+    refresh,
+    silver,
+    theft_pages,
+)
 from frota.plans.bronze import PRICES, QUOTES, THEFT
 from frota.schemas import PRICE_SNAPSHOT, THEFT_SNAPSHOT
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.tables import read_table
 from tests.brute_force import files, pages
+from tests.brute_force import matching as slow_matching
 from tests.brute_force import price_service as slow_service
 from tests.odd_rows import file, price, quote, theft
 from tests.support import (
@@ -55,8 +65,8 @@ def source(tmp_path):
     )
 
 
-def gold_by_brute_force(source: str, scratch: Path):
-    """What a full refresh must publish, from the slow extractions and loads and from SQL."""
+def bronze_by_brute_force(source: str, scratch: Path) -> str:
+    """The bronze tables of a full refresh, from the slow extractions and loads."""
     landed = read_rows(source, "landed_files")
 
     def through_csv(rows, schema):
@@ -66,13 +76,16 @@ def gold_by_brute_force(source: str, scratch: Path):
 
     prices = through_csv(slow_service.price_extract(source), PRICE_SNAPSHOT)
     figures = through_csv(pages.theft_extract(source), THEFT_SNAPSHOT)
-    bronze = write_tables(
+    return write_tables(
         scratch,
         raw_fipe=files.load(landed, PRICES) + prices,
         raw_susep=files.load(landed, THEFT) + figures,
         raw_seguros=files.load(landed, QUOTES),
     )
-    return by_sql(bronze, "vehicle_360")
+
+
+def gold_by_brute_force(source: str, scratch: Path):
+    return by_sql(bronze_by_brute_force(source, scratch), "vehicle_360")
 
 
 def test_gold_on_a_hand_worked_case(spark, source, lake):
@@ -111,7 +124,7 @@ def test_full_refresh_builds_every_layer_and_can_be_repeated(spark, odd_tables,
         assert_same_rows(published, rows)
 
     assert [status for _, status in logged_statuses(lake)] == ["SUCCESS"] * 18
-    assert len(list(Path(PRICES.folder(landing), refresh.EXTRACTED).glob("*.csv"))) == 2
+    assert len(list(Path(PRICES.folder(landing), refresh.EXTRACTED).glob("fipe_*.csv"))) == 2
     reasons = {
         price_service.REJECTED_RESPONSES: {"http_error", "blank_body", "invalid_json"},
         price_service.STOPPED_CRAWLS: {"no_edition"},
@@ -173,3 +186,47 @@ def test_command_line_lists_every_job_and_demands_an_output(capsys):
     with pytest.raises(SystemExit):
         cli.main(["vehicle_360", "--source", "somewhere"])
     assert "required: --output" in capsys.readouterr().err
+
+
+def test_a_refresh_reconciles_names_and_keeps_what_was_purged(spark, odd_tables, lake, tmp_path):
+    landing = land(tmp_path / "landing", read_rows(odd_tables, "landed_files"))
+    refresh.full_refresh(spark, odd_tables, lake, landing=landing)
+    some_pages = read_rows(odd_tables, "risk_pages")[::2]
+    purged = write_tables(tmp_path / "purged", risk_pages=some_pages)
+    refresh.conformed_refresh(spark, purged, lake, landing=landing)
+    bronze = bronze_by_brute_force(odd_tables, tmp_path / "bronze")
+    expected = {
+        gold.VEHICLE_360: by_sql(bronze, "vehicle_360"),
+        matching.MATCHES: list(slow_matching.match_names(bronze)),
+        crosswalk.CROSSWALK: list(slow_matching.name_crosswalk(bronze)),
+        crosswalk.CONFORMED_GOLD: list(slow_matching.conformed_vehicle_360(bronze)),
+    }
+    for table, rows in expected.items():
+        assert_same_rows(spark.table(table), rows)
+    assert lake.read(THEFT.table).count() == len(read_rows(bronze, "raw_susep"))
+
+
+def test_gold_for_a_chosen_month(spark, source, lake):
+    def prices_of(month):
+        rows = gold.vehicle_360_for_month(spark, source, lake, month)
+        return rows.select("valor_fipe", "indice_roubo_pct")
+
+    assert_same_rows(prices_of(date(2025, 7, 20)), [(41000.0, 1.5)])
+    assert_same_rows(prices_of(date(2025, 6, 1)), [])
+    assert prices_of(None).count() == 3
+
+
+def test_price_extraction_reads_each_response_once(spark, odd_tables, lake, monkeypatch):
+    responses = read_table(spark, odd_tables, "api_responses")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    counted = responses.mapInArrow(counting, responses.schema)
+    monkeypatch.setattr(price_service, "read_table", lambda *_: counted)
+    price_service.price_extract_by_type(spark, odd_tables, lake).collect()
+    assert seen.value == responses.count()
+    assert list(Path(lake.root, "extracts/type_1").glob("fipe_veiculos_*.csv/part-*"))

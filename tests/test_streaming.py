@@ -7,10 +7,12 @@ import pytest
 
 from frota.plans import gold
 from frota.plans.bronze import PRICES, bronze_price_load
+from frota.plans.silver import SILVER_THEFT
 from frota.sources.lake import Lake
 from frota.streaming import alerts, prices, quotes, theft
 from tests.brute_force import files as slow
 from tests.odd_rows import file, price, quote, run
+from tests.odd_rows import theft as figures
 from tests.support import assert_same_rows, at, by_sql, land, read_rows, write_table, write_tables
 
 
@@ -176,3 +178,62 @@ def test_alerts_are_raised_by_time_and_withdrawn_by_a_late_end(spark, lake, tmp_
     )
     crash_once(lambda: alerts_at("12:00"))
     assert alerts_at("12:00") == [("b", "slow"), ("c", "failed")]
+
+
+def test_a_lowered_limit_is_applied_to_earlier_runs(spark, lake, tmp_path):
+    arrivals = Arrivals(tmp_path, "run_log")
+    arrivals.deliver(run("a", "SUCCESS", ended="2025-11-30 10:30"))
+    for limit, expected in [(3600, []), (600, [("slow",)]), (1800, [])]:
+        raised = alerts.stream_run_alerts(spark, arrivals.folder, lake, limit_s=limit)
+        assert_same_rows(raised.select("alert"), expected)
+
+
+def test_the_stream_takes_over_the_gold_table_of_the_batch_job(spark, lake, tmp_path):
+    rows, arrivals = [price(), price("Other")], Arrivals(tmp_path, "raw_fipe")
+    source = write_tables(tmp_path, raw_fipe=rows)
+    gold.vehicle_360(spark, source, lake)
+    arrivals.deliver(*rows)
+    assert prices.stream_vehicle_360(spark, arrivals.folder, source, lake).count() == 2
+    gold.vehicle_360(spark, source, lake)
+    arrivals.deliver(price())
+    with pytest.raises(Exception, match="rebuilt by another job"):
+        prices.stream_vehicle_360(spark, arrivals.folder, source, lake)
+
+
+MONTHS = [f"2025-{month:02}-15" for month in range(1, 7)]
+SMALL_BATCHES = {
+    quotes.QUOTE_MOMENTS: (
+        quotes.stream_insurance_stats,
+        "raw_seguros",
+        [quote(day) for day in MONTHS],
+        [quote(MONTHS[0])],
+        0,
+    ),
+    SILVER_THEFT: (
+        theft.stream_latest_theft,
+        "raw_susep",
+        [figures(modelo=day, extracted=day) for day in MONTHS],
+        [figures(modelo=day, extracted="2025-02-01") for day in MONTHS],
+        1,
+    ),
+    alerts.RUN_ALERTS: (
+        alerts.stream_run_alerts,
+        "run_log",
+        [run(day, "RUNNING", started=day) for day in MONTHS],
+        [run(MONTHS[0], "FAILED", started=MONTHS[0]), run(MONTHS[1], "RUNNING", started=MONTHS[1])],
+        1,
+    ),
+}
+
+
+@pytest.mark.parametrize("table", SMALL_BATCHES)
+def test_a_small_batch_rewrites_only_what_it_changes(spark, lake, tmp_path, table):
+    job, name, history, batch, rewritten = SMALL_BATCHES[table]
+    arrivals, stored = Arrivals(tmp_path, name), []
+    for rows in (history, batch):
+        arrivals.deliver(*rows)
+        result = job(spark, arrivals.folder, lake)
+        stored.append({file for each in lake.tables() for file in lake.read(each).inputFiles()})
+    assert len(stored[0] - stored[1]) == rewritten and stored[1] - stored[0]
+    if table == quotes.QUOTE_MOMENTS:
+        assert_same_rows(spark.table(quotes.INSURANCE_STATS), result)
