@@ -8,9 +8,10 @@ that mark toxic text, and the ordinary one the pieces of ordinary text that rese
 
 import heapq
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -66,33 +67,36 @@ def _beginnings(word: bytes) -> Iterator[bytes]:
 
 def _unrelated(texts: Sequence[str]) -> Iterator[str]:
     """The texts that are mostly new. The rare words of a much-copied one would seem to mark all."""
-    seen = set()
+    seen = np.zeros(2 * sum(map(len, texts)) + 1, bool)
     for text in texts:
         words = _normalized(text).split()
-        triples = set(map(b" ".join, zip(words, words[1:], words[2:])))
-        if 2 * len(triples - seen) >= len(triples):
-            seen |= triples
+        triples = map(b" ".join, zip(words, words[1:], words[2:]))
+        slots = np.fromiter(map(zlib.crc32, triples), np.int64) % len(seen)
+        if 2 * seen[slots].sum() <= len(slots):
+            seen[slots] = True
             yield text
 
 
 def _marking(toxic: Sequence[str], ordinary: Counter, odds: float) -> Iterator[tuple]:
     """The beginnings that mark toxic text, each with its uses there and its ordinary count."""
-    toxic_counts, ordinary_counts, uses = Counter(), Counter(), defaultdict(set)
-    words = Counter(word for text in toxic for word in _words(text))
-    for word, count in words.items():
-        for beginning in _beginnings(word):
-            toxic_counts[beginning] += count
-    frequent = {beginning for beginning, count in toxic_counts.items() if count >= _FEWEST_TEXTS}
-    for word, count in ordinary.items():
-        for beginning in frequent.intersection(_beginnings(word)):
-            ordinary_counts[beginning] += count
-    marks = {mark for mark in frequent if toxic_counts[mark] >= odds * (ordinary_counts[mark] + 1)}
-    marks_of = {word: found for word in words if (found := marks.intersection(_beginnings(word)))}
+    words, marks, uses = Counter(w for text in toxic for w in _words(text)), {}, defaultdict(set)
+    # Words are taken by their first two bytes, so that only a few beginnings are held at a time.
+    for _, alike in groupby(sorted(chain(ordinary, words.keys() - ordinary)), lambda w: w[:2]):
+        in_toxic, in_ordinary = defaultdict(int), defaultdict(int)
+        for word in alike:
+            toxic_texts, ordinary_texts = words.get(word, 0), ordinary.get(word, 0)
+            for beginning in _beginnings(word):
+                in_toxic[beginning] += toxic_texts
+                in_ordinary[beginning] += ordinary_texts
+        for beginning, count in in_ordinary.items():
+            if in_toxic[beginning] >= max(_FEWEST_TEXTS, odds * (count + 1)):
+                marks[beginning] = count
+    marks_of = {word: found for word in words if (found := marks.keys() & _beginnings(word))}
     for number, text in enumerate(toxic):
         for word in marks_of.keys() & _words(text):
             for mark in marks_of[word]:
                 uses[mark].add((number, word))
-    return ((mark, found, ordinary_counts[mark]) for mark, found in uses.items())
+    return ((mark, found, marks[mark]) for mark, found in uses.items())
 
 
 def _covering(candidates: Iterable[tuple], text_count: int) -> list[bytes]:
