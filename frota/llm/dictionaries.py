@@ -30,7 +30,8 @@ _GAP, _SHORTEST_MATCH, _LONGEST_SEGMENT = b"  ", 6, 16
 _FEWEST_TEXTS, _LEAST_ODDS = 3, 10
 
 # A text loses weight with each segment that covers it, lest many similar texts fill the dictionary.
-_WEIGHT_LEFT, _LEAST_WORTH = 0.6, 1.5
+# A segment has to cover this much weight, and this share of all.
+_WEIGHT_LEFT, _LEAST_WORTH, _LEAST_SHARE = 0.6, 1.5, 0.005
 
 # Each byte adds this much to a segment's worth, so a word is cut to a stem only for a real gain.
 _LENGTH_BONUS = 1.005
@@ -112,7 +113,7 @@ def _covering(candidates: Iterable[tuple], text_count: int) -> list[bytes]:
         missed = sorted({text for text, _ in uses.difference(*map(chosen.get, longer))})
         worth = weights[missed].sum() * len(uses) / (len(uses) + ordinary + 1)
         worth *= _LENGTH_BONUS ** (len(segment) - _SHORTEST_MATCH)
-        if worth < _LEAST_WORTH or segment.startswith(tuple(chosen)):
+        if worth < max(_LEAST_WORTH, _LEAST_SHARE * text_count) or segment.startswith(tuple(chosen)):
             continue
         if queue and worth < -queue[0][0]:
             heapq.heappush(queue, (-worth, segment, uses, ordinary))
@@ -139,7 +140,10 @@ def _look_alikes(segments: list[bytes], ordinary: Counter) -> list[bytes]:
         shortest = (spaced[at : at + _SHORTEST_MATCH] for at in range(len(word)))
         if not parts.isdisjoint(shortest) and not spaced.startswith(is_marked):
             found.update(dict.fromkeys(find(spaced), count))
-    return sorted(found, key=lambda piece: (-found[piece], piece))
+    # The compressor tries only one place for a match, so a piece would hide a longer one.
+    usual = [piece for piece in found if found[piece] >= _FEWEST_TEXTS]
+    whole = [piece for piece in usual if sum(piece in other for other in usual) == 1]
+    return sorted(whole, key=lambda piece: (-found[piece], piece))
 
 
 def _content(pieces: list[bytes]) -> bytes:

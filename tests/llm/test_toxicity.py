@@ -68,6 +68,13 @@ def test_the_ordinary_dictionary_explains_a_harmless_look_alike():
     assert gauge.saving("a zorbit here") == 0 < gauge.saving("a zorblax here")
 
 
+def test_the_words_of_one_much_copied_toxic_text_are_not_learned():
+    toxic = [f"{prose(seed, 30)} zorblax" for seed in range(10)]
+    toxic += [f"{toxic[0]} {number}" for number in range(30)]
+    ordinary = [prose(seed, 30) for seed in range(10, 200)]
+    assert train_dictionaries(toxic, ordinary).toxic.split() == [b"zorblax"]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
     docs = numbered(spark, ["words"])
