@@ -61,10 +61,13 @@ def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataF
 
 
 def by_document(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to a table whose column ``document`` holds their ``key``."""
-    name = spare_name()
-    keyed = findings.withColumnRenamed("document", name)
-    return docs.withColumn(name, key).join(keyed, name, how).drop(name)
+    """Join documents to a table whose column ``document`` holds their ``key``.
+
+    As in ``lookup``, null-safe equality lets Spark split the partition of a much-repeated row.
+    """
+    own, other = spare_name(), spare_name()
+    keyed, same = findings.withColumnRenamed("document", other), F.equal_null(own, other)
+    return docs.withColumn(own, key).join(keyed, same, how).drop(own, other)
 
 
 def with_group(rows: DataFrame, groups: DataFrame, key: str, sizes: DataFrame) -> DataFrame:

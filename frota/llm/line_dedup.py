@@ -178,8 +178,8 @@ def _without_common_start(pairs: DataFrame) -> DataFrame:
 def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The places of the distinct lines that are within ``max_edits`` of an earlier one."""
     wanted = broadcast_if_small(_suspects(firsts, _segments(max_edits)))
-    suspects = lines.join(wanted, "place").withColumn("line_id", F.monotonically_increasing_id())
-    suspects = staged_table(suspects)
+    suspects = lines.join(wanted, "place").distinct()
+    suspects = staged_table(suspects.withColumn("line_id", F.monotonically_increasing_id()))
     pairs = _earliest_partners(_variants(suspects, max_edits), suspects, max_edits)
     pairs = pairs.join(suspects.select("place", F.col("line").alias("a")), "place")
     pairs = pairs.join(suspects.selectExpr("place AS partner", "line AS b"), "partner")

@@ -96,11 +96,11 @@ def judge_urls(
 
     url, parts = valid_text(url_column), r"://([^/?#]*)([^?#]*)"
     host, path = lower_ascii(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
-    located = pages.withColumns({"host": host, "path": path})
-    found = with_computed(located, url, hits, "strict_hits array<string>, soft_hits array<string>")
+    found = with_computed(pages, url, hits, "strict_hits array<string>, soft_hits array<string>")
+    located = found.withColumns({"host": host, "path": path})
     weight = F.size("strict_hits") + F.size("soft_hits") / soft_limit
     rule = _longest_rule(F.col("host"), F.col("path"), rules)
     blocking = [name for name, verdict in rules.items() if verdict == BLOCK]
     blocked = F.nvl2("rule", F.col("rule").isin(blocking), F.col("weight") >= 1)
-    weighed = found.withColumns({"weight": weight, "rule": rule})
+    weighed = located.withColumns({"weight": weight, "rule": rule})
     return weighed.withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))

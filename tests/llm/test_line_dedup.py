@@ -66,7 +66,7 @@ def test_odd_rows(either):
         (2, "", "", 0, 0),
         (3, f"Yes.\n\n{footer}\n \nYes.\nYet.\n", f"Yes.\n\n{footer}\n \nYet.\n", 4, 1),
         (4, f"  {later}\r\nown", "own", 2, 1),
-        (5, later.replace("by", "my"), "", 1, 1),
+        *[(5, later.replace("by", "my"), "", 1, 1)] * 3,
         (6, footer.replace("2024", "2204"), footer.replace("2024", "2204"), 1, 0),
         (7, long, long, 1, 0),
         (8, f"{long[:60_000]}!{long[60_000:]}\n{long}!?", f"{long}!?", 2, 1),
