@@ -4,10 +4,10 @@ There is no minimum score, so no index can rule a candidate out in advance. Inst
 carries a floor, a score that it is known to reach, and work is skipped wherever an upper bound
 lies below that floor.
 
-Small groups share a tile. In a large one, the neighbours in alphabetical order, forwards and
-backwards, first raise the floors. A name whose floor is then high finds its few possible rivals in
-an index. For the others the candidates are cut into shards by length, and each name visits only
-the shards whose lengths can still reach its floor.
+Small groups share a tile. In a large one, alphabetical neighbours first raise the floors. Names
+with a close match then find it, and its few possible rivals, in an index. For the others the
+candidates are cut into shards by length, and each name visits only the shards whose lengths can
+still reach its floor.
 """
 
 import sys
@@ -24,7 +24,7 @@ from frota.functions import similarity as scoring
 from frota.functions.numbers import tie_level
 from frota.functions.similarity import NameBatch, similarity
 from frota.operators.joins import lookup
-from frota.operators.name_index import reachable_pairs
+from frota.operators.name_index import LOWEST_FLOOR, reachable_pairs
 from frota.operators.projection import computed_once
 from frota.operators.ranking import top_per_group
 from frota.settings import NAMES_PER_TILE, shuffle_partitions
@@ -91,28 +91,36 @@ def _search_groups(both: DataFrame, count: int) -> DataFrame:
         return search(packed, "tile")
 
     large = staged_table(groups.where("is_large").select("group"))
-    seeded = lookup(both, large, ["group"], "left_semi")
-    for spelling in (F.col("name"), F.reverse("name")):
-        seeded = checkpoint(_raise_floors(seeded, spelling, count, tasks))
-    indexed, rest = _search_index(seeded, tasks)
+    seeded = checkpoint(_raise_floors(lookup(both, large, ["group"], "left_semi"), count, tasks))
+    indexed, rest = _search_index(seeded, count, tasks)
     hits = search(_length_tiles(rest, tile), "group", "shard", "chunk").drop("rank")
     order = [tie_level(F.col("score"), SCORE_TOLERANCE).desc(), "candidate"]
     merged = top_per_group(hits.unionByName(indexed), ["group", "name"], order, count, "rank")
     return merged.unionByName(search(lookup(packed, large, ["group"], "left_anti"), "tile"))
 
 
-def _search_index(both: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
-    """The hits of the names that the index serves, and the table in which those no longer ask."""
-    keys, lowered = ["group", "name"], both.withColumn("floor", F.col("floor") - _FLOOR_SLACK)
-    served, pairs = reachable_pairs(lowered)
-    floored = pairs.join(lowered.drop("offered"), keys).repartition(tasks, *keys)
+def _search_index(both: DataFrame, count: int, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The hits of the names that the index settles, and the table in which those no longer ask.
+
+    A name whose floor is too low for the index tries the lowest that it allows. If enough
+    candidates reach even that one, they are the best.
+    """
+    keys, own = ["group", "name"], F.col("floor") - _FLOOR_SLACK
+    trial = F.when(own.isNotNull(), F.greatest(own, F.lit(LOWEST_FLOOR + _FLOOR_SLACK)))
+    trying = both.withColumn("floor", trial)
+    served, pairs = reachable_pairs(trying)
+    floored = pairs.join(trying.drop("offered"), keys).repartition(tasks, *keys)
     scored = computed_once(floored, score=similarity(F.col("name"), F.col("candidate")))
-    rest = both.join(served.withColumn("is_served", F.lit(True)), keys, "left")
-    rest = rest.withColumn("floor", F.when(F.col("is_served").isNull(), F.col("floor")))
-    return scored.where("score >= floor").drop("floor"), checkpoint(rest.drop("is_served"))
+    hits = checkpoint(scored.where("score >= floor").drop("floor"))
+
+    tallied = both.join(served, keys, "left_semi").join(hits.groupBy(keys).count(), keys, "left")
+    settled = tallied.where((own == trial) | (F.col("count") >= count)).select(keys)
+    rest = both.join(settled.withColumn("is_settled", F.lit(True)), keys, "left")
+    rest = rest.withColumn("floor", F.when(F.col("is_settled").isNull(), F.col("floor")))
+    return hits.join(settled, keys, "left_semi"), checkpoint(rest.drop("is_settled"))
 
 
-def _raise_floors(both: DataFrame, spelling: Column, count: int, tasks: int) -> DataFrame:
+def _raise_floors(both: DataFrame, count: int, tasks: int) -> DataFrame:
     """Lift each floor to the ``count``-th best score among the name's alphabetical neighbours."""
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +128,8 @@ def _raise_floors(both: DataFrame, spelling: Column, count: int, tasks: int) ->
             for start in range(0, len(batch), _SMALLEST_TILE):
                 yield from _search(pa.table(batch.slice(start, _SMALLEST_TILE)), count).to_batches()
 
-    ranged = both.repartitionByRange(tasks, "group", spelling)
-    hits = ranged.sortWithinPartitions("group", spelling).mapInArrow(seed, _HITS)
+    ranged = both.repartitionByRange(tasks, "group", "name")
+    hits = ranged.sortWithinPartitions("group", "name").mapInArrow(seed, _HITS)
     reached = hits.where(F.col("rank") == count).select("group", "name", "score")
     raised = F.when(F.col("floor").isNotNull(), F.greatest("floor", "score"))
     return lookup(both, reached, ["group", "name"]).withColumn("floor", raised).drop("score")
