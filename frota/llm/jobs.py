@@ -19,6 +19,7 @@ from frota.llm.token_files import read_token_files, write_token_files
 from frota.llm.tokens import token_count, tokenize
 from frota.llm.toxicity import score_toxicity, train_toxicity_model
 from frota.llm.url_filter import ALLOW, BLOCK, judge_urls
+from frota.operators.sizing import spread_over_cores
 from frota.sources.filesystem import literal_path
 from frota.sources.scratch import new_folder
 
@@ -29,6 +30,11 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{source}/{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents, dealt over all cores if they are too few for their files to do that."""
+    return spread_over_cores(read_corpus_table(spark, source, "documents"))
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """A split by document id that any other system can repeat."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -50,14 +56,14 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict them for all."""
-    docs = read_corpus_table(spark, source, "documents").withColumn("held_out", _in_fold(5, 0))
+    docs = read_documents(spark, source).withColumn("held_out", _in_fold(5, 0))
     model = train_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Learn toxicity from three quarters of the labels, and score all documents."""
-    docs, labels = (read_corpus_table(spark, source, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, source), read_corpus_table(spark, source, "labels")
     held_out = _in_fold(4, 2)
     scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -65,13 +71,13 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, source: str, max_edits: int = 1) -> DataFrame:
     """Each document without the lines that repeat an earlier one, or nearly so."""
-    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    docs = read_documents(spark, source).select("doc_id", "text")
     return dedup_lines(docs, max_edits=max_edits)
 
 
 def simhash_groups(spark: SparkSession, source: str, max_distance: int = 4) -> DataFrame:
     """Group the documents whose SimHash fingerprints differ in few bits."""
-    docs = read_corpus_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     groups = group_near_duplicates(docs, max_distance=max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -86,7 +92,7 @@ def benchmark_overlap(spark: SparkSession, source: str, window_words: int = 10)
     """Count each document's words that repeat a benchmark passage, and say which items it leaks."""
     benchmark = read_corpus_table(spark, source, "benchmark")
     index = index_benchmark(benchmark, window_words=window_words)
-    found = find_contamination(read_corpus_table(spark, source, "documents"), index)
+    found = find_contamination(read_documents(spark, source), index)
     as_text = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -100,7 +106,7 @@ def benchmark_overlap(spark: SparkSession, source: str, window_words: int = 10)
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give the digests of both."""
-    docs = read_corpus_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     coded = BytePairTokenizer(spark, tokenizer).round_trip(docs)
     return coded.select(
         "doc_id",
@@ -115,7 +121,7 @@ def token_shards(
 ) -> DataFrame:
     """Write the documents' token ids as Huffman-coded shards, and index what was written."""
     folder = folder or new_folder(spark, "tokens")
-    docs = tokenize(read_corpus_table(spark, source, "documents"), tokenizer)
+    docs = tokenize(read_documents(spark, source), tokenizer)
     write_token_files(docs, folder, end_id=0)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from frota.llm.bpe import BytePairTokenizer
 from frota.llm.columns import spare_name, text_of
 from frota.llm.decontamination import drop_contaminated, index_benchmark
-from frota.llm.jobs import read_corpus_table
+from frota.llm.jobs import read_corpus_table, read_documents
 from frota.llm.line_dedup import drop_repeated_lines
 from frota.llm.simhash import drop_near_duplicates
 from frota.llm.tokens import token_count
@@ -64,7 +64,7 @@ def run_stages(
     be resumed. Without ``output``, the folders are new ones in the shared folder.
     """
     output = output or new_folder(spark, "corpus")
-    files, docs = FileSystem(spark, output), read_corpus_table(spark, source, "documents")
+    files, docs = FileSystem(spark, output), read_documents(spark, source)
     for number, (name, stage) in enumerate(stages, start=1):
         if not files.exists(folder := f"{output}/{number}-{name}"):
             stage(spark, docs, source).write.parquet(draft := f"{output}/draft{spare_name()}")
