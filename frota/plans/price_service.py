@@ -5,6 +5,7 @@ brand's models, a model's years, and last the price of each. Any request may hav
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -188,14 +189,17 @@ def extract_prices(lake: Lake, source: Source, scope: Scope) -> DataFrame:
     responses = staged_table(judged.withColumns(sorted_out), partition_by="endpoint")
     rejected = responses.where("outcome != 'accepted'").withColumn("endpoint", F.col("asked"))
     rejected = rejected.select(judged.columns).withColumnRenamed("outcome", "reason")
-    lake.replace(REJECTED_RESPONSES, rejected)
-
     stopped = responses.groupBy("crawl_id").agg(F.count("*").alias("responses"))
     stopped = stopped.join(pick_editions(responses, scope), "crawl_id", "left_anti")
-    lake.replace(STOPPED_CRAWLS, stopped.withColumn("reason", F.lit("no_edition")))
-
-    priced = price_catalog(responses, flatten_catalog(responses, scope), scope)
-    return checkpoint(priced.select(*_PLACE, *PRICE_SNAPSHOT.names))
+    stopped = stopped.withColumn("reason", F.lit("no_edition"))
+
+    # The two reports are small jobs, which run beside the extraction instead of ahead of it.
+    with ThreadPoolExecutor() as pool:
+        reports = pool.map(lake.replace, (REJECTED_RESPONSES, STOPPED_CRAWLS), (rejected, stopped))
+        priced = price_catalog(responses, flatten_catalog(responses, scope), scope)
+        rows = checkpoint(priced.select(*_PLACE, *PRICE_SNAPSHOT.names))
+        list(reports)
+    return rows
 
 
 def extract_cars(lake: Lake, source: Source, edition_offset: int = 0) -> DataFrame:
