@@ -95,7 +95,7 @@ def index_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     def of_type(record_type: str, fields: str) -> DataFrame:
         schema = f"page_id bigint, target_uri string, record_type string, {fields}"
-        return read_warc(spark, folder, schema).where(F.col("record_type") == record_type)
+        return read_warc(spark, folder, schema, where=F.col("record_type") == record_type)
 
     page = ["page_id", "target_uri", "record_type", "record_id"]
     size = F.length("payload").cast("bigint").alias("payload_bytes")

@@ -17,8 +17,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -60,8 +61,6 @@ _OFFSETS_SUFFIX, _OFFSETS_PER_FILE = ".offsets", 256
 
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 * MIB
 
-_NO_HEADER = "_no_such_header"
-
 
 def _header_name(column: str) -> str:
     words = [word.upper() if word in _ACRONYMS else word.title() for word in column.split("_")]
@@ -242,19 +241,28 @@ def _prepared(spark: SparkSession, path: str) -> str:
     return FileSystem(spark, path).qualified(path)
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = RECORDS, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    schema: str = RECORDS,
+    *,
+    where: Column | str = "true",
+    **options,
+) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
+    Only records that meet ``where`` are returned. Its conditions on headers are pushed into the
+    source, so that the payloads of the other records are not decoded. Conditions that are added to
+    the result later are tested by Spark, after reading.
+
     A header that a record lacks is null, and a folder without archives has no rows. A damaged
     file is an error. A file without a list of boundaries is read by a single task.
-
-    Spark 4.1 keeps one set of pushed conditions per load. So a query that reads the archives under
-    two different conditions, as in a join of revisits to responses, must call this twice.
     """
     options = {"tasks": spark.sparkContext.defaultParallelism} | options
-    reader = spark.read.format("warc").schema(f"{schema}, {_NO_HEADER} string").options(**options)
-    # With a condition that always holds, no query is left with the conditions of the one before.
-    return reader.load(_prepared(spark, path)).where(f"{_NO_HEADER} IS NULL").drop(_NO_HEADER)
+    loaded = spark.read.load(_prepared(spark, path), "warc", schema, **options)
+    # Spark 4.1 keeps one set of pushed conditions per load, so both sides of a self-join or union
+    # would get those of the last. It pushes none past this test, which counts as nondeterministic.
+    return loaded.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(rows: DataFrame, folder: str, **options) -> None:

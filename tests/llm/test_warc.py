@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import re
 
 import pytest
 from pyspark.errors import PythonException
@@ -86,7 +87,7 @@ def test_archives_of_other_writers(spark, tmp_path, layout):
     content = b"".join(map(gzip.compress, parts) if layout == "gzip per record" else parts)
     path = tmp_path / ("a.warc" if layout == "plain" else "a.warc.gz")
     path.write_bytes(gzip.compress(content) if layout == "gzip per file" else content)
-    found = read_warc(spark, str(path)).where("record_type LIKE 'res%'")
+    found = read_warc(spark, str(path), where="record_type LIKE 'res%'")
     assert_same_rows(
         found.select("record_type", "target_uri", "payload"),
         [("response", None, b"\r\nbody"), ("resource", "file:/x", b"raw\r\n\r\nbytes")],
@@ -99,7 +100,7 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     broken = gzipped_record({"WARC-Type": "request"}, block, 4)[:-500] + b"\xff" * 500
     sound = gzipped_record({"WARC-Type": "resource"}, b"ok", 4)
     (tmp_path / "a.warc.gz").write_bytes(broken + sound)
-    wanted = read_warc(spark, str(tmp_path)).where("record_type != 'request'")
+    wanted = read_warc(spark, str(tmp_path), where="record_type != 'request'")
     assert [row["payload"] for row in records(wanted)] == [b"ok"]
     assert read_warc(spark, str(tmp_path), HEADERS).count() == 2
     with pytest.raises(PythonException, match="a.warc.gz is damaged"):
@@ -118,8 +119,8 @@ def test_pushed_conditions_mean_what_they_do_in_sql(spark, tmp_path):
         "depth NOT IN (1, 5)",
         "NOT depth <=> 1",
     ]:
-        found = read_warc(spark, str(tmp_path), schema).where(condition)
-        assert "Filter " not in executed_plan(found)
+        found = read_warc(spark, str(tmp_path), schema, where=condition)
+        assert not re.search(r"Filter .*(record_type|target_uri|depth)", executed_plan(found))
         assert_same_rows(found, rows.where(condition))
 
 
@@ -132,3 +133,14 @@ def test_files_are_split_and_drafts_of_lost_tasks_are_ignored(spark, tmp_path):
     found = read_warc(spark, str(tmp_path), "record_type string, payload binary", splitBytes=9_000)
     assert found.select(F.spark_partition_id()).distinct().count() >= 6
     assert_same_rows(found, rows)
+
+
+@pytest.mark.parametrize(("pushed", "count"), [("true", 4), ("depth < 9", 3)])
+def test_one_load_serves_several_conditions_in_a_query(spark, tmp_path, pushed, count):
+    schema = "record_type string, depth bigint"
+    write_warc(small_table(spark, [("a", 1), ("b", 2), ("c", 2), ("d", 9)], schema), str(tmp_path))
+    found = read_warc(spark, str(tmp_path), schema, where=pushed)
+    a, b, c = (found.where(F.col("record_type") == kind) for kind in "abc")
+    assert_same_rows(a.union(b), [("a", 1), ("b", 2)])
+    assert_same_rows(b.join(c.toDF("other", "depth"), "depth"), [(2, "b", "c")])
+    assert found.count() == count
