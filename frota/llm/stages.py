@@ -5,6 +5,7 @@ input tables. All but the last return the columns that they were given. Null and
 missing and repeated ids, other columns and empty tables are treated as each operator describes.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from frota.sources.scratch import new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that score as toxic, by a model learned from the source's labels."""
@@ -55,16 +58,34 @@ def as_token_ids(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
     return coded.withColumns(facts).drop("text", "decoded")
 
 
+def _claim(spark: SparkSession, output: str, source: str, stage_names: Sequence[str]) -> None:
+    """Note in ``output`` what it is made from, and refuse it if it was begun from anything else."""
+    paths = (f"{source}/{name}.parquet" for name in _INPUT_TABLES)
+    tables = [literal_path(path) for path in filter(FileSystem(spark, source).exists, paths)]
+    listed = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    [digest] = listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    origin = json.dumps({"stages": stage_names, "input_files": digest})
+    files, note = FileSystem(spark, output), f"{output}/_origin.json"
+    if not files.exists(note):
+        files.publish_bytes(note, origin.encode())
+    elif files.read_text(note) != origin:
+        raise FileExistsError(f"{output} holds a run over other files or stages; name a new folder")
+
+
 def run_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], source: str, output: str | None = None
 ) -> DataFrame:
     """Apply the stages to the source's documents, each writing Parquet that the next one reads.
 
     A stage whose folder under ``output`` is complete is not run again, so a run that failed can
-    be resumed. Without ``output``, the folders are new ones in the shared folder.
+    be resumed, as long as the stages' names and the input files are the same. Without ``output``,
+    the folders are new ones in the shared folder.
     """
+    docs = read_documents(spark, source)
+    if output:
+        _claim(spark, output, source, [name for name, _ in stages])
     output = output or new_folder(spark, "corpus")
-    files, docs = FileSystem(spark, output), read_documents(spark, source)
+    files = FileSystem(spark, output)
     for number, (name, stage) in enumerate(stages, start=1):
         if not files.exists(folder := f"{output}/{number}-{name}"):
             stage(spark, docs, source).write.parquet(draft := f"{output}/draft{spare_name()}")

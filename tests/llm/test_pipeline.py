@@ -37,7 +37,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, library, tmp_p
     assert keeps_clashes(result)
 
     given = jobs.read_corpus_table(spark, source, "documents")
-    stored = [spark.read.parquet(str(folder)) for folder in sorted((tmp_path / "out").iterdir())]
+    stored = [spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("out/[!_]*"))]
     assert [len(rows) - table.count() for table in stored] == [30, 31, 34, 35, 35]
     assert all(table.dtypes == given.dtypes for table in stored[:-1])
     assert stored[1].where("n_chars != length(text) OR n_lines != 'mine'").isEmpty()
@@ -60,6 +60,17 @@ def test_a_failed_run_resumes_after_its_last_complete_stage(spark, tmp_path):
     assert (stages.run_stages(*arguments).count(), len(started)) == (1, 3)
 
 
+def test_a_run_is_not_resumed_from_other_inputs(spark, tmp_path):
+    source, output = write_source(spark, tmp_path / "in", [(1, "a")], [], []), str(tmp_path / "out")
+    steps = [("copy", lambda spark, docs, source: docs)]
+    assert stages.run_stages(spark, steps, source, output).count() == 1
+    with pytest.raises(FileExistsError, match="other files or stages"):
+        stages.run_stages(spark, steps * 2, source, output)
+    documents(spark, [(2, "b")]).write.parquet(f"{source}/documents.parquet", mode="append")
+    with pytest.raises(FileExistsError, match="other files or stages"):
+        stages.run_stages(spark, steps, source, output)
+
+
 def test_the_jobs_have_a_command_line():
     arguments = ["simhash_groups", "--source", "tables", "--max-distance", "3"]
     assert build_parser(jobs.JOB_GROUPS).parse_args(arguments).max_distance == 3
