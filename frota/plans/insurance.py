@@ -11,7 +11,7 @@ from frota.functions.metrics import annual_premium_pct
 from frota.functions.names import model_key, standard_insurer
 from frota.operators.joins import lookup, lookup_as_of
 from frota.operators.ordered import exact_quantile, with_value_ranks
-from frota.operators.per_value import computed_per_value
+from frota.operators.projection import computed_once
 from frota.operators.ranking import latest_per_key, top_per_group
 from frota.plans.prices import monthly_prices
 from frota.plans.silver import (
@@ -128,10 +128,10 @@ def _coverage_entries(coverages: Column) -> Column:
 
 def coverage_summary(spark: SparkSession, source: Source) -> DataFrame:
     """What each insurer covers, and up to which limits, from the quotes' JSON coverage lists."""
-    quotes = computed_per_value(
+    quotes = computed_once(
         read_table(spark, source, "raw_seguros"),
-        seguradora_padrao=(standard_insurer, "seguradora"),
-        entries=(_coverage_entries, "coberturas"),
+        seguradora_padrao=standard_insurer(F.col("seguradora")),
+        entries=_coverage_entries(F.col("coberturas")),
     )
     return (
         quotes.dropna(subset="seguradora_padrao")

@@ -11,7 +11,6 @@ from frota.functions.names import tidy_name
 from frota.functions.numbers import parse_brl
 from frota.functions.text import is_blank
 from frota.operators.ordered import exact_quantile, with_value_ranks
-from frota.operators.per_value import computed_per_row, computed_per_value
 from frota.operators.projection import computed_once, drop_blank_keys
 from frota.operators.ranking import latest_per_key, top_within_tolerance
 from frota.plans.price_months import PriceMonths
@@ -25,16 +24,12 @@ NEW_VEHICLE_YEAR = 32000
 REAL_YEARS = (1900, 2100)
 
 
-def usable_prices(bronze: DataFrame, is_history: bool = False) -> DataFrame:
-    """The bronze rows with a whole vehicle, a month and a price above zero, typed and keyed.
-
-    ``is_history`` says that they are a stored table of many months, in which names repeat.
-    """
-    compute = computed_per_value if is_history else computed_per_row
-    parsed = compute(
+def usable_prices(bronze: DataFrame) -> DataFrame:
+    """The bronze rows with a whole vehicle, a month and a price above zero, typed and keyed."""
+    parsed = computed_once(
         bronze.where(F.col("ano").isNotNull() & F.col("combustivel").isNotNull()),
-        data_referencia=(parse_month_label, "data_consulta"),
-        name=(tidy_name, "marca", "modelo"),
+        data_referencia=parse_month_label(F.col("data_consulta")),
+        name=tidy_name(F.col("marca"), F.col("modelo")),
     )
     named = drop_blank_keys(parsed.dropna(subset="data_referencia"), ["name.marca", "name.modelo"])
     priced = computed_once(named, valor_fipe=parse_brl(F.col("valor"))).where("valor_fipe > 0")
@@ -57,9 +52,9 @@ def is_priced_vehicle() -> Column:
     return is_whole & is_named & (parse_brl(F.col("valor")) > 0)
 
 
-def reduce_to_monthly(bronze: DataFrame, is_history: bool = False) -> DataFrame:
+def reduce_to_monthly(bronze: DataFrame) -> DataFrame:
     """The last loaded of the ``usable_prices`` of each vehicle in every month."""
-    usable, tie_break = usable_prices(bronze, is_history), ["valor_fipe", "marca", "modelo"]
+    usable, tie_break = usable_prices(bronze), ["valor_fipe", "marca", "modelo"]
     return latest_per_key(usable, VEHICLE_MONTH, "data_ingestao", tie_break)
 
 
@@ -101,7 +96,7 @@ def with_changes(monthly: DataFrame) -> DataFrame:
 
 def monthly_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the repeated price snapshots to one price per vehicle and month."""
-    return reduce_to_monthly(read_table(spark, source, "raw_fipe"), is_history=True)
+    return reduce_to_monthly(read_table(spark, source, "raw_fipe"))
 
 
 def price_history(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from frota.functions.metrics import claim_rate_pct
 from frota.functions.numbers import finite, parse_brl, parse_decimal_br
 from frota.functions.text import is_blank
 from frota.operators.joins import hot_keys
-from frota.operators.per_value import computed_per_value
 from frota.operators.projection import (
     computed_once,
     drop_blank_keys,
@@ -36,10 +34,10 @@ THEFT_TIE_BREAK = ("marca", "modelo", *THEFT_FIGURES)
 
 def clean_prices(bronze: DataFrame, *carried: str) -> DataFrame:
     """One typed row per bronze price row."""
-    parsed = computed_per_value(
+    parsed = computed_once(
         bronze,
-        modelo_slug=(names.model_slug, "modelo"),
-        label=(dates.month_label_parts, "data_consulta"),
+        modelo_slug=names.model_slug(F.col("modelo")),
+        label=dates.month_label_parts(F.col("data_consulta")),
     )
     return parsed.select(
         "marca",
@@ -86,7 +84,7 @@ def theft_history(bronze: DataFrame) -> DataFrame:
 
 def key_theft(rows: DataFrame, key: Callable[..., Column] = names.join_key) -> DataFrame:
     """Tidy the names of typed theft rows, drop the nameless, and add the key and claim rate."""
-    named = computed_per_value(rows, name=(partial(names.tidy_name, key=key), "marca", "modelo"))
+    named = computed_once(rows, name=names.tidy_name(F.col("marca"), F.col("modelo"), key=key))
     return drop_blank_keys(named, ["name.marca", "name.modelo"]).select(
         "name.*",
         *THEFT_FIGURES,

@@ -35,12 +35,9 @@ BOUNDS_PER_SCORE = Limit("spark.frota.boundsPerScore", 30)
 # A MinHash bucket with more texts is split further before its members are paired.
 TEXTS_PER_BUCKET = Limit("spark.frota.textsPerBucket", 500)
 
-# A smaller input is not worth an extra pass in search of hot keys or much-repeated text.
+# A smaller input is not worth an extra pass in search of hot keys.
 SMALL_INPUT_BYTES = Limit("spark.frota.smallInputBytes", 16 * 1024 * 1024)
 
-# Repeated text is cleaned once per value and broadcast if its distinct values fit into this size.
-VALUE_TABLE_BYTES = Limit("spark.frota.valueTableBytes", 64 * 1024 * 1024)
-
 # The most month labels that are put into a filter; beyond them, every row's label is parsed.
 MONTH_LABELS = Limit("spark.frota.monthLabels", 2_000)
 
