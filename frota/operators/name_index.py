@@ -18,6 +18,12 @@ from frota.sources.scratch import staged_table
 # One shared word alone can earn this much.
 LOWEST_FLOOR = 100 * UNEVEN_SCALE * REORDER_SCALE
 
+# No stretch of a longer name passes the first, which therefore needs fewer and rarer grams.
+TRIAL_FLOORS = (100 * UNEVEN_SCALE, LOWEST_FLOOR)
+
+# Up to this length, one unmatched letter already keeps a stretch from passing the lowest floor.
+_EXACT_LENGTH = 10
+
 _SHARED = 2
 
 _NAME, _KEY = ["group", "name"], ["group", "inner", "gram"]
@@ -34,17 +40,22 @@ def _lost_in_stretch(floor: Column) -> Column:
     return 3 * _deletable(floor, UNEVEN_SCALE) * F.length("name") + 2
 
 
-def _ranked_grams(both: DataFrame) -> DataFrame:
-    """Each name's distinct grams, with how many of its ``grams`` are ``rarer`` in the group."""
+def ranked_grams(both: DataFrame) -> DataFrame:
+    """The index: each name's distinct grams, with how many of them are ``rarer`` in the group."""
     padded = F.concat(F.lit(" "), "name", F.lit(" "))
     places = F.sequence(F.lit(1), F.length("name") + 1)
     triples = F.array_distinct(F.transform(places, lambda at: F.substr(padded, at, F.lit(3))))
     grams = F.filter(triples, lambda gram: (F.length(gram) == 3) & (gram.substr(2, 1) != " "))
-    listed = both.withColumn("all", grams).withColumn("grams", F.size("all"))
+    listed = both.select(*_NAME, "offered", grams.alias("all")).withColumn("grams", F.size("all"))
     held = listed.withColumn("gram", F.explode_outer("all")).drop("all")
     spread = held.groupBy("group", "gram").agg(F.count_if("offered").alias("spread"))
     rank = F.row_number().over(Window.partitionBy(*_NAME).orderBy("spread", "gram"))
-    return staged_table(lookup(held, spread, ["group", "gram"]).withColumn("rarer", rank - 1))
+    ranked = staged_table(lookup(held, spread, ["group", "gram"]).withColumn("rarer", rank - 1))
+    # All names share some made-up grams, which come last. They are reached only by a name that is
+    # too short to be sure of enough real ones, and join it to all others.
+    filler = ranked.where("rarer = 0").withColumn("gram", F.explode(F.lit([*range(_SHARED)])))
+    last = {"gram": F.col("gram").cast("string"), "rarer": F.col("grams") + F.col("gram")}
+    return ranked.union(filler.withColumns(last))
 
 
 def _keyed(grams: DataFrame, wanted: dict[str, Column]) -> DataFrame:
@@ -53,25 +64,30 @@ def _keyed(grams: DataFrame, wanted: dict[str, Column]) -> DataFrame:
     return grams.select(*_NAME, F.explode(F.array_compact(kinds)).alias("inner"), "gram")
 
 
-def reachable_pairs(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _short_stretches(names: DataFrame, both: DataFrame) -> DataFrame:
+    """Each short ``candidate`` that stands in a name letter for letter; it has too few grams."""
+    placed = names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name"))))
+    stretches = [F.substr("name", "at", F.lit(size + 1)) for size in range(_EXACT_LENGTH)]
+    cut = placed.select(*_NAME, F.explode(F.array_distinct(F.array(*stretches))).alias("candidate"))
+    short = both.where(F.col("offered") & (F.length("name") <= _EXACT_LENGTH))
+    offers = short.select("group", F.col("name").alias("candidate"))
+    return lookup(cut, offers, offers.columns, "left_semi")
+
+
+def reachable_pairs(both: DataFrame, grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The names that the index serves, and for them every ``candidate`` that may reach the floor.
 
     In ``both`` a name asks if it has a ``floor`` and competes if it is ``offered``. A name is not
-    served if its floor is too low, or if its grams are so common that bounding it
-    against the whole group is cheaper.
+    served if its floor is too low, or if its grams are so common that bounding it against the
+    whole group is cheaper. ``grams`` are the ``ranked_grams`` of at least these names.
     """
     floor, rarer, length = F.col("floor"), F.col("rarer") - (_SHARED - 1), F.length("name")
-    grams = _ranked_grams(both.where(F.col("offered") | (floor > LOWEST_FLOOR)))
-    # All names share some made-up grams, which come last. They are reached only by a name that is
-    # too short to be sure of enough real ones, and join it to all others.
-    filler = grams.where("rarer = 0").withColumn("gram", F.explode(F.lit([*range(_SHARED)])))
-    last = {"gram": F.col("gram").cast("string"), "rarer": F.col("grams") + F.col("gram")}
-    grams = grams.union(filler.withColumns(last))
-
     highest_stretch, highest_subset = F.lit(100 * UNEVEN_SCALE), F.lit(100 * REORDER_SCALE)
+    lowest = F.lit(LOWEST_FLOOR)
+    as_stretch = F.when(length > _EXACT_LENGTH, _lost_in_stretch(lowest))
     as_candidate = {
         "name": F.lit(True),
-        "stretch": rarer <= _lost_in_stretch(F.lit(LOWEST_FLOOR)),
+        "stretch": rarer <= F.greatest(as_stretch, _deletable(lowest, REORDER_SCALE) * length),
         "subset": rarer <= _deletable(highest_stretch, REORDER_SCALE) * length,
     }
     in_stretch = F.when(floor <= highest_stretch, _lost_in_stretch(floor))
@@ -82,7 +98,8 @@ def reachable_pairs(both: DataFrame) -> tuple[DataFrame, DataFrame]:
         "subset": (floor > highest_stretch) & (floor <= highest_subset),
     }
     offers = _keyed(grams.where("offered"), as_candidate).withColumnRenamed("name", "candidate")
-    requests = _keyed(grams.where(floor > LOWEST_FLOOR), as_name)
+    asking = both.where(floor > LOWEST_FLOOR).select(*_NAME, "floor")
+    requests = _keyed(grams.join(asking, _NAME), as_name)
 
     met = lookup(requests, offers.groupBy(*_KEY).count(), _KEY).groupBy(*_NAME)
     cost = F.zeroifnull(F.sum("count")) * BOUNDS_PER_SCORE.get(both.sparkSession)
@@ -91,4 +108,5 @@ def reachable_pairs(both: DataFrame) -> tuple[DataFrame, DataFrame]:
     served = staged_table(costs.where("cost <= size").select(*_NAME))
     pairs = requests.join(served, _NAME, "left_semi").join(offers, _KEY)
     close = pairs.groupBy(*_NAME, "candidate").count().where(F.col("count") >= _SHARED)
-    return served, close.drop("count")
+    modest = asking.where(floor <= highest_stretch).join(served, _NAME, "left_semi")
+    return served, close.drop("count").union(_short_stretches(modest, both)).distinct()

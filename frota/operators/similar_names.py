@@ -12,6 +12,7 @@ still reach its floor.
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from frota.functions import similarity as scoring
 from frota.functions.numbers import tie_level
 from frota.functions.similarity import NameBatch, similarity
 from frota.operators.joins import lookup
-from frota.operators.name_index import LOWEST_FLOOR, reachable_pairs
+from frota.operators.name_index import TRIAL_FLOORS, ranked_grams, reachable_pairs
 from frota.operators.projection import computed_once
 from frota.operators.ranking import top_per_group
 from frota.settings import NAMES_PER_TILE, shuffle_partitions
@@ -102,13 +103,25 @@ def _search_groups(both: DataFrame, count: int) -> DataFrame:
 def _search_index(both: DataFrame, count: int, tasks: int) -> tuple[DataFrame, DataFrame]:
     """The hits of the names that the index settles, and the table in which those no longer ask.
 
-    A name whose floor is too low for the index tries the lowest that it allows. If enough
-    candidates reach even that one, they are the best.
+    Names try high floors first, where few candidates are met, and lower ones only if that fails.
     """
+    grams, hits = ranked_grams(both), []
+    for floor in TRIAL_FLOORS:
+        found, both = _try_floor(both, grams, floor, count, tasks)
+        hits.append(found)
+        if both.where("floor IS NOT NULL").isEmpty():
+            break
+    return reduce(DataFrame.union, hits), both
+
+
+def _try_floor(
+    both: DataFrame, grams: DataFrame, floor: float, count: int, tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Search as if no name's floor were lower. If enough candidates reach it, they are the best."""
     keys, own = ["group", "name"], F.col("floor") - _FLOOR_SLACK
-    trial = F.when(own.isNotNull(), F.greatest(own, F.lit(LOWEST_FLOOR + _FLOOR_SLACK)))
+    trial = F.when(own.isNotNull(), F.greatest(own, F.lit(floor + _FLOOR_SLACK)))
     trying = both.withColumn("floor", trial)
-    served, pairs = reachable_pairs(trying)
+    served, pairs = reachable_pairs(trying, grams)
     floored = pairs.join(trying.drop("offered"), keys).repartition(tasks, *keys)
     scored = computed_once(floored, score=similarity(F.col("name"), F.col("candidate")))
     hits = checkpoint(scored.where("score >= floor").drop("floor"))

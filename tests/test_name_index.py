@@ -8,10 +8,11 @@ import pytest
 
 from frota import settings
 from frota.functions.similarity import NameBatch
-from frota.operators.name_index import reachable_pairs
+from frota.operators.name_index import ranked_grams, reachable_pairs
+from frota.operators.similar_names import most_similar
 from frota.sources.scratch import small_table
 from tests.brute_force import names as slow
-from tests.support import session_with
+from tests.support import assert_same_rows, session_with
 
 NAMES = "group string, name string, floor double, offered boolean"
 
@@ -25,6 +26,11 @@ def mistyped(dice: random.Random, name: str) -> str:
     return name[:at] + dice.choice(["", "X", " "]) + name[at + dice.randint(0, 1) :] or "X"
 
 
+def searched(session, rows):
+    both = small_table(session, rows, NAMES)
+    return reachable_pairs(both, ranked_grams(both))
+
+
 def test_the_index_finds_every_candidate_that_reaches_a_floor(spark):
     dice, names = random.Random(1), {"A", "AB", "AAAAAAAAAAAA", "AAAAAAAAAAAAA B"}
     for _ in range(150):
@@ -39,8 +45,7 @@ def test_the_index_finds_every_candidate_that_reaches_a_floor(spark):
     floors = np.array([dice.choice([85.6, 87, 89.9, 90.1, 92, 94.9, 96]) for _ in names])
     session = session_with(spark, {settings.BOUNDS_PER_SCORE.key: 0})
     rows = [("", name, floor, True) for name, floor in zip(names, floors.tolist(), strict=True)]
-    found = reachable_pairs(small_table(session, rows, NAMES))
-    served, pairs = (set(table.collect()) for table in found)
+    served, pairs = (set(table.collect()) for table in searched(session, rows))
 
     batch, every = NameBatch(names), np.arange(len(names))
     left, right = np.nonzero(batch.ceilings(every, every) >= floors[:, None])
@@ -55,10 +60,38 @@ def test_a_near_match_meets_few_of_its_brand(spark):
     catalog = [made_up_name(dice, string.ascii_uppercase + string.digits, 4) for _ in range(4000)]
     rows = [("", name, None, True) for name in catalog]
     rows += [("", f"{name}Z", 91.0, False) for name in catalog[:1000]]
-    served, pairs = reachable_pairs(small_table(spark, rows, NAMES))
+    served, pairs = searched(spark, rows)
     assert served.count() > 990 and pairs.count() < 3000
 
 
+def test_short_candidates_meet_only_the_names_that_hold_them(spark):
+    catalog = [a + b for a in string.ascii_uppercase for b in string.digits]
+    rows = [("", name, None, True) for name in catalog] + [("", "TURBOX5 SEDAN", 86.0, False)]
+    assert_same_rows(searched(spark, rows)[1], [("", "TURBOX5 SEDAN", "X5")])
+
+
+@pytest.mark.parametrize("count", [1, 2])
+def test_names_that_settle_at_any_floor_equal_brute_force(spark, count):
+    dice = random.Random(3)
+    catalog = {made_up_name(dice, "ABCDEFGHIJ", dice.randint(2, 5)) for _ in range(20)}
+    catalog = sorted(catalog | {mistyped(dice, name) for name in sorted(catalog)})
+    names = set()
+    for number, name in enumerate(catalog):
+        for _ in range(1 + number % 4):
+            name = mistyped(dice, name)
+        names.add(name)
+    limits = {settings.BOUNDS_PER_SCORE.key: 0, settings.NAMES_PER_TILE.key: 10}
+    session = session_with(spark, limits | {"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    asking = small_table(session, [("", name, 0.0, False) for name in names], NAMES)
+    offered = small_table(session, [("", name, None, True) for name in catalog], NAMES)
+    expected = [
+        ("", name, candidate, score, rank)
+        for name in names
+        for rank, (candidate, score) in enumerate(slow.most_similar(name, catalog, count), 1)
+    ]
+    assert_same_rows(most_similar(asking, offered, count), expected)
+
+
 @pytest.mark.parametrize("words", [(11, 12), (13, 14), (14, 40), (3, 60), (45, 80)])
 def test_long_names_score_as_defined(words):
     dice = random.Random(words[0])
