@@ -60,14 +60,14 @@ def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataF
     return F.broadcast(table) if size <= BROADCAST_ROWS.get(table.sparkSession) else table
 
 
-def by_document(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to a table whose column ``document`` holds their ``key``.
+def by_key(rows: DataFrame, key: Column, findings: DataFrame, column: str, how: str) -> DataFrame:
+    """Join rows to a table whose ``column`` holds their ``key``, and append its other columns.
 
     As in ``lookup``, null-safe equality lets Spark split the partition of a much-repeated row.
     """
     own, other = spare_name(), spare_name()
-    keyed, same = findings.withColumnRenamed("document", other), F.equal_null(own, other)
-    return docs.withColumn(own, key).join(keyed, same, how).drop(own, other)
+    keyed, same = findings.withColumnRenamed(column, other), F.equal_null(own, other)
+    return rows.withColumn(own, key).join(keyed, same, how).drop(own, other)
 
 
 def with_group(rows: DataFrame, groups: DataFrame, key: str, sizes: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from frota.llm.columns import (
     broadcast_if_small,
-    by_document,
     document_key,
     evaluated,
     lower_ascii,
     spare_name,
     text_of,
 )
+from frota.llm.side_table import SideTable
 from frota.sources.scratch import staged_table
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
@@ -111,7 +111,7 @@ class BenchmarkIndex:
     """A benchmark's windows and their fingerprints, stored so that many corpora can be checked."""
 
     windows: DataFrame
-    fingerprints: DataFrame
+    fingerprints: SideTable
     schemes: dict[int, Winnowing]
 
 
@@ -148,7 +148,7 @@ def index_benchmark(
     fingerprints = staged_table(fingerprints.distinct())
     size = F.octet_length(F.concat_ws("", "passage", F.col("item").cast("string")))
     windows = broadcast_if_small(windows, 1 + size / _BYTES_PER_ENTRY)
-    return BenchmarkIndex(windows, broadcast_if_small(fingerprints), schemes)
+    return BenchmarkIndex(windows, SideTable(fingerprints, "fingerprint"), schemes)
 
 
 def _hits(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
@@ -156,15 +156,14 @@ def _hits(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
     worded = evaluated(texts, "document", _words("text").alias("words"))
     schemes = dict.fromkeys(index.schemes.values())
     kept = F.concat(*(scheme.fingerprints(F.col("words")) for scheme in schemes))
-    shared = worded.select("document", F.inline(kept)).join(index.fingerprints, "fingerprint")
+    shared = index.fingerprints.matching(worded.select("document", F.inline(kept)))
     ranges = F.collect_set(F.struct("first", "last", "length")).alias("ranges")
     return staged_table(shared.groupBy("document").agg(ranges))
 
 
 def _occurrences(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """Extend the hits: one row per document and window in it, with the ``starts`` of the window."""
-    hits = broadcast_if_small(_hits(texts, index), F.size("ranges"))
-    suspects = texts.join(hits, "document")
+    suspects = SideTable(_hits(texts, index), "document", F.size("ranges")).matching(texts)
     suspects = evaluated(suspects, "document", "ranges", _words("text").alias("words"))
     words, longest = F.col("words"), max(index.schemes)
 
@@ -220,8 +219,8 @@ def find_contamination(
     named = occurrences.join(index.windows, "passage").groupBy("document")
     items = named.agg(F.sort_array(F.collect_set("item")).alias("items"))
     findings = staged_table(_spans(occurrences).join(items, "document"))
-    findings = broadcast_if_small(findings, F.size("spans") + F.size("items"))
     findings = findings.select("document", F.struct("spans", "items").alias(found))
+    findings = SideTable(findings, "document", F.size(f"{found}.spans") + F.size(f"{found}.items"))
 
     counted = docs.withColumn(count, F.regexp_count(text_of(text_column), F.lit(WORD)))
     spans = F.coalesce(F.col(found)["spans"], F.array())
@@ -233,7 +232,7 @@ def find_contamination(
         "item_ids": F.coalesce(F.col(found)["items"], F.array()),
         "contaminated": F.col(found).isNotNull(),
     }
-    return by_document(counted, key, findings, "left").withColumns(columns).drop(found, count)
+    return findings.joined(counted, key, "left").withColumns(columns).drop(found, count)
 
 
 def drop_contaminated(
@@ -242,4 +241,4 @@ def drop_contaminated(
     """The rows that ``find_contamination`` calls clean, with their columns unchanged."""
     key = document_key(id_column, text_column)
     contaminated = _occurrences(_texts(docs, key, text_column), index).select("document")
-    return by_document(docs, key, broadcast_if_small(contaminated.distinct()), "left_anti")
+    return SideTable(contaminated.distinct(), "document").joined(docs, key, "left_anti")

@@ -19,14 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frota.llm.columns import (
-    broadcast_if_small,
-    by_document,
-    document_key,
-    evaluated,
-    spare_name,
-    text_of,
-)
+from frota.llm.columns import by_key, document_key, evaluated, spare_name, text_of
+from frota.llm.side_table import SideTable
 from frota.settings import shuffle_partitions
 from frota.sources.scratch import staged_table
 
@@ -99,9 +93,9 @@ def _suspects(firsts: DataFrame, segments: list[_Segment]) -> DataFrame:
     ]
     keyed = firsts.select("place", F.inline(F.array(*described)))
     tallies = keyed.groupBy("key").agg(((F.count("*") > 1) & F.bool_or("own")).alias("is_shared"))
-    shared = broadcast_if_small(staged_table(tallies.where("is_shared").select("key")))
+    shared = SideTable(staged_table(tallies.where("is_shared").select("key")), "key")
     intact = [F.max("start").alias("intact_start"), F.min("end").alias("intact_end")]
-    return staged_table(keyed.join(shared, "key", "left_semi").groupBy("place").agg(*intact))
+    return staged_table(shared.matching(keyed).groupBy("place").agg(*intact))
 
 
 def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -150,7 +144,8 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
 def _earliest_partners(variants: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
     """Pair each line with the earliest line per shared variant, rather than with all of them.
 
-    Lines with the same variant differ by its holes and by what each of them closed up.
+    Lines with the same variant differ by its holes and by what each of them closed up. As they are
+    distinct, their number is bounded by their length and the alphabet, whatever the corpus's size.
     """
     placed = variants.join(suspects.select("line_id", "place"), "line_id").drop("line_id")
     same_variant = Window.partitionBy("key")
@@ -177,8 +172,8 @@ def _without_common_start(pairs: DataFrame) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The places of the distinct lines that are within ``max_edits`` of an earlier one."""
-    wanted = broadcast_if_small(_suspects(firsts, _segments(max_edits)))
-    suspects = lines.join(wanted, "place").distinct()
+    wanted = SideTable(_suspects(firsts, _segments(max_edits)), "place")
+    suspects = wanted.matching(lines).distinct()
     suspects = staged_table(suspects.withColumn("line_id", F.monotonically_increasing_id()))
     pairs = _earliest_partners(_variants(suspects, max_edits), suspects, max_edits)
     pairs = pairs.join(suspects.select("place", F.col("line").alias("a")), "place")
@@ -205,10 +200,10 @@ def _rewritten(
     if max_edits:
         long_enough = firsts.where(F.col("length") >= min_fuzzy_length)
         repeats = staged_table(_near_repeats(lines, long_enough, max_edits))
-        kept = firsts.join(broadcast_if_small(repeats), "place", "left_anti")
+        kept = SideTable(repeats, "place").joined(firsts, F.col("place"), "left_anti")
     kept = kept.groupBy("place.document").agg(F.collect_list("place.number").alias(numbers))
 
-    marked = by_document(docs, key, kept, "left")
+    marked = by_key(docs, key, kept, "document", "left")
     marked = marked.withColumn(parts, F.split(text_of(text_column), "\n"))
     every, staying = F.col(parts), F.coalesce(numbers, F.array())
     blank = F.array_compact(F.transform(every, lambda line, at: F.when(_trimmed(line) == "", at)))

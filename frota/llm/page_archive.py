@@ -2,12 +2,14 @@
 
 import string
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.llm.batches import valid_text
-from frota.llm.columns import broadcast_if_small, evaluated, text_of, with_group
+from frota.llm.columns import evaluated, text_of, with_group
+from frota.llm.side_table import SideTable
 from frota.llm.warc_source import read_warc, write_warc
 from frota.operators.joins import lookup
 from frota.settings import DEFAULT_RUN_TIME
@@ -64,7 +66,8 @@ def archive_pages(
     alike = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
     copied = alike.agg(F.min("page").alias("original"), F.count("*").alias("copies"))
     copied = staged_table(copied.where("copies > 1"))
-    rows = with_group(rows, broadcast_if_small(copied), "sha1", copied)
+    with_original = partial(with_group, key="sha1", sizes=copied)
+    rows = SideTable(copied, "sha1").outer(rows, F.col("sha1"), with_original)
 
     revisits = F.col("page") > F.col("original")
     date = F.lit(f"{run_time.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")

@@ -20,14 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from frota.llm.batches import with_computed
-from frota.llm.columns import (
-    broadcast_if_small,
-    by_document,
-    document_key,
-    spare_name,
-    text_of,
-    with_group,
-)
+from frota.llm.columns import broadcast_if_small, document_key, spare_name, text_of, with_group
+from frota.llm.side_table import SideTable
 from frota.operators.components import connected_components, unite
 from frota.operators.joins import lookup
 from frota.settings import Limit, shuffle_partitions
@@ -228,9 +222,9 @@ def drop_near_duplicates(
     grouped = _grouped(docs, key, text_column, shingle_words, max_distance)
     tallies = grouped.groupBy("document", (F.col("document") == F.col("first")).alias("is_first"))
     surplus = staged_table(tallies.count().where("NOT is_first OR count > 1"))
-    single = by_document(docs, key, broadcast_if_small(surplus.select("document")), "left_anti")
+    single = SideTable(surplus.select("document"), "document").joined(docs, key, "left_anti")
     repeated = surplus.where("is_first").select("document")
     if repeated.isEmpty():
         return single
-    repeats = by_document(docs, key, broadcast_if_small(repeated), "left_semi")
+    repeats = SideTable(repeated, "document").joined(docs, key, "left_semi")
     return single.union(repeats.withColumn(name, key).dropDuplicates([name]).drop(name))

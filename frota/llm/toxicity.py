@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frota.llm.batches import MIB, per_worker, valid_text, with_computed
-from frota.llm.columns import broadcast_if_small, spare_name
+from frota.llm.columns import spare_name
 from frota.llm.dictionaries import CompressionGauge, Dictionaries, train_dictionaries
+from frota.llm.side_table import SideTable
 from frota.sources.scratch import staged_table
 
 THRESHOLD = 0.3
@@ -105,9 +106,9 @@ def train_toxicity_model(
     """
     is_toxic = F.col(label_column).cast("boolean")
     verdicts = labels.select(F.col(id_column).alias("id"), is_toxic.alias("toxic")).dropna()
-    verdicts = broadcast_if_small(verdicts.groupBy("id").agg(F.max("toxic").alias("toxic")))
+    verdicts = SideTable(verdicts.groupBy("id").agg(F.max("toxic").alias("toxic")), "id")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    examples = texts.join(verdicts, "id").select("toxic", valid_text("text").alias("text"))
+    examples = verdicts.matching(texts).select("toxic", valid_text("text").alias("text"))
     described = {"hash": F.xxhash64("text"), "bytes": F.octet_length("text")}
     examples = staged_table(examples.withColumns(described))
     if examples.where("toxic").isEmpty():
