@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from frota.operators.sizing import estimated_bytes
 from frota.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES, shuffle_partitions
 
-# Only this many of the hottest values are salted. Any others are still split by Spark.
+# Only this many of the hottest keys are salted. Any others are still split by Spark.
 _MOST_SALTED = 50
 
 
 def hot_keys(facts: DataFrame, spelling: Sequence[str], *keys: Column) -> list:
-    """The ``keys`` of the values of the ``spelling`` columns that have too many rows for a task.
+    """The values of the ``keys`` that have too many rows for a task, over all their spellings.
 
-    Values are counted as they are spelled, so that only the hot ones need cleaning into keys.
+    Rows are first counted by the ``spelling`` columns, so that each spelling is cleaned only once.
     """
     spark = facts.sparkSession
     if estimated_bytes(facts) < SMALL_INPUT_BYTES.get(spark):
         return []
-    counts = facts.groupBy(*spelling).count().where(F.col("count") > ROWS_PER_TASK.get(spark))
-    hottest = counts.orderBy(F.desc("count")).select(*keys).take(_MOST_SALTED)
-    return list({key for row in hottest for key in row})
+    key = F.explode_outer(F.array_distinct(F.array(*keys))).alias("key")
+    spelled = facts.groupBy(*spelling).count().select(key, "count")
+    counts = spelled.groupBy("key").agg(F.sum("count").alias("count"))
+    hottest = counts.where(F.col("count") > ROWS_PER_TASK.get(spark)).orderBy(F.desc("count"))
+    return [row["key"] for row in hottest.take(_MOST_SALTED * len(keys))]
 
 
 def lookup(

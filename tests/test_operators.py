@@ -46,6 +46,12 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_dimension(spark):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_key_is_hot_although_each_of_its_spellings_is_rare(strained):
+    spellings = ["Gol", "GOL", "gol", " gol", "Uno", "UNO", "UNO"]
+    facts = small_table(strained, [(name,) for name in spellings], "modelo string")
+    assert hot_keys(facts, ["modelo"], F.lower(F.trim("modelo"))) == ["gol"]
+
+
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_copies_of_one_row_are_salted_over_several_tasks(spark, hot_key):
     limits = LARGE_DATA_ROUTES | {
