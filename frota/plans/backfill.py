@@ -62,7 +62,8 @@ def build_history(monthly: DataFrame, theft: DataFrame, quotes: DataFrame) -> Da
     month = "data_referencia"
     model = model_key(F.col("modelo")).alias("chave_modelo")
     rows = monthly.select(*VEHICLE_MONTH, "valor_fipe", model)
-    rows = lookup_as_of(rows, theft_by_month(theft), ["chave_join"], month, "theft_month")
+    figures = theft_by_month(theft)
+    rows = lookup_as_of(rows, figures, ["chave_join"], month, "theft_month", partitioned=True)
     rows = lookup_as_of(rows, insurance_by_month(quotes), ["chave_modelo"], month, "quote_month")
     return with_risk_band(with_cost_ratio(rows.drop("chave_modelo", "theft_month", "quote_month")))
 
@@ -79,9 +80,9 @@ def vehicle_360_backfill(
         theft = clean_theft(read_table(spark, source, "raw_susep"), run_time)
         quotes = clean_quotes(naming_a_model(read_table(spark, source, "raw_seguros")))
         if month is None:
-            history = build_history(monthly_prices(spark, source), theft, quotes)
+            history = build_history(monthly_prices(spark, source, by_model=True), theft, quotes)
             return lake.replace(GOLD_HISTORY, history, "data_referencia")
         months = [month.replace(day=1)]
         prices = PriceMonths(read_table(spark, source, "raw_fipe")).rows_of(months)
-        rebuilt = build_history(reduce_to_monthly(prices), theft, quotes)
+        rebuilt = build_history(reduce_to_monthly(prices, by_model=True), theft, quotes)
         return lake.replace_partitions(GOLD_HISTORY, rebuilt, "data_referencia", months)

@@ -1,9 +1,12 @@
 """Building input tables, running jobs and comparing their rows."""
 
+import io
 import math
 import os
+import re
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -148,6 +151,26 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def longest_method(rows: DataFrame) -> int:
+    """The bytecode size of the plan's longest generated method. The JVM compiles up to 8,000."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as code:
+        rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())))
+
+
+def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gets the positional arguments of every later call of a function."""
+    calls, function = [], getattr(owner, name)
+
+    def recording(*args, **options):
+        calls.append(args)
+        return function(*args, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 def logged_statuses(lake: Lake) -> list[tuple[str, str]]:
     """The jobs that have ended, with their outcomes, in the order in which they started."""
     ended = RunLog(lake).read().where("ended_at IS NOT NULL").orderBy("started_at")
