@@ -58,14 +58,18 @@ def insurance_by_month(quotes: DataFrame) -> DataFrame:
 
 
 def build_history(monthly: DataFrame, theft: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Give each monthly price the theft figures and quotes from before its month's end."""
+    """Give each monthly price the theft figures and quotes from before its month's end.
+
+    The rows come clustered by month for writing. Ratio and band are derived after that shuffle.
+    """
     month = "data_referencia"
     model = model_key(F.col("modelo")).alias("chave_modelo")
     rows = monthly.select(*VEHICLE_MONTH, "valor_fipe", model)
     figures = theft_by_month(theft)
     rows = lookup_as_of(rows, figures, ["chave_join"], month, "theft_month", partitioned=True)
     rows = lookup_as_of(rows, insurance_by_month(quotes), ["chave_modelo"], month, "quote_month")
-    return with_risk_band(with_cost_ratio(rows.drop("chave_modelo", "theft_month", "quote_month")))
+    rows = rows.drop("chave_modelo", "theft_month", "quote_month").hint("rebalance", month)
+    return with_risk_band(with_cost_ratio(rows))
 
 
 def vehicle_360_backfill(
@@ -81,8 +85,10 @@ def vehicle_360_backfill(
         quotes = clean_quotes(naming_a_model(read_table(spark, source, "raw_seguros")))
         if month is None:
             history = build_history(monthly_prices(spark, source, by_model=True), theft, quotes)
-            return lake.replace(GOLD_HISTORY, history, "data_referencia")
+            return lake.replace(GOLD_HISTORY, history, "data_referencia", shuffle=False)
         months = [month.replace(day=1)]
         prices = PriceMonths(read_table(spark, source, "raw_fipe")).rows_of(months)
         rebuilt = build_history(reduce_to_monthly(prices, by_model=True), theft, quotes)
-        return lake.replace_partitions(GOLD_HISTORY, rebuilt, "data_referencia", months)
+        return lake.replace_partitions(
+            GOLD_HISTORY, rebuilt, "data_referencia", months, shuffle=False
+        )

@@ -69,3 +69,10 @@ def test_history_of_rarely_repeated_prices(shuffling, tmp_path, rows):
     source = source_with(tmp_path, rows)
     history = backfill.vehicle_360_backfill(shuffling, source)
     assert_same_rows(history, by_sql(source, "vehicle_360_backfill"))
+
+
+def test_derived_columns_are_not_shuffled(shuffling, tmp_path, monkeypatch):
+    plan = written_plan(shuffling, source_with(tmp_path, PRICES), monkeypatch)
+    last_shuffle, _, below = plan.partition("- Exchange")[2].partition("\n")
+    assert "REBALANCE_PARTITIONS_BY_COL" in last_shuffle
+    assert not re.search("premio_anual_vs_valor_pct|risco_bucket", below)
