@@ -6,6 +6,7 @@ Each hit is then extended to the benchmark's windows around it, which are compar
 Only built-in functions are used.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,15 +23,24 @@ from frota.llm.columns import (
 from frota.llm.side_table import SideTable
 from frota.sources.scratch import staged_table
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The characters
+# between words are listed one by one: Java looks those up in a table, but tries ranges in turn.
+_SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
 
 # In measuring a table for broadcast, text of this many bytes weighs as much as a row of numbers.
 _BYTES_PER_ENTRY = 64
 
+# A longer window is found by the fingerprint of this many first words, and still compared whole.
+# Each of them takes a column, and many more would give a method too long for the JVM to compile.
+_LONGEST_GUARANTEE = 16
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATOR), "")
+
 
 def _words(text_column: str) -> Column:
-    return F.regexp_extract_all(lower_ascii(text_of(text_column)), F.lit(WORD), 0)
+    return _split(lower_ascii(text_of(text_column)))
 
 
 def _starts(items: Column, length: Column | int) -> Column:
@@ -39,11 +49,6 @@ def _starts(items: Column, length: Column | int) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
 
 
-def _let(value: Column, body) -> Column:
-    """Compute ``value`` once, however often the lambdas within ``body`` use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _passage(words: Column, start: Column, length: Column, longest: int) -> Column:
     present = [F.when(length > step, words[start + step]) for step in range(longest)]
     return F.concat_ws(" ", *present)
@@ -56,39 +61,50 @@ class Winnowing:
     gram: int
     guarantee: int
 
-    def minima(self, words: Column) -> Column:
-        """For each position, the smallest gram hash within the next ``guarantee`` words."""
+    @property
+    def _gram_columns(self) -> list[str]:
+        """A name for each gram within ``guarantee`` words of a position, and for the next gram."""
+        return [f"gram_{self.gram}_{at}" for at in range(self.guarantee - self.gram + 2)]
 
-        def sliding(items: Column, width: int, combine) -> Column:
-            return F.transform(
-                _starts(items, width), lambda at: combine(*(items[at + i] for i in range(width)))
-            )
+    def grams(self, hashes: list[str]) -> dict[str, Column]:
+        """The columns that the other methods read, from those of consecutive words' hashes."""
+        names = enumerate(self._gram_columns)
+        return {name: F.xxhash64(*hashes[at : at + self.gram]) for at, name in names}
 
-        run = self.guarantee - self.gram + 1
-        grams = sliding(words, self.gram, F.xxhash64)
-        return grams if run == 1 else _let(grams, lambda hashes: sliding(hashes, run, F.least))
-
-    def fingerprints(self, words: Column) -> Column:
-        """Each minimum once, with the positions ``first`` to ``last`` for which it stands."""
+    def minima(self) -> Column:
+        """For each position, the smallest gram hash within the next ``guarantee`` words."""
+        *run, _ = map(F.col, self._gram_columns)
+        return F.least(*run) if len(run) > 1 else run[0]
+
+    def fingerprints(self, start: Column, n_words: Column) -> Column:
+        """A position's minimum, with the positions ``first`` to ``last`` for which it may stand.
+
+        It is ``kept`` unless the next position has its minimum from the same gram.
+        """
+        *run, entering = map(F.col, self._gram_columns)
+        minimum, final = self.minima(), n_words - self.guarantee
+        changes = (run[0] == minimum) | (entering < minimum)
+        earlier = len(run) - F.array_position(F.array(*run), minimum).cast("int")
+        return F.struct(
+            minimum.alias("fingerprint"),
+            F.greatest(start - earlier, F.lit(0)).alias("first"),
+            start.alias("last"),
+            ((start == final) | ((start < final) & changes)).alias("kept"),
+        )
 
-        def runs(minima: Column) -> Column:
-            changes = F.filter(
-                _starts(minima, 1), lambda at: ~minima[at].eqNullSafe(F.get(minima, at - 1))
-            )
 
-            def described(firsts: Column) -> Column:
-                return F.transform(
-                    firsts,
-                    lambda first, number: F.struct(
-                        minima[first].alias("fingerprint"),
-                        first.alias("first"),
-                        (F.coalesce(F.get(firsts, number + 1), F.size(minima)) - 1).alias("last"),
-                    ),
-                )
+def _with_grams(rows: DataFrame, words: list[Column], schemes: Iterable[Winnowing]) -> DataFrame:
+    """Add the schemes' gram hashes to rows that hold the consecutive ``words`` of a position."""
+    hashes = {f"hash_{at}": F.xxhash64(word) for at, word in enumerate(words)}
+    rows = rows.withColumns(hashes)
+    for scheme in dict.fromkeys(schemes):
+        rows = rows.withColumns(scheme.grams(list(hashes)))
+    return rows
 
-            return _let(changes, described)
 
-        return _let(self.minima(words), runs)
+def _offsets(schemes: Iterable[Winnowing]) -> range:
+    """How far from a position the words lie that the schemes hash there."""
+    return range(max(scheme.guarantee for scheme in schemes) + 1)
 
 
 def _schemes(lengths: list[int], gram_words: int) -> dict[int, Winnowing]:
@@ -102,7 +118,7 @@ def _schemes(lengths: list[int], gram_words: int) -> dict[int, Winnowing]:
         return length >= gram_words, length > 1
 
     shortest = {kind(length): length for length in sorted(lengths, reverse=True)}
-    guarantees = {length: shortest[kind(length)] for length in lengths}
+    guarantees = {length: min(shortest[kind(length)], _LONGEST_GUARANTEE) for length in lengths}
     return {length: Winnowing(min(gram_words, size), size) for length, size in guarantees.items()}
 
 
@@ -142,9 +158,11 @@ def index_benchmark(
 
     lengths = [row[0] for row in windows.select("length").distinct().collect()]
     schemes = _schemes(lengths or [window_words], gram_words)
-    minima = [F.when(F.size(words) == n, scheme.minima(words)[0]) for n, scheme in schemes.items()]
+    minima = [F.when(F.size(words) == n, scheme.minima()) for n, scheme in schemes.items()]
     split = evaluated(windows, "length", F.split("passage", " ").alias("words"))
-    fingerprints = split.select(F.coalesce(*minima).alias("fingerprint"), "length")
+    leading = [F.get(words, at) for at in _offsets(schemes.values())]
+    hashed = _with_grams(split, leading, schemes.values())
+    fingerprints = hashed.select(F.coalesce(*minima).alias("fingerprint"), "length")
     fingerprints = staged_table(fingerprints.distinct())
     size = F.octet_length(F.concat_ws("", "passage", F.col("item").cast("string")))
     windows = broadcast_if_small(windows, 1 + size / _BYTES_PER_ENTRY)
@@ -152,11 +170,18 @@ def index_benchmark(
 
 
 def _hits(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """The documents that share fingerprints with the benchmark, and where windows may start."""
+    """The documents that share fingerprints with the benchmark, and where windows may start.
+
+    Every position becomes a row, as Spark compiles expressions on columns but not array lambdas.
+    """
     worded = evaluated(texts, "document", _words("text").alias("words"))
+    worded = worded.withColumn("n_words", F.size("words"))
     schemes = dict.fromkeys(index.schemes.values())
-    kept = F.concat(*(scheme.fingerprints(F.col("words")) for scheme in schemes))
-    shared = index.fingerprints.matching(worded.select("document", F.inline(kept)))
+    shifted = F.arrays_zip(*(F.slice("words", at + 1, "n_words") for at in _offsets(schemes)))
+    places = worded.select("document", "n_words", F.posexplode(shifted).alias("start", "onwards"))
+    hashed = _with_grams(places, [F.col("onwards")[str(at)] for at in _offsets(schemes)], schemes)
+    found = F.array(*(scheme.fingerprints(F.col("start"), F.col("n_words")) for scheme in schemes))
+    shared = index.fingerprints.matching(hashed.select("document", F.inline(found)).where("kept"))
     ranges = F.collect_set(F.struct("first", "last", "length")).alias("ranges")
     return staged_table(shared.groupBy("document").agg(ranges))
 
@@ -222,7 +247,7 @@ def find_contamination(
     findings = findings.select("document", F.struct("spans", "items").alias(found))
     findings = SideTable(findings, "document", F.size(f"{found}.spans") + F.size(f"{found}.items"))
 
-    counted = docs.withColumn(count, F.regexp_count(text_of(text_column), F.lit(WORD)))
+    counted = docs.withColumn(count, F.size(_split(text_of(text_column))))
     spans = F.coalesce(F.col(found)["spans"], F.array())
     n_hit = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     columns = {

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from frota.llm import jobs
+from frota.llm import decontamination, jobs
 from frota.llm.decontamination import drop_contaminated, find_contamination, index_benchmark
 from frota.llm.sql import BENCHMARK_OVERLAP
 from frota.sources.scratch import small_table
@@ -17,7 +17,14 @@ from tests.llm.support import (
     numbered,
     with_clashes,
 )
-from tests.support import assert_same_rows, read_rows, records
+from tests.support import (
+    assert_same_rows,
+    calls_of,
+    executed_plan,
+    longest_method,
+    read_rows,
+    records,
+)
 
 ITEMS = "item_id bigint, text string"
 
@@ -96,3 +103,27 @@ def test_empty_tables(spark):
     assert_as_brute_force(spark, [(1, "some words")], [])
     index = index_benchmark(small_table(spark, [(1, "some words")], ITEMS))
     assert find_contamination(numbered(spark, []), index).collect() == []
+
+
+def test_every_character_splits_or_joins_words_as_defined(spark):
+    # Control characters and stray marks, made up for the test.
+    marks = [*map(chr, range(0x100)), "\u2028", "İ", "Σ", "🚗"]
+    docs = [(n, f"{mark}X{mark}{mark}y{mark}") for n, mark in enumerate(marks)]
+    docs += [(None, None), (None, "x y"), (1, ""), (1, " ,"), (1, "x")]
+    assert_as_brute_force(spark, docs, [(1, "x y"), (2, "ΣxΣΣyΣ"), (3, "éxééyé")])
+
+
+@pytest.mark.parametrize(("size", "gram"), [(10, 5), (24, 3)])
+def test_fingerprints_are_taken_in_code_that_the_jvm_compiles(spark, monkeypatch, size, gram):
+    dice = random.Random(size)
+    item = dice.choices("abc", k=size + 9)
+    docs = [
+        (n, " ".join(dice.choices("abc", k=n % 7) + item[n % 11 :][: size - 1 + n % 5]))
+        for n in range(120)
+    ]
+    index, _ = assert_as_brute_force(spark, docs, [(1, " ".join(item))], size, gram)
+    staged = calls_of(monkeypatch, decontamination, "staged_table")
+    drop_contaminated(documents(spark, docs), index)
+    (hits,) = staged[0]
+    assert "lambdafunction" not in executed_plan(hits)
+    assert longest_method(hits) <= 8_000
