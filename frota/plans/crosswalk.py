@@ -13,7 +13,7 @@ from frota.operators.similar_names import SCORE_TOLERANCE
 from frota.plans import gold, matching
 from frota.plans.insurance import insurance_stats
 from frota.plans.matching import DEFAULT_RULES, MatchRules
-from frota.plans.silver import read_theft
+from frota.plans.silver import SILVER_THEFT, read_theft
 from frota.settings import DEFAULT_RUN_TIME
 from frota.sources.lake import Lake, Output
 from frota.sources.run_log import logged_run
@@ -75,20 +75,24 @@ def conform_theft(theft: DataFrame, catalog: DataFrame, rules: MatchRules) -> Da
 
 
 def _publish_conformed(
-    lake: Lake, vehicles: DataFrame, links: DataFrame, stats: DataFrame
+    lake: Lake, vehicles: DataFrame, links: DataFrame, stats: DataFrame | None = None
 ) -> DataFrame:
+    """Without ``stats``, the vehicles are gold rows, which keep their insurance figures."""
     lineage, hot = ("chave_susep", "origem_risco"), gold.hot_names(vehicles)
-    rows = gold.with_theft(vehicles, lake.replace(THEFT_LINKS, links), *lineage, hot=hot)
-    rows = gold.with_insurance(rows.fillna("none", "origem_risco"), stats, hot)
+    links = lake.replace(THEFT_LINKS, links)
+    rows = gold.with_theft(gold.without_theft(vehicles), links, *lineage, hot=hot)
+    rows = rows.fillna("none", "origem_risco")
+    if stats is not None:
+        rows = gold.with_insurance(rows, stats, hot)
     rows = gold.with_risk_band(gold.with_cost_ratio(rows))
-    return lake.replace(CONFORMED_GOLD, rows.select(*rows.drop(*lineage).columns, *lineage))
+    added = rows.drop(*vehicles.columns, *lineage).columns
+    return lake.replace(CONFORMED_GOLD, rows.select(*vehicles.columns, *added, *lineage))
 
 
 def store_conformed_gold(lake: Lake, rules: MatchRules) -> DataFrame:
-    """Replace the conformed gold table from the stored silver tables and the stored catalogue."""
-    vehicles, theft, stats = gold.from_silver(lake)
-    links = conform_theft(theft, lake.read(matching.MATCHED_CATALOG), rules)
-    return _publish_conformed(lake, vehicles, links, stats)
+    """Replace the conformed gold table from the stored gold, theft and catalogue tables."""
+    links = conform_theft(lake.read(SILVER_THEFT), lake.read(matching.MATCHED_CATALOG), rules)
+    return _publish_conformed(lake, lake.read(gold.VEHICLE_360), links)
 
 
 def conformed_vehicle_360(
