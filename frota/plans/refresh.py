@@ -158,9 +158,11 @@ def _load_with_extraction(lake: Lake, feed: bronze.Feed, landing: str, extractio
     extracted = landed.rows.where(F.col(origin).isNotNull())
     chosen = F.max(F.struct(name == extraction, name))["origem_arquivo"].alias("origem_arquivo")
     snapshots = extracted.groupBy(origin).agg(chosen)
-    current = lookup(extracted, snapshots, snapshots.columns, "left_semi")
+    # Only rows of earlier extractions can be superseded, so no others are shuffled to find out.
+    always_loaded = F.col(origin).isNull() | (name == extraction)
+    retained = lookup(landed.rows.where(~always_loaded), snapshots, snapshots.columns, "left_semi")
     lake.replace(feed.quarantine, landed.malformed)
-    lake.replace(feed.table, landed.rows.where(F.col(origin).isNull()).union(current).drop(origin))
+    lake.replace(feed.table, landed.rows.where(always_loaded).union(retained).drop(origin))
 
 
 def _rebuild_bronze(lake: Lake, source: str, landing: str, run_time: datetime) -> None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from frota.plans import crosswalk, gold, refresh
+from frota.plans import bronze, crosswalk, gold, refresh
 from frota.sources.lake import Lake
 from tests.support import assert_same_rows, calls_of, executed_plan, land, read_rows, session_with
 
@@ -22,6 +22,12 @@ def written(shuffling, odd_tables, tmp_path_factory):
     return {table: rows for _, table, rows, *_ in replaced}
 
 
+@pytest.mark.parametrize("feed", [bronze.PRICES, bronze.THEFT], ids=lambda feed: feed.name)
+def test_the_new_extraction_is_loaded_without_a_join(written, feed):
+    unjoined = executed_plan(written[feed.table]).partition("SortMergeJoin")[0]
+    assert re.search(r"origem_arquivo#\d+ = \w+\.csv", unjoined)
+
+
 def test_conformed_gold_takes_prices_and_insurance_from_gold(written):
     conformed = written[crosswalk.CONFORMED_GOLD]
     plan = executed_plan(conformed)
