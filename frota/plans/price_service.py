@@ -129,7 +129,7 @@ def crawl_levels(responses: DataFrame, scope: Scope = CURRENT_CARS) -> list[Data
     levels = [pick_editions(responses, scope)]
     for endpoint, entries in children.items():
         keys = [key for key in _request_keys(endpoint) if key in levels[-1].columns]
-        levels.append(lookup(entries, levels[-1], keys, "inner"))
+        levels.append(lookup(entries, levels[-1], _model_first(keys), "inner"))
     return levels
 
 
@@ -148,7 +148,7 @@ def price_catalog(
     answers = _answers(_calls(responses, PRICE, scope), _PRICE_REQUEST)
     answers = answers.where(is_filled_object(F.col("body")))
     prices = computed_once(answers, price=parse_object(F.col("body"), PRICE_SCHEMA))
-    return lookup(catalog, prices, _PRICE_REQUEST, "inner").select(
+    return lookup(catalog, prices, _model_first(_PRICE_REQUEST), "inner").select(
         *catalog.columns,
         F.col("price.AnoModelo").alias("ano"),
         F.col("price.Combustivel").alias("combustivel"),
@@ -162,6 +162,14 @@ def _request_keys(endpoint: str) -> list[str]:
     return ["crawl_id", "vehicle_type", *_CODES[: _CODES_USED[endpoint]]]
 
 
+def _model_first(keys: Sequence[str]) -> list[str]:
+    """The keys in the order in which a window or a join sorts them fastest.
+
+    Spark compares rows in full only where their first keys tie, as all rows of a crawl would.
+    """
+    return sorted(keys, key=lambda key: key != "model_code")
+
+
 def _calls(responses: DataFrame, endpoint: str, scope: Scope = CURRENT_CARS) -> DataFrame:
     """The responses of an endpoint whose requests set no code that it does not use."""
     calls = responses.where(F.col("endpoint") == endpoint)
@@ -175,7 +183,7 @@ def _calls(responses: DataFrame, endpoint: str, scope: Scope = CURRENT_CARS) ->
 def _answers(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``body`` of each request's last accepted response."""
     accepted = calls.where(F.col("outcome") == "accepted")
-    return latest_per_key(accepted, keys, "response_id").select(*keys, "body")
+    return latest_per_key(accepted, _model_first(keys), "response_id").select(*keys, "body")
 
 
 def extract_prices(lake: Lake, source: Source, scope: Scope) -> DataFrame:

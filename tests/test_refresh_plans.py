@@ -1,8 +1,10 @@
 """A refresh does no work twice, and none on rows that cannot be affected."""
 
+import re
+
 import pytest
 
-from frota.plans import bronze, crosswalk, gold, refresh
+from frota.plans import bronze, crosswalk, gold, price_service, refresh
 from frota.sources.lake import Lake
 from tests.support import assert_same_rows, calls_of, executed_plan, land, read_rows, session_with
 
@@ -22,6 +24,13 @@ def written(shuffling, odd_tables, tmp_path_factory):
     return {table: rows for _, table, rows, *_ in replaced}
 
 
+def test_requests_are_sorted_by_model_first(shuffling, odd_tables):
+    responses = price_service.judged_responses(shuffling, odd_tables)
+    priced = price_service.price_catalog(responses, price_service.flatten_catalog(responses))
+    orders = re.findall(r"Sort \[(.*model_code.*)", executed_plan(priced))
+    assert orders and all("model_code" in order.partition(",")[0] for order in orders)
+
+
 @pytest.mark.parametrize("feed", [bronze.PRICES, bronze.THEFT], ids=lambda feed: feed.name)
 def test_the_new_extraction_is_loaded_without_a_join(written, feed):
     unjoined = executed_plan(written[feed.table]).partition("SortMergeJoin")[0]
