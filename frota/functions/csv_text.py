@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A quote is special only at the start of a field. Inside quotes, a doubled quote stands for one.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+[^,\r\n]*+'
+_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+[^,\r\n]*'
 CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 
 
@@ -23,16 +23,19 @@ def records(text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The fields of a record as written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """The fields of one of the ``records`` as written, quotes included."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def field_value(field: Column) -> Column:
     """The text that a field stands for; null if it is empty."""
+    is_empty = F.lit('""').startswith(field)  # Nothing, an unclosed quote or a pair of quotes.
     return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.regexp_replace(field, r'\A"|"(")?', "$1"))
-        .otherwise(field)
+        F.when(is_empty, None)
+        .when(~field.startswith('"'), field)
+        .when(field.contains('""'), F.regexp_replace(field, r'\A"|"(")?', "$1"))
+        .otherwise(F.replace(field, F.lit('"')))
     )
 
 

@@ -91,15 +91,23 @@ def read_rows(files: DataFrame, schema: StructType) -> LandedRows:
     empty fields and unreadable values are null.
     """
 
-    def column(name: str, kind) -> Column:
+    def written(name: str) -> Column:
         position = F.array_position("header", name.removeprefix("col_")).cast("int")
-        text = csv_text.field_value(F.get("fields", position - 1))
+        return F.get("fields", position - 1)
+
+    def column(cell: str, name: str, kind) -> Column:
+        text = F.col(cell)
         return (_PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)).alias(name)
 
     records = with_fields(read_records(files)).where("well_formed IS NOT NULL")
+    # Unquoting and parsing each mention their input several times. Nested, they would repeat the
+    # search of the header, and give a method too long for the JVM to compile.
+    cells = {f"cell_{number}": written(name) for number, name in enumerate(schema.names)}
+    records = computed_once(records, **cells)
+    records = computed_once(records, **{cell: csv_text.field_value(F.col(cell)) for cell in cells})
     width = F.format_string("%d fields, expected %d", F.size("fields"), F.size("header"))
     parsed = records.select(
-        *(column(field.name, field.dataType) for field in schema),
+        *(column(cell, f.name, f.dataType) for cell, f in zip(cells, schema, strict=True)),
         F.col("snapshot").alias("origem_arquivo"),
         F.col("modified_at").alias("data_ingestao"),
         "file_path",

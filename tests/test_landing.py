@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+import frota.sources.landing
 from frota import settings
 from frota.plans import bronze, matching, silver, upserts
 from frota.plans.bronze import PRICES, QUOTES, THEFT
@@ -147,3 +148,18 @@ def test_theft_upsert_replaces_whole_rows_and_empties_former_days(spark, lake, t
     assert_same_rows(merged.select("modelo", "indice_roubo_pct", "merge_action"), actions)
     days = sorted(folder[-10:] for folder in lake.version(silver.SILVER_THEFT).folders)
     assert days == ["2025-08-18", "2025-08-20"]
+
+
+def test_each_field_is_looked_up_once_in_code_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    # Untidy records, made up for the test.
+    lines = ["a,1.5,", ",,", '"a,b","2",""', '"17""",x,"""a"', 'b"c,,"d\ne"', "short", "l,o,n,g"]
+    text = "marca,numero_sinistros,modelo_susep\n" + "\n".join(lines * 2)
+    files = [file("susep/a.csv", text), file("susep/empty.csv", "")]
+    staged = support.calls_of(monkeypatch, frota.sources.landing, "staged_table")
+    schema = THEFT.schema[:].add(bronze.EXTRACTED_FROM, "string")
+    landed = read_rows(THEFT.files(spark, land(tmp_path, files)), schema)
+    assert_same_rows(landed.rows.drop(bronze.EXTRACTED_FROM), slow.load(files, THEFT))
+    assert landed.malformed.count() == 4
+    [(parsed,)] = staged
+    assert support.executed_plan(parsed).count("array_position(") == len(schema)
+    assert support.longest_method(parsed) <= 8_000
